@@ -16,7 +16,7 @@ POWER, VOLTAGE = "kW", "kV"
 
 def is_good_id(name: str) -> Column:
     """Whether an id is a number that fits a BIGINT and has no second spelling. Never null."""
-    return F.coalesce(F.col(name).rlike(r"\A(0|[1-9]\d{0,17})\z"), F.lit(False))
+    return F.coalesce(F.col(name).rlike(r"\A[1-9]\d{0,17}\z"), F.lit(False))
 
 
 def typed_assets(assets: DataFrame) -> DataFrame:

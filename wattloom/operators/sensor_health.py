@@ -11,6 +11,8 @@ from wattloom.functions.time import MINUTE, seconds_between, time_slot
 from wattloom.operators.ordered import runs
 
 SESSION_GAP_SECONDS = 5 * MINUTE
+# Whole-numbered readings can score exactly the limit; rounding must not make spikes of some of them.
+_SCORE_SLACK = 1e-10
 
 
 def outages(silver: DataFrame, min_seconds: int = MINUTE) -> DataFrame:
@@ -74,7 +76,7 @@ def spikes(silver: DataFrame, baseline_minutes: int = 10, min_baseline: int = 10
     return (
         readings.join(suspect_minutes, ["sensor_id", "minute"])
         .select("sensor_id", "ts", "value", "baseline_mean", score("value").alias("score"))
-        .where(F.abs("score") > limit)
+        .where(F.abs("score") > limit + _SCORE_SLACK)
     )
 
 
