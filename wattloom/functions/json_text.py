@@ -25,9 +25,13 @@ def _digest(text: Column) -> Column:
 
 
 def _with_sealed(rows: DataFrame, name: str, text: Column, element_type: str) -> DataFrame:
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _digest(text), F.lit('"}]'))
-    parsed = evaluate_once(rows, name, F.from_json(sealed, f"ARRAY<{element_type}>", STRICT))
-    return parsed.withColumn(name, F.when(F.get(name, 1)["_seal"] == _digest(text), F.get(name, 0)))
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), _digest(text), F.lit('"}]}'))
+    schema = f"items ARRAY<{element_type}>, trouble STRING"
+    parsed = evaluate_once(rows, name, F.from_json(sealed, schema, {**STRICT, "columnNameOfCorruptRecord": "trouble"}))
+    items = F.col(name)["items"]
+    # Spark skips a field of the wrong type, but also one with broken syntax. A second look tells which.
+    sound = F.col(name)["trouble"].isNull() | is_json_value(text)
+    return evaluate_once(parsed, name, F.when((F.get(items, 1)["_seal"] == _digest(text)) & sound, F.get(items, 0)))
 
 
 def with_json_struct(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
@@ -49,6 +53,11 @@ def is_json_value(text: Column) -> Column:
     return F.get(F.from_json(sealed, "ARRAY<STRING>", STRICT), 1).eqNullSafe(_digest(text))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether text is exactly one JSON object."""
+    return text.rlike(r"\A\s*\{") & is_json_value(text)
+
+
 def minify_json(text: Column) -> Column:
     """Valid JSON without the white space between its tokens; the tokens stay as they were spelled."""
     return F.regexp_replace(text, rf'("{_STRING_TAIL})|[ \t\r\n]++', "$1")
@@ -68,16 +77,14 @@ def json_type(text: Column) -> Column:
 
 def with_json_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the top-level ``(field, json_type)`` pairs of a whole JSON object in order, else null."""
-    # Parsing drops the quotes that tell "4" from 4, so every string first gets one inside as well.
-    tagged = F.regexp_replace(text, f'"({_STRING_TAIL})', r'"\\"$1')
-    parsed = with_json_map(evaluate_once(rows, "_tagged", tagged), name, F.col("_tagged")).drop("_tagged")
-    return parsed.withColumn(
-        name,
-        F.transform(
-            F.map_entries(name),
-            lambda entry: F.struct(
-                F.substr(entry["key"], F.lit(2)).alias("field"),
-                json_type(F.coalesce(entry["value"], F.lit("null"))).alias("json_type"),
-            ),
-        ),
-    )
+    # Parsing drops the quotes that tell "4" from 4, so every string, keys too, first gets an "s" in front.
+    tagged = evaluate_once(rows, "_tagged", F.regexp_replace(text, f'"({_STRING_TAIL})', '"s$1'))
+    parsed = with_json_map(tagged, name, F.col("_tagged")).drop("_tagged")
+
+    def describe(entry: Column) -> Column:
+        value = F.coalesce(entry["value"], F.lit("null"))
+        # Only the numbers NaN and Infinity come back in quotes.
+        kind = F.when(value.startswith("s"), "string").when(value.startswith('"'), "number").otherwise(json_type(value))
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("json_type"))
+
+    return evaluate_once(parsed, name, F.transform(F.map_entries(name), describe))

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every Unicode white space character; the ideographic space is the last of them.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 
 def utf8_text(payload: str) -> Column:
     """Bytes as text, null unless they are valid UTF-8."""
@@ -11,12 +14,12 @@ def utf8_text(payload: str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether text holds nothing but white space."""
-    return ~text.rlike(r"(?U)\S")
+    return F.btrim(text, F.lit(_WHITE_SPACE)) == ""
 
 
 def stripped(text: Column | str) -> Column:
     """Text without surrounding white space of any kind, null if nothing is left."""
-    return F.nullif(F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0), F.lit(""))
+    return F.nullif(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(""))
 
 
 def folded(text: Column | str) -> Column:

@@ -11,7 +11,8 @@ MICROS = 1_000_000
 Instant = datetime | str
 
 # Spark's own cast also takes a bare year or a time of day, so text has to match this first.
-_DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_DATE_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
+UTC_TIME_PATTERN = _DATE_TIME + r"(?:\.\d{1,6})?"
 # The first and last microsecond of the years 1 to 9999.
 _CALENDAR_MICROS = (-62_135_596_800 * MICROS, 253_402_300_800 * MICROS - 1)
 
@@ -95,9 +96,12 @@ def season(day: Column | str) -> Column:
     return F.get(names, (F.month(day) % 12 / 3).cast("int"))
 
 
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
 def _utc_seconds_text(ts: Column | str) -> Column:
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(ts), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(ts), _epoch()).cast("string")
 
 
 def utc_text(ts: Column | str) -> Column:
@@ -125,13 +129,17 @@ def month_key(ts: Column | str) -> Column:
 
 def parse_utc_time(text: Column) -> Column:
     """Read ``yyyy-MM-ddTHH:mm:ss`` with up to six fraction digits as UTC; anything else is null."""
-    well_formed = text.rlike(_DATE_TIME + r"(\.\d{1,6})?\z")
-    return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A{UTC_TIME_PATTERN}\z"), cast_utc_time(text))
+
+
+def cast_utc_time(text: Column) -> Column:
+    """Read text that is known to match ``UTC_TIME_PATTERN``; null if the calendar has no such time."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), text.try_cast("timestamp_ntz")))
 
 
 def parse_offset_time(text: Column) -> Column:
     """Read ``yyyy-MM-ddTHH:mm:ss`` followed by ``Z`` or an offset; anything else is null."""
-    return F.when(text.rlike(_DATE_TIME + r"(Z|[+-]\d\d:[0-5]\d)\z"), text.try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A{_DATE_TIME}(?:Z|[+-]\d\d:\d\d)\z"), text.try_cast("timestamp"))
 
 
 def parse_epoch_micros(text: Column) -> Column:

@@ -26,24 +26,34 @@ def by_event_hour() -> dict[str, Column]:
 
 
 class Bronze:
-    """Every line of every undamaged raw file, and the list of files that were refused."""
+    """Every reading of the raw files, unfiltered, and the list of damaged and empty files.
 
-    def __init__(self, spark: SparkSession, store: str):
+    ``on_error`` says what a bad line costs: its whole ``file``, or just that ``row``.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, on_error: str = "file"):
+        if on_error not in ("file", "row"):
+            raise ValueError(f"on_error must be file or row, not {on_error!r}")
+        self.on_error = on_error
         self.rows = Table(spark, f"{store}/bronze", READINGS)
         self.log = Table(spark, f"{store}/bronze_log", FILE_LOG)
         self.rejected = Table(spark, f"{store}/rejected_files", REJECTED_FILES)
         self.tables = [self.rows, self.log, self.rejected]
 
     def load(self, lines: DataFrame, at: Instant) -> None:
-        """Load the lines of files that are not logged yet. One bad line rejects its whole file."""
+        """Load the lines of whole files that are not logged yet."""
         with cached(raw_lines.parse_lines(lines).drop("line")) as parsed:
             rejected = self.rejected.read_batch(self.rejected.append(raw_lines.rejected_files(parsed)))
-            self.rows.append(raw_lines.accepted_readings(parsed, rejected))
+            good = parsed.where(raw_lines.is_good())
+            self.rows.append(raw_lines.unlogged(good, rejected) if self.on_error == "file" else good)
         self.complete_log(at)
 
     def not_rejected(self, files: DataFrame) -> DataFrame:
         """Leave out files that were rejected and have not changed since; repaired ones get another try."""
-        return files.join(self.rejected.read(), ["file_name", "modified_at"], "left_anti")
+        hopeless = self.rejected.read()
+        if self.on_error == "row":
+            hopeless = hopeless.where(F.col("good_lines") == 0)
+        return files.join(hopeless, ["file_name", "modified_at"], "left_anti")
 
     def complete_log(self, at: Instant) -> None:
         """Log the files of all stored batches that have no log entry yet."""
@@ -60,21 +70,31 @@ class Silver:
         self.tables = [self.rows, self.log]
         self.min_value = min_value
 
-    def follow(self, bronze: Table, at: Instant) -> None:
-        """Take on the new batches of a stored bronze table, without reading the older ones."""
-        for batch in self.log.behind(bronze):
-            self._take(bronze.read_batch(batch), batch, at)
+    def follow(self, bronze: Bronze, at: Instant) -> None:
+        """Take on the new batches of the bronze layer, without reading the older ones."""
+        for batch in self.log.behind(bronze.log):
+            files = bronze.log.read_batch(batch).withColumn("processed_at", instant(at))
+            self._take(bronze.rows.read_batch(batch), files, batch)
 
     def load(self, bronze: DataFrame, at: Instant | None = None) -> None:
-        """Take on the unlogged files of a bronze table that is kept elsewhere."""
+        """Take on the unlogged files of a bronze table that is kept elsewhere.
+
+        Only the file names are read in full. They sort by arrival, so the span of the new ones lets
+        the scan of the other columns skip the history.
+        """
         at = at or now()
         for batch in self.log.behind(self.rows):
-            self.log.append(readings.file_log(self.rows.read_batch(batch), at), batch)
-        self._take(raw_lines.unlogged(bronze, self.log.read()), self.log.next_batch(), at)
-
-    def _take(self, bronze: DataFrame, batch: int, at: Instant) -> None:
+            taken = bronze.join(self.rows.read_batch(batch).select("file_name").distinct(), "file_name")
+            self.log.append(readings.file_log(taken, at), batch)
+        with cached(raw_lines.unlogged(readings.file_log(bronze, at), self.log.read())) as files:
+            first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+            if first is not None:
+                new = bronze.where(F.col("file_name").between(first, last)).join(files, "file_name", "left_semi")
+                self._take(new, files, self.log.next_batch())
+
+    def _take(self, bronze: DataFrame, files: DataFrame, batch: int) -> None:
         self.rows.append(readings.valid_readings(bronze, self.min_value), batch)
-        self.log.append(readings.file_log(bronze, at), batch)
+        self.log.append(files, batch)
 
 
 class FrozenGold:

@@ -67,6 +67,11 @@ class RawArchive:
             return self.table.read()
         return self.table.scan().where(F.col("hour") == hour_key(instant(hour))).drop("batch", "hour")
 
+    def latest(self, hour: Instant | None = None) -> DataFrame:
+        """Like ``restore``, but with only the last version of a file that was archived more than once."""
+        files = self.restore(hour)
+        return files.join(files.groupBy("file_name").agg(F.max("modified_at").alias("modified_at")), FILE_VERSION)
+
 
 def checksums(files: DataFrame) -> DataFrame:
     """Each file's archive hour, size in bytes and SHA-256."""

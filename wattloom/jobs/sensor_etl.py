@@ -22,10 +22,12 @@ class SensorEtl:
     ``correct`` updates the mean.
     """
 
-    def __init__(self, spark: SparkSession, store: str, late: str = "freeze", min_value: float = 0.0):
+    def __init__(
+        self, spark: SparkSession, store: str, late: str = "freeze", on_error: str = "file", min_value: float = 0.0
+    ):
         if late not in LATE_POLICIES:
             raise ValueError(f"late must be one of {', '.join(LATE_POLICIES)}, not {late!r}")
-        self.bronze = Bronze(spark, store)
+        self.bronze = Bronze(spark, store, on_error)
         self.silver = Silver(spark, store, min_value)
         self.gold = LATE_POLICIES[late](spark, store)
 
@@ -73,7 +75,7 @@ class SensorEtl:
                 table.compact()
 
     def _refine(self, at: Instant) -> None:
-        self.silver.follow(self.bronze.rows, at)
+        self.silver.follow(self.bronze, at)
         self.gold.follow(self.silver.rows, at)
 
 

@@ -1,28 +1,32 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.session import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_task_edges: int = 100_000) -> DataFrame:
     """Map every ``node`` on an edge ``(a, b)`` to one node of its ``component``.
 
     In each step every node merges into the member of its neighbourhood with the lowest hash. That
     removes a constant share of the nodes whatever the graph's shape, so a chain of n nodes takes
     O(log n) ever smaller steps. A hub is reduced by partial aggregation and never gathered whole.
+    Once no more than ``max_task_edges`` are counted, one task finishes that remainder.
     """
     edges = materialize(_simple(edges))
     steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
+    while not steps or edges.count() > max_task_edges:
         merges = materialize(_lowest_neighbours(edges, seed=len(steps)))
         steps.append(merges)
         for end in "ab":
             edges = edges.join(merges.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
         edges = materialize(_simple(edges))
 
-    components = steps.pop()
+    components = _finish(edges)
     for merges in reversed(steps):
         later = components.toDF("component", "final")
         components = merges.join(later, "component", "left").select(
@@ -36,9 +40,30 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a_is_lower = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.when(a_is_lower, F.col("a")).otherwise(F.col("b")).alias("end"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("end"))
         .groupBy("node")
-        .agg(F.min_by("end", F.xxhash64("end", F.lit(seed))).alias("component"))
+        .agg(F.min_by("end", rank("end")).alias("component"))
     )
+
+
+def _finish(edges: DataFrame) -> DataFrame:
+    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parent: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"], batch["b"]):
+                parent[root(a)] = root(b)
+        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
+
+    return edges.coalesce(1).mapInPandas(union_find, "node BIGINT, component BIGINT")

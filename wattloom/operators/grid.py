@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.numbers import parse_plain_decimal, pearson, steady_mean
 from wattloom.functions.time import HOUR, MINUTE, local_date, seconds_between, time_slot, utc_date
 from wattloom.operators.keyed import oldest
-from wattloom.operators.ordered import with_previous
+from wattloom.operators.ordered import with_recent
 from wattloom.operators.series import CHUNK_SECONDS, mean_points
 
 POWER, VOLTAGE = "kW", "kV"
@@ -131,15 +131,14 @@ def align_power_voltage(
     on_assets = measurements.join(register.where(F.col("unit").isin(POWER, VOLTAGE)), "signal_id")
     is_power = F.col("unit") == POWER
     instants = on_assets.groupBy("asset_id", "ts").agg(
-        F.max(F.when(~is_power, F.col("value"))).alias("voltage_kv"), F.bool_or(is_power).alias("has_power")
+        F.max(F.when(~is_power, F.col("value"))).alias("value"), F.bool_or(is_power).alias("has_power")
     )
-    measured = F.when(F.isnotnull("voltage_kv"), F.struct(F.col("ts").alias("voltage_ts"), "voltage_kv"))
+    simultaneous = F.when(F.isnotnull("value"), F.struct("ts", "value"))
     voltages = (
-        with_previous(instants, "asset_id", "ts", time_slot("ts", chunk_seconds), measured, "earlier")
-        .where("has_power")
-        .withColumn("voltage", F.coalesce(measured, "earlier"))
-        .select("asset_id", "ts", "voltage.*")
-        .where(seconds_between("voltage_ts", "ts") <= max_age_seconds)
+        with_recent(instants, "asset_id", F.col("value"), "earlier", max_age_seconds, chunk_seconds)
+        .withColumn("voltage", F.coalesce(simultaneous, "earlier"))
+        .where(F.col("has_power") & F.isnotnull("voltage"))
+        .selectExpr("asset_id", "ts", "voltage.ts AS voltage_ts", "voltage.value AS voltage_kv")
     )
     return (
         on_assets.where(is_power)
@@ -156,8 +155,8 @@ def daily_energy(
     points = mean_points(measurements.join(power_signals, "signal_id", "left_semi"))
     seconds = seconds_between("start.ts", "ts")
     per_signal = (
-        with_previous(points, "signal_id", "ts", time_slot("ts", chunk_seconds), F.struct("ts", "value"), "start")
-        .where(seconds <= max_gap_seconds)
+        with_recent(points, "signal_id", F.col("value"), "start", max_gap_seconds, chunk_seconds)
+        .where(F.isnotnull("start"))
         .groupBy("signal_id", utc_date("start.ts").alias("day"))
         .agg(
             F.sum((F.col("start.value") + F.col("value")) / 2 * seconds / HOUR).alias("kwh"),

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.json_text import (
     evaluate_once,
+    is_json_object,
     is_json_value,
     minify_json,
     quote_json,
     with_json_fields,
-    with_json_struct,
 )
 from wattloom.functions.text import utf8_text
 from wattloom.functions.time import MINUTE, floor_time
-from wattloom.operators.raw_lines import parse_lines
+from wattloom.operators.raw_lines import is_plain_reading, parse_lines
 from wattloom.session import materialize
 
 SENSOR_TOPIC = "sensors"
@@ -30,7 +30,12 @@ def normalize_payloads(messages: DataFrame) -> DataFrame:
     JSON loses only its white space. Other text becomes a JSON string, so nothing readable is lost.
     """
     text = F.col("line")
-    line = F.when(is_json_value(text), minify_json(text)).when(text.isNotNull(), quote_json(text))
+    without_spaces = F.replace(F.replace(text, F.lit(": "), F.lit(":")), F.lit(", "), F.lit(","))
+    line = (
+        F.when(is_plain_reading(text), without_spaces)
+        .when(is_json_value(text), minify_json(text))
+        .when(text.isNotNull(), quote_json(text))
+    )
     return evaluate_once(messages.withColumn("line", utf8_text("payload")), "line", line)
 
 
@@ -42,25 +47,32 @@ def message_readings(messages: DataFrame) -> DataFrame:
 
 def topic_health(messages: DataFrame) -> DataFrame:
     """Volume and unusable payloads per topic and arrival minute."""
-    decoded = messages.withColumn("text", utf8_text("payload"))
+    text = F.col("text")
     return (
-        with_json_struct(decoded, "object", F.col("text"), "id STRING")
+        messages.withColumn("text", utf8_text("payload"))
         .groupBy("topic", floor_time("received_at", MINUTE).alias("minute_start"))
         .agg(
             F.count("*").alias("messages"),
             F.sum(F.octet_length("payload")).alias("payload_bytes"),
             F.count_if(F.isnull("text")).alias("undecodable"),
-            (F.count("text") - F.count("object")).alias("not_object"),
+            F.count_if(~is_plain_reading(text) & ~is_json_object(text)).alias("not_object"),
         )
     )
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """How often each top-level key occurs with each JSON type among a topic's objects."""
-    decoded = messages.select("topic", "received_at", utf8_text("payload").alias("text"))
+    text, plain = F.col("text"), F.col("plain")
+    decoded = evaluate_once(messages.withColumn("text", utf8_text("payload")), "plain", is_plain_reading(text))
+    time_type = F.when(text.contains('{"micros"'), "object").otherwise("string")
+    plain_fields = [
+        F.struct(F.lit(field).alias("field"), F.lit(kind).alias("json_type"))
+        for field, kind in (("id", "string"), ("dt", time_type), ("value", "number"))
+    ]
     # Senders use few layouts, so messages are counted by layout before the keys are spread out.
     layouts = materialize(
-        with_json_fields(decoded, "fields", F.col("text"))
+        with_json_fields(decoded, "fields", F.when(~plain, text))
+        .withColumn("fields", F.when(plain, F.array(*plain_fields)).otherwise(F.col("fields")))
         .where(F.col("fields").isNotNull())
         .groupBy("topic", "fields")
         .agg(F.count("*").alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))

@@ -11,6 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattloom.functions.time import add_seconds, seconds_between, time_slot
 from wattloom.session import materialize
 
 # A key is hot if it holds more than its share among this many; so fewer keys than this are hot.
@@ -63,6 +64,25 @@ def with_previous(rows: DataFrame, key: str, order: str, chunk: Column, value: C
     )
 
 
+def with_recent(rows: DataFrame, key: str, value: Column, name: str, reach_seconds: int, chunk_seconds: int) -> DataFrame:
+    """Add the key's last earlier non-null ``value`` as ``(ts, value)``, if it is at most the reach old.
+
+    ``ts`` is unique within a key. A row is copied into the later chunks that it can still reach, so
+    the chunks need nothing from each other.
+    """
+    own_chunk = time_slot("ts", chunk_seconds)
+    last_chunk = time_slot(add_seconds("ts", F.when(value.isNull(), 0).otherwise(reach_seconds)), chunk_seconds)
+    earlier = Window.partitionBy(key, "_chunk").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    point = F.when(value.isNotNull(), F.struct("ts", value.alias("value")))
+    return (
+        rows.withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
+        .withColumn(name, F.last(point, ignorenulls=True).over(earlier))
+        .where(F.col("_chunk") == own_chunk)
+        .withColumn(name, F.when(seconds_between(F.col(name)["ts"], "ts") <= reach_seconds, F.col(name)))
+        .drop("_chunk")
+    )
+
+
 def runs(points: DataFrame, key: str, chunk: Column, state: Column, keep: Column) -> DataFrame:
     """Longest stretches of a key's distinct ``(ts, value)`` points that share a non-null ``state``.
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from wattloom.functions.json_text import evaluate_once, with_json_struct
 from wattloom.functions.numbers import parse_number
 from wattloom.functions.text import is_blank
-from wattloom.functions.time import Instant, as_datetime, instant, parse_epoch_micros, parse_utc_time
+from wattloom.functions.time import (
+    UTC_TIME_PATTERN,
+    Instant,
+    as_datetime,
+    cast_utc_time,
+    instant,
+    parse_epoch_micros,
+    parse_utc_time,
+)
 
 RAW_SUFFIX = ".json"
 BUFFER_MINUTES = 2
@@ -19,6 +27,11 @@ BLANK = "blank"
 _READING_FIELDS = "id STRING, dt STRING, value STRING"
 # How a bare NaN comes out of a text field. The JSON string "NaN" comes out without the quotes.
 _BARE_NAN = '"NaN"'
+_PLAIN_READING = (
+    r'\A\{"id": ?"[^"\\:,\x00-\x1f]*+", ?'
+    rf'"dt": ?(?:"{UTC_TIME_PATTERN}"|\{{"micros": ?("?)[1-9]\d{{0,16}}\1\}}), ?'
+    r'"value": ?-?(?:0|[1-9]\d*+)(?:\.\d++)?\}\z'
+)
 
 
 def reading_files(files: DataFrame) -> DataFrame:
@@ -52,27 +65,54 @@ def event_time(dt: Column) -> Column:
     return F.when(dt.startswith("{"), parse_epoch_micros(micros)).otherwise(parse_utc_time(dt))
 
 
+def is_plain_reading(line: Column) -> Column:
+    """Whether a line is just an id, a time and a number in the usual order, as nearly all lines are.
+
+    Such a line is valid JSON whose values can be cut out by position, much faster than by a parser.
+    """
+    return line.rlike(_PLAIN_READING)
+
+
+def _cut_plain_reading(line: Column) -> Column:
+    def quoted(place: int) -> Column:
+        return F.substring_index(F.substring_index(line, '"', 2 * place), '"', -1)
+
+    def number(place_from_end: int) -> Column:
+        return F.btrim(F.substring_index(F.substring_index(line, ":", -place_from_end), "}", 1), F.lit(' "'))
+
+    ts = F.when(quoted(4) == "micros", F.timestamp_micros(number(2).try_cast("long"))).otherwise(cast_utc_time(quoted(4)))
+    return _reading(quoted(2), ts, number(1).try_cast("double"), F.lit(True), F.lit(True))
+
+
+def _convert_fields(fields: Column) -> Column:
+    dt, value = fields["dt"], fields["value"]
+    return _reading(fields["id"], event_time(dt), parse_number(value), dt.isNotNull(), value != _BARE_NAN)
+
+
+def _reading(*parts: Column) -> Column:
+    names = ["sensor_id", "ts", "value", "has_time", "has_value"]
+    return F.struct(*(part.alias(name) for part, name in zip(parts, names, strict=True)))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``sensor_id``, ``ts``, ``value`` and ``error`` to each ``line``.
 
     A good line has a null error, and nulls for the keys it lacks. Any other line has three nulls and
     either ``blank`` or the first of ``LINE_ERRORS`` that applies.
     """
-    reading, typed = F.col("_reading"), F.col("_typed")
+    line, plain, fields, reading = map(F.col, ["line", "_plain", "_fields", "_reading"])
+    parsed = evaluate_once(lines, "_plain", is_plain_reading(line))
+    parsed = with_json_struct(parsed, "_fields", F.when(~plain, line), _READING_FIELDS)
     parsed = evaluate_once(
-        with_json_struct(lines, "_reading", F.col("line"), _READING_FIELDS),
-        "_typed",
-        F.struct(event_time(reading["dt"]).alias("ts"), parse_number(reading["value"]).alias("value")),
+        parsed, "_reading", F.when(plain, _cut_plain_reading(line)).when(fields.isNotNull(), _convert_fields(fields))
     )
     error = (
-        F.when(reading.isNull(), F.when(is_blank(F.col("line")), BLANK).otherwise("not_object"))
-        .when(typed["ts"].isNull() & reading["dt"].isNotNull(), "bad_time")
-        .when(typed["value"].isNull() & (reading["value"] != _BARE_NAN), "bad_value")
-    )
-    fields = {"sensor_id": reading["id"], "ts": typed["ts"], "value": typed["value"]}
-    return parsed.withColumn("error", error).select(
-        *lines.columns, *(F.when(is_good(), value).alias(name) for name, value in fields.items()), "error"
+        F.when(reading.isNull(), F.when(is_blank(line), BLANK).otherwise("not_object"))
+        .when(reading["has_time"] & reading["ts"].isNull(), "bad_time")
+        .when(reading["has_value"] & reading["value"].isNull(), "bad_value")
     )
+    values = [F.when(is_good(), reading[name]).alias(name) for name in ("sensor_id", "ts", "value")]
+    return parsed.withColumn("error", error).select(*lines.columns, *values, "error")
 
 
 def is_good() -> Column:
@@ -110,8 +150,3 @@ def diagnose_files(files: DataFrame) -> DataFrame:
         .withColumn("first_error", first_error)
         .select("file_name", "reason", "good_lines", "bad_lines", "first_bad_line", "first_error")
     )
-
-
-def accepted_readings(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The readings of all files but the rejected ones."""
-    return unlogged(parsed.where(is_good()), rejected).select("sensor_id", "ts", "value", "file_name")

@@ -126,7 +126,7 @@ def flows_hourly_forecast_model(
 ) -> DataFrame:
     """Train and save the hourly model on the history before the cut, and predict the hours after it."""
     store = store or new_workspace(spark)
-    hourly = flows.hourly_balance(_flows(spark, data_dir), "area_id")
+    hourly = materialize(flows.hourly_balance(_flows(spark, data_dir), "area_id").drop("imports_mwh", "exports_mwh"))
     featured = materialize(hourly_forecast.with_features(hourly, cut, zone))
     model = saved(hourly_forecast.train(featured), f"{store}/hourly_forecast_model")
     predictions = publish(hourly_forecast.predict(model, featured), f"{store}/hourly_forecast")

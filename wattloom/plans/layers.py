@@ -12,8 +12,7 @@ from wattloom.sources.tables import publish
 from wattloom.streaming.readings import DistinctReadings, LatestReadings, MinuteMeans
 
 
-def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid readings of the bronze history."""
+def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.valid_readings(read_table(spark, data_dir, "sensor_readings"))
 
 
@@ -37,13 +36,13 @@ def silver_file_log(spark: SparkSession, data_dir: str, *, store: str | None = N
 
 def gold_report_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every sensor's one-minute means straight from the history, in time order."""
-    return readings.report_view(readings.minute_means(read_silver(spark, data_dir)))
+    return readings.report_view(readings.minute_means(_silver(spark, data_dir)))
 
 
 def gold_minute_backfill(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Replace the stored one-minute means by those of the whole history."""
     gold = CorrectedGold(spark, store or new_workspace(spark))
-    gold.rebuild(read_silver(spark, data_dir))
+    gold.rebuild(_silver(spark, data_dir))
     return gold.means()
 
 
@@ -51,7 +50,7 @@ def gold_write_once(
     spark: SparkSession, data_dir: str, *, store: str | None = None, first_run_until: str = "2024-12-01T00:00"
 ) -> DataFrame:
     """Extend gold in two runs with unseen minutes only, so that a published mean never changes."""
-    silver, early = read_silver(spark, data_dir), F.col("loaded_at") <= instant(first_run_until)
+    silver, early = _silver(spark, data_dir), F.col("loaded_at") <= instant(first_run_until)
     gold = FrozenGold(spark, store or new_workspace(spark))
     gold.load(silver.where(early))
     gold.load(silver.where(~early))
@@ -61,7 +60,7 @@ def gold_write_once(
 def gold_minute_log(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Load write-once gold and list the sensor minutes that are now closed to later readings."""
     gold = FrozenGold(spark, store or new_workspace(spark))
-    gold.load(read_silver(spark, data_dir))
+    gold.load(_silver(spark, data_dir))
     return gold.log.read()
 
 
@@ -69,7 +68,7 @@ def gold_late_merge(
     spark: SparkSession, data_dir: str, *, store: str | None = None, first_load_until: str = "2024-12-01T00:00"
 ) -> DataFrame:
     """Build gold from the early loads, merge in the rest and show what that did to each minute."""
-    silver = read_silver(spark, data_dir)
+    silver = _silver(spark, data_dir)
     gold = CorrectedGold(spark, store or new_workspace(spark))
     gold.load(silver.where(F.col("loaded_at") <= instant(first_load_until)))
     gold.load(silver)
@@ -79,7 +78,7 @@ def gold_late_merge(
 def gold_hour_day_rollup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Write hourly figures from the minutes, and daily figures from the stored hours."""
     store = store or new_workspace(spark)
-    minutes = readings.minute_summaries(read_silver(spark, data_dir))
+    minutes = readings.minute_summaries(_silver(spark, data_dir))
     hours = publish(readings.roll_up(minutes, HOUR), f"{store}/gold_hourly")
     days = publish(readings.roll_up(hours, DAY), f"{store}/gold_daily")
     return (
@@ -91,7 +90,7 @@ def gold_hour_day_rollup(spark: SparkSession, data_dir: str, *, store: str | Non
 
 def gold_gap_fill(spark: SparkSession, data_dir: str, *, max_missing: int = 5) -> DataFrame:
     """Give regular one-minute series by interpolating short gaps between the means."""
-    return readings.fill_gaps(readings.minute_means(read_silver(spark, data_dir)), max_missing)
+    return readings.fill_gaps(readings.minute_means(_silver(spark, data_dir)), max_missing)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

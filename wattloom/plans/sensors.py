@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from wattloom.jobs.sensor_lists import SensorRegistry
 from wattloom.models import sensor_faults
-from wattloom.operators import load_stats, sensor_health, sensors
-from wattloom.plans.layers import read_silver
+from wattloom.operators import load_stats, readings, sensor_health, sensors
 from wattloom.session import materialize, new_workspace
 from wattloom.sources.datasets import read_table, stream_table
 from wattloom.sources.tables import publish
 from wattloom.streaming.readings import Sessions
 
 
+def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readings.valid_readings(read_table(spark, data_dir, "sensor_readings"))
+
+
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.current_sensors(read_table(spark, data_dir, "sensor_lists"))
 
@@ -39,12 +42,12 @@ def sensor_history(
     """Serve the readings of the named sensors, or of one type, as known at a time or at the period's end."""
     chosen = F.col("sensor_id").isin(*sensor_ids) if sensor_ids else F.col("sensor_type") == sensor_type
     listed = _listed(spark, data_dir).where(chosen)
-    return sensors.history(read_silver(spark, data_dir), listed, start, end, known_at or end)
+    return sensors.history(_silver(spark, data_dir), listed, start, end, known_at or end)
 
 
 def sensor_catalogue(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Publish every sensor with its attributes and the extent of its data, silent and unknown ones too."""
-    catalogue = sensors.catalogue(read_silver(spark, data_dir), _listed(spark, data_dir))
+    catalogue = sensors.catalogue(_silver(spark, data_dir), _listed(spark, data_dir))
     return publish(catalogue, f"{store or new_workspace(spark)}/sensor_catalogue")
 
 
@@ -61,22 +64,22 @@ def sensor_quality_indicator(
 def readings_range_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readings outside the range that their sensor had at the time."""
     entries = sensors.list_entries(read_table(spark, data_dir, "sensor_lists"))
-    return sensors.outside_range_as_of(read_silver(spark, data_dir), entries)
+    return sensors.outside_range_as_of(_silver(spark, data_dir), entries)
 
 
 def sensor_outages(spark: SparkSession, data_dir: str, *, min_seconds: int = 60) -> DataFrame:
     """List the periods in which a sensor sent no valid reading, including those still open."""
-    return sensor_health.outages(read_silver(spark, data_dir), min_seconds)
+    return sensor_health.outages(_silver(spark, data_dir), min_seconds)
 
 
 def sensor_stuck_runs(spark: SparkSession, data_dir: str, *, min_readings: int = 20) -> DataFrame:
     """Find sensors that froze on one value."""
-    return sensor_health.stuck_runs(read_silver(spark, data_dir), min_readings)
+    return sensor_health.stuck_runs(_silver(spark, data_dir), min_readings)
 
 
 def sensor_spikes(spark: SparkSession, data_dir: str, *, limit: float = 4.0) -> DataFrame:
     """Flag readings far from what their sensor reported in the ten minutes before."""
-    return sensor_health.spikes(read_silver(spark, data_dir), limit=limit)
+    return sensor_health.spikes(_silver(spark, data_dir), limit=limit)
 
 
 def sensor_fault_model(
@@ -104,7 +107,7 @@ def load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_sensors_approx(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Store a sketch of each minute's sensors, and estimate from those how many sent per period."""
-    sketches = load_stats.activity_sketches(read_silver(spark, data_dir))
+    sketches = load_stats.activity_sketches(_silver(spark, data_dir))
     return load_stats.active_sensors(publish(sketches, f"{store or new_workspace(spark)}/activity_sketches"))
 
 

@@ -87,3 +87,16 @@ CHATTY_SENSORS = """
 SELECT sensor_id, count(*) AS readings, (SELECT count(sensor_id) FROM sensor_readings) AS total_readings
 FROM sensor_readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id HAVING 1000 * readings >= total_readings
 """
+
+EXACT_ACTIVE_SENSORS = f"""
+WITH {READINGS}
+SELECT grain, date_trunc(grain, ts)::TIMESTAMP AS period_start, count(*) AS readings, count(DISTINCT sensor_id) AS sensors
+FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS grain FROM silver) GROUP BY ALL
+"""
+
+SORTED_LOAD_DELAYS = f"""
+WITH {READINGS}
+SELECT date_trunc('hour', loaded_at) AS hour_start,
+       list_sort(list(date_diff('microsecond', ts, loaded_at) / 1e6)) AS delays
+FROM bronze WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -101,3 +101,9 @@ SELECT DISTINCT minute_start, path, method, status, upper_bound,
            OVER (PARTITION BY path, method, status, upper_bound ORDER BY minute_start) AS requests
 FROM bounded
 """
+
+SORTED_DURATIONS = f"""
+WITH {_REQUESTS}
+SELECT time_bucket(INTERVAL 5 MINUTES, ts) AS window_start, path, method, list_sort(list(duration_s)) AS durations
+FROM requests WHERE isfinite(duration_s) GROUP BY ALL
+"""

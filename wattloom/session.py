@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream over many small files would otherwise start one listing task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording a Python call site for every expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -63,6 +63,11 @@ class MinuteFolder(LandingFolder):
         return F.concat(F.lit("msgs_"), minute, F.lit(RAW_SUFFIX))
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``modified_at`` and the ``content`` bytes of every file that has any."""
+    return spark.read.format("binaryFile").load(folder).select(_own_name().alias("file_name"), _modified_at(), "content")
+
+
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to ``<folder>/<file_name>`` from the executors; return how many.
 
