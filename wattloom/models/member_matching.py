@@ -1,9 +1,12 @@
 """Scoring pairs of accounts as the same person, learned from the accounts that share an email.
 
-Pairs that share an email are the positive examples. Pairs that resemble each other but have two
-different emails are the negative ones, so the model learns to tell a move from a namesake.
+Pairs that share an email are the positive examples. Similar accounts with two different emails are
+no negative ones, because people change their email. Those are drawn from strangers instead, who are
+also shown as if they shared a name, a phone or an address, as namesakes and housemates do.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -15,9 +18,12 @@ from wattloom.functions.text import folded, phone_digits, similarity, stripped
 
 # Two accounts are compared if they agree on all fields of one of these sets.
 BLOCKS = [["email"], ["phone"], ["name"], ["name", "zip"], ["name", "street"], ["street", "zip"]]
-FEATURES = ["name_similarity", "street_similarity", "zip_agreement", "phone_agreement", "same_phone"]
+FEATURES = ["name_similarity", "street_similarity", "zip_agreement", "phone_agreement"]
+# The features on which two different people may well agree.
+COINCIDENCES = [[], ["name_similarity"], ["phone_agreement"], ["street_similarity", "zip_agreement"]]
 LIKELY = 0.5
 _FOLDS = 5
+_ACCOUNTS_PER_STRANGER_PAIR = 8
 
 
 def comparable(members: DataFrame) -> DataFrame:
@@ -32,33 +38,54 @@ def comparable(members: DataFrame) -> DataFrame:
     )
 
 
+def _compare(pairs: DataFrame) -> DataFrame:
+    """Features of the accounts ``a`` and ``b``, from -1 for a clear difference to 1; 0 where one is unknown."""
+    degrees = [
+        similarity("a.name", "b.name"),
+        similarity("a.street", "b.street"),
+        F.expr("double(a.zip = b.zip)"),
+        F.expr("double(a.phone = b.phone)"),
+    ]
+    return pairs.select(
+        F.col("a.member_id").alias("member_a"),
+        F.col("b.member_id").alias("member_b"),
+        *(F.coalesce(2 * degree - 1, F.lit(0.0)).alias(name) for name, degree in zip(FEATURES, degrees)),
+        F.when(F.col("a.email") == F.col("b.email"), 1.0).alias("label"),
+        F.pmod(F.xxhash64("a.email"), _FOLDS).alias("fold"),
+    )
+
+
 def candidate_pairs(accounts: DataFrame) -> DataFrame:
-    """Pairs worth scoring, with their features, their ``label`` if known and their ``fold``.
+    """Pairs worth scoring, with their features and ``fold``. The ``label`` is 1 for a shared email, else null.
 
     Every account is paired with the first account of each block it is in. The pairs grow in line with
     the accounts however large a block is, and no account of a block is left out.
     """
     keys = [F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(n), *fields)) for n, fields in enumerate(BLOCKS)]
-    blocks = accounts.select(F.col("member_id").alias("member_b"), F.explode(F.array_compact(F.array(*keys))).alias("block"))
+    blocks = accounts.select(
+        F.col("member_id").alias("member_b"), F.explode(F.array_compact(F.array(*keys))).alias("block")
+    )
     firsts = blocks.groupBy("block").agg(F.min("member_b").alias("member_a"), F.count("*").alias("n")).where("n > 1")
     pairs = blocks.join(firsts, "block").where("member_a < member_b").select("member_a", "member_b").distinct()
     for side in "ab":
-        pairs = pairs.join(accounts.selectExpr(f"member_id AS member_{side}", f"struct(*) AS {side}"), f"member_{side}")
+        details = accounts.selectExpr(f"member_id AS member_{side}", f"struct(*) AS {side}")
+        pairs = pairs.join(details, f"member_{side}")
+    return _compare(pairs)
 
-    def evidence(degree: Column) -> Column:
-        """From -1 for a clear difference to 1 for agreement; 0 where a side is unknown."""
-        return F.coalesce(2 * degree.cast("double") - 1, F.lit(0.0))
 
-    return pairs.select(
-        "member_a",
-        "member_b",
-        evidence(similarity("a.name", "b.name")).alias("name_similarity"),
-        evidence(similarity("a.street", "b.street")).alias("street_similarity"),
-        evidence(F.expr("a.zip = b.zip")).alias("zip_agreement"),
-        evidence(F.expr("a.phone = b.phone")).alias("phone_agreement"),
-        F.expr("if(a.phone = b.phone, 1d, 0d)").alias("same_phone"),
-        F.expr("double(a.email = b.email)").alias("label"),
-        F.pmod(F.xxhash64("a.email"), _FOLDS).alias("fold"),
+def stranger_pairs(accounts: DataFrame) -> DataFrame:
+    """Negative examples: accounts drawn by lot, once for each way in which strangers can coincide."""
+    lots = max(accounts.count() // _ACCOUNTS_PER_STRANGER_PAIR, 1)
+    account = F.struct(*accounts.columns)
+    drawn = accounts.groupBy(F.pmod(F.xxhash64("member_id"), lots)).agg(
+        F.min(account).alias("a"), F.max(account).alias("b")
+    )
+
+    def agreeing_on(shared: Sequence[str]) -> Column:
+        return F.struct(*((F.lit(1.0) if name in shared else F.col(name)).alias(name) for name in FEATURES))
+
+    return _compare(drawn.where("a.email != b.email")).select(
+        "member_a", "member_b", F.inline(F.array(*map(agreeing_on, COINCIDENCES))), F.lit(0.0).alias("label"), "fold"
     )
 
 
@@ -83,10 +110,7 @@ def with_probability(model: PipelineModel, pairs: DataFrame) -> DataFrame:
 
 
 def held_out_accuracy(scored: DataFrame) -> DataFrame:
-    """Precision and recall on the labelled pairs that training did not see.
-
-    Precision is a lower bound, because a person who changed their email is labelled a mismatch.
-    """
+    """Precision and recall on the labelled pairs that training did not see."""
     return scored.where("label IS NOT NULL AND fold = 0").selectExpr(
         "count(*) AS pairs",
         "try_divide(count_if(same_person AND label = 1), count_if(same_person)) AS precision",
@@ -95,5 +119,5 @@ def held_out_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def open_pairs(scored: DataFrame) -> DataFrame:
-    """The scored pairs that no shared email settles."""
-    return scored.where("label IS DISTINCT FROM 1").drop("label", "fold", "same_phone")
+    """The scored candidates that no shared email settles."""
+    return scored.where(F.isnull("label")).drop("label", "fold")

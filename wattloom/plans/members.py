@@ -68,7 +68,7 @@ def member_match_model(spark: SparkSession, data_dir: str, *, store: str | None
     """Train and save the matching model, and score the similar accounts that share no email."""
     store = store or new_workspace(spark)
     accounts = materialize(member_matching.comparable(_members(spark, data_dir)))
-    pairs = materialize(member_matching.candidate_pairs(accounts))
+    pairs = materialize(member_matching.candidate_pairs(accounts).unionByName(member_matching.stranger_pairs(accounts)))
     scored = member_matching.with_probability(saved(member_matching.train(pairs), f"{store}/match_model"), pairs)
     accuracy = publish(member_matching.held_out_accuracy(scored), f"{store}/match_accuracy")
     log.info("held-out accuracy of the matching model: %s", accuracy.first().asDict())
