@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, at, rows_of
 from wattloom.functions.time import time_slot
 from wattloom.operators.components import connected_components
-from wattloom.operators.ordered import runs, with_hot_key_chunks, with_position, with_previous
+from wattloom.operators.ordered import runs, with_position, with_previous
+from wattloom.operators.skew import with_hot_key_chunks
 
 
 @pytest.mark.parametrize("chunk_seconds", [1, 7, 10_000])

@@ -5,9 +5,11 @@ therefore parsed as ``[<text>, <seal>]``, where the seal holds a hash of the tex
 exactly one JSON value leaves the seal in second place.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.functions.once import let
+
 STRICT = {"allowSingleQuotes": "false"}
 
 # What follows the opening quote of a JSON string. Possessive, so long strings need no stack.
@@ -15,42 +17,40 @@ _STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which keeps later filters from computing it again."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _digest(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+def _parse_whole_object(text: Column, object_type: str) -> Column:
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    schema = f"items ARRAY<{object_type}>, trouble STRING"
 
+    def first_if_sealed(parsed: Column) -> Column:
+        is_sealed = F.get(parsed["items"], 1)["_seal"] == _seal(text)
+        # Spark skips a field of the wrong type, but also one with broken syntax. A second look tells which.
+        is_sound = parsed["trouble"].isNull() | is_json_value(text)
+        return F.when(is_sealed & is_sound, F.get(parsed["items"], 0))
 
-def _with_sealed(rows: DataFrame, name: str, text: Column, element_type: str) -> DataFrame:
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), _digest(text), F.lit('"}]}'))
-    schema = f"items ARRAY<{element_type}>, trouble STRING"
-    parsed = evaluate_once(rows, name, F.from_json(sealed, schema, {**STRICT, "columnNameOfCorruptRecord": "trouble"}))
-    items = F.col(name)["items"]
-    # Spark skips a field of the wrong type, but also one with broken syntax. A second look tells which.
-    sound = F.col(name)["trouble"].isNull() | is_json_value(text)
-    return evaluate_once(parsed, name, F.when((F.get(items, 1)["_seal"] == _digest(text)) & sound, F.get(items, 0)))
+    return let(F.from_json(sealed, schema, {**STRICT, "columnNameOfCorruptRecord": "trouble"}), first_if_sealed)
 
 
-def with_json_struct(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
-    """Add the declared ``fields`` as a struct that is null unless ``text`` is one whole JSON object."""
-    return _with_sealed(rows, name, text, f"STRUCT<{fields}, _seal STRING>")
+def json_struct(text: Column, fields: str) -> Column:
+    """The declared ``fields`` as a struct that is null unless ``text`` is one whole JSON object."""
+    return _parse_whole_object(text, f"STRUCT<{fields}, _seal STRING>")
 
 
-def with_json_map(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add a map from key to value text that is null unless ``text`` is one whole JSON object.
+def json_map(text: Column) -> Column:
+    """A map from key to value text that is null unless ``text`` is one whole JSON object.
 
     The entries keep their order, and a repeated key appears each time.
     """
-    return _with_sealed(rows, name, text, "MAP<STRING, STRING>")
+    return _parse_whole_object(text, "MAP<STRING, STRING>")
 
 
 def is_json_value(text: Column) -> Column:
     """Whether text is exactly one JSON value of any type."""
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), _digest(text), F.lit('"]'))
-    return F.get(F.from_json(sealed, "ARRAY<STRING>", STRICT), 1).eqNullSafe(_digest(text))
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]'))
+    return F.get(F.from_json(sealed, "ARRAY<STRING>", STRICT), 1).eqNullSafe(_seal(text))
 
 
 def is_json_object(text: Column) -> Column:
@@ -75,11 +75,8 @@ def json_type(text: Column) -> Column:
     return F.when(text.isNotNull(), F.coalesce(F.try_element_at(names, F.substring(text, 1, 1)), F.lit("number")))
 
 
-def with_json_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the top-level ``(field, json_type)`` pairs of a whole JSON object in order, else null."""
-    # Parsing drops the quotes that tell "4" from 4, so every string, keys too, first gets an "s" in front.
-    tagged = evaluate_once(rows, "_tagged", F.regexp_replace(text, f'"({_STRING_TAIL})', '"s$1'))
-    parsed = with_json_map(tagged, name, F.col("_tagged")).drop("_tagged")
+def json_fields(text: Column) -> Column:
+    """The top-level ``(field, json_type)`` pairs of a whole JSON object in order, else null."""
 
     def describe(entry: Column) -> Column:
         value = F.coalesce(entry["value"], F.lit("null"))
@@ -87,4 +84,6 @@ def with_json_fields(rows: DataFrame, name: str, text: Column) -> DataFrame:
         kind = F.when(value.startswith("s"), "string").when(value.startswith('"'), "number").otherwise(json_type(value))
         return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("json_type"))
 
-    return evaluate_once(parsed, name, F.transform(F.map_entries(name), describe))
+    # Parsing drops the quotes that tell "4" from 4, so every string, keys too, first gets an "s" in front.
+    tagged = F.regexp_replace(text, f'"({_STRING_TAIL})', '"s$1')
+    return F.transform(F.map_entries(let(tagged, json_map)), describe)

@@ -12,7 +12,7 @@ class BucketSnapshot:
 
     def __init__(self, spark: SparkSession, store: str):
         schema = "bucket_id STRING, seq BIGINT, payload BINARY"
-        self.table = KeyedTable(spark, f"{store}/buckets", schema, ["bucket_id"], buckets.last_changes)
+        self.table = KeyedTable(spark, f"{store}/buckets", schema, ["bucket_id"], order=buckets.change_order())
 
     def read(self) -> DataFrame:
         """The ids that are present, with their payloads."""
@@ -20,7 +20,7 @@ class BucketSnapshot:
 
     def apply(self, requests: DataFrame, batch: int | None = None) -> int:
         """Apply the writes and deletes among the requests. The highest ``seq`` wins, whenever it comes."""
-        return self.table.upsert(buckets.changes(requests), batch)
+        return self.table.upsert(buckets.last_changes(buckets.changes(requests)), batch)
 
     def upsert(self, puts: DataFrame, batch: int | None = None) -> DataFrame:
         """Apply writes, and return the snapshot with the ``action`` that this took for each id."""

@@ -45,7 +45,8 @@ class Bronze:
         with cached(raw_lines.parse_lines(lines).drop("line")) as parsed:
             rejected = self.rejected.read_batch(self.rejected.append(raw_lines.rejected_files(parsed)))
             good = parsed.where(raw_lines.is_good())
-            self.rows.append(raw_lines.unlogged(good, rejected) if self.on_error == "file" else good)
+            accepted = raw_lines.unlogged(good, rejected) if self.on_error == "file" else good
+            self.rows.append(accepted.hint("rebalance", "file_name"))
         self.complete_log(at)
 
     def not_rejected(self, files: DataFrame) -> DataFrame:

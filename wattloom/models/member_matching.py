@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.text import folded, phone_digits, similarity, stripped
+from wattloom.operators.skew import join_lookup
+from wattloom.session import materialize
 
 # Two accounts are compared if they agree on all fields of one of these sets.
 BLOCKS = [["email"], ["phone"], ["name"], ["name", "zip"], ["name", "street"], ["street", "zip"]]
@@ -62,15 +64,12 @@ def candidate_pairs(accounts: DataFrame) -> DataFrame:
     the accounts however large a block is, and no account of a block is left out.
     """
     keys = [F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(n), *fields)) for n, fields in enumerate(BLOCKS)]
-    blocks = accounts.select(
-        F.col("member_id").alias("member_b"), F.explode(F.array_compact(F.array(*keys))).alias("block")
-    )
+    blocks = accounts.select(F.col("member_id").alias("member_b"), F.explode(F.array(*keys)).alias("block")).dropna()
     firsts = blocks.groupBy("block").agg(F.min("member_b").alias("member_a"), F.count("*").alias("n")).where("n > 1")
-    pairs = blocks.join(firsts, "block").where("member_a < member_b").select("member_a", "member_b").distinct()
-    for side in "ab":
-        details = accounts.selectExpr(f"member_id AS member_{side}", f"struct(*) AS {side}")
-        pairs = pairs.join(details, f"member_{side}")
-    return _compare(pairs)
+    pairs = join_lookup(blocks, materialize(firsts.drop("n")), ["block"])
+    pairs = materialize(pairs.where("member_a < member_b").select("member_a", "member_b").distinct())
+    a, b = (accounts.selectExpr(f"member_id AS member_{side}", f"struct(*) AS {side}") for side in "ab")
+    return _compare(join_lookup(pairs, a, ["member_a"]).join(b, "member_b"))
 
 
 def stranger_pairs(accounts: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.operators.keyed import newest
-from wattloom.operators.ordered import with_hot_key_chunks, with_previous
+from wattloom.operators.ordered import with_previous
+from wattloom.operators.skew import with_hot_key_chunks
 
 METHODS = ("GET", "PUT", "DELETE")
 # What the service answers. It really does report a successful delete as 500.
@@ -35,9 +36,14 @@ def changes(requests: DataFrame) -> DataFrame:
     return requests.where(is_change()).select("bucket_id", "seq", _written().alias("payload"))
 
 
+def change_order() -> list[Column]:
+    """The order in which changes act. A bulk delete takes the ``seq`` of the write it removes, and comes after it."""
+    return [F.col("seq"), F.isnull("payload")]
+
+
 def last_changes(rows: DataFrame) -> DataFrame:
-    """The change with the highest ``seq`` per id. Deletes stay, to shut out older writes that come late."""
-    return newest(rows, ["bucket_id"], ["seq", F.isnull("payload")])
+    """The last change of each id. Deletes stay, to shut out older writes that come late."""
+    return newest(rows, ["bucket_id"], change_order())
 
 
 def snapshot(requests: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ A column ``xx_ch_mwh`` is an import from neighbour XX, and ``ch_xx_mwh`` an expo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.json_text import evaluate_once, with_json_struct
+from wattloom.functions.json_text import json_struct
 from wattloom.functions.numbers import add_up, is_missing, or_zero
+from wattloom.functions.once import evaluate_once
 from wattloom.functions.text import utf8_text
 from wattloom.functions.time import HOUR, floor_time, hours_in_day, local_date, parse_offset_time, parse_utc_time
 
@@ -120,7 +121,8 @@ def audit_records(flows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def parse_flow_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``hour_start``, null if it has no usable time, and its figures in kWh."""
     fields = ", ".join(["Datetime STRING", *(f"{key} DOUBLE" for key in MESSAGE_KEYS)])
-    return with_json_struct(messages, "_flow", utf8_text("payload"), fields).select(
+    decoded = messages.withColumn("_flow", utf8_text("payload"))
+    return evaluate_once(decoded, "_flow", json_struct(F.col("_flow"), fields)).select(
         *messages.columns,
         floor_time(parse_utc_time(F.col("_flow.Datetime")), HOUR).alias("hour_start"),
         *(or_zero(f"_flow.{key}").alias(name) for key, name in zip(MESSAGE_KEYS, KWH_FIGURES)),

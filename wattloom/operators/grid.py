@@ -10,6 +10,8 @@ from wattloom.functions.time import HOUR, MINUTE, local_date, seconds_between, t
 from wattloom.operators.keyed import oldest
 from wattloom.operators.ordered import with_recent
 from wattloom.operators.series import CHUNK_SECONDS, mean_points
+from wattloom.operators.skew import join_lookup
+from wattloom.session import materialize
 
 POWER, VOLTAGE = "kW", "kV"
 
@@ -44,17 +46,19 @@ def check_signals(signals: DataFrame, imported_assets: DataFrame) -> DataFrame:
     )
     firsts = linked.where(F.isnull("reason")).groupBy("signal_id").agg(F.min("signal_gid").alias("first_gid"))
     reason = F.coalesce("reason", F.when(F.col("signal_gid") != F.col("first_gid"), "repeated_id"))
-    return linked.join(firsts, "signal_id", "left").select(*signals.columns, reason.alias("reason"))
+    ranked = join_lookup(linked, materialize(firsts), ["signal_id"], "left")
+    return ranked.select(*signals.columns, reason.alias("reason"))
 
 
 def check_measurements(measurements: DataFrame, imported_signals: DataFrame) -> DataFrame:
     """Add the ``reason`` for refusing a measurement. Its value is not judged."""
     reason = F.when(F.isnull("known"), "unknown_signal").when(F.isnull("ts"), "no_time")
-    return _with_known(measurements, imported_signals, "signal_id").select(*measurements.columns, reason.alias("reason"))
+    linked = _with_known(measurements, imported_signals, "signal_id")
+    return linked.select(*measurements.columns, reason.alias("reason"))
 
 
 def _with_known(rows: DataFrame, imported: DataFrame, key: str) -> DataFrame:
-    return rows.join(imported.select(F.col(key).cast("string"), F.lit(True).alias("known")), key, "left")
+    return join_lookup(rows, imported.select(F.col(key).cast("string"), F.lit(True).alias("known")), [key], "left")
 
 
 def asset_overview(assets: DataFrame, signals: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -120,15 +124,22 @@ def signal_register(signals: DataFrame) -> DataFrame:
 
 def daily_load(measurements: DataFrame, signals: DataFrame, zone: str) -> DataFrame:
     """The mean of all power measurements per local day, as a ``(day, factor)`` series."""
-    power = measurements.join(signals.where(F.col("unit") == POWER), "signal_id", "left_semi")
-    return power.groupBy(local_date("ts", zone).alias("day")).agg(steady_mean("value").alias("factor"))
+    per_signal = measurements.groupBy("signal_id", local_date("ts", zone).alias("day")).agg(
+        F.sum("value").alias("total"),
+        F.count("*").alias("n"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    power_signals = signals.where(F.col("unit") == POWER).select("signal_id").distinct()
+    mean = F.when(F.min("low") == F.max("high"), F.min("low")).otherwise(F.sum("total") / F.sum("n"))
+    return per_signal.join(power_signals, "signal_id").groupBy("day").agg(mean.alias("factor"))
 
 
 def align_power_voltage(
     measurements: DataFrame, register: DataFrame, max_age_seconds: int = 15 * MINUTE, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
     """Each power measurement with the voltage last measured on its asset, unless that is too old."""
-    on_assets = measurements.join(register.where(F.col("unit").isin(POWER, VOLTAGE)), "signal_id")
+    on_assets = join_lookup(measurements, register.where(F.col("unit").isin(POWER, VOLTAGE)), ["signal_id"])
     is_power = F.col("unit") == POWER
     instants = on_assets.groupBy("asset_id", "ts").agg(
         F.max(F.when(~is_power, F.col("value"))).alias("value"), F.bool_or(is_power).alias("has_power")
@@ -142,7 +153,7 @@ def align_power_voltage(
     )
     return (
         on_assets.where(is_power)
-        .join(voltages, ["asset_id", "ts"], "left")
+        .join(voltages.hint("merge"), ["asset_id", "ts"], "left")
         .selectExpr("asset_id", "signal_id", "ts", "value AS power_kw", "voltage_ts", "voltage_kv")
     )
 
@@ -152,7 +163,7 @@ def daily_energy(
 ) -> DataFrame:
     """Each asset's energy per UTC day by the trapezoid rule. Longer gaps contribute nothing."""
     power_signals = register.where(F.col("unit") == POWER)
-    points = mean_points(measurements.join(power_signals, "signal_id", "left_semi"))
+    points = mean_points(join_lookup(measurements, power_signals.select("signal_id"), ["signal_id"]))
     seconds = seconds_between("start.ts", "ts")
     per_signal = (
         with_recent(points, "signal_id", F.col("value"), "start", max_gap_seconds, chunk_seconds)

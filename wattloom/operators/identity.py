@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.text import folded, phone_digits, stripped
 from wattloom.operators.components import connected_components
+from wattloom.operators.skew import join_lookup
 from wattloom.session import materialize
 
 DETAILS = ["full_name", "phone", "street", "zip"]
@@ -44,23 +45,28 @@ def persons(members: DataFrame) -> DataFrame:
     An account is linked only to the first holder of each identifier, so a number that a million
     accounts share gives a million links rather than a million squared.
     """
-    holders = materialize(
-        members.select("member_id", F.posexplode(F.array(folded("email"), phone_digits("phone"))).alias("kind", "text"))
-        .where(F.isnotnull("text"))
-    )
-    shared = holders.groupBy("kind", "text").agg(F.min("member_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    links = holders.join(shared, ["kind", "text"]).selectExpr("a", "member_id AS b")
-    labelled = materialize(
-        members.join(connected_components(links).withColumnRenamed("node", "member_id"), "member_id", "left").select(
-            "member_id", "community", F.coalesce("component", "member_id").alias("component")
+    identifiers = F.posexplode(F.array(folded("email"), phone_digits("phone"))).alias("kind", "text")
+    holders = materialize(members.select("member_id", identifiers).where(F.isnotnull("text")))
+    firsts = holders.groupBy("kind", "text").agg(F.min("member_id").alias("a"), F.count("*").alias("holders"))
+    shared = materialize(firsts.where(F.col("holders") > 1))
+    links = join_lookup(holders, shared, ["kind", "text"]).selectExpr("a", "member_id AS b")
+
+    components = connected_components(links).withColumnRenamed("node", "member_id")
+    labelled = materialize(members.select("member_id", "community").join(components, "member_id", "left"))
+    groups = (
+        labelled.where(F.isnotnull("component"))
+        .groupBy("component")
+        .agg(
+            F.min("member_id").alias("person_id"),
+            F.count("*").alias("accounts"),
+            F.count_distinct("community").alias("communities"),
         )
     )
-    groups = labelled.groupBy("component").agg(
-        F.min("member_id").alias("person_id"),
-        F.count("*").alias("accounts"),
-        F.count_distinct("community").alias("communities"),
+    return (
+        join_lookup(labelled, materialize(groups), ["component"], "left")
+        .fillna(1, ["accounts", "communities"])
+        .select("member_id", F.coalesce("person_id", "member_id").alias("person_id"), "accounts", "communities")
     )
-    return labelled.join(groups, "component").select("member_id", "person_id", "accounts", "communities")
 
 
 def near_matches(members: DataFrame) -> DataFrame:
@@ -69,24 +75,25 @@ def near_matches(members: DataFrame) -> DataFrame:
     Matching runs on distinct names, then narrows to communities and emails, and only then reaches the
     accounts. Crowds of namesakes that cannot match each other are therefore never paired up.
     """
-    accounts = materialize(
-        members.select(
-            "member_id",
-            "community",
-            stripped("zip").alias("zip"),
-            folded("full_name").alias("name"),
-            F.coalesce(folded("email"), F.lit("")).alias("email"),
-        ).dropna(subset=["zip", "name"])
+    cleaned = members.select(
+        "member_id",
+        "community",
+        stripped("zip").alias("zip"),
+        folded("full_name").alias("name"),
+        F.coalesce(folded("email"), F.lit("")).alias("email"),
     )
+    accounts = materialize(cleaned).dropna(subset=["zip", "name"])
 
     def refine(pairs: DataFrame, detail: str, known: list[str]) -> DataFrame:
+        """Give both sides of each pair every ``detail`` that occurs with what is ``known`` of them."""
         values = accounts.select("zip", *known, detail)
         values = values if detail == "member_id" else values.distinct()
         for side in "12":
-            pairs = pairs.join(values.toDF("zip", *(name + side for name in [*known, detail])), ["zip", *(name + side for name in known)])
+            key = ["zip", *(name + side for name in known)]
+            pairs = pairs.join(values.toDF(*key, detail + side), key)
         return pairs
 
-    names = similar_names(accounts.select("zip", "name").distinct())
+    names = similar_names(materialize(accounts.select("zip", "name").distinct()))
     communities = refine(names, "community", ["name"]).where(
         F.when(F.col("distance") == 0, F.expr("community1 < community2")).otherwise(F.expr("community1 != community2"))
     )
@@ -108,16 +115,30 @@ def similar_names(names: DataFrame) -> DataFrame:
     name, position, width = F.col("name"), F.col("position"), F.col("width")
     before, after = F.substr(name, F.lit(1), position), F.substr(name, position + width + 1)
     patterns = (
-        names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name))))
+        _sharing_a_half(names)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("width", F.explode(F.lit([0, 1])))
         .where(position + width <= F.length(name))
-        .select("zip", F.xxhash64(before, position, after).alias("pattern"), "name", "width")
+        .select("zip", F.xxhash64("zip", before, position, after).alias("pattern"), "name", "width")
     )
     replaced = patterns.where(width == 1).selectExpr("zip", "pattern", "name AS name1")
     one_edit = (
-        replaced.join(patterns.withColumnRenamed("name", "name2"), ["zip", "pattern"])
+        replaced.join(patterns.withColumnRenamed("name", "name2").hint("merge"), ["pattern", "zip"])
         .where(((width == 0) | (F.col("name1") < F.col("name2"))) & (F.levenshtein("name1", "name2", 1) == 1))
         .selectExpr("zip", "name1", "name2", "1 AS distance")
         .distinct()
     )
     return one_edit.unionByName(names.selectExpr("zip", "name AS name1", "name AS name2", "0 AS distance"))
+
+
+def _sharing_a_half(names: DataFrame) -> DataFrame:
+    """One edit leaves a half of the shorter name intact, so a name that shares no half has no partner."""
+    name = F.col("name")
+    halves = [
+        F.xxhash64("zip", length, F.lit(side), take(name, F.floor(length / 2)))
+        for length in (F.length(name), F.length(name) - 1)
+        for side, take in enumerate((F.left, F.right))
+    ]
+    by_half = names.withColumn("half", F.explode(F.array(*halves)))
+    shared = materialize(by_half.groupBy("half").count().where(F.col("count") > 1).select("half"))
+    return join_lookup(by_half, shared, ["half"]).select("zip", "name").distinct()

@@ -16,7 +16,9 @@ def oldest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -
     return _pick(rows, key, order, F.min_by)
 
 
-def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], choose: Callable[..., Column]) -> DataFrame:
+def _pick(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], choose: Callable[..., Column]
+) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in key))
     picked = rows.groupBy(*key).agg(choose(rest, F.struct(*order)).alias("_row"))
     return picked.select(*key, "_row.*").select(*rows.columns)
@@ -29,5 +31,5 @@ def totals_by(*key: str) -> Callable[[DataFrame], DataFrame]:
 
 def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, where null equals null."""
-    wanted = other.select(*(F.col(name).alias(f"_wanted_{name}") for name in key))
+    wanted = other.select(*(F.col(name).alias(f"_wanted_{name}") for name in key)).distinct()
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key], "left_semi")

@@ -47,6 +47,5 @@ def chatty_sensors(bronze: DataFrame, min_share: float = 0.001) -> DataFrame:
     The counts are exact: each task shuffles one counter per sensor it saw, as a sketch would.
     """
     counts = bronze.where(F.isnotnull("sensor_id")).groupBy("sensor_id").agg(F.count("*").alias("readings"))
-    return counts.withColumn("total_readings", bronze.agg(F.count("sensor_id")).scalar()).where(
-        F.try_divide("readings", "total_readings") >= min_share
-    )
+    totalled = counts.withColumn("total_readings", counts.agg(F.sum("readings")).scalar())
+    return totalled.where(F.try_divide("readings", "total_readings") >= min_share)

@@ -3,14 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.json_text import (
-    evaluate_once,
-    is_json_object,
-    is_json_value,
-    minify_json,
-    quote_json,
-    with_json_fields,
-)
+from wattloom.functions.json_text import is_json_object, is_json_value, json_fields, minify_json, quote_json
+from wattloom.functions.once import evaluate_once
 from wattloom.functions.text import utf8_text
 from wattloom.functions.time import MINUTE, floor_time
 from wattloom.operators.raw_lines import is_plain_reading, parse_lines
@@ -62,17 +56,16 @@ def topic_health(messages: DataFrame) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """How often each top-level key occurs with each JSON type among a topic's objects."""
-    text, plain = F.col("text"), F.col("plain")
-    decoded = evaluate_once(messages.withColumn("text", utf8_text("payload")), "plain", is_plain_reading(text))
+    text = F.col("text")
     time_type = F.when(text.contains('{"micros"'), "object").otherwise("string")
     plain_fields = [
         F.struct(F.lit(field).alias("field"), F.lit(kind).alias("json_type"))
         for field, kind in (("id", "string"), ("dt", time_type), ("value", "number"))
     ]
+    fields = F.when(is_plain_reading(text), F.array(*plain_fields)).otherwise(json_fields(text))
     # Senders use few layouts, so messages are counted by layout before the keys are spread out.
     layouts = materialize(
-        with_json_fields(decoded, "fields", F.when(~plain, text))
-        .withColumn("fields", F.when(plain, F.array(*plain_fields)).otherwise(F.col("fields")))
+        evaluate_once(messages.withColumn("text", utf8_text("payload")), "fields", fields)
         .where(F.col("fields").isNotNull())
         .groupBy("topic", "fields")
         .agg(F.count("*").alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))

@@ -7,38 +7,12 @@ only one or two summary rows per chunk meet per key to connect the chunks.
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.time import add_seconds, seconds_between, time_slot
 from wattloom.session import materialize
 
-# A key is hot if it holds more than its share among this many; so fewer keys than this are hot.
-HOT_KEY_LIMIT = 10_000
-# A key with fewer rows than this is never worth splitting.
-HOT_KEY_MIN_ROWS = 500
-MAX_CHUNKS = 4_096
-
-
-def with_hot_key_chunks(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
-    """Number evenly filled ranges of a numeric ``order`` on the rows of hot keys; other rows get null.
-
-    This is for orders with no natural step, such as sequence numbers with gaps.
-    """
-    counts = rows.groupBy(key).count()
-    total = counts.agg(F.sum("count")).scalar()
-    hot = counts.where((F.col("count") > total / HOT_KEY_LIMIT) & (F.col("count") >= HOT_KEY_MIN_ROWS))
-    hot_keys = hot.agg(F.collect_list(key)).first()[0]
-    if not hot_keys:
-        return rows.withColumn(name, F.lit(None).cast("int"))
-
-    is_hot = F.col(key).isin(hot_keys)
-    chunks = min(MAX_CHUNKS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cuts = rows.where(is_hot).approxQuantile(order, [cut / chunks for cut in range(1, chunks)], 0.25 / chunks)
-    ranges = Bucketizer(splits=[float("-inf"), *sorted(set(cuts)), float("inf")], inputCol=order, outputCol="_range")
-    return ranges.transform(rows).withColumn(name, F.when(is_hot, F.col("_range").cast("int"))).drop("_range")
-
 
 def with_previous(rows: DataFrame, key: str, order: str, chunk: Column, value: Column, name: str) -> DataFrame:
     """Add the last non-null ``value`` among the key's earlier rows.
@@ -64,7 +38,9 @@ def with_previous(rows: DataFrame, key: str, order: str, chunk: Column, value: C
     )
 
 
-def with_recent(rows: DataFrame, key: str, value: Column, name: str, reach_seconds: int, chunk_seconds: int) -> DataFrame:
+def with_recent(
+    rows: DataFrame, key: str, value: Column, name: str, reach_seconds: int, chunk_seconds: int
+) -> DataFrame:
     """Add the key's last earlier non-null ``value`` as ``(ts, value)``, if it is at most the reach old.
 
     ``ts`` is unique within a key. A row is copied into the later chunks that it can still reach, so
@@ -83,15 +59,19 @@ def with_recent(rows: DataFrame, key: str, value: Column, name: str, reach_secon
     )
 
 
-def runs(points: DataFrame, key: str, chunk: Column, state: Column, keep: Column) -> DataFrame:
+def runs(
+    points: DataFrame, key: str, chunk: Column, state: Column, keep: Column, with_peak: bool = True
+) -> DataFrame:
     """Longest stretches of a key's distinct ``(ts, value)`` points that share a non-null ``state``.
 
-    Gives ``state``, ``points``, ``first_ts``, ``last_ts``, ``next_ts`` (of the point after the run),
-    ``peak_value`` and its earliest time ``peak_ts``. ``keep`` selects runs by ``state`` and ``points``.
+    Gives ``state``, ``points``, ``first_ts``, ``last_ts``, ``next_ts`` (of the point after the run) and,
+    at the cost of a second sort, ``peak_value`` and its earliest time ``peak_ts``. ``keep`` selects
+    runs by ``state`` and ``points``.
     """
+    peak = [F.min("peak").alias("peak")] if with_peak else []
     in_chunk = Window.partitionBy(key, "chunk").orderBy("ts", "value")
     pieces = (
-        points.withColumns({"chunk": chunk, "state": state})
+        points.withColumns({"chunk": chunk, "state": state, "peak": F.struct((-F.col("value")).alias("depth"), "ts")})
         .withColumns({"before": F.lag("state").over(in_chunk), "next_ts": F.lead("ts").over(in_chunk)})
         .withColumn("piece", running_count(~F.col("state").eqNullSafe(F.col("before")), in_chunk))
         .groupBy(key, "chunk", "piece", "state")
@@ -100,7 +80,7 @@ def runs(points: DataFrame, key: str, chunk: Column, state: Column, keep: Column
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             _end_of_run().alias("next_ts"),
-            F.min(F.struct((-F.col("value")).alias("depth"), "ts")).alias("peak"),
+            *peak,
         )
     )
 
@@ -108,7 +88,7 @@ def runs(points: DataFrame, key: str, chunk: Column, state: Column, keep: Column
     at_border = (F.col("piece") == 1) | F.col("next_ts").isNull()
     in_lane = Window.partitionBy(key, "lane").orderBy("chunk", "piece")
     continues = (F.col("piece") == 1) & F.col("state").eqNullSafe(F.lag("state").over(in_lane))
-    return (
+    found = (
         pieces.where(at_border | keep)
         .withColumn("lane", F.when(~at_border, F.col("chunk")))
         .withColumns({"continues": continues, "next_ts": F.coalesce("next_ts", F.lead("first_ts").over(in_lane))})
@@ -119,12 +99,13 @@ def runs(points: DataFrame, key: str, chunk: Column, state: Column, keep: Column
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             _end_of_run().alias("next_ts"),
-            (-F.min("peak")["depth"]).alias("peak_value"),
-            F.min("peak")["ts"].alias("peak_ts"),
+            *peak,
         )
         .where(keep)
-        .drop("lane", "run")
     )
+    if with_peak:
+        found = found.withColumns({"peak_value": -F.col("peak.depth"), "peak_ts": F.col("peak.ts")})
+    return found.drop("lane", "run", "peak")
 
 
 def _end_of_run() -> Column:

@@ -7,8 +7,8 @@ those few counts, never from the users themselves.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.json_text import evaluate_once
 from wattloom.functions.numbers import percent
+from wattloom.functions.once import evaluate_once
 from wattloom.functions.text import folded, stripped
 from wattloom.session import materialize
 
@@ -52,8 +52,9 @@ def _side_by_side(per_community: DataFrame, figure: str) -> DataFrame:
 
 def venn_regions(accounts: DataFrame) -> DataFrame:
     """Users and accounts per exact combination of communities."""
-    share = percent("users", F.sum("users").over(Window.partitionBy()))
-    return _combinations(accounts).select(
+    combinations = materialize(_combinations(accounts))
+    share = percent("users", combinations.agg(F.sum("users")).scalar())
+    return combinations.select(
         F.array_join("communities", "+").alias("communities"), "users", "accounts", share.alias("percent")
     )
 

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.json_text import evaluate_once, with_json_struct
+from wattloom.functions.json_text import json_struct
 from wattloom.functions.numbers import parse_number
+from wattloom.functions.once import evaluate_once, let
 from wattloom.functions.text import is_blank
 from wattloom.functions.time import (
     UTC_TIME_PATTERN,
@@ -53,10 +54,22 @@ def settled_files(
     return unlogged(reading_files(files), log)
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per ``line``, with ``line_number`` counting from 1."""
-    lines = F.posexplode(F.split("content", r"\r\n|\r|\n")).alias("line_number", "line")
-    return files.select("*", lines).drop("content").withColumn("line_number", F.col("line_number").cast("long") + 1)
+def split_lines(files: DataFrame, max_task_bytes: int = 2**20) -> DataFrame:
+    """Replace ``content`` by one row per ``line``, with ``line_number`` counting from 1.
+
+    The lines of a file that is larger than ``max_task_bytes`` are dealt out over many tasks.
+    """
+
+    def numbered_lines(chosen: Column) -> DataFrame:
+        lines = F.posexplode(F.split("content", r"\r\n?|\n")).alias("line_number", "line")
+        return files.where(chosen).select("*", lines).drop("content")
+
+    is_large = F.octet_length("content") > max_task_bytes
+    return (
+        numbered_lines(~is_large)
+        .unionByName(numbered_lines(is_large).hint("rebalance"))
+        .withColumn("line_number", F.col("line_number").cast("long") + 1)
+    )
 
 
 def event_time(dt: Column) -> Column:
@@ -73,25 +86,35 @@ def is_plain_reading(line: Column) -> Column:
     return line.rlike(_PLAIN_READING)
 
 
-def _cut_plain_reading(line: Column) -> Column:
+def _cut_plain_line(line: Column) -> Column:
     def quoted(place: int) -> Column:
         return F.substring_index(F.substring_index(line, '"', 2 * place), '"', -1)
 
     def number(place_from_end: int) -> Column:
         return F.btrim(F.substring_index(F.substring_index(line, ":", -place_from_end), "}", 1), F.lit(' "'))
 
-    ts = F.when(quoted(4) == "micros", F.timestamp_micros(number(2).try_cast("long"))).otherwise(cast_utc_time(quoted(4)))
-    return _reading(quoted(2), ts, number(1).try_cast("double"), F.lit(True), F.lit(True))
+    sensor_id, time_text, micros, value = quoted(2), quoted(4), number(2), number(1)
+    ts = F.when(time_text == "micros", F.timestamp_micros(micros.try_cast("long"))).otherwise(cast_utc_time(time_text))
+    return _reading(sensor_id, ts, value.try_cast("double"), has_time=F.lit(True), has_value=F.lit(True))
+
 
+def _parse_any_line(line: Column) -> Column:
+    def convert(fields: Column) -> Column:
+        dt, value = fields["dt"], fields["value"]
+        reading = _reading(fields["id"], event_time(dt), parse_number(value), dt.isNotNull(), value != _BARE_NAN)
+        return F.when(fields.isNotNull(), reading)
 
-def _convert_fields(fields: Column) -> Column:
-    dt, value = fields["dt"], fields["value"]
-    return _reading(fields["id"], event_time(dt), parse_number(value), dt.isNotNull(), value != _BARE_NAN)
+    return let(json_struct(line, _READING_FIELDS), convert)
 
 
-def _reading(*parts: Column) -> Column:
-    names = ["sensor_id", "ts", "value", "has_time", "has_value"]
-    return F.struct(*(part.alias(name) for part, name in zip(parts, names, strict=True)))
+def _reading(sensor_id: Column, ts: Column, value: Column, has_time: Column, has_value: Column) -> Column:
+    return F.struct(
+        sensor_id.alias("sensor_id"),
+        ts.alias("ts"),
+        value.alias("value"),
+        has_time.alias("has_time"),
+        has_value.alias("has_value"),
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -100,19 +123,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A good line has a null error, and nulls for the keys it lacks. Any other line has three nulls and
     either ``blank`` or the first of ``LINE_ERRORS`` that applies.
     """
-    line, plain, fields, reading = map(F.col, ["line", "_plain", "_fields", "_reading"])
-    parsed = evaluate_once(lines, "_plain", is_plain_reading(line))
-    parsed = with_json_struct(parsed, "_fields", F.when(~plain, line), _READING_FIELDS)
-    parsed = evaluate_once(
-        parsed, "_reading", F.when(plain, _cut_plain_reading(line)).when(fields.isNotNull(), _convert_fields(fields))
-    )
+    line, reading = F.col("line"), F.col("_reading")
+    parsed = F.when(is_plain_reading(line), _cut_plain_line(line)).otherwise(_parse_any_line(line))
     error = (
         F.when(reading.isNull(), F.when(is_blank(line), BLANK).otherwise("not_object"))
         .when(reading["has_time"] & reading["ts"].isNull(), "bad_time")
         .when(reading["has_value"] & reading["value"].isNull(), "bad_value")
     )
     values = [F.when(is_good(), reading[name]).alias(name) for name in ("sensor_id", "ts", "value")]
-    return parsed.withColumn("error", error).select(*lines.columns, *values, "error")
+    return evaluate_once(lines, "_reading", parsed).withColumn("error", error).select(*lines.columns, *values, "error")
 
 
 def is_good() -> Column:

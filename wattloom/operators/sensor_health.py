@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.time import MINUTE, seconds_between, time_slot
 from wattloom.operators.ordered import runs
+from wattloom.operators.skew import join_lookup, with_hot_key_chunks
+from wattloom.session import materialize
 
 SESSION_GAP_SECONDS = 5 * MINUTE
 # Whole-numbered readings can score exactly the limit; rounding must not make spikes of some of them.
@@ -29,10 +31,11 @@ def outages(silver: DataFrame, min_seconds: int = MINUTE) -> DataFrame:
     )
 
 
-def stuck_runs(silver: DataFrame, min_readings: int = 20, chunk_seconds: int = 10 * MINUTE) -> DataFrame:
+def stuck_runs(silver: DataFrame, min_readings: int = 20) -> DataFrame:
     """Runs of at least ``min_readings`` distinct readings in a row with one value."""
-    points = silver.select("sensor_id", "ts", "value").distinct()
-    found = runs(points, "sensor_id", time_slot("ts", chunk_seconds), F.col("value"), F.col("points") >= min_readings)
+    points = with_hot_key_chunks(silver.select("sensor_id", "ts", "value"), "sensor_id", F.unix_micros("ts"), "chunk")
+    is_long = F.col("points") >= min_readings
+    found = runs(points.distinct(), "sensor_id", F.col("chunk"), F.col("value"), is_long, with_peak=False)
     return found.selectExpr(
         "sensor_id", "first_ts AS run_start", "last_ts AS run_end", "state AS value", "points AS readings"
     )
@@ -40,7 +43,7 @@ def stuck_runs(silver: DataFrame, min_readings: int = 20, chunk_seconds: int = 1
 
 def spikes(silver: DataFrame, baseline_minutes: int = 10, min_baseline: int = 10, limit: float = 4.0) -> DataFrame:
     """Readings more than ``limit`` standard deviations from their sensor's preceding whole minutes."""
-    readings = silver.withColumn("minute", time_slot("ts", MINUTE))
+    readings = silver.select("sensor_id", "ts", "value", time_slot("ts", MINUTE).alias("minute"))
     minutes = readings.groupBy("sensor_id", "minute").agg(
         F.count("*").alias("n"),
         F.sum("value").alias("total"),
@@ -68,13 +71,13 @@ def spikes(silver: DataFrame, baseline_minutes: int = 10, min_baseline: int = 10
     def score(value: str) -> Column:
         return F.nanvl(F.try_divide(F.col(value) - F.col("baseline_mean"), "deviation"), F.lit(0.0))
 
-    suspect_minutes = (
+    suspect_minutes = materialize(
         baselines.withColumn("deviation", F.sqrt(squares / F.col("size")))
         .where((score("highest") > limit) | (score("lowest") < -limit))
         .select("sensor_id", "minute", "baseline_mean", "deviation")
     )
     return (
-        readings.join(suspect_minutes, ["sensor_id", "minute"])
+        join_lookup(readings, suspect_minutes, ["sensor_id", "minute"])
         .select("sensor_id", "ts", "value", "baseline_mean", score("value").alias("score"))
         .where(F.abs("score") > limit + _SCORE_SLACK)
     )

@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.json_text import STRICT, evaluate_once, with_json_map
+from wattloom.functions.json_text import STRICT, json_map
 from wattloom.functions.numbers import is_missing
+from wattloom.functions.once import evaluate_once
 from wattloom.functions.time import HOUR, MINUTE, Instant, floor_time, in_period, instant, time_slot
 from wattloom.operators.keyed import newest
+from wattloom.operators.readings import is_valid
+from wattloom.operators.skew import join_lookup
+from wattloom.session import materialize
 
-ATTRIBUTES = ["lat", "lng", "unit", "sensor_type", "range_min", "range_max", "description"]
+# Of a sensor's entries, the one that is last by these columns holds.
+ENTRY_ORDER = ["published_at", "list_id", "position"]
 # The range of a sensor whose entry names none.
 DEFAULT_RANGE = [0.0, 100.0]
 
@@ -17,13 +22,13 @@ _ENTRY_FIELDS = "lat DOUBLE, lng DOUBLE, unit STRING, type STRING, range ARRAY<D
 
 def rejected_lists(lists: DataFrame) -> DataFrame:
     """The lists whose ``doc`` is not one whole JSON object."""
-    return with_json_map(lists, "entries", F.col("doc")).where(F.isnull("entries")).drop("entries")
+    return lists.where(json_map(F.col("doc")).isNull())
 
 
 def list_entries(lists: DataFrame) -> DataFrame:
     """One row per entry of every readable list, with the list's id and time and the entry's place."""
-    entries = with_json_map(lists, "entries", F.col("doc")).select(
-        "list_id", "published_at", F.posexplode("entries").alias("position", "sensor_id", "entry")
+    entries = lists.select(
+        "list_id", "published_at", F.posexplode(json_map(F.col("doc"))).alias("position", "sensor_id", "entry")
     )
     limits = F.coalesce("entry.range", F.lit(DEFAULT_RANGE))
     return evaluate_once(entries, "entry", F.from_json("entry", _ENTRY_FIELDS, STRICT)).select(
@@ -43,7 +48,7 @@ def list_entries(lists: DataFrame) -> DataFrame:
 
 def latest_entries(entries: DataFrame) -> DataFrame:
     """Each sensor's most recently published entry. A sensor that later lists leave out stays."""
-    return newest(entries, ["sensor_id"], ["published_at", "list_id", "position"])
+    return newest(entries, ["sensor_id"], ENTRY_ORDER)
 
 
 def current_sensors(lists: DataFrame) -> DataFrame:
@@ -66,7 +71,8 @@ def history(
     rows = silver.where(in_period("ts", start, end))
     if known_at is not None:
         rows = rows.where(F.col("loaded_at") <= instant(known_at))
-    return rows.join(sensors, "sensor_id").select("sensor_id", "ts", "value", "unit", "description", "lat", "lng")
+    attributes = sensors.select("sensor_id", "unit", "description", "lat", "lng")
+    return join_lookup(rows.select("sensor_id", "ts", "value"), attributes, ["sensor_id"])
 
 
 def catalogue(silver: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -93,30 +99,26 @@ def quality_indicator(
 
     ``completeness`` compares the rows received with one every ``interval_seconds``.
     """
-    by_value = (
-        bronze.groupBy("sensor_id", "ts", "value")
-        .count()
-        .groupBy("sensor_id", floor_time("ts", period_seconds).alias("period_start"), "value")
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("distinct_rows"))
+    readings = bronze.select("sensor_id", "ts", "value")
+    ranges = sensors.select("sensor_id", "range_min", "range_max")
+    copies = (
+        join_lookup(readings, ranges, ["sensor_id"], "left")
+        .groupBy(*readings.columns, _outside_range().alias("outside"))
+        .agg(F.count("*").alias("rows"))
     )
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     missing, received = is_missing("value"), F.sum("rows")
-    valid = F.isnotnull("sensor_id") & F.isnotnull("period_start") & ~missing & (F.col("value") >= 0)
-    return (
-        by_value.join(sensors, "sensor_id", "left")
-        .groupBy("sensor_id", "period_start")
-        .agg(
-            received.alias("received"),
-            rows_where(missing).alias("missing"),
-            rows_where(F.col("value") < 0).alias("negative"),
-            rows_where(~missing & _outside_range()).alias("out_of_range"),
-            (received - F.sum("distinct_rows")).alias("duplicates"),
-            (rows_where(valid) / received).alias("valid_share"),
-            (received / (period_seconds / interval_seconds)).alias("completeness"),
-        )
+    return copies.groupBy("sensor_id", floor_time("ts", period_seconds).alias("period_start")).agg(
+        received.alias("received"),
+        rows_where(missing).alias("missing"),
+        rows_where(F.col("value") < 0).alias("negative"),
+        rows_where(~missing & F.col("outside")).alias("out_of_range"),
+        (received - F.count("*")).alias("duplicates"),
+        (rows_where(is_valid()) / received).alias("valid_share"),
+        (received / (period_seconds / interval_seconds)).alias("completeness"),
     )
 
 
@@ -124,7 +126,7 @@ def range_alerts(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The readings outside their sensor's range, with the ``side`` they left it on and by how much."""
     value, low, high = F.col("value"), F.col("range_min"), F.col("range_max")
     return (
-        readings.join(sensors.select("sensor_id", low, high), "sensor_id")
+        join_lookup(readings, sensors.select("sensor_id", low, high), ["sensor_id"])
         .where(_outside_range())
         .select(
             *readings.columns,
@@ -159,16 +161,18 @@ def outside_range_as_of(silver: DataFrame, entries: DataFrame, slot_seconds: int
         .select(*slot_key, "lowest", "highest", "edition.*")
     )
     in_slot = Window.partitionBy(*slot_key).orderBy("published_at")
-    broken = (
+    broken = materialize(
         openings.unionByName(editions, allowMissingColumns=True)
         .withColumns({name: F.first(name).over(in_slot) for name in ("lowest", "highest")})
         .withColumn("replaced_at", F.lead("published_at").over(in_slot))
         .where(_outside_range("lowest") | _outside_range("highest"))
+        .drop("lowest", "highest")
     )
-    in_force = (F.col("ts") >= F.col("published_at")) & (F.isnull("replaced_at") | (F.col("ts") < F.col("replaced_at")))
+    ts = F.col("ts")
+    in_force = (ts >= F.col("published_at")) & (F.isnull("replaced_at") | (ts < F.col("replaced_at")))
+    readings = silver.select("sensor_id", "ts", "value", time_slot("ts", slot_seconds).alias("slot"))
     return (
-        silver.withColumn("slot", time_slot("ts", slot_seconds))
-        .join(broken, slot_key)
+        join_lookup(readings, broken, slot_key)
         .where(in_force & _outside_range())
         .select("sensor_id", "ts", "value", "range_min", "range_max", "list_id")
     )

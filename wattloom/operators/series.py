@@ -3,8 +3,9 @@
 from collections.abc import Iterator, Sequence
 from math import gcd
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import is_finite
@@ -75,23 +76,27 @@ def thin_for_chart(measurements: DataFrame, tolerance: float = 4.0) -> DataFrame
     """
 
     def ends_of_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        series, low, high, held_back = None, 0.0, 0.0, None
+        low, high, held_back = 0.0, 0.0, None
         for batch in filter(len, batches):
-            opens = []
-            days = zip(batch["signal_id"].to_numpy(zero_copy_only=False), batch["day"].to_numpy().tolist())
-            for day, value in zip(days, batch["value"].to_numpy().tolist()):
-                low, high = min(low, value), max(high, value)
-                opens.append(day != series or high - low > tolerance)
-                if opens[-1]:
-                    series, low, high = day, value, value
+            opens = batch["opens_day"].to_numpy(zero_copy_only=False).tolist()
+            for index, value in enumerate(batch["value"].to_numpy().tolist()):
+                if opens[index] or value - low > tolerance or high - value > tolerance:
+                    opens[index], low, high = True, value, value
+                elif not low <= value <= high:
+                    low, high = min(low, value), max(high, value)
             if held_back is not None and opens[0]:
                 yield held_back
-            yield batch.filter([first or last for first, last in zip(opens, opens[1:] + [False])])
+            yield batch.filter(np.logical_or(opens, [*opens[1:], False]))
             # Whether a batch's last point ends its stretch shows only in the next batch.
             held_back = None if opens[-1] else batch.take([len(batch) - 1])
         if held_back is not None:
             yield held_back
 
-    points = mean_points(measurements).withColumn("day", time_slot("ts", DAY))
-    ordered = points.repartition("signal_id", "day").sortWithinPartitions("signal_id", "ts")
-    return ordered.mapInArrow(ends_of_stretches, points.schema).drop("day")
+    in_day = Window.partitionBy("signal_id", "day").orderBy("ts")
+    points = (
+        mean_points(measurements)
+        .withColumn("day", time_slot("ts", DAY))
+        .withColumn("opens_day", F.row_number().over(in_day) == 1)
+        .sortWithinPartitions("signal_id", "day", "ts")
+    )
+    return points.mapInArrow(ends_of_stretches, points.schema).drop("day", "opens_day")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.json_text import evaluate_once, with_json_struct
+from wattloom.functions.json_text import json_struct
 from wattloom.functions.numbers import parse_number
+from wattloom.functions.once import evaluate_once
 from wattloom.operators.keyed import newest
 
 LANGUAGES = ("de", "fr", "it", "en")
@@ -23,8 +24,7 @@ def with_results(replies: DataFrame) -> DataFrame:
 
     Entries are parsed one by one afterwards, so that an odd entry does not spoil its neighbours.
     """
-    parsed = with_json_struct(replies, "results", F.col("body"), "results ARRAY<STRING>")
-    return parsed.withColumn("results", F.col("results.results"))
+    return evaluate_once(replies, "results", json_struct(F.col("body"), "results ARRAY<STRING>")["results"])
 
 
 def _parse_entry(entry: Column, attributes: str) -> Column:

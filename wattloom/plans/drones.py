@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators import airspace, zone_replies
-from wattloom.session import new_workspace
+from wattloom.session import new_workspace, spread
 from wattloom.sources.datasets import read_table
 from wattloom.sources.tables import publish
 
@@ -39,12 +39,14 @@ def zone_responses_flatten(
     """Publish the zones named in the stored map replies, and quarantine the replies that are unusable."""
     store = store or new_workspace(spark)
     replies = read_table(spark, data_dir, "zone_responses")
-    zones = publish(zone_replies.flatten_zones(zone_replies.with_results(replies), language), f"{store}/reply_zones")
-    publish(replies.join(zones.where(F.col("position") <= 1), "response_id", "left_anti"), f"{store}/quarantined_replies")
+    parsed = zone_replies.with_results(spread(replies))
+    zones = publish(zone_replies.flatten_zones(parsed, language), f"{store}/reply_zones")
+    unusable = replies.join(zones.where(F.col("position") <= 1), "response_id", "left_anti")
+    publish(unusable, f"{store}/quarantined_replies")
     return zones
 
 
 def asset_permit_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each asset how early a flight permit must be requested and whom to write to."""
-    replies = zone_replies.with_results(read_table(spark, data_dir, "zone_responses"))
+    replies = zone_replies.with_results(spread(read_table(spark, data_dir, "zone_responses")))
     return zone_replies.permit_notices(read_table(spark, data_dir, "grid_assets"), replies)

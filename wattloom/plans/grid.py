@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.time import HOUR, month_key
 from wattloom.jobs.grid_dumps import export_series
 from wattloom.operators import grid, series, thresholds
-from wattloom.session import new_workspace
+from wattloom.session import materialize, new_workspace
 from wattloom.sources.datasets import read_table
 from wattloom.sources.tables import publish
 
@@ -22,7 +22,7 @@ def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid.signal_register(read_table(spark, data_dir, "grid_signals"))
+    return materialize(grid.signal_register(read_table(spark, data_dir, "grid_signals")))
 
 
 def grid_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

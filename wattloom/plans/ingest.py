@@ -10,14 +10,14 @@ from wattloom.jobs import raw_zone
 from wattloom.operators import messages, sensors
 from wattloom.operators.messages import SENSOR_TOPIC
 from wattloom.operators.raw_lines import BUFFER_MINUTES
-from wattloom.session import materialize, new_workspace
+from wattloom.session import materialize, new_workspace, spread
 from wattloom.sources.datasets import read_table, stream_table
 from wattloom.streaming.ingest import RangeAlerts, RawIngest, TopicHealth, ingest_and_load
 
 
 def normalize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every message of every topic would be landed; the line is null if it is not UTF-8."""
-    lines = messages.normalize_payloads(read_table(spark, data_dir, "broker_messages"))
+    lines = messages.normalize_payloads(spread(read_table(spark, data_dir, "broker_messages")))
     return lines.select("topic", "received_at", json_type(F.col("line")).alias("json_type"), "line")
 
 
@@ -47,13 +47,13 @@ def stream_range_alerts(
 ) -> DataFrame:
     """Raise an alert for each message whose value is outside its sensor's current range."""
     listed = materialize(sensors.current_sensors(read_table(spark, data_dir, "sensor_lists")))
-    alerts = RangeAlerts(spark, store or new_workspace(spark), listed, topic)
+    alerts = RangeAlerts(spark, store or new_workspace(spark), lambda: listed, topic)
     return alerts.catch_up(stream_table(spark, data_dir, "broker_messages"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the keys and types that senders use, to reveal fields that the load would drop."""
-    return messages.field_profile(read_table(spark, data_dir, "broker_messages"))
+    return messages.field_profile(spread(read_table(spark, data_dir, "broker_messages")))
 
 
 def settled_file_listing(
@@ -73,12 +73,12 @@ def settled_file_listing(
 
 def raw_line_parse(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Turn every raw line into a reading or an error, and quarantine the bad lines with their text."""
-    return raw_zone.salvage_lines(read_table(spark, data_dir, "raw_files"), store or new_workspace(spark))
+    return raw_zone.salvage_lines(spread(read_table(spark, data_dir, "raw_files")), store or new_workspace(spark))
 
 
 def raw_file_quarantine(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Set aside the raw files that can never load, and say what is wrong with each."""
-    files = read_table(spark, data_dir, "raw_files")
+    files = spread(read_table(spark, data_dir, "raw_files"))
     return raw_zone.quarantine_files(files, store or new_workspace(spark)).drop("modified_at", "content")
 
 

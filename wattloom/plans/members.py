@@ -9,7 +9,7 @@ from wattloom.jobs.user_migration import UserMigration
 from wattloom.models import member_matching
 from wattloom.models.storage import saved
 from wattloom.operators import identity, overlap
-from wattloom.session import materialize, new_workspace
+from wattloom.session import materialize, new_workspace, spread
 from wattloom.sources.datasets import read_table
 from wattloom.sources.tables import publish
 
@@ -61,13 +61,13 @@ def unified_user_merge(spark: SparkSession, data_dir: str, *, store: str | None
 
 def member_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts of different communities with one zip and nearly one name but no shared email."""
-    return identity.near_matches(_members(spark, data_dir))
+    return identity.near_matches(spread(_members(spark, data_dir)))
 
 
 def member_match_model(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Train and save the matching model, and score the similar accounts that share no email."""
     store = store or new_workspace(spark)
-    accounts = materialize(member_matching.comparable(_members(spark, data_dir)))
+    accounts = materialize(member_matching.comparable(spread(_members(spark, data_dir))))
     pairs = materialize(member_matching.candidate_pairs(accounts).unionByName(member_matching.stranger_pairs(accounts)))
     scored = member_matching.with_probability(saved(member_matching.train(pairs), f"{store}/match_model"), pairs)
     accuracy = publish(member_matching.held_out_accuracy(scored), f"{store}/match_accuracy")

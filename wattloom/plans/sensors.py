@@ -19,7 +19,7 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensors.current_sensors(read_table(spark, data_dir, "sensor_lists"))
+    return materialize(sensors.current_sensors(read_table(spark, data_dir, "sensor_lists")))
 
 
 def sensor_list_load(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:

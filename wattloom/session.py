@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream over many small files would otherwise start one listing task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Opening a file is priced at 4 MiB by default, which makes hundreds of tasks of a few MiB of raw files.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording a Python call site for every expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,6 +52,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave most cores idle, ahead of costly work per row. Others stay as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""

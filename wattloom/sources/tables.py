@@ -6,8 +6,10 @@ there is skipped. Replacing a table starts a new edition. Nothing is overwritten
 One job writes a table at a time, on a file system that renames folders atomically.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +87,7 @@ class Table:
         """Add the rows whose non-null ``key`` is not stored yet."""
         if not self.batches():
             return self.append(rows, batch)
-        with cached(rows):
+        with cached(rows) if self.partitions else nullcontext():
             return self.append(rows.join(self.near(rows), list(key), "left_anti"), batch)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -130,8 +132,8 @@ class Table:
         return f"{self.path}/_pending-{uuid.uuid4().hex}"
 
     def _numbered(self, folder: str, name: str) -> list[int]:
-        files, pattern = _locate(self.spark, f"{folder}/{name}=*")
-        return sorted(int(found.getPath().getName().partition("=")[2]) for found in files.globStatus(pattern) or [])
+        listing = _glob(self.spark, f"{folder}/{name}=*")
+        return sorted(map(int, re.findall(rf"/{name}=(\d+)[,}}]", listing)))
 
     def _rename(self, pending: str, target: str) -> None:
         files, destination = _locate(self.spark, target)
@@ -141,13 +143,14 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only changed rows, and the newest batch wins.
+    """A table with one row per key. An upsert writes only the rows that change, and reads pick the last.
 
-    ``combine`` folds stored and incoming rows of equal key into one; without it, incoming rows must
-    be unique by key and replace the stored ones. Partition values must follow from the key.
+    Without ``combine``, incoming rows must be unique by key, the table is not read for writing, and
+    the row that is last by ``order`` holds; by default that is the one written last. ``combine``
+    instead folds stored and incoming rows of equal key into one. Partition values follow from the key.
     """
 
-    # An upsert into an unpartitioned table scans every batch, so they are merged at this count.
+    # A lookup in an unpartitioned table opens every batch, so they are merged at this count.
     COMPACT_AT = 48
 
     def __init__(
@@ -158,10 +161,12 @@ class KeyedTable(Table):
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         partitions: Mapping[str, Column] | None = None,
+        order: Sequence[Column | str] = ("batch",),
     ):
         super().__init__(spark, path, schema, partitions)
         self.key = list(key)
         self.combine = combine
+        self.order = order
 
     def compared_with(self, batch: int) -> DataFrame:
         """The table's rows, each with the struct ``before``: its values ahead of that batch, if any.
@@ -169,11 +174,13 @@ class KeyedTable(Table):
         History reaches back to the last compaction.
         """
         stored = self.scan()
-        values = F.struct(*stored.drop(*self.key, "batch", *self.partitions).columns)
-        earlier = F.when(F.col("batch") < batch, F.col("batch"))
+        values, order = F.struct(*stored.drop(*self.key, "batch", *self.partitions).columns), F.struct(*self.order)
         return (
             stored.groupBy(*self.key)
-            .agg(F.max_by(values, "batch").alias("now"), F.max_by(values, earlier).alias("before"))
+            .agg(
+                F.max_by(values, order).alias("now"),
+                F.max_by(values, F.when(F.col("batch") < batch, order)).alias("before"),
+            )
             .select(*self.key, "now.*", "before")
         )
 
@@ -197,7 +204,7 @@ class KeyedTable(Table):
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         if len(self.batches()) > 1:
-            stored = newest(stored, self.key, ["batch"])
+            stored = newest(stored, self.key, self.order)
         return super()._resolve(stored)
 
 
@@ -221,6 +228,13 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _glob(spark: SparkSession, pattern: str) -> str:
+    """The matching paths as the text ``{a,b}``, which takes one call to the JVM however many there are."""
+    files, located = _locate(spark, pattern)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(located))
+    return getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+
+
 def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.sql(f"SELECT empty.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS empty) WHERE false")

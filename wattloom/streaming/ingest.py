@@ -1,6 +1,7 @@
 """Streams that start at the broker's messages."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from wattloom.functions.time import minute_key, month_key
 from wattloom.jobs.sensor_etl import SensorEtl
 from wattloom.operators import messages, sensors
 from wattloom.operators.keyed import totals_by
+from wattloom.session import cached, spread
 from wattloom.sources.landing import MinuteFolder
-from wattloom.sources.tables import KeyedTable, read_sink
+from wattloom.sources.tables import KeyedTable, Table, read_sink
 from wattloom.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -80,25 +82,38 @@ class TopicHealth(StreamJob):
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Add one micro-batch of messages to the stored counts."""
-        self.table.upsert(messages.topic_health(rows), batch)
+        self.table.upsert(messages.topic_health(spread(rows)), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
 class RangeAlerts(StreamJob):
-    """Appends an alert for each message whose value is outside its sensor's range."""
+    """Appends an alert for each message whose value is outside its sensor's range.
 
-    SCHEMA = "sensor_id STRING, ts TIMESTAMP, received_at TIMESTAMP, value DOUBLE, side STRING, excess DOUBLE"
+    ``read_sensors`` is called for every micro-batch, so new ranges apply without a restart.
+    """
 
-    def __init__(self, spark: SparkSession, store: str, sensor_table: DataFrame, topic: str = messages.SENSOR_TOPIC):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str,
+        read_sensors: Callable[[], DataFrame],
+        topic: str = messages.SENSOR_TOPIC,
+    ):
         super().__init__(spark, store, "range_alerts")
-        self.sensor_table = sensor_table
+        schema = "sensor_id STRING, ts TIMESTAMP, received_at TIMESTAMP, value DOUBLE, side STRING, excess DOUBLE"
+        self.table = Table(spark, self.path, schema)
+        self.read_sensors = read_sensors
         self.topic = topic
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        readings = messages.message_readings(messages.on_topic(stream, self.topic))
-        return sensors.range_alerts(readings, self.sensor_table).writeStream.format("parquet").option("path", self.path)
+        return messages.on_topic(stream, self.topic).writeStream.foreachBatch(self.add)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Store the alerts of one micro-batch of messages."""
+        with cached(messages.message_readings(spread(rows))) as readings:
+            self.table.append(sensors.range_alerts(readings, self.read_sensors()), batch)
 
     def result(self) -> DataFrame:
-        return read_sink(self.spark, self.path, self.SCHEMA)
+        return self.table.read()
