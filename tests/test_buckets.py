@@ -6,7 +6,8 @@ from wattloom.operators import buckets, request_metrics
 
 
 def requests(spark, rows):
-    return table(spark, "storage_requests", [(seq, START, method, "/", key, body, 0.1) for seq, method, key, body in rows])
+    log = [(seq, START, method, "/", key, body, 0.1) for seq, method, key, body in rows]
+    return table(spark, "storage_requests", log)
 
 
 def test_the_service_answers_each_kind_of_request(spark):
@@ -21,11 +22,23 @@ def test_the_service_answers_each_kind_of_request(spark):
     ]
 
 
+def test_errors_are_explained_by_the_state_of_their_id(spark):
+    methods = ["GET", "PUT", "DELETE", "DELETE", "GET", "GET", "POST"]
+    causes = buckets.error_causes(requests(spark, [(n, method, "1", None) for n, method in enumerate(methods)]))
+    assert rows_of(causes, "status", "cause", "requests", "ids") == [
+        (400, "id already deleted", 1, 1),
+        (404, "id already deleted", 2, 1),
+        (404, "id never changed before", 1, 1),
+        (500, "delete succeeded", 1, 1),
+    ]
+
+
 def test_replay_with_a_hot_id_equals_a_dictionary(spark):
     chance, held, log, expected = random.Random(1), {}, [], []
     for seq in sorted(chance.sample(range(2**62, 2**62 + 10**6), 4000)):
         method = chance.choices(buckets.METHODS, [200, 2, 1])[0]
-        key, body = chance.choice(["hot", "HOT", str(chance.randrange(20))]), chance.choice([None, b"", b"\xff%d" % seq])
+        key = chance.choice(["hot", "HOT", str(chance.randrange(20))])
+        body = chance.choice([None, b"", b"\xff%d" % seq])
         log.append((seq, method, key, body))
         if method == "PUT":
             held[key] = body or b""
@@ -42,9 +55,10 @@ def test_bulk_changes_can_be_repeated_and_an_old_write_revives_nothing(spark, st
     snapshot.apply(requests(spark, [(1, "PUT", "a", b"1"), (9, "PUT", "b", None)]))
     later = requests(spark, [(2, "PUT", "a", b"2"), (3, "PUT", "b", b"3"), (4, "PUT", "c", b"4")])
     assert_rows(snapshot.upsert(later), [("a", 2, b"2", "replaced"), ("b", 9, b"", "kept"), ("c", 4, b"4", "inserted")])
+    kept = [("b", "kept", None, b""), ("c", "kept", None, b"4")]
     assert_rows(
         snapshot.delete(requests(spark, [(0, "DELETE", key, None) for key in ("a", "a", "z", None)])),
-        [("a", "deleted", 500, None), ("z", "bad request", 400, None), ("b", "kept", None, b""), ("c", "kept", None, b"4")],
+        [("a", "deleted", 500, None), ("z", "bad request", 400, None), *kept],
     )
     snapshot.apply(later)
     assert_rows(

@@ -8,7 +8,8 @@ from wattloom.operators import airspace, zone_replies
 
 
 def points(spark, coordinates):
-    return airspace.asset_points(table(spark, "grid_assets", [(f"{x} {y}", str(y), str(x), None) for x, y in coordinates]))
+    assets = [(f"{x} {y}", str(y), str(x), None) for x, y in coordinates]
+    return airspace.asset_points(table(spark, "grid_assets", assets))
 
 
 def zones(spark, rings):
@@ -42,7 +43,8 @@ def test_unusable_outlines_and_coordinates_match_nothing(spark):
 
 def test_a_cell_owns_its_western_edge_and_its_latest_density_even_if_null(spark):
     listed = [(1, -1, 0, 5.0), (2, 0, 0, 99.0), (3, 0, 0, None), (4, 1, 1, 7.0)]
-    cells = airspace.population_cells(table(spark, "map_features", [(n, "population", None, None, *c) for n, *c in listed]))
+    features = [(n, "population", None, None, *cell) for n, *cell in listed]
+    cells = airspace.population_cells(table(spark, "map_features", features))
     found = airspace.population(points(spark, [(0, 0), (-0.001, 0), (9, 9)]), cells).drop("asset_id")
     assert_rows(found, [(0, 0, None, 7.0), (-1, 0, 5.0, 5.0), (576, 576, None, None)])
 
@@ -57,11 +59,13 @@ def replies(spark, bodies):
 
 
 def test_replies_are_flattened_in_the_chosen_language_despite_odd_entries(spark):
-    entries = [zone(7, zone_name_en="Field", zone_name_fr="Champ", air_vol_lower_limit="9.5"), 3, zone(8, auth_name_fr=1)]
+    airfield = zone(7, zone_name_en="Field", zone_name_fr="Champ", air_vol_lower_limit="9.5")
+    entries = [airfield, 3, zone(8, auth_name_fr=1)]
     # The last four bodies are made-up failures of the service.
     parsed = replies(spark, [entries, [], None, "<html>", '{"results": {}}', '{"results": []} x'])
+    flat = zone_replies.flatten_zones(parsed, "fr")
     assert_rows(
-        zone_replies.flatten_zones(parsed, "fr").select("response_id", "position", "feature_id", "zone_name", "lower_limit_m"),
+        flat.select("response_id", "position", "feature_id", "zone_name", "lower_limit_m"),
         [(0, 1, 7, "Champ", 9.5), (0, 2, None, None, None), (0, 3, 8, None, None), (1, 0, None, None, None)],
     )
     with pytest.raises(ValueError):

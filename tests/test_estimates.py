@@ -58,7 +58,9 @@ def test_overlap_estimates_are_exact_for_small_communities(spark):
 
 def test_overlap_estimates_hold_for_communities_larger_than_their_sketches(spark):
     spans = {"a": (0, 400_000), "b": (300_000, 700_000), "c": (800_000, 800_010)}
-    a, b, c = (spark.range(*span).selectExpr(f"'{name}' AS community", "string(id) AS email") for name, span in spans.items())
+    a, b, c = (
+        spark.range(*span).selectExpr(f"'{name}' AS community", "string(id) AS email") for name, span in spans.items()
+    )
     found = rows_of(overlap.estimated_overlap(overlap.user_sketches(a.union(b).union(c))))
     for row, exact in zip(found, [(100_000, 700_000), (0, 400_010), (0, 400_010)], strict=True):
         assert row[2:4] == pytest.approx(exact, abs=0.03 * exact[1])

@@ -57,11 +57,36 @@ def test_deliveries_merge_alike_in_any_order_and_twice(spark, store):
 
 def test_an_hour_of_messages_adds_up_and_figures_that_are_no_numbers_count_as_zero(spark):
     odd = {"DE_CH_kWh": "n/a", "FR_CH_kWh": None, "IT_CH_kWh": {"AT_CH_kWh": 5}, "CH_AT_kWh": "7"}
+    odd["CH_DE_kWh"] = "Infinity"
     bodies = [{"Datetime": f"{at(n):%Y-%m-%dT%H:%M:%S}", **odd, "AT_CH_kWh": 10} for n in range(3600)]
     sent = table(spark, "broker_messages", [("t", json.dumps(body).encode(), START) for body in [*bodies, odd]])
     assert_rows(flows.in_mwh(flows.hourly_kwh(flows.parse_flow_messages(sent))), [(START, 36.0, *[0.0] * 8, 3600)])
 
 
+def test_the_feed_audit_counts_seconds_once_and_checks_the_reported_net(spark):
+    times_and_nets = [("00:00:00.1", 3), ("00:00:00.9", 3), ("00:59:59", 4), ("noon", 3)]
+    bodies = [
+        {"Datetime": f"2024-01-01T{time}", "AT_CH_kWh": 5, "CH_IT_kWh": 2, "Nettoimport": net}
+        for time, net in times_and_nets
+    ]
+    sent = table(spark, "broker_messages", [("t", json.dumps(body).encode(), at(3600.1)) for body in bodies])
+    assert_rows(flows.audit_messages(flows.parse_flow_messages(sent)), [(START, 3, 3598, 1, 1, 3600.0)])
+
+
+def test_balancing_advice_names_the_shortest_storage_that_covers_half_of_the_imports(spark):
+    summer = 24 * 180
+    nets = {1: {0: 10, 1: -6}, 2: {0: 10, 1: -1, summer: -5}, 3: {0: 10, summer: -4}}
+    rows = [(area, at(hours=hour), float(net)) for area in nets for hour, net in nets[area].items()]
+    advice = flow_insights.balancing_advice(
+        spark.createDataFrame(rows, "area_id LONG, hour_start TIMESTAMP, net_mwh DOUBLE")
+    )
+    assert rows_of(advice.where("season = 'summer'"), "advice") == [("none needed",)] * 2
+    assert_rows(
+        advice.where("season = 'winter'").select("area_id", "daily_cover_mwh", "seasonal_cover_mwh", "advice"),
+        [(1, 6.0, 0.0, "daily storage"), (2, 1.0, 5.0, "seasonal storage"), (3, 0.0, 4.0, "more supply")],
+    )
+
+
 def test_a_change_of_state_or_a_missing_day_ends_a_period(spark):
     periods = flow_insights.net_periods(days(spark, {0: 5, 1: 3, 2: -2, 3: 0, 5: 1e-7}))
     assert rows_of(periods, "state", "days") == [("balanced", 1), ("balanced", 1), ("export", 1), ("import", 2)]
@@ -125,3 +150,9 @@ def test_rare_shapes_get_a_type_of_their_own(spark, distinct_shapes):
     shapes = [([float(hour == peak) for hour in range(24)],) for peak in range(distinct_shapes)]
     typed = day_types.assign_types(spark.createDataFrame(shapes + shapes[:1] * 300, "shape ARRAY<DOUBLE>"))
     assert typed.select("day_type").distinct().count() == distinct_shapes
+
+
+def test_fewer_days_than_types_can_be_typed(spark):
+    shapes = [([1.0 + slope * hour for hour in range(24)],) for slope in (1, 2)]
+    typed = day_types.assign_types(spark.createDataFrame(shapes, "shape ARRAY<DOUBLE>"))
+    assert rows_of(typed, "day_type") == [(0,), (1,)]

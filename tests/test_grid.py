@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import START, assert_rows, at, data_dir, physical_plan, rows_of, table
 from wattloom.cli import main
+from wattloom.jobs.charts import ZoomLevels
 from wattloom.operators import grid, series, thresholds
 from wattloom.plans.grid import series_chart_thinning, signal_clipped_thresholds, signal_measurement_range
 from wattloom.sources.datasets import read_table
@@ -17,7 +18,8 @@ def measurements(spark, rows):
 
 
 def register(spark, units: dict[str, str]):
-    return grid.signal_register(table(spark, "grid_signals", [(key, key, None, "1", unit) for key, unit in units.items()]))
+    signals = [(key, key, None, "1", unit) for key, unit in units.items()]
+    return grid.signal_register(table(spark, "grid_signals", signals))
 
 
 def sample_rows(spark):
@@ -32,7 +34,8 @@ def clipped_by_hand(rows):
         left, passes = np.array(values), 0
         while (beyond := np.abs(left - left.mean()) > 3 * left.std() + 1e-9).any():
             left, passes = left[~beyond], passes + 1
-        yield signal, len(left), len(values) - len(left), passes, float(left.mean()), float(left.mean() + 3 * left.std())
+        mean, deviation = float(left.mean()), float(left.std())
+        yield signal, len(left), len(values) - len(left), passes, mean, mean + 3 * deviation
 
 
 def test_the_import_quarantines_rows_with_their_reason_and_can_be_repeated(spark, store, tmp_path):
@@ -70,6 +73,20 @@ def test_adjoining_open_ranges_share_no_row(spark):
     assert_rows(series.selection(rows, ["s"], start=START), [("s", START, 1.0)])
 
 
+def test_a_chart_gets_the_finest_level_that_fits_and_opens_no_other(spark, store):
+    levels = ZoomLevels(spark, store)
+    rows = [("s", at(minutes=minute), float(minute)) for minute in (-1, 0, 20, 70, 130)]
+    levels.rebuild(measurements(spark, [*rows, ("t", START, 1.0), ("s", START, float("nan"))]))
+
+    def chart(max_points):
+        return levels.window(at(minutes=10), at(minutes=120), max_points, ["s"])
+
+    assert rows_of(chart(8), "bucket_seconds", "mean_value") == [(900, 0.0), (900, 20.0), (900, 70.0)]
+    assert rows_of(chart(7), "bucket_seconds", "mean_value") == [(3600, 10.0), (3600, 70.0)]
+    pruning = next(line for line in physical_plan(chart(7)).splitlines() if line.startswith("PartitionFilters"))
+    assert "= 3600" in pruning and ">= 202401" in pruning
+
+
 def test_outliers_lie_strictly_above_the_threshold(spark):
     rows = measurements(spark, [("s", at(days=4), 50.0), ("s", START, 20.0)])
     assert_rows(thresholds.outliers(rows, 20), [("s", "05-01-2024", 50.0, 30.0)])
@@ -88,7 +105,8 @@ def test_the_sweep_covers_signals_wholly_below_or_above_the_scale(spark):
     for signal, values in signals.items():
         for threshold in range(101):
             errors = [value - threshold for value in values if value > threshold]
-            expected.append((signal, threshold, len(errors), len(errors) / len(values), fmean(errors) if errors else None))
+            mean_error = fmean(errors) if errors else None
+            expected.append((signal, threshold, len(errors), len(errors) / len(values), mean_error))
     rows = [(signal, START, value) for signal, values in signals.items() for value in values]
     assert_rows(thresholds.sweep(measurements(spark, rows)), expected)
 
@@ -132,7 +150,8 @@ def test_thinned_days_stay_within_the_tolerance_and_the_point_budget(spark, rows
 def test_voltage_counts_for_fifteen_minutes_and_the_highest_of_a_tie_wins(spark):
     voltage = [("u", at(-1), 10.0), ("v", at(-1), 11.0)]
     power = [("p", at(second), 1.0) for second in (-2, -1, 899, 899, 899.5)]
-    aligned = grid.align_power_voltage(measurements(spark, voltage + power), register(spark, {"p": "kW", "u": "kV", "v": "kV"}))
+    signals = register(spark, {"p": "kW", "u": "kV", "v": "kV"})
+    aligned = grid.align_power_voltage(measurements(spark, voltage + power), signals)
     assert [row[-1] for row in rows_of(aligned)] == [None, 11.0, 11.0, 11.0, None]
 
 
@@ -143,6 +162,7 @@ def test_a_segment_belongs_to_the_day_it_starts_in_and_long_gaps_add_nothing(spa
 
 
 def test_a_flat_signal_has_no_correlation_although_its_sums_are_inexact(spark):
-    rows = [(name, at(hours=hour), value) for hour in range(12) for name, value in [("a", 1.0 * hour), *[("b", 0.1)] * (hour + 1)]]
+    rows = [("a", at(hours=hour), 1.0 * hour) for hour in range(12)]
+    rows += [("b", at(hours=hour), 0.1) for hour in range(12) for _ in range(hour + 1)]
     pairs = grid.pair_correlation(measurements(spark, rows), register(spark, {"a": "kW", "b": "kV"}))
     assert_rows(pairs, [("1", "a", "b", 12, None)])

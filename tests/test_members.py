@@ -27,7 +27,7 @@ def edits(a: str, b: str) -> int:
 
 def test_overlap_is_intersection_over_union_and_lists_disjoint_pairs(spark):
     users = {"A": ["ä", "b", "c"], "B": ["\tÄ ", "b", "b", "d"], "C": ["c", "e"], "D": [" ", None]}
-    accounts = members(spark, [{"community": name, "email": email} for name, emails in users.items() for email in emails])
+    accounts = members(spark, [{"community": name, "email": email} for name in users for email in users[name]])
     assert_rows(
         overlap.overlap_report(overlap.user_accounts(accounts)).select("label", "users", "percent"),
         [("all", 0, 0.0), ("A+B", 2, 50.0), ("A+C", 1, 25.0), ("B+C", 0, 0.0)],

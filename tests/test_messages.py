@@ -77,7 +77,8 @@ def mutated_payloads(count: int) -> list[bytes]:
     for _ in range(count):
         line = chance.choice([*LINES, *list(LINES)[:4] * 8])
         place = chance.randrange(len(line) + 1)
-        payloads.append(line[:place] + chance.choice(["", *'{}[]",:\\ \n\x00.-e0ü']) + line[place + chance.randrange(2) :])
+        added = chance.choice(["", *'{}[]",:\\ \n\x00.-e0ü'])
+        payloads.append(line[:place] + added + line[place + chance.randrange(2) :])
     return sorted({payload.encode() for payload in payloads})
 
 

@@ -17,7 +17,8 @@ from wattloom.operators.skew import with_hot_key_chunks
 def test_runs_do_not_depend_on_the_chunk_length(spark, chunk_seconds):
     chance, points, expected = random.Random(5), [], []
     for key in "ab":
-        values = [base + chance.randrange(3) for base in chance.choices([0.0, 10.0], k=40) for _ in range(chance.choice([1, 2, 25]))]
+        bases = chance.choices([0.0, 10.0], k=40)
+        values = [base + chance.randrange(3) for base in bases for _ in range(chance.choice([1, 2, 25]))]
         series = [(at(second), value) for second, value in enumerate(values)]
         points += [(key, *point) for point in series]
         for state, run in groupby(series, lambda point: point[1] >= 10):

@@ -103,7 +103,8 @@ def test_a_stop_before_any_write_is_recovered_although_new_files_came_meanwhile(
 
 def test_the_load_command_can_keep_good_lines_and_correct_late_minutes(spark, store, landing):
     land(landing, FIRST | SECOND, minute=1)
-    main(["load", "--landing", landing.path, "--store", store, "--refresh-seconds=0", "--late=correct", "--on-error=row"])
+    settings = ["--refresh-seconds=0", "--late=correct", "--on-error=row"]
+    main(["load", "--landing", landing.path, "--store", store, *settings])
     assert_rows(SensorEtl(spark, store, "correct").gold.means(), [*CORRECTED, ("s4", at(120), 12.0, 1)])
 
 

@@ -3,11 +3,11 @@ import random
 
 import pytest
 
-from tests.support import START, assert_rows, at, readings, rows_of, table
+from tests.support import START, assert_rows, at, readings, table
 from wattloom.jobs.sensor_lists import SensorRegistry
 from wattloom.models import sensor_faults
 from wattloom.operators import sensor_health, sensors
-from wattloom.operators.readings import fill_gaps, minute_means, valid_readings
+from wattloom.operators.readings import fill_gaps, minute_means, valid_readings, waiting_tradeoff
 
 NAN = float("nan")
 
@@ -65,12 +65,14 @@ def test_quality_treats_nan_as_missing_and_nulls_as_equal(spark):
 
 def test_an_outage_needs_more_than_the_limit_and_may_still_be_open(spark):
     sent = [("a", at(second), 1.0) for second in (0, 60, 120.5)] + [("b", at(60), 1.0), ("c", at(60.5), 1.0)]
-    assert_rows(sensor_health.outages(readings(spark, sent)), [("a", at(60), at(120.5), 60.5), ("b", at(60), None, 60.5)])
+    outages = sensor_health.outages(readings(spark, sent))
+    assert_rows(outages, [("a", at(60), at(120.5), 60.5), ("b", at(60), None, 60.5)])
 
 
 def test_spikes_are_found_on_a_large_offset_but_not_against_a_flat_baseline(spark):
     offset = 1e9
-    baselines = [(name, at(30 * n), offset + swing * (-1) ** n) for name, swing in (("a", 1), ("flat", 0)) for n in range(20)]
+    swings = {"a": 1, "flat": 0}
+    baselines = [(name, at(30 * n), offset + swing * (-1) ** n) for name, swing in swings.items() for n in range(20)]
     judged = [(name, at(600), offset + step) for name in ("a", "flat") for step in (4, 5, -6)]
     found = sensor_health.spikes(readings(spark, baselines + judged))
     assert_rows(found.select("sensor_id", "score"), [("a", 5.0), ("a", -6.0)])
@@ -81,6 +83,20 @@ def test_gaps_of_up_to_five_minutes_are_filled(spark):
     assert_rows(fill_gaps(gold), [("s", at(minutes=m), float(m), 0 < m < 6) for m in (*range(7), 13)])
 
 
+def test_a_stuck_run_survives_repeats_and_time_gaps_but_not_a_second_value(spark):
+    frozen = [("s", at(hours=n), 5.0) for n in range(45)]
+    found = sensor_health.stuck_runs(readings(spark, [*frozen, *frozen, ("s", at(hours=25), 6.0)]))
+    assert_rows(found, [("s", START, at(hours=25), 5.0, 26)])
+
+
+def test_waiting_longer_takes_in_the_readings_loaded_by_then(spark):
+    loads = [("s", START, value, "f", at(minutes=minute)) for value, minute in [(1.0, 4), (3.0, 6), (8.0, 30)]]
+    bronze = table(spark, "sensor_readings", [*loads, ("t", START, 9.0, "f", at(minutes=30))])
+    assert_rows(
+        waiting_tradeoff(bronze, [0, 2, 26]), [(0, 2, 2, 1, 1.5, 3.0), (2, 3, 1, 1, 1.0, 2.0), (26, 4, 0, 0, 0.0, 0.0)]
+    )
+
+
 def test_the_fault_model_finds_each_kind_of_fault_in_sensors_it_has_not_seen(spark):
     chance = random.Random(4)
     faults = {

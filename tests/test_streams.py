@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is portioned, stopped and replayed."""
 
+import json
 from pathlib import Path
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import START, assert_matches_sql, assert_rows, at, data_dir, readings, rows_of
+from tests.support import START, assert_matches_sql, assert_rows, at, data_dir, readings, rows_of, table
 from wattloom.cli import main
 from wattloom.jobs.sensor_etl import SensorEtl
 from wattloom.plans import (
@@ -24,11 +25,13 @@ from wattloom.plans import (
 )
 from wattloom.sources.datasets import stream_table
 from wattloom.sources.tables import Table
+from wattloom.streaming.ingest import RangeAlerts
 from wattloom.streaming.readings import MinuteMeans, Sessions
 
 SCALE = "sf0.001"
 INTO_TABLES = [
     (ingest.stream_topic_health, ingest_sql.STREAM_TOPIC_HEALTH, "broker_messages"),
+    (ingest.stream_range_alerts, ingest_sql.STREAM_RANGE_ALERTS, "broker_messages"),
     (flows.flows_stream_hourly, flows_sql.FLOWS_STREAM_HOURLY, "broker_messages"),
     (flows.flows_live_balance, flows_sql.FLOWS_LIVE_BALANCE, "broker_messages"),
     (layers.stream_latest_reading, layers_sql.STREAM_LATEST_READING, "sensor_readings"),
@@ -67,10 +70,10 @@ def test_a_stream_that_dies_after_each_table_write_still_counts_every_row_once(
 
     append, died_at, result = Table.append, [], None
 
-    def append_and_die_once(table, *arguments):
-        batch = append(table, *arguments)
-        if spark.streams.active and table.path not in died_at:
-            died_at.append(table.path)
+    def append_and_die_once(target, *arguments):
+        batch = append(target, *arguments)
+        if spark.streams.active and target.path not in died_at:
+            died_at.append(target.path)
             raise ConnectionError("stopped by the test")
         return batch
 
@@ -92,11 +95,24 @@ def test_alerts_are_raised_once_across_restarts(spark, store, tmp_path):
     assert_matches_sql(alerts, data_dir(SCALE), ingest_sql.STREAM_RANGE_ALERTS)
 
 
+def test_alerts_follow_the_sensor_list_file_as_it_changes(spark, store, tmp_path):
+    listed = tmp_path / "sensors.json"
+    for second, highest in enumerate([10, 40]):
+        listed.write_text(json.dumps({"s": {"range": [0, highest]}}, indent=2))
+        main(["load-sensors", "--lists", str(listed), "--store", store])
+        payload = json.dumps({"id": "s", "dt": f"2024-01-01T00:00:0{second}", "value": 50}).encode()
+        sent = table(spark, "broker_messages", [("sensors", payload, START)])
+        sent.write.mode("append").parquet(str(tmp_path / "broker_messages.parquet"))
+        main(["stream", "--job=range-alerts", "--data-dir", str(tmp_path), "--store", store, "--every-seconds=0"])
+    assert rows_of(RangeAlerts(spark, store).result(), "ts", "excess") == [(START, 40.0), (at(1), 10.0)]
+
+
 def test_a_minute_landed_across_a_restart_is_loaded_as_one_file(spark, store, tmp_path):
     feed = Feed(tmp_path / "feed", "broker_messages")
     for _ in range(2):
         main(["ingest", "--data-dir", feed.deliver(), "--store", store, "--every-seconds=0"])
-    main(["load", "--landing", f"{store}/raw", "--by-minute", "--store", store, "--refresh-seconds=0", "--buffer-minutes=0"])
+    at_once = ["--refresh-seconds=0", "--buffer-minutes=0"]
+    main(["load", "--landing", f"{store}/raw", "--by-minute", "--store", store, *at_once])
     assert_matches_sql(SensorEtl(spark, store).gold.means(), data_dir(SCALE), ingest_sql.MESSAGES_TO_GOLD)
     again = ingest.messages_to_gold(spark, feed.path, store=store)
     assert_matches_sql(again, data_dir(SCALE), ingest_sql.MESSAGES_TO_GOLD)
@@ -114,6 +130,16 @@ def test_a_minute_closes_two_minutes_after_its_end_and_then_ignores_late_reading
     assert send(("s", at(3), 100.0)) == ([("s", START, 2.0, 2)], 2)
 
 
+def test_a_clock_that_was_reset_to_before_1970_does_not_count_as_late_at_the_start(spark, store, tmp_path):
+    reset = at(days=-20_000)
+    readings(spark, [("s", reset, 1.0), ("s", START, 2.0)]).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    assert_rows(layers.stream_minute_mean(spark, str(tmp_path), store=store), [("s", reset, 1.0, 1)])
+
+
+def test_a_topic_without_messages_lands_nothing(spark):
+    assert ingest.ingest_messages_to_raw(spark, data_dir(SCALE), topic="silent").isEmpty()
+
+
 def test_a_late_reading_joins_two_sessions_exactly_the_gap_away(spark, store):
     job = Sessions(spark, store)
     job.add(readings(spark, [("s", START, 1.0), ("s", at(600), 2.0), ("s", at(900.000001), 7.0)]), 0)

@@ -8,19 +8,21 @@ from wattloom.jobs.flow_deliveries import report_daily_flows
 from wattloom.jobs.grid_dumps import import_dumps
 from wattloom.jobs.raw_zone import RawArchive
 from wattloom.jobs.sensor_etl import REFRESH_SECONDS, SensorEtl
+from wattloom.jobs.sensor_lists import SensorRegistry
 from wattloom.operators.flows import LOCAL_ZONE
 from wattloom.operators.messages import SENSOR_TOPIC
 from wattloom.operators.raw_lines import BUFFER_MINUTES
 from wattloom.sources.datasets import SCHEMAS, stream_table
-from wattloom.sources.landing import LandingFolder, MinuteFolder, read_files, write_files
+from wattloom.sources.landing import LandingFolder, MinuteFolder, read_files, read_sensor_lists, write_files
 from wattloom.streaming.flows import HourlyFlows
-from wattloom.streaming.ingest import RawIngest, TopicHealth
+from wattloom.streaming.ingest import RangeAlerts, RawIngest, TopicHealth
 from wattloom.streaming.readings import DistinctReadings, EtlStream, LatestReadings, MinuteMeans, Sessions
 from wattloom.streaming.requests import BucketState, RequestMetrics
 
 # Each continuous job with the input table that it follows.
 STREAMS = {
     "topic-health": (TopicHealth, "broker_messages"),
+    "range-alerts": (RangeAlerts, "broker_messages"),
     "hourly-flows": (HourlyFlows, "broker_messages"),
     "minute-means": (MinuteMeans, "sensor_readings"),
     "latest-readings": (LatestReadings, "sensor_readings"),
@@ -67,6 +69,18 @@ def load_stream(
     EtlStream(spark, store, late).start(LandingFolder(spark, landing).line_stream(), every_seconds).awaitTermination()
 
 
+def load_sensors(spark: SparkSession, lists: str, store: str) -> DataFrame:
+    """Merge a JSON sensor list, or a folder of them, into the store's sensor table."""
+    registry = SensorRegistry(spark, store)
+    registry.load(read_sensor_lists(spark, lists))
+    return registry.sensors()
+
+
+def report(spark: SparkSession, store: str, late: str = "freeze") -> DataFrame:
+    """Show the store's one-minute means in time order. This is safe while a load is running."""
+    return SensorEtl(spark, store, late).publish_report()
+
+
 def compact(spark: SparkSession, store: str, late: str = "freeze") -> None:
     """Merge the small batches of the sensor layers. No load may be running on the store."""
     SensorEtl(spark, store, late).compact()
@@ -86,7 +100,10 @@ def archive(spark: SparkSession, landing: str, store: str) -> None:
 
 
 def restore(spark: SparkSession, store: str, folder: str, hour: str | None = None) -> None:
-    """Write the latest archived version of each file, of one hour or of all, back into a folder."""
+    """Write the latest archived version of each file, of one hour or of all, back into a folder.
+
+    Files that are there already are left as they are.
+    """
     write_files(RawArchive(spark, store).latest(hour), folder)
 
 

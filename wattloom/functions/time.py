@@ -38,6 +38,11 @@ def instant(value: Instant) -> Column:
     return F.lit(as_datetime(value))
 
 
+def from_micros(micros: int) -> Column:
+    """A timestamp literal from microseconds since the epoch."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 def in_period(ts: str, start: Instant | None, end: Instant | None) -> Column:
     """Whether a time lies in ``[start, end)``. Either bound may be left open."""
     inside = F.col(ts).isNotNull()

@@ -1,18 +1,17 @@
-"""Moving grid data in from dumps and out to CSV."""
-
-from collections.abc import Sequence
+"""Importing the dumps of the asset and signal registers and their measurements."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.time import HOUR, Instant
-from wattloom.operators import grid, series
-from wattloom.session import cached
+from wattloom.operators import grid
+from wattloom.session import materialize
 from wattloom.sources import dumps
 from wattloom.sources.tables import publish
 
 
-def import_dumps(spark: SparkSession, assets_path: str, signals_path: str, measurements: DataFrame, store: str) -> DataFrame:
+def import_dumps(
+    spark: SparkSession, assets_path: str, signals_path: str, measurement_dump: DataFrame, store: str
+) -> DataFrame:
     """Replace the typed asset, signal and measurement tables, and list the imported assets.
 
     Rows with a bad id, a repeated id or a broken link go to a quarantine table with their reason.
@@ -23,24 +22,11 @@ def import_dumps(spark: SparkSession, assets_path: str, signals_path: str, measu
         ids = {key: F.col(key).try_cast("long") for key in ("asset_id", "signal_id") if key in checked.columns}
         return checked.where(F.isnull("reason")).drop("reason").withColumns(ids)
 
-    with cached(grid.check_assets(dumps.read_json_dump(spark, assets_path, dumps.ASSET_KEYS))) as checked:
-        assets = publish(grid.typed_assets(accepted(checked, "assets")), f"{store}/assets")
-    with cached(grid.check_signals(dumps.read_json_dump(spark, signals_path, dumps.SIGNAL_KEYS), assets)) as checked:
-        signals = publish(accepted(checked, "signals"), f"{store}/signals")
-    imported = publish(accepted(grid.check_measurements(measurements, signals), "measurements"), f"{store}/measurements")
-    return grid.asset_overview(assets, signals, imported)
-
-
-def export_series(
-    measurements: DataFrame,
-    folder: str,
-    signal_ids: Sequence[str],
-    start: Instant | None = None,
-    end: Instant | None = None,
-    bucket_seconds: int = HOUR,
-) -> DataFrame:
-    """Write the signals' bucket means to a new CSV folder in time order, and return them as read back."""
-    chosen = series.usable(series.selection(measurements, signal_ids, start, end))
-    table = series.side_by_side(chosen, signal_ids, bucket_seconds)
-    dumps.write_csv(table, folder)
-    return dumps.read_csv(measurements.sparkSession, folder, table.schema)
+    # Both dumps are parsed before anything is replaced, so a damaged one leaves the tables as they were.
+    asset_dump = materialize(dumps.read_json_dump(spark, assets_path, dumps.ASSET_KEYS))
+    signal_dump = materialize(dumps.read_json_dump(spark, signals_path, dumps.SIGNAL_KEYS))
+
+    assets = publish(grid.typed_assets(accepted(grid.check_assets(asset_dump), "assets")), f"{store}/assets")
+    signals = publish(accepted(grid.check_signals(signal_dump, assets), "signals"), f"{store}/signals")
+    measurements = accepted(grid.check_measurements(measurement_dump, signals), "measurements")
+    return grid.asset_overview(assets, signals, publish(measurements, f"{store}/measurements"))

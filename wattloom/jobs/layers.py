@@ -7,7 +7,7 @@ behind after a stop is completed from the stored rows before anything new is tak
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.time import Instant, epoch_micros, hour_key, instant, now
+from wattloom.functions.time import Instant, epoch_micros, from_micros, hour_key, instant, now
 from wattloom.operators import raw_lines, readings
 from wattloom.operators.keyed import totals_by
 from wattloom.operators.readings import MINUTE_KEY
@@ -123,8 +123,7 @@ class FrozenGold:
         return self.rows.read().drop("written_at")
 
     def _extend(self, means: DataFrame, batch: int) -> None:
-        with cached(means):
-            self.rows.append(means.join(self.log.near(means), MINUTE_KEY, "left_anti"), batch)
+        self.rows.append_unseen(means, MINUTE_KEY, batch, log=self.log)
         self._complete_log()
 
     def _complete_log(self) -> None:
@@ -137,7 +136,9 @@ class CorrectedGold:
 
     def __init__(self, spark: SparkSession, store: str):
         schema = f"{MINUTES}, total DOUBLE, readings BIGINT"
-        self.rows = KeyedTable(spark, f"{store}/gold_totals", schema, MINUTE_KEY, totals_by(*MINUTE_KEY), by_event_hour())
+        self.rows = KeyedTable(
+            spark, f"{store}/gold_totals", schema, MINUTE_KEY, totals_by(*MINUTE_KEY), by_event_hour()
+        )
         self.tables = [self.rows]
 
     def follow(self, silver: Table, at: Instant) -> None:
@@ -152,7 +153,7 @@ class CorrectedGold:
         itself records how far it has come.
         """
         if merged := self.rows.batches():
-            silver = silver.where(F.col("loaded_at") > F.timestamp_micros(F.lit(merged[-1])))
+            silver = silver.where(F.col("loaded_at") > from_micros(merged[-1]))
         if (cycle := _newest_cycle(silver)) is not None:
             self.rows.upsert(readings.minute_totals(silver), cycle)
 

@@ -1,15 +1,19 @@
 """The load from raw files through bronze and silver to one-minute means."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.time import Instant, now
+from wattloom.functions.time import Instant, from_micros, now
 from wattloom.jobs.layers import Bronze, CorrectedGold, FrozenGold, Silver
 from wattloom.operators import raw_lines, readings
 from wattloom.operators.raw_lines import BUFFER_MINUTES
 from wattloom.session import cached
 from wattloom.sources.landing import LandingFolder
 
+log = logging.getLogger(__name__)
+
 REFRESH_SECONDS = 120
 REPORT_VIEW = "sensor_minute_report"
 LATE_POLICIES = {"freeze": FrozenGold, "correct": CorrectedGold}
@@ -84,11 +88,15 @@ def load_settled(
 ) -> None:
     """Load a folder's settled, new files into bronze. Files older than all of them are not opened."""
     bronze.complete_log(at)
-    files = landing.listing().groupBy("file_name").agg(
-        F.min("modified_at").alias("started_at"), F.max("modified_at").alias("modified_at")
+    files = (
+        landing.listing()
+        .groupBy("file_name")
+        .agg(F.min("modified_at").alias("started_at"), F.max("modified_at").alias("modified_at"))
     )
     with cached(bronze.not_rejected(raw_lines.settled_files(files, bronze.log.read(), at, buffer_minutes))) as due:
-        span = due.agg(F.unix_micros(F.min("started_at")), F.unix_micros(F.max("modified_at"))).first()
-        if span[0] is not None:
-            recent = landing.lines().where(F.col("modified_at").between(*(F.timestamp_micros(F.lit(end)) for end in span)))
+        span = due.selectExpr("count(*)", "unix_micros(min(started_at))", "unix_micros(max(modified_at))")
+        count, first, last = span.first()
+        log.info("%d new files have settled in %s", count, landing.path)
+        if count:
+            recent = landing.lines().where(F.col("modified_at").between(from_micros(first), from_micros(last)))
             bronze.load(recent.drop("modified_at").join(due.drop("started_at"), "file_name"), at)

@@ -31,8 +31,10 @@ def assign_types(shapes: DataFrame, types: int = 4) -> DataFrame:
     if shapes.isEmpty():
         return shapes.withColumn("day_type", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
+    # The block solver fails when there are fewer distinct shapes than types.
+    k_means = KMeans(k=types, solver="row", initSteps=3, maxIter=200, tol=1e-5, predictionCol="day_type")
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=types, seed=seed, initSteps=3, maxIter=200, tol=1e-5, predictionCol="day_type").fit(vectors)
+        model = k_means.setSeed(seed).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == types:
             break
     return model.transform(vectors).drop("features")

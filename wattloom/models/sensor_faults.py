@@ -40,7 +40,8 @@ def hourly_symptoms(bronze: DataFrame, sensors: DataFrame) -> DataFrame:
     )
     in_hour = Window.partitionBy(*key).orderBy("minute")
     so_far = F.sum("values").over(in_hour)
-    moved = ~F.struct("low", "high").eqNullSafe(F.lag(F.struct(F.col("high").alias("low"), F.col("low").alias("high"))).over(in_hour))
+    low, high = F.col("low"), F.col("high")
+    moved = ~F.least(low, F.lag(low).over(in_hour)).eqNullSafe(F.greatest(high, F.lag(high).over(in_hour)))
     level = F.median("mean")
     hours = (
         minutes.withColumns(
@@ -50,7 +51,7 @@ def hourly_symptoms(bronze: DataFrame, sensors: DataFrame) -> DataFrame:
                 "values_at_move": F.when(moved, so_far),
             }
         )
-        .withColumn("unchanged", F.col("values_so_far") - F.max("values_at_move").over(in_hour))
+        .withColumn("unchanged", F.col("values_so_far") - F.zeroifnull(F.max("values_at_move").over(in_hour)))
         .groupBy(*key)
         .agg(
             F.sum("rows").alias("readings"),

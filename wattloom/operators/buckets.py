@@ -1,5 +1,7 @@
 """The request log of a key-value service, replayed or folded into a snapshot."""
 
+from http import HTTPStatus
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ STATUS_BY_OUTCOME = {"stored": 200, "found": 200, "not found": 404, "deleted": 5
 
 def status_of(outcome: str) -> Column:
     """The HTTP status that goes with an outcome."""
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in STATUS_BY_OUTCOME.items() for item in pair)), outcome)
+    statuses = F.create_map(*(F.lit(item) for pair in STATUS_BY_OUTCOME.items() for item in pair))
+    return F.try_element_at(statuses, outcome)
 
 
 def is_bucket_request() -> Column:
@@ -53,36 +56,66 @@ def snapshot(requests: DataFrame) -> DataFrame:
 
 def look_up(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """Answer a GET for each distinct ``bucket_id``. An empty payload is a value like any other."""
-    missing = F.isnull("payload")
+    error = F.when(F.isnull("payload"), "not found")
     return (
         ids.select("bucket_id")
         .dropna()
         .distinct()
         .join(stored, "bucket_id", "left")
-        .withColumn("outcome", F.when(missing, "not found").otherwise("found"))
-        .select("bucket_id", status_of("outcome").alias("status"), "payload", F.when(missing, F.col("outcome")).alias("error"))
+        .withColumn("outcome", error.otherwise("found"))
+        .select("bucket_id", status_of("outcome").alias("status"), "payload", error.alias("error"))
     )
 
 
-def replay(requests: DataFrame) -> DataFrame:
-    """Add the ``status``, ``outcome`` and ``body`` that each bucket request got, starting from an empty store."""
+def _answered(requests: DataFrame) -> DataFrame:
+    """The bucket requests with their id's ``last_change``, null before the first, and the answer that follows."""
     handled = with_hot_key_chunks(requests.where(is_bucket_request()), "bucket_id", "seq", "chunk")
     change = F.when(is_change(), F.struct(_written().alias("payload")))
-    method, held = F.col("method"), F.col("last_change.payload")
+    method, absent = F.col("method"), F.isnull("last_change.payload")
     outcome = (
         F.when(method == "PUT", "stored")
-        .when(method == "GET", F.when(held.isNull(), "not found").otherwise("found"))
-        .otherwise(F.when(held.isNull(), "bad request").otherwise("deleted"))
+        .when(method == "GET", F.when(absent, "not found").otherwise("found"))
+        .otherwise(F.when(absent, "bad request").otherwise("deleted"))
     )
     return (
         with_previous(handled, "bucket_id", "seq", F.col("chunk"), change, "last_change")
         .withColumn("outcome", outcome)
-        .select(*requests.columns, status_of("outcome").alias("status"), "outcome", F.when(method == "GET", held).alias("body"))
+        .withColumn("status", status_of("outcome"))
     )
 
 
+def _without_payloads(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("payload", F.lit(None).cast("binary"))
+
+
+def replay(requests: DataFrame) -> DataFrame:
+    """Add the ``status``, ``outcome`` and ``body`` that each bucket request got, starting from an empty store."""
+    body = F.when(F.col("method") == "GET", F.col("last_change.payload"))
+    return _answered(requests).select(*requests.columns, "status", "outcome", body.alias("body"))
+
+
 def with_status(requests: DataFrame) -> DataFrame:
     """All requests with their replayed ``status``, null for other routes and methods. Reads no payloads."""
-    bare = requests.withColumn("payload", F.lit(None).cast("binary"))
-    others = bare.where(~is_bucket_request())
-    return replay(bare).drop("outcome", "body").unionByName(others, allowMissingColumns=True).drop("payload")
+    bare = _without_payloads(requests)
+    answered = _answered(bare).select(*bare.columns, "status")
+    return answered.unionByName(bare.where(~is_bucket_request()), allowMissingColumns=True).drop("payload")
+
+
+def error_causes(requests: DataFrame) -> DataFrame:
+    """The error answers of each endpoint by ``cause``, which is the state that the id was in."""
+    cause = (
+        F.when(F.col("outcome") == "deleted", "delete succeeded")
+        .when(F.isnull("last_change"), "id never changed before")
+        .otherwise("id already deleted")
+    )
+    return (
+        _answered(_without_payloads(requests))
+        .where(F.col("status") >= HTTPStatus.BAD_REQUEST.value)
+        .groupBy("path", "method", "status", cause.alias("cause"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_distinct("bucket_id").alias("ids"),
+            F.min("ts").alias("first_seen"),
+            F.max("ts").alias("last_seen"),
+        )
+    )

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import add_up, or_zero, pearson
 from wattloom.functions.time import local_date, local_hour, season
-from wattloom.operators.flows import EXPORTS, FLOWS, IMPORTS, LOCAL_ZONE, NEIGHBOURS, daily_figures
+from wattloom.operators.flows import EXPORTS, IMPORTS, LOCAL_ZONE, NEIGHBOURS, daily_figures
 
 DIRECTIONS = {"import": IMPORTS, "export": EXPORTS}
 MEASURES = ["imports", "exports", "net"]
 # A net this close to zero is rounding error, not an import or an export.
 BALANCED_MWH = 1e-6
+# Storage is advised where it could replace at least this share of the imports.
+WORTHWHILE_SHARE = 0.5
 
 
 def peak_days(flows: DataFrame, top: int = 10, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -38,15 +40,16 @@ def peak_days(flows: DataFrame, top: int = 10, zone: str = LOCAL_ZONE) -> DataFr
 
 def country_shares(flows: DataFrame) -> DataFrame:
     """Each neighbour's total, share and rank in imports and in exports."""
-    borders = [
-        F.struct(F.lit(direction).alias("direction"), F.lit(country).alias("country"), or_zero(name).alias("total_mwh"))
-        for direction, columns in DIRECTIONS.items()
-        for country, name in zip(NEIGHBOURS, columns)
-    ]
+
+    def border(direction: str, country: str, name: str) -> Column:
+        total = F.zeroifnull(F.sum(or_zero(name)))
+        return F.struct(F.lit(direction).alias("direction"), F.lit(country).alias("country"), total.alias("total_mwh"))
+
+    borders = [border(direction, *flow) for direction, names in DIRECTIONS.items() for flow in zip(NEIGHBOURS, names)]
     direction = Window.partitionBy("direction")
     return (
-        flows.agg(*(F.sum(or_zero(name)).alias(name) for name in FLOWS))
-        .select(F.inline(F.array(*borders)))
+        flows.agg(F.array(*borders).alias("borders"))
+        .select(F.inline("borders"))
         .withColumn("share", F.try_divide("total_mwh", F.sum("total_mwh").over(direction)))
         .withColumn("position", F.rank().over(direction.orderBy(F.desc("total_mwh"))))
     )
@@ -136,3 +139,36 @@ def hour_profile(hourly: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         F.max("net_mwh").alias("max_net_mwh"),
         (F.count_if(F.col("net_mwh") > BALANCED_MWH) / F.count("*")).alias("import_share"),
     )
+
+
+def balancing_advice(hourly: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """How much of each area's net imports per season its own exports could have covered, and by what.
+
+    Daily storage covers a day's import hours from that day's export hours. Seasonal storage shares out
+    the exports left on all days over the imports left on all days. Both are taken to be lossless.
+    """
+    net, zero, area = F.col("net_mwh"), F.lit(0.0), Window.partitionBy("area_id")
+    seasons = (
+        hourly.groupBy("area_id", local_date("hour_start", zone).alias("day"))
+        .agg(F.sum(F.greatest(net, zero)).alias("deficit"), F.sum(F.greatest(-net, zero)).alias("surplus"))
+        .withColumn("shifted", F.least("deficit", "surplus"))
+        .groupBy("area_id", season("day").alias("season"))
+        .agg(
+            F.sum("deficit").alias("deficit_mwh"),
+            F.sum("shifted").alias("daily_cover_mwh"),
+            F.max("shifted").alias("largest_day_mwh"),
+            F.expr("sum(deficit - shifted)").alias("deficit_left"),
+            F.expr("sum(surplus - shifted)").alias("surplus_left"),
+        )
+    )
+    coverable = F.least(F.try_divide(F.sum("surplus_left").over(area), F.sum("deficit_left").over(area)), F.lit(1.0))
+    daily, seasonal = F.col("daily_cover_mwh"), F.col("seasonal_cover_mwh")
+    advice = (
+        F.when(F.col("deficit_mwh") <= BALANCED_MWH, "none needed")
+        .when(daily >= WORTHWHILE_SHARE * F.col("deficit_mwh"), "daily storage")
+        .when(daily + seasonal >= WORTHWHILE_SHARE * F.col("deficit_mwh"), "seasonal storage")
+        .otherwise("more supply")
+    )
+    return seasons.withColumn("seasonal_cover_mwh", F.col("deficit_left") * coverable).select(
+        "area_id", "season", "deficit_mwh", daily, "largest_day_mwh", seasonal, advice.alias("advice")
+    )

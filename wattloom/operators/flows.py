@@ -7,10 +7,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.json_text import json_struct
-from wattloom.functions.numbers import add_up, is_missing, or_zero
+from wattloom.functions.numbers import add_up, finite_or_null, is_missing, or_zero
 from wattloom.functions.once import evaluate_once
 from wattloom.functions.text import utf8_text
-from wattloom.functions.time import HOUR, floor_time, hours_in_day, local_date, parse_offset_time, parse_utc_time
+from wattloom.functions.time import (
+    HOUR,
+    floor_time,
+    hours_in_day,
+    local_date,
+    parse_offset_time,
+    parse_utc_time,
+    seconds_between,
+)
 
 FLOW_TOPIC = "energy_flow_in_and_out_switzerland_electricity_per_second"
 LOCAL_ZONE = "Europe/Zurich"
@@ -22,7 +30,8 @@ FIGURES = [*FLOWS, "nettoimport"]
 # The keys of a per-second message, in the order of FIGURES.
 MESSAGE_KEYS = [*(f"{c}_CH_kWh" for c in NEIGHBOURS), *(f"CH_{c}_kWh" for c in NEIGHBOURS), "Nettoimport"]
 KWH_FIGURES = [key.lower() for key in MESSAGE_KEYS]
-NET_TOLERANCE_MWH = 0.001
+# A reported net may differ from the flows by this much of their unit.
+NET_TOLERANCE = 0.001
 
 
 def with_hour_start(records: DataFrame) -> DataFrame:
@@ -101,7 +110,7 @@ def audit_records(flows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         "repeated_rows": F.count("*") - F.bit_count(F.bit_or(hour_bit)),
         "incomplete_rows": F.count_if(incomplete),
         "negative_rows": F.count_if(F.least(*FLOWS) < 0),
-        "mismatch_rows": F.count_if(~incomplete & (F.abs(F.col("nettoimport") - net) > NET_TOLERANCE_MWH)),
+        "mismatch_rows": F.count_if(~incomplete & (F.abs(F.col("nettoimport") - net) > NET_TOLERANCE)),
     }
     observed = flows.groupBy("area_id", local_date("hour_start", zone).alias("observed")).agg(
         *(count.alias(name) for name, count in counts.items())
@@ -119,25 +128,46 @@ def audit_records(flows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def parse_flow_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's ``hour_start``, null if it has no usable time, and its figures in kWh."""
+    """Add each message's time ``ts``, null if it has no usable one, and its figures in kWh.
+
+    A figure that is missing or no finite number is zero.
+    """
     fields = ", ".join(["Datetime STRING", *(f"{key} DOUBLE" for key in MESSAGE_KEYS)])
-    decoded = messages.withColumn("_flow", utf8_text("payload"))
-    return evaluate_once(decoded, "_flow", json_struct(F.col("_flow"), fields)).select(
+    decoded = messages.withColumn("_text", utf8_text("payload"))
+    return evaluate_once(decoded, "_flow", json_struct(F.col("_text"), fields)).select(
         *messages.columns,
-        floor_time(parse_utc_time(F.col("_flow.Datetime")), HOUR).alias("hour_start"),
-        *(or_zero(f"_flow.{key}").alias(name) for key, name in zip(MESSAGE_KEYS, KWH_FIGURES)),
+        parse_utc_time(F.col("_flow.Datetime")).alias("ts"),
+        *(F.zeroifnull(finite_or_null(f"_flow.{key}")).alias(name) for key, name in zip(MESSAGE_KEYS, KWH_FIGURES)),
     )
 
 
 def hourly_kwh(parsed: DataFrame) -> DataFrame:
     """The figures and the number of messages per hour. Missing seconds are not made up for."""
     return (
-        parsed.where(F.isnotnull("hour_start"))
-        .groupBy("hour_start")
+        parsed.where(F.isnotnull("ts"))
+        .groupBy(floor_time("ts", HOUR).alias("hour_start"))
         .agg(*(F.sum(name).alias(name) for name in KWH_FIGURES), F.count("*").alias("messages"))
     )
 
 
+def audit_messages(parsed: DataFrame) -> DataFrame:
+    """Missing and repeated seconds, wrongly reported nets and the longest delay for each hour with messages."""
+    *figures, reported = map(F.col, KWH_FIGURES)
+    net = add_up(figures[: len(IMPORTS)]) - add_up(figures[len(IMPORTS) :])
+    seconds = F.bitmap_count(F.bitmap_construct_agg(F.pmod(F.unix_seconds("ts"), HOUR)))
+    return (
+        parsed.where(F.isnotnull("ts"))
+        .groupBy(floor_time("ts", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            (HOUR - seconds).alias("missing_seconds"),
+            (F.count("*") - seconds).alias("repeated_messages"),
+            F.count_if(F.abs(reported - net) > NET_TOLERANCE).alias("mismatch_messages"),
+            F.max(seconds_between("ts", "received_at")).alias("max_delay_s"),
+        )
+    )
+
+
 def in_mwh(hours: DataFrame) -> DataFrame:
     """Hourly message totals under the names and in the unit of the delivered records."""
     figures = [(F.col(kwh) / 1000).alias(mwh) for kwh, mwh in zip(KWH_FIGURES, FIGURES)]

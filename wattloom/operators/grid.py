@@ -85,8 +85,9 @@ def integrity_report(assets: DataFrame, signals: DataFrame, measurements: DataFr
         .agg(F.sum("count").alias("rows"), F.sum(F.when(F.isnotnull("ts"), F.col("count") - 1)).alias("repeats"))
     )
     registered = F.col("count")
+    known_assets = assets.select("asset_id", F.lit(True).alias("known"))
     asset_problems = problems(
-        assets.select("asset_id", F.lit(True).alias("known")).join(signals.groupBy("asset_id").count(), "asset_id", "full"),
+        known_assets.join(signals.groupBy("asset_id").count(), "asset_id", "full"),
         "asset_id",
         unknown_asset=F.when(F.isnull("known"), registered),
         asset_without_signal=F.when(registered.isNull(), 1),
@@ -98,7 +99,8 @@ def integrity_report(assets: DataFrame, signals: DataFrame, measurements: DataFr
         repeated_signal=registered - 1,
         repeated_measurement=F.when(F.isnotnull("signal_id"), F.col("repeats")),
     )
-    return asset_problems.unionByName(signal_problems).where(F.col("row_count") > 0).select("problem", "id", "row_count")
+    found = asset_problems.unionByName(signal_problems).where(F.col("row_count") > 0)
+    return found.select("problem", "id", "row_count")
 
 
 def signal_listing(
@@ -113,7 +115,11 @@ def signal_listing(
     extent = measurements.groupBy("signal_id").agg(
         F.count("ts").alias("measurements"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    return listed.join(extent, "signal_id", "left").select(*listed.columns, *extent.columns[1:]).fillna(0, "measurements")
+    return (
+        listed.join(extent, "signal_id", "left")
+        .select(*listed.columns, "measurements", "first_ts", "last_ts")
+        .fillna(0, "measurements")
+    )
 
 
 def signal_register(signals: DataFrame) -> DataFrame:

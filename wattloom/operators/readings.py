@@ -1,5 +1,7 @@
 """From bronze readings to silver rows, one-minute means and longer periods."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,3 +133,36 @@ def reconcile_cycles(bronze: DataFrame) -> DataFrame:
         .fillna(0, ["gold_rows", "gold_readings"])
         .withColumn("frozen_out", F.col("silver_rows") - F.col("gold_readings"))
     )
+
+
+def waiting_tradeoff(silver: DataFrame, waits_minutes: Sequence[int]) -> DataFrame:
+    """What write-once gold would hold if a minute stayed open for each of these waits after its first load.
+
+    Gives the readings counted and left out, the minutes that lack some, and how far their means are off.
+    """
+    loads = minute_totals(silver, "loaded_at")
+    lag = seconds_between(F.min("loaded_at").over(Window.partitionBy(*MINUTE_KEY)), "loaded_at")
+
+    def outcome(wait: int) -> Column:
+        total, counted = (F.sum(F.when(F.col("lag") <= wait * MINUTE, F.col(name))) for name in ("total", "readings"))
+        return F.struct(
+            F.lit(wait).alias("wait_minutes"),
+            counted.alias("counted"),
+            (F.sum("readings") - counted).alias("left_out"),
+            F.abs(total / counted - F.sum("total") / F.sum("readings")).alias("error"),
+        )
+
+    return (
+        loads.withColumn("lag", lag)
+        .groupBy(*MINUTE_KEY)
+        .agg(F.array(*map(outcome, sorted(set(waits_minutes)))).alias("outcomes"))
+        .select(F.inline_outer("outcomes"))
+        .groupBy("wait_minutes")
+        .agg(
+            F.sum("counted").alias("counted"),
+            F.sum("left_out").alias("left_out"),
+            F.count_if(F.col("left_out") > 0).alias("incomplete_minutes"),
+            F.avg("error").alias("mean_error"),
+            F.max("error").alias("max_error"),
+        )
+    )

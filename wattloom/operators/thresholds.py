@@ -118,6 +118,7 @@ def _clip_across_tasks(histogram: DataFrame, sigmas: float) -> list[DataFrame]:
     value, n, mean = F.col("value"), F.col("n"), F.col("mean")
     reach = sigmas * F.col("deviation") + _CLIP_SLACK
     is_settled = (F.col("low") >= mean - reach) & (F.col("high") <= mean + reach)
+    narrowed = [F.greatest("low", mean - reach).alias("low"), F.least("high", mean + reach).alias("high")]
     active = histogram.groupBy("signal_id").agg(
         F.sum(n).alias("size"), F.min(value).alias("low"), F.max(value).alias("high")
     )
@@ -130,15 +131,14 @@ def _clip_across_tasks(histogram: DataFrame, sigmas: float) -> list[DataFrame]:
                 "signal_id", "size", "kept", F.lit(len(settled)).alias("passes"), "mean", "deviation"
             )
         )
-        active = moments.where(~is_settled).select(
-            "signal_id", "size", F.greatest("low", mean - reach).alias("low"), F.least("high", mean + reach).alias("high")
-        )
+        active = moments.where(~is_settled).select("signal_id", "size", *narrowed)
     return settled
 
 
 def _weighted_moments(histogram: DataFrame) -> DataFrame:
     """Spark's stable variance takes no weights, so values of equal count are pooled afterwards."""
     weight, centre = F.col("weight"), F.col("centre")
+    squares = weight * (F.col("variance") + (centre - F.col("mean")) ** 2)
     signal = Window.partitionBy("signal_id")
     return (
         histogram.groupBy("signal_id", "size", "n")
@@ -153,7 +153,7 @@ def _weighted_moments(histogram: DataFrame) -> DataFrame:
         .groupBy("signal_id", "size", "mean")
         .agg(
             F.sum(weight).alias("kept"),
-            F.sqrt(F.sum(weight * (F.col("variance") + (centre - F.col("mean")) ** 2)) / F.sum(weight)).alias("deviation"),
+            F.sqrt(F.sum(squares) / F.sum(weight)).alias("deviation"),
             F.min("low").alias("low"),
             F.max("high").alias("high"),
         )

@@ -15,7 +15,8 @@ _DAYS_AND_HOURS = r"\AP(?=.)(?:(\d+)D)?(?:T(\d+)H)?\z"
 
 def duration_hours(text: Column) -> Column:
     """A notice period such as ``P5DT12H`` in hours; null for any other text."""
-    days, hours = (F.concat(F.lit("0"), F.regexp_extract(text, _DAYS_AND_HOURS, part)).try_cast("int") for part in (1, 2))
+    parts = (F.regexp_extract(text, _DAYS_AND_HOURS, group) for group in (1, 2))
+    days, hours = (F.concat(F.lit("0"), digits).try_cast("int") for digits in parts)
     return F.when(text.rlike(_DAYS_AND_HOURS), F.try_add(F.try_multiply(days, F.lit(24)), hours))
 
 

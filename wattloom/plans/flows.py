@@ -11,6 +11,7 @@ from wattloom.models import day_types, hourly_forecast
 from wattloom.models.storage import saved
 from wattloom.operators import flow_forecast, flow_insights, flows, grid, series
 from wattloom.operators.flows import LOCAL_ZONE
+from wattloom.operators.messages import on_topic
 from wattloom.session import materialize, new_workspace
 from wattloom.sources.datasets import read_table, stream_table
 from wattloom.sources.tables import publish
@@ -103,6 +104,17 @@ def flows_hour_profile(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_
     return flow_insights.hour_profile(flows.hourly_balance(_flows(spark, data_dir)), zone)
 
 
+def flows_balancing_advice(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Advise for each area and season whether daily storage, seasonal storage or more supply would cut imports."""
+    return flow_insights.balancing_advice(flows.hourly_balance(_flows(spark, data_dir), "area_id"), zone)
+
+
+def flows_feed_audit(spark: SparkSession, data_dir: str, *, topic: str = flows.FLOW_TOPIC) -> DataFrame:
+    """Audit the live flow messages by hour, to show how far the streamed totals can be trusted."""
+    messages = on_topic(read_table(spark, data_dir, "broker_messages"), topic)
+    return flows.audit_messages(flows.parse_flow_messages(messages))
+
+
 def flows_record_audit(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
     """Audit the deliveries by area and day."""
     return flows.audit_records(_flows(spark, data_dir), zone)
@@ -122,7 +134,12 @@ def flows_forecast_backtest(spark: SparkSession, data_dir: str, *, zone: str = L
 
 
 def flows_hourly_forecast_model(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, cut: str = "2024-11-24T23:00", zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    cut: str = "2024-11-24T23:00",
+    zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """Train and save the hourly model on the history before the cut, and predict the hours after it."""
     store = store or new_workspace(spark)

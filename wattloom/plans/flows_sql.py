@@ -20,14 +20,27 @@ def _season(day: str) -> str:
         WHEN month({day}) <= 8 THEN 'summer' ELSE 'autumn' END"""
 
 
-def _message_mwh(name: str) -> str:
+def _message_kwh(name: str) -> str:
     path = f"'$.{_MESSAGE_KEYS[name]}'"
     is_number = f"json_type(doc, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
-    return f"sum(CASE WHEN {is_number} THEN (doc ->> {path})::DOUBLE ELSE 0 END) / 1000 AS {name}"
+    return f"CASE WHEN {is_number} THEN (doc ->> {path})::DOUBLE ELSE 0 END AS {name}"
 
 
+# The figures go by the names of the delivered columns, but are still in kWh.
+_SECONDS = f"""{MESSAGES},
+timed AS (
+    SELECT received_at, {as_object("text")} AS doc, {utc_time("(doc ->> '$.Datetime')")} AS ts
+    FROM messages WHERE topic = 'energy_flow_in_and_out_switzerland_electricity_per_second'
+),
+seconds AS (
+    SELECT ts, received_at, date_trunc('hour', ts) AS hour_start, {", ".join(map(_message_kwh, FIGURE_COLUMNS))}
+    FROM timed WHERE ts IS NOT NULL
+)"""
+
 _DAYS = f"""{FLOWS},
-days AS (SELECT area_id, day, sum(imports) AS imports, sum(exports) AS exports, sum(net) AS net FROM flows GROUP BY ALL)"""
+days AS (
+    SELECT area_id, day, sum(imports) AS imports, sum(exports) AS exports, sum(net) AS net FROM flows GROUP BY ALL
+)"""
 
 _BORDERS = f"""{FLOWS},
 borders AS (
@@ -69,13 +82,19 @@ FROM dated QUALIFY row_number() OVER (PARTITION BY area_id, hour_start ORDER BY
 """
 
 FLOWS_STREAM_HOURLY = f"""
-WITH {MESSAGES},
-counted AS (
-    SELECT {as_object("text")} AS doc, {utc_time("(doc ->> '$.Datetime')")} AS ts
-    FROM messages WHERE topic = 'energy_flow_in_and_out_switzerland_electricity_per_second'
-)
-SELECT date_trunc('hour', ts) AS hour_start, {", ".join(map(_message_mwh, FIGURE_COLUMNS))}, count(*) AS messages
-FROM counted WHERE ts IS NOT NULL GROUP BY ALL
+WITH {_SECONDS}
+SELECT hour_start, {", ".join(f"sum({name}) / 1000 AS {name}" for name in FIGURE_COLUMNS)}, count(*) AS messages
+FROM seconds GROUP BY ALL
+"""
+
+FLOWS_FEED_AUDIT = f"""
+WITH {_SECONDS},
+netted AS (SELECT *, {" + ".join(IMPORT_COLUMNS)} - ({" + ".join(EXPORT_COLUMNS)}) AS net FROM seconds)
+SELECT hour_start, count(*) AS messages, 3600 - count(DISTINCT date_trunc('second', ts)) AS missing_seconds,
+       count(*) - count(DISTINCT date_trunc('second', ts)) AS repeated_messages,
+       count(*) FILTER (abs(nettoimport - net) > 0.001) AS mismatch_messages,
+       max(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_delay_s
+FROM netted GROUP BY ALL
 """
 
 FLOWS_LIVE_BALANCE = f"""
@@ -134,7 +153,9 @@ FROM days WINDOW week AS (PARTITION BY area_id ORDER BY day RANGE INTERVAL 6 DAY
 
 FLOWS_NET_PERIODS = f"""
 WITH {_DAYS},
-states AS (SELECT *, CASE WHEN net > 1e-6 THEN 'import' WHEN net < -1e-6 THEN 'export' ELSE 'balanced' END AS state FROM days),
+states AS (
+    SELECT *, CASE WHEN net > 1e-6 THEN 'import' WHEN net < -1e-6 THEN 'export' ELSE 'balanced' END AS state FROM days
+),
 marked AS (
     SELECT *, state != lag(state) OVER by_day OR day - 1 != lag(day) OVER by_day AS opens
     FROM states WINDOW by_day AS (PARTITION BY area_id ORDER BY day)
@@ -158,7 +179,9 @@ FROM flagged GROUP BY ALL HAVING bool_or(inside)
 
 FLOWS_LOAD_CORRELATION = f"""
 WITH {FLOWS},
-measures AS (SELECT day, measure, sum(mwh) AS mwh FROM flows UNPIVOT (mwh FOR measure IN (imports, exports, net)) GROUP BY ALL),
+measures AS (
+    SELECT day, measure, sum(mwh) AS mwh FROM flows UNPIVOT (mwh FOR measure IN (imports, exports, net)) GROUP BY ALL
+),
 loads AS (
     SELECT (ts AT TIME ZONE 'Europe/Zurich')::DATE AS day, avg(value) AS kw FROM signal_measurements
     WHERE isfinite(value) AND signal_id IN (SELECT signal_id FROM grid_signals WHERE unit = 'kW') GROUP BY ALL
@@ -177,10 +200,34 @@ FLOWS_HOUR_PROFILE = f"""
 WITH {FLOWS},
 hours AS (SELECT date_trunc('hour', hour_start) AS hour, sum(net) AS net FROM flows GROUP BY ALL)
 SELECT {_season("clock")} AS season, isodow(clock) > 5 AS weekend, hour(clock)::INT AS local_hour, count(*) AS hours,
-       avg(net) AS mean_net_mwh, min(net) AS min_net_mwh, max(net) AS max_net_mwh, avg((net > 1e-6)::INT) AS import_share
+       avg(net) AS mean_net_mwh, min(net) AS min_net_mwh, max(net) AS max_net_mwh,
+       avg((net > 1e-6)::INT) AS import_share
 FROM (SELECT net, hour AT TIME ZONE 'UTC' AT TIME ZONE 'Europe/Zurich' AS clock FROM hours) GROUP BY ALL
 """
 
+FLOWS_BALANCING_ADVICE = f"""
+WITH {FLOWS},
+hours AS (SELECT area_id, day, sum(net) AS net FROM flows GROUP BY area_id, day, date_trunc('hour', hour_start)),
+days AS (
+    SELECT area_id, day, sum(if(net > 0, net, 0)) AS deficit, sum(if(net < 0, -net, 0)) AS surplus
+    FROM hours GROUP BY ALL
+),
+areas AS (
+    SELECT area_id, sum(greatest(deficit - surplus, 0)) AS need, sum(greatest(surplus - deficit, 0)) AS spare
+    FROM days GROUP BY ALL
+),
+seasons AS (
+    SELECT area_id, {_season("day")} AS season, sum(deficit) AS deficit_mwh,
+           sum(least(deficit, surplus)) AS daily_cover_mwh, max(least(deficit, surplus)) AS largest_day_mwh,
+           sum(greatest(deficit - surplus, 0) * if(spare >= need, 1, spare / need)) AS seasonal_cover_mwh
+    FROM days JOIN areas USING (area_id) GROUP BY ALL
+)
+SELECT *, CASE WHEN deficit_mwh <= 1e-6 THEN 'none needed' WHEN 2 * daily_cover_mwh >= deficit_mwh THEN 'daily storage'
+               WHEN 2 * (daily_cover_mwh + seasonal_cover_mwh) >= deficit_mwh THEN 'seasonal storage'
+               ELSE 'more supply' END AS advice
+FROM seasons
+"""
+
 FLOWS_RECORD_AUDIT = f"""
 WITH {FLOWS},
 calendar AS (

@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattloom.functions.time import HOUR, month_key
-from wattloom.jobs.grid_dumps import export_series
+from wattloom.functions.time import HOUR
+from wattloom.jobs.charts import ZoomLevels, export_series
 from wattloom.operators import grid, series, thresholds
 from wattloom.session import materialize, new_workspace
 from wattloom.sources.datasets import read_table
-from wattloom.sources.tables import publish
 
 
 def _dumps(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -64,12 +62,26 @@ def series_export_csv(
 
 def series_zoom_levels(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Publish the levels of a zoomable chart, partitioned by level and month and sorted by signal."""
-    return publish(
-        series.zoom_levels(_measurements(spark, data_dir)),
-        f"{store or new_workspace(spark)}/zoom_levels",
-        partitions={"level": F.col("bucket_seconds"), "month": month_key("bucket_start")},
-        sort_by=["signal_id", "bucket_start"],
-    )
+    levels = ZoomLevels(spark, store or new_workspace(spark))
+    levels.rebuild(read_table(spark, data_dir, "signal_measurements"))
+    return levels.table.read()
+
+
+def series_zoom(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    signal_ids: Sequence[str] = (),
+    start: str = "2024-08-01T00:00",
+    end: str = "2025-01-01T00:00",
+    max_points: int = 1_000,
+) -> DataFrame:
+    """Serve a chart of a period at the finest zoom level that fits its width. Missing levels are built first."""
+    levels = ZoomLevels(spark, store or new_workspace(spark))
+    if not levels.table.batches():
+        levels.rebuild(read_table(spark, data_dir, "signal_measurements"))
+    return levels.window(start, end, max_points, signal_ids)
 
 
 def series_chart_thinning(spark: SparkSession, data_dir: str, *, tolerance: float = 4.0) -> DataFrame:

@@ -55,6 +55,11 @@ SELECT signal_id, bucket_seconds, time_bucket(to_seconds(bucket_seconds), ts) AS
 FROM (SELECT *, unnest([900, 3600, 21600, 86400]) AS bucket_seconds FROM usable) GROUP BY ALL
 """
 
+SERIES_ZOOM = f"""
+SELECT * FROM ({SERIES_ZOOM_LEVELS})
+WHERE bucket_seconds = 21600 AND bucket_start >= '2024-08-01' AND bucket_start < '2025-01-01'
+"""
+
 THRESHOLD_OUTLIERS = f"""
 WITH {_MEASUREMENTS}
 SELECT signal_id, strftime(ts, '%d-%m-%Y') AS date_text, value, value - 80 AS error FROM usable WHERE value > 80

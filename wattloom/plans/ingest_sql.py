@@ -64,7 +64,9 @@ SELECT *, row_number() OVER (PARTITION BY cycle_at ORDER BY file_name) AS positi
 FROM listed WHERE cycle_at IS NOT NULL
 """
 
-RAW_LINE_PARSE = f"WITH {FILE_LINES}, {PARSED} SELECT file_name, sensor_id, ts, value, error FROM parsed WHERE NOT blank"
+RAW_LINE_PARSE = f"""
+WITH {FILE_LINES}, {PARSED} SELECT file_name, sensor_id, ts, value, error FROM parsed WHERE NOT blank
+"""
 
 RAW_FILE_QUARANTINE = f"""
 WITH {FILE_LINES}, {PARSED},

@@ -1,5 +1,7 @@
 """Plans that refine the bronze reading history into silver and gold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +100,13 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.reconcile_cycles(read_table(spark, data_dir, "sensor_readings"))
 
 
+def gold_waiting_tradeoff(
+    spark: SparkSession, data_dir: str, *, waits_minutes: Sequence[int] = (0, 2, 4, 10, 30, 60)
+) -> DataFrame:
+    """Show what write-once gold loses to late readings and what waiting longer would win, to choose a buffer."""
+    return readings.waiting_tradeoff(_silver(spark, data_dir), waits_minutes)
+
+
 def stream_minute_mean(
     spark: SparkSession, data_dir: str, *, store: str | None = None, delay: str = "2 minutes"
 ) -> DataFrame:

@@ -64,6 +64,25 @@ SELECT loaded_at, count(DISTINCT file_name) AS files, count(*) AS bronze_rows,
 FROM judged GROUP BY ALL
 """
 
+GOLD_WAITING_TRADEOFF = f"""
+WITH {READINGS},
+waited AS (
+    SELECT *, loaded_at <= first_load + to_minutes(wait_minutes) AS in_time
+    FROM (
+        SELECT *, unnest([0, 2, 4, 10, 30, 60]) AS wait_minutes
+        FROM (SELECT *, min(loaded_at) OVER (PARTITION BY sensor_id, minute) AS first_load FROM silver)
+    )
+),
+minutes AS (
+    SELECT wait_minutes, count(*) FILTER (in_time) AS kept, count(*) FILTER (NOT in_time) AS lost,
+           abs(avg(value) FILTER (in_time) - avg(value)) AS error
+    FROM waited GROUP BY wait_minutes, sensor_id, minute
+)
+SELECT wait_minutes, sum(kept)::BIGINT AS counted, sum(lost)::BIGINT AS left_out,
+       count(*) FILTER (lost > 0) AS incomplete_minutes, avg(error) AS mean_error, max(error) AS max_error
+FROM minutes GROUP BY ALL
+"""
+
 STREAM_MINUTE_MEAN = f"""
 WITH {READINGS} {minute_means("silver WHERE minute + INTERVAL 3 MINUTES <= (SELECT max(ts) FROM silver)")}
 """

@@ -14,7 +14,8 @@ communities AS (SELECT DISTINCT community FROM accounts)"""
 
 
 def _newest(detail: str) -> str:
-    return f"first({detail} ORDER BY updated_at DESC NULLS LAST, member_id DESC) FILTER ({detail} IS NOT NULL) AS {detail}"
+    newest_first = "ORDER BY updated_at DESC NULLS LAST, member_id DESC"
+    return f"first({detail} {newest_first}) FILTER ({detail} IS NOT NULL) AS {detail}"
 
 
 MEMBER_OVERLAP_REPORT = f"""
@@ -53,7 +54,8 @@ FROM (SELECT DISTINCT zip, email FROM accounts WHERE zip IS NOT NULL) JOIN users
 MEMBER_IDENTITY_GROUPS = f"""
 WITH RECURSIVE {_ACCOUNTS},
 phones AS (
-    SELECT member_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM cleaned WHERE regexp_matches(phone, '[1-9]')
+    SELECT member_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits
+    FROM cleaned WHERE regexp_matches(phone, '[1-9]')
 ),
 links AS (
     SELECT a.member_id AS source, b.member_id AS target FROM accounts a JOIN accounts b USING (email)

@@ -1,4 +1,4 @@
-"""Plans that serve, describe and judge the sensors' data."""
+"""Plans that serve, describe and check the sensors' data."""
 
 from collections.abc import Sequence
 

@@ -13,7 +13,8 @@ WHERE sensor_type = 'temperature' AND ts >= '2024-11-30 23:00:00' AND ts < '2024
 
 SENSOR_CATALOGUE = f"""
 WITH {READINGS}, {SENSORS}
-SELECT sensor_id, CASE WHEN count(list_id) = 0 THEN 'unknown' WHEN count(ts) = 0 THEN 'silent' ELSE 'active' END AS status,
+SELECT sensor_id,
+       CASE WHEN count(list_id) = 0 THEN 'unknown' WHEN count(ts) = 0 THEN 'silent' ELSE 'active' END AS status,
        sensor_type, unit, description, count(ts) AS readings,
        min(ts) AS first_ts, max(ts) AS last_ts, min(value) AS min_value, max(value) AS max_value
 FROM sensors FULL JOIN silver USING (sensor_id) GROUP BY ALL
@@ -90,7 +91,8 @@ FROM sensor_readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id HAVING 1000
 
 EXACT_ACTIVE_SENSORS = f"""
 WITH {READINGS}
-SELECT grain, date_trunc(grain, ts)::TIMESTAMP AS period_start, count(*) AS readings, count(DISTINCT sensor_id) AS sensors
+SELECT grain, date_trunc(grain, ts)::TIMESTAMP AS period_start,
+       count(*) AS readings, count(DISTINCT sensor_id) AS sensors
 FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS grain FROM silver) GROUP BY ALL
 """
 

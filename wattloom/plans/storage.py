@@ -70,6 +70,11 @@ def request_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_metrics.status_shares(buckets.with_status(_requests(spark, data_dir)))
 
 
+def request_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the service's error answers: which are clients' mistakes and which are successful deletes."""
+    return buckets.error_causes(_requests(spark, data_dir))
+
+
 def request_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the cumulative duration histogram that a metrics endpoint would have exposed."""
     return request_metrics.duration_histogram(buckets.with_status(_requests(spark, data_dir)))

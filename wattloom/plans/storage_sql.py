@@ -70,7 +70,8 @@ LEFT JOIN snapshot USING (bucket_id)
 BUCKET_BULK_DELETE = f"""
 WITH {_snapshot("early")},
 batch AS (
-    SELECT DISTINCT bucket_id, true AS asked FROM requests WHERE method = 'DELETE' AND bucket_id IS NOT NULL AND NOT early
+    SELECT DISTINCT bucket_id, true AS asked
+    FROM requests WHERE method = 'DELETE' AND bucket_id IS NOT NULL AND NOT early
 )
 SELECT bucket_id, CASE WHEN seq IS NULL THEN 'bad request' WHEN asked THEN 'deleted' ELSE 'kept' END AS outcome,
        CASE WHEN seq IS NULL THEN 400 WHEN asked THEN 500 END AS status, if(asked, NULL, payload) AS payload
@@ -86,7 +87,19 @@ REQUEST_DURATION = _durations(60)
 REQUEST_STATUS_SHARES = f"""
 WITH {_ANSWERED}
 SELECT *, requests / sum(requests) OVER (PARTITION BY minute_start, path, method) AS share
-FROM (SELECT date_trunc('minute', ts) AS minute_start, path, method, status, count(*) AS requests FROM answered GROUP BY ALL)
+FROM (
+    SELECT date_trunc('minute', ts) AS minute_start, path, method, status, count(*) AS requests
+    FROM answered GROUP BY ALL
+)
+"""
+
+REQUEST_ERROR_CAUSES = f"""
+WITH {_ANSWERED}
+SELECT path, method, status,
+       CASE WHEN status = 500 THEN 'delete succeeded' WHEN last_change IS NULL THEN 'id never changed before'
+            ELSE 'id already deleted' END AS cause,
+       count(*) AS requests, count(DISTINCT bucket_id) AS ids, min(ts) AS first_seen, max(ts) AS last_seen
+FROM answered WHERE status >= 400 GROUP BY ALL
 """
 
 REQUEST_DURATION_HISTOGRAM = f"""

@@ -1,11 +1,12 @@
 """Landing folders of raw JSON Lines files."""
 
 import os
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,28 +66,43 @@ class MinuteFolder(LandingFolder):
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``modified_at`` and the ``content`` bytes of every file that has any."""
-    return spark.read.format("binaryFile").load(folder).select(_own_name().alias("file_name"), _modified_at(), "content")
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(_own_name().alias("file_name"), _modified_at(), "content")
+
+
+def read_sensor_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that each hold one sensor list, which counts as published when the file was last changed."""
+    return read_files(spark, folder).select(
+        F.xxhash64("file_name", "modified_at").alias("list_id"),
+        F.col("modified_at").alias("published_at"),
+        F.col("content").cast("string").alias("doc"),
+    )
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to ``<folder>/<file_name>`` from the executors; return how many.
+    """Write each row's ``content`` to ``<folder>/<file_name>`` unless that exists; return the number of rows.
 
-    On a mounted file system the files also get their ``modified_at`` back. A retried task writes the
-    same bytes again. Names that would lead out of the folder are refused.
+    A file is written under a hidden name and then moved, so a load never sees half of it. On a mounted
+    file system it also gets its ``modified_at`` back. Names that would lead out of the folder are refused.
     """
 
+    def write_one(name: str, micros: int, content: bytes) -> None:
+        if "/" in name or name in ("", ".", ".."):
+            raise ValueError(f"not a plain file name: {name!r}")
+        if system.get_file_info(f"{root}/{name}").type != FileType.NotFound:
+            return
+        pending = f"{root}/.pending-{uuid.uuid4().hex}"
+        with system.open_output_stream(pending) as target:
+            target.write(content)
+        if system.type_name == "local":
+            os.utime(pending, ns=(micros * 1000, micros * 1000))
+        system.move(pending, f"{root}/{name}")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
         for batch in batches:
-            for name, micros, content in zip(*(column.to_pylist() for column in batch.columns)):
-                if "/" in name or name in ("", ".", ".."):
-                    raise ValueError(f"not a plain file name: {name!r}")
-                with system.open_output_stream(f"{root}/{name}", compression=None) as target:
-                    target.write(content)
-                if system.type_name == "local":
-                    os.utime(f"{root}/{name}", ns=(micros * 1000, micros * 1000))
-                written += 1
-        yield pa.record_batch({"files": pa.array([written], pa.int64())})
+            for file in zip(*(column.to_pylist() for column in batch.columns)):
+                write_one(*file)
+            yield pa.record_batch({"files": pa.array([len(batch)], pa.int64())})
 
     system, root = FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
     system.create_dir(root)

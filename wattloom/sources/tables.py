@@ -83,12 +83,15 @@ class Table:
             self._rename(pending, f"{self._edition()}/batch={batch}")
         return batch
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: int | None = None) -> int:
-        """Add the rows whose non-null ``key`` is not stored yet."""
-        if not self.batches():
+    def append_unseen(
+        self, rows: DataFrame, key: Sequence[str], batch: int | None = None, log: "Table | None" = None
+    ) -> int:
+        """Add the rows whose non-null ``key`` is not yet in the ``log``, by default this table itself."""
+        log = log or self
+        if not log.batches():
             return self.append(rows, batch)
-        with cached(rows) if self.partitions else nullcontext():
-            return self.append(rows.join(self.near(rows), list(key), "left_anti"), batch)
+        with cached(rows) if log.partitions else nullcontext():
+            return self.append(rows.join(log.near(rows), list(key), "left_anti"), batch)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table, as one batch that by default keeps the latest number."""
@@ -218,9 +221,11 @@ def publish(
 
 
 def read_sink(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
-    """What a stream's file sink has committed, which is nothing before its first micro-batch."""
+    """What a stream's file sink has committed, which may be nothing."""
     files, commits = _locate(spark, f"{path}/_spark_metadata/[0-9]*")
-    return spark.read.load(path, file_format, schema) if files.globStatus(commits) else _no_rows(spark, schema)
+    if files.globStatus(commits) and (rows := spark.read.load(path, file_format, schema)).inputFiles():
+        return rows
+    return _no_rows(spark, schema)
 
 
 def _locate(spark: SparkSession, path: str):

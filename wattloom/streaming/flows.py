@@ -20,7 +20,8 @@ class HourlyFlows(StreamJob):
 
     def __init__(self, spark: SparkSession, store: str, topic: str = flows.FLOW_TOPIC):
         super().__init__(spark, store, "streamed_flows")
-        schema = ", ".join(["hour_start TIMESTAMP", *(f"{name} DOUBLE" for name in flows.KWH_FIGURES), "messages BIGINT"])
+        figures = ", ".join(f"{name} DOUBLE" for name in flows.KWH_FIGURES)
+        schema = f"hour_start TIMESTAMP, {figures}, messages BIGINT"
         self.hours = KeyedTable(spark, self.path, schema, ["hour_start"], totals_by("hour_start"))
         self.quarantine = Table(spark, f"{store}/quarantined_flow_messages", SCHEMAS["broker_messages"])
         self.topic = topic
@@ -31,7 +32,7 @@ class HourlyFlows(StreamJob):
     def add(self, parsed: DataFrame, batch: int) -> None:
         """Add one micro-batch of parsed messages to their hours."""
         with cached(parsed):
-            self.quarantine.append(parsed.where(F.isnull("hour_start")), batch)
+            self.quarantine.append(parsed.where(F.isnull("ts")), batch)
             self.hours.upsert(flows.hourly_kwh(parsed), batch)
 
     def result(self) -> DataFrame:

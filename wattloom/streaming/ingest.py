@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wattloom.functions.time import minute_key, month_key
 from wattloom.jobs.sensor_etl import SensorEtl
+from wattloom.jobs.sensor_lists import SensorRegistry
 from wattloom.operators import messages, sensors
 from wattloom.operators.keyed import totals_by
 from wattloom.session import cached, spread
@@ -91,20 +92,21 @@ class TopicHealth(StreamJob):
 class RangeAlerts(StreamJob):
     """Appends an alert for each message whose value is outside its sensor's range.
 
-    ``read_sensors`` is called for every micro-batch, so new ranges apply without a restart.
+    The sensors, by default those of the store's registry, are read anew for every micro-batch, so new
+    ranges apply without a restart.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         store: str,
-        read_sensors: Callable[[], DataFrame],
+        read_sensors: Callable[[], DataFrame] | None = None,
         topic: str = messages.SENSOR_TOPIC,
     ):
         super().__init__(spark, store, "range_alerts")
         schema = "sensor_id STRING, ts TIMESTAMP, received_at TIMESTAMP, value DOUBLE, side STRING, excess DOUBLE"
         self.table = Table(spark, self.path, schema)
-        self.read_sensors = read_sensors
+        self.read_sensors = read_sensors or SensorRegistry(spark, store).sensors
         self.topic = topic
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattloom.functions.time import add_seconds, hour_key
+from wattloom.functions.time import add_seconds, from_micros, hour_key
 from wattloom.jobs.sensor_etl import SensorEtl
-from wattloom.operators.readings import valid_readings
+from wattloom.operators.readings import MINUTE_KEY, minute_window, valid_readings
 from wattloom.operators.sensor_health import SESSION_GAP_SECONDS, merge_sessions, session_pieces
 from wattloom.session import cached
 from wattloom.sources.tables import KeyedTable, Table, read_sink
@@ -41,13 +41,15 @@ class MinuteMeans(StreamJob):
         self.delay = delay
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        # Spark's watermark starts in 1970, and would drop the readings of a clock that was reset to before then.
+        event_time = F.greatest("ts", from_micros(0)).alias("event_time")
         means = (
             valid_readings(stream)
-            .select("sensor_id", "ts", "value")
-            .withWatermark("ts", self.delay)
-            .groupBy("sensor_id", F.window("ts", "1 minute"))
+            .select("sensor_id", minute_window(), event_time, "value")
+            .withWatermark("event_time", self.delay)
+            .groupBy(*MINUTE_KEY, F.window("event_time", "1 minute"))
             .agg(F.avg("value").alias("avg_temperature"), F.count("*").cast("int").alias("records_per_minute"))
-            .selectExpr("sensor_id", "window.start AS minute_window", "avg_temperature", "records_per_minute")
+            .drop("window")
         )
         return means.writeStream.format("parquet").option("path", self.path)
 
@@ -121,7 +123,8 @@ class Sessions(StreamJob):
         A session that is absorbed into an earlier one stays behind as a row without an end.
         """
         with cached(session_pieces(readings, self.gap_seconds)) as pieces:
-            reach = pieces.groupBy("sensor_id").agg(add_seconds(F.min("session_start"), -self.gap_seconds).alias("reach"))
+            earliest_end = add_seconds(F.min("session_start"), -self.gap_seconds)
+            reach = pieces.groupBy("sensor_id").agg(earliest_end.alias("reach"))
             stored = self.table.lookup(reach, ["sensor_id"]).join(reach, "sensor_id")
             touched = stored.where(F.col("session_end") >= F.col("reach")).drop("reach")
             merged = merge_sessions(touched.unionByName(pieces), self.gap_seconds)
