@@ -6,7 +6,18 @@ from pyspark.sql import functions as F
 
 from tests.support import START, assert_matches_sql, assert_rows, data_dir, physical_plan, rows_of, table
 from wattloom.operators import raw_lines, skew
-from wattloom.plans import grid, grid_sql, ingest, ingest_sql, members, members_sql, sensors, sensors_sql
+from wattloom.plans import (
+    drones,
+    drones_sql,
+    grid,
+    grid_sql,
+    ingest,
+    ingest_sql,
+    members,
+    members_sql,
+    sensors,
+    sensors_sql,
+)
 from wattloom.session import spread
 
 WITH_LOOKUPS = [
@@ -17,6 +28,7 @@ WITH_LOOKUPS = [
     (sensors.sensor_spikes, sensors_sql.SENSOR_SPIKES),
     (grid.asset_power_voltage_align, grid_sql.ASSET_POWER_VOLTAGE_ALIGN),
     (grid.asset_daily_energy, grid_sql.ASSET_DAILY_ENERGY),
+    (drones.drone_preflight_report, drones_sql.DRONE_PREFLIGHT_REPORT),
     (members.member_identity_groups, members_sql.MEMBER_IDENTITY_GROUPS),
     (members.member_near_matches, members_sql.MEMBER_NEAR_MATCHES),
 ]

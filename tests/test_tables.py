@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows
 from wattloom.operators.keyed import totals_by
 from wattloom.session import materialize, new_workspace
-from wattloom.sources.tables import KeyedTable, Table, publish
+from wattloom.sources.tables import KeyedTable, Table, publish, superseded
 
 SCHEMA = "key INT, n BIGINT"
 
@@ -66,11 +66,34 @@ def test_compaction_keeps_rows_and_still_skips_old_batches(spark, store, frame,
     assert_rows(table.read(), [(7, 3), (0, 1), (1, 1), (2, 1)])
 
 
+def test_merging_recent_batches_leaves_older_files_alone(spark, store, frame, monkeypatch):
+    monkeypatch.setattr(Table, "COMPACT_AT", 2)
+    table = KeyedTable(spark, store, SCHEMA, ["key"], partitions={"parity": F.col("key") % 2})
+    files_after = []
+    for batch in range(7):
+        table.upsert(frame((batch % 3, batch)))
+        files_after.append(set(table.read_batch(3).inputFiles()))
+    assert table.batches() == [3, 5, 6]
+    assert files_after[4] == files_after[6] != files_after[3]
+    assert_rows(table.read(), [(0, 6), (1, 4), (2, 5)])
+    assert not any(f"{folder}/" in file for folder in superseded(spark, store) for file in table.scan().inputFiles())
+
+
+def test_batches_after_a_replacement_count_and_those_before_do_not(spark, store, frame):
+    table = Table(spark, store, SCHEMA)
+    table.append(frame((1, 1)), 5)
+    table.replace(frame((2, 2)))
+    table.append(frame((3, 3)))
+    assert_rows(table.read(), [(2, 2), (3, 3)])
+    with pytest.raises(ValueError, match="cannot go back"):
+        table.replace(frame((4, 4)), 5)
+
+
 def test_publishing_again_replaces_the_rows_and_deletes_nothing(store, frame, spark):
     first = publish(frame((1, 1)), store)
     assert_rows(publish(frame((2, 2)), store), [(2, 2)])
     assert_rows(first, [(1, 1)])
-    assert Table(spark, store, SCHEMA).superseded() == [f"{store}/edition=0"]
+    assert superseded(spark, store) == [f"{store}/edition=0/batch=0"]
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, frame):

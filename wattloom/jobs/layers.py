@@ -158,7 +158,10 @@ class CorrectedGold:
             self.rows.upsert(readings.minute_totals(silver), cycle)
 
     def rebuild(self, silver: DataFrame) -> None:
-        """Replace the table by the totals of a whole history. ``load`` carries on from its newest cycle."""
+        """Replace the table by the totals of a whole history, which must reach the last merged cycle.
+
+        ``load`` carries on from the history's newest cycle.
+        """
         self.rows.replace(readings.minute_totals(silver), _newest_cycle(silver))
 
     def means(self) -> DataFrame:

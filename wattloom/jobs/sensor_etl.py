@@ -70,7 +70,7 @@ class SensorEtl:
         return counts.fillna(0)
 
     def compact(self) -> None:
-        """Merge the many small batches that frequent cycles leave. Run it between cycles."""
+        """Rewrite every table as one batch. Run it between cycles, which themselves only merge logs and gold."""
         at = now()
         self.bronze.complete_log(at)
         self._refine(at)
@@ -81,6 +81,8 @@ class SensorEtl:
     def _refine(self, at: Instant) -> None:
         self.silver.follow(self.bronze, at)
         self.gold.follow(self.silver.rows, at)
+        for table in (self.bronze.log, self.bronze.rejected, self.silver.log, *self.gold.tables):
+            table.compact_recent()
 
 
 def load_settled(

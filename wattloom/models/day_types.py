@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.numbers import is_finite
 from wattloom.functions.time import hours_in_day, local_date
 from wattloom.operators.flows import LOCAL_ZONE
+from wattloom.operators.skew import join_lookup
 
 HOURS = 24
 _MAX_STARTS = 3
@@ -50,4 +51,4 @@ def with_distance(typed: DataFrame, means: DataFrame) -> DataFrame:
     """Each day's type and its Euclidean distance from that type's mean shape."""
     squares = F.zip_with("shape", "mean_shape", lambda a, b: (a - b) * (a - b))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return typed.join(means, "day_type").select("area_id", "day", "day_type", distance.alias("distance"))
+    return join_lookup(typed, means, ["day_type"]).select("area_id", "day", "day_type", distance.alias("distance"))

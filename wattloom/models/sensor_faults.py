@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import QUANTILE_ACCURACY, finite_or_null
 from wattloom.functions.time import HOUR, MINUTE, floor_time, seconds_between, time_slot
+from wattloom.operators.skew import join_lookup
 
 UNLISTED = "unlisted"
 # Each symptom with the least spread assumed for it, since in healthy data most hardly vary at all.
@@ -89,7 +90,7 @@ def score(symptoms: DataFrame, norms: DataFrame, limit: float = 4.0) -> DataFram
         return F.struct(excess.alias("score"), F.when(excess > 0, name).alias("symptom"))
 
     return (
-        symptoms.join(norms, "sensor_type", "left")
+        join_lookup(symptoms, norms, ["sensor_type"], "left")
         .withColumn("worst", F.greatest(*map(finding, MIN_SPREAD)))
         .select("sensor_id", "hour_start", "sensor_type", "readings", "worst.*")
         .withColumn("likely_fault", F.col("score") > limit)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.geometry import close_ring, covers, is_outline, ring_edges
 from wattloom.functions.numbers import parse_plain_decimal
+from wattloom.operators.skew import join_lookup
 from wattloom.session import materialize
 
 CELLS_PER_DEGREE = 64
@@ -62,12 +63,14 @@ def _zone_tiles(zones: DataFrame) -> DataFrame:
 def zones_at(points: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per point and zone that contains it, edges included. An equi-join on tiles finds them."""
     tiles = materialize(_zone_tiles(zones))
-    return (
+    tiled_points = (
         points.where(F.isnotnull("x"))
         .withColumn("tile_size", tiles.agg(F.collect_set("tile_size")).scalar())
         .withColumn("tile_size", F.explode_outer("tile_size"))
         .withColumns({"tile_x": _tile(F.col("x")), "tile_y": _tile(F.col("y"))})
-        .join(tiles.where(F.size("edges") > 0), ["tile_size", "tile_x", "tile_y"])
+    )
+    return (
+        join_lookup(tiled_points, tiles.where(F.size("edges") > 0), ["tile_x", "tile_y", "tile_size"])
         .where(covers(F.col("edges"), F.col("x"), F.col("y")))
         .select("asset_id", "feature_id", "restriction_id")
     )
@@ -86,8 +89,9 @@ def population_cells(features: DataFrame) -> DataFrame:
     return cells.groupBy("cell_x", "cell_y").agg(F.max_by("density", "feature_id").alias("density"))
 
 
-def _with_cell(points: DataFrame) -> DataFrame:
-    return points.withColumns({f"cell_{axis}": F.floor(F.col(axis) * CELLS_PER_DEGREE) for axis in "xy"})
+def _in_cells(points: DataFrame, cells: DataFrame) -> DataFrame:
+    placed = points.withColumns({f"cell_{axis}": F.floor(F.col(axis) * CELLS_PER_DEGREE) for axis in "xy"})
+    return join_lookup(placed, materialize(cells), ["cell_x", "cell_y"], "left")
 
 
 def population(points: DataFrame, cells: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def population(points: DataFrame, cells: DataFrame) -> DataFrame:
             F.max("density").alias("max_density_nearby"),
         )
     )
-    return _with_cell(points).join(surroundings, ["cell_x", "cell_y"], "left").select("asset_id", *surroundings.columns)
+    return _in_cells(points, surroundings).select("asset_id", *surroundings.columns)
 
 
 def preflight_report(points: DataFrame, zones: DataFrame, cells: DataFrame) -> DataFrame:
@@ -117,8 +121,7 @@ def preflight_report(points: DataFrame, zones: DataFrame, cells: DataFrame) -> D
     )
     status = F.when(F.isnull("x"), "no_location").when(F.col("zones") > 0, "restricted").otherwise("clear")
     return (
-        _with_cell(points)
-        .join(cells, ["cell_x", "cell_y"], "left")
+        _in_cells(points, cells)
         .join(restricted, "asset_id", "left")
         .fillna({"zones": 0, "restrictions": ""})
         .select("asset_id", status.alias("status"), "zones", "restrictions", "density")

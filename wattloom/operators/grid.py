@@ -190,7 +190,8 @@ def daily_energy(
 def pair_correlation(measurements: DataFrame, register: DataFrame, min_hours: int = 12) -> DataFrame:
     """How closely two signals of an asset move together, over the hours in which both were measured.
 
-    Signals meet as hourly means and only within one asset and hour, so a long history spreads out.
+    Signals meet as hourly means and only within one asset and hour, so neither a long history nor a
+    busy signal piles up in one task, and signals that share no hour are never paired.
     """
     hourly = (
         measurements.groupBy("signal_id", time_slot("ts", HOUR).alias("hour"))

@@ -14,6 +14,8 @@ from wattloom.session import materialize
 
 # 2^16 hashes: at most 1 MiB per sketch, exact up to that many users and within 0.4% beyond.
 _SKETCH_BITS = 16
+# The sketches that all tasks make of one community are first merged in this many places.
+_SKETCH_MERGERS = 512
 
 
 def user_accounts(members: DataFrame) -> DataFrame:
@@ -120,7 +122,13 @@ def overlap_by_zip(accounts: DataFrame) -> DataFrame:
 
 def user_sketches(accounts: DataFrame) -> DataFrame:
     """One theta sketch of bounded size per community, which holds hashes instead of addresses."""
-    return accounts.groupBy("community").agg(F.theta_sketch_agg("email", _SKETCH_BITS).alias("sketch"))
+    return (
+        accounts.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("community", "merger")
+        .agg(F.theta_sketch_agg("email", _SKETCH_BITS).alias("sketch"))
+        .groupBy("community")
+        .agg(F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch"))
+    )
 
 
 def estimated_overlap(sketches: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 The rows are thought of as equal shares, a few per shuffle partition. A key is hot if it holds at
 least one share, so no more keys can be hot than there are shares. A frequent-items sketch finds them
-in one pass without a shuffle. It only decides how rows are dealt out, never what a result contains.
+in one pass that moves no rows. It only decides how rows are dealt out, never what a result contains.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wattloom.functions.numbers import add_up
 
@@ -19,7 +20,7 @@ _SHARES_PER_PARTITION = 4
 # With this many counters per share, the sketch errs by less than a quarter of a share.
 _COUNTERS_PER_SHARE = 16
 _SALTS_PER_SHARE = 16
-_FIELD_BYTES = 8
+_SLOT_BYTES = 8
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,7 +32,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     if _size_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(key), how)
 
-    hot = rows.agg(_hot_keys(key, _shares(rows))).first()[0]
+    (hot,) = _sketch(rows, _hot_keys(key, _shares(rows)))
     held = F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), _key_hash(key))
     salts = F.when(_key_hash(key).isin(*hot), held * _SALTS_PER_SHARE).otherwise(1) if hot else F.lit(1)
     # The partition number parts identical rows. Unlike a random number, it is the same when a task is retried.
@@ -48,7 +49,7 @@ def with_hot_key_chunks(rows: DataFrame, key: str, order: Column | str, name: st
     shares = _shares(rows)
     ordered = rows.withColumn("_order", (F.col(order) if isinstance(order, str) else order).cast("double"))
     quantiles = F.percentile_approx("_order", [cut / shares for cut in range(1, shares)], 4 * shares)
-    hot, cuts = ordered.agg(_hot_keys([key], shares), quantiles).first()
+    hot, cuts = _sketch(ordered, _hot_keys([key], shares), quantiles)
     if not hot:
         return rows.withColumn(name, F.lit(None).cast("int"))
 
@@ -61,6 +62,11 @@ def _shares(rows: DataFrame) -> int:
     return min(MAX_SHARES, _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _sketch(rows: DataFrame, *aggregates: Column) -> Row:
+    """Aggregate in a bounded number of tasks, since one task has to merge all their sketches."""
+    return rows.coalesce(_shares(rows)).agg(*aggregates).first()
+
+
 def _key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast("string") for name in key))
 
@@ -73,11 +79,21 @@ def _hot_keys(key: Sequence[str], shares: int) -> Column:
 
 
 def _size_bytes(table: DataFrame) -> int:
-    fixed_width = ("boolean", "int", "bigint", "double", "date", "timestamp")
-    lengths = [
-        F.zeroifnull(F.octet_length(F.col(name).cast("string")))
-        for name, kind in table.dtypes
-        if kind not in fixed_width
-    ]
-    row_bytes = add_up([F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("long"), *lengths])
+    row_bytes = add_up(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
     return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return slot + F.zeroifnull(F.octet_length(value))
+        case StructType():
+            return slot + add_up(_value_bytes(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            items = F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, kind.elementType))
+            return F.coalesce(items, slot)
+        case MapType():
+            return _value_bytes(F.to_json(value), StringType())
+        case _:
+            return slot

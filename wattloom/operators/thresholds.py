@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.time import time_slot, utc_date
 from wattloom.operators.ordered import runs
 from wattloom.operators.series import CHUNK_SECONDS
+from wattloom.operators.skew import join_lookup
 from wattloom.session import materialize
 
 MAX_THRESHOLD = 100
@@ -76,10 +77,12 @@ def clipped_thresholds(measurements: DataFrame, sigmas: float = 3.0, max_values_
     Wider ones stay spread over the cluster and take one aggregation per pass.
     """
     histogram = materialize(measurements.groupBy("signal_id", "value").agg(F.count("*").alias("n")))
-    wide = materialize(histogram.groupBy("signal_id").count().where(F.col("count") > max_values_per_row))
+    extents = histogram.groupBy("signal_id").agg(
+        F.count("*").alias("bins"), F.sum("n").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    wide = materialize(extents.where(F.col("bins") > max_values_per_row).drop("bins"))
     settled = [_clip_within_rows(histogram.join(wide, "signal_id", "left_anti"), sigmas)]
-    if not wide.isEmpty():
-        settled += _clip_across_tasks(histogram.join(wide, "signal_id", "left_semi"), sigmas)
+    settled += _clip_across_tasks(histogram, wide, sigmas)
     return reduce(DataFrame.unionByName, settled).select(
         "signal_id",
         "kept",
@@ -113,18 +116,15 @@ def _clip_within_rows(histogram: DataFrame, sigmas: float) -> DataFrame:
     )
 
 
-def _clip_across_tasks(histogram: DataFrame, sigmas: float) -> list[DataFrame]:
+def _clip_across_tasks(histogram: DataFrame, active: DataFrame, sigmas: float) -> list[DataFrame]:
     """The values still in play form an interval, so a pass only has to store that interval per signal."""
     value, n, mean = F.col("value"), F.col("n"), F.col("mean")
     reach = sigmas * F.col("deviation") + _CLIP_SLACK
     is_settled = (F.col("low") >= mean - reach) & (F.col("high") <= mean + reach)
     narrowed = [F.greatest("low", mean - reach).alias("low"), F.least("high", mean + reach).alias("high")]
-    active = histogram.groupBy("signal_id").agg(
-        F.sum(n).alias("size"), F.min(value).alias("low"), F.max(value).alias("high")
-    )
     settled = []
-    while not settled or not active.isEmpty():
-        left = histogram.join(active, "signal_id").where(value.between(F.col("low"), F.col("high")))
+    while not active.isEmpty():
+        left = join_lookup(histogram, active, ["signal_id"]).where(value.between(F.col("low"), F.col("high")))
         moments = materialize(_weighted_moments(left))
         settled.append(
             moments.where(is_settled).select(

@@ -1,21 +1,28 @@
 """Parquet tables that are written in numbered batches, so that a job can be repeated safely.
 
-A table is the plain partitioned folder ``<path>/edition=E/batch=N``. A batch is written under a
-hidden name and then renamed, so it appears whole or not at all, and a batch number that is already
-there is skipped. Replacing a table starts a new edition. Nothing is overwritten or deleted.
+A table is the partitioned folder ``<path>/edition=E/batch=N``. A batch is written under a hidden name
+and then renamed, so it appears whole or not at all, and a number that is already there is skipped.
+New batches go to edition 0. Nothing is overwritten or deleted: rows are replaced or merged by writing
+a folder in a higher edition, which supersedes those of lower editions up to its batch number.
 One job writes a table at a time, on a file system that renames folders atomically.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators.keyed import newest, with_keys_of
 from wattloom.session import cached
+from wattloom.sources import files
+
+
+class _Folder(NamedTuple):
+    edition: int
+    batch: int
 
 
 class Table:
@@ -25,6 +32,9 @@ class Table:
     file, so that filters on those columns skip most of it.
     """
 
+    # This many folders of one edition are merged into one of the next.
+    COMPACT_AT = 32
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,7 +51,7 @@ class Table:
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, in ascending order."""
-        return self._numbered(self._edition(), "batch")
+        return [folder.batch for folder in _current_folders(self.spark, self.path)]
 
     def next_batch(self) -> int:
         """The lowest batch number that has not been used."""
@@ -52,14 +62,9 @@ class Table:
         first = self.next_batch()
         return [batch for batch in source.batches() if batch >= first]
 
-    def scan(self, batch: int | None = None) -> DataFrame:
+    def scan(self) -> DataFrame:
         """Stored rows with their ``batch`` and partition columns, on which filters skip folders."""
-        schema = ", ".join([self.schema, *(f"{name} BIGINT" for name in ["batch", *self.partitions])])
-        edition = self._edition()
-        if not self._numbered(edition, "batch"):
-            return _no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", edition)
-        return reader.parquet(edition if batch is None else f"{edition}/batch={batch}")
+        return self._scan(_current_folders(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The table's rows. A table that was never written is empty."""
@@ -67,7 +72,8 @@ class Table:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self.scan(batch).drop("batch", *self.partitions)
+        folders = [folder for folder in _current_folders(self.spark, self.path) if folder.batch == batch]
+        return self._scan(folders).drop("batch", *self.partitions)
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The table's rows in just those partitions into which ``rows`` would fall."""
@@ -78,9 +84,7 @@ class Table:
         first_free = self.next_batch()
         batch = first_free if batch is None else batch
         if batch >= first_free:
-            pending = self._pending()
-            self._write(rows, pending)
-            self._rename(pending, f"{self._edition()}/batch={batch}")
+            self._write(rows, _Folder(0, batch))
         return batch
 
     def append_unseen(
@@ -95,54 +99,60 @@ class Table:
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table, as one batch that by default keeps the latest number."""
-        batch = max(self.batches(), default=0) if batch is None else batch
-        edition = max(self._numbered(self.path, "edition"), default=-1) + 1
-        pending = self._pending()
-        self._write(rows, f"{pending}/batch={batch}")
-        self._rename(pending, f"{self.path}/edition={edition}")
+        folders = _current_folders(self.spark, self.path)
+        edition, latest = (folders[0].edition + 1, folders[-1].batch) if folders else (0, 0)
+        if batch is not None and batch < latest:
+            raise ValueError(f"{self.path} has reached batch {latest} and cannot go back to {batch}")
+        self._write(rows, _Folder(edition, latest if batch is None else batch))
 
     def compact(self) -> None:
         """Rewrite all batches as one. Tables that follow this one must have caught up."""
         if len(self.batches()) > 1:
-            self.replace(self.read().hint("rebalance"))
+            self._merge(_current_folders(self.spark, self.path))
 
-    def superseded(self) -> list[str]:
-        """The folders of earlier editions, which a retention policy may remove."""
-        return [f"{self.path}/edition={edition}" for edition in self._numbered(self.path, "edition")[:-1]]
+    def compact_recent(self) -> None:
+        """Merge the latest batches if there are enough of them, leaving the older ones as they are.
+
+        The folders to read then grow with the logarithm of the batches. Tables that follow this one
+        must have caught up.
+        """
+        while folders := _current_folders(self.spark, self.path):
+            recent = [folder for folder in folders if folder.edition == folders[-1].edition]
+            if len(recent) < self.COMPACT_AT:
+                break
+            self._merge(recent)
+
+    def _merge(self, folders: Sequence[_Folder]) -> None:
+        rows = self._resolve(self._scan(folders))
+        in_large_files = rows if self.partitions else rows.hint("rebalance")
+        self._write(in_large_files, _Folder(folders[0].edition + 1, folders[-1].batch))
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         return stored.drop("batch", *self.partitions)
 
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        schema = ", ".join([self.schema, *(f"{name} BIGINT" for name in [*_Folder._fields, *self.partitions])])
+        if not folders:
+            return _no_rows(self.spark, schema).drop("edition")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(_folder_path(self.path, folder) for folder in folders)).drop("edition")
+
     def _scan_near(self, rows: DataFrame) -> DataFrame:
         stored = self.scan()
         for name, value in self.partitions.items():
             stored = stored.where(F.array_contains(rows.agg(F.collect_set(value)).scalar(), F.col(name)))
         return stored
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
         fields = _no_rows(self.spark, self.schema).dtypes
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in fields))
         if self.partitions:
             rows = rows.withColumns(self.partitions).hint("rebalance", *self.partitions)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partitions, *self.sort_by)
-        rows.write.partitionBy(*self.partitions).parquet(folder, compression="zstd")
-
-    def _edition(self) -> str:
-        return f"{self.path}/edition={max(self._numbered(self.path, 'edition'), default=0)}"
-
-    def _pending(self) -> str:
-        return f"{self.path}/_pending-{uuid.uuid4().hex}"
-
-    def _numbered(self, folder: str, name: str) -> list[int]:
-        listing = _glob(self.spark, f"{folder}/{name}=*")
-        return sorted(map(int, re.findall(rf"/{name}=(\d+)[,}}]", listing)))
-
-    def _rename(self, pending: str, target: str) -> None:
-        files, destination = _locate(self.spark, target)
-        files.mkdirs(destination.getParent())
-        if files.exists(destination) or not files.rename(_locate(self.spark, pending)[1], destination):
-            raise OSError(f"could not publish {target}; is another job writing this table?")
+        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partitions).parquet(pending, compression="zstd")
+        files.rename_to_new(self.spark, pending, _folder_path(self.path, folder))
 
 
 class KeyedTable(Table):
@@ -153,9 +163,6 @@ class KeyedTable(Table):
     instead folds stored and incoming rows of equal key into one. Partition values follow from the key.
     """
 
-    # A lookup in an unpartitioned table opens every batch, so they are merged at this count.
-    COMPACT_AT = 48
-
     def __init__(
         self,
         spark: SparkSession,
@@ -196,8 +203,7 @@ class KeyedTable(Table):
         stored = self.batches()
         if stored and batch is not None and batch <= stored[-1]:
             return batch
-        if len(stored) >= self.COMPACT_AT and not self.partitions:
-            self.compact()
+        self.compact_recent()
         if not self.combine:
             return self.append(rows, batch)
         if not stored:
@@ -222,22 +228,37 @@ def publish(
 
 def read_sink(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """What a stream's file sink has committed, which may be nothing."""
-    files, commits = _locate(spark, f"{path}/_spark_metadata/[0-9]*")
-    if files.globStatus(commits) and (rows := spark.read.load(path, file_format, schema)).inputFiles():
+    has_commits = files.find(spark, f"{path}/_spark_metadata/[0-9]*", r"/(\d+)(?:\.compact)?")
+    if has_commits and (rows := spark.read.load(path, file_format, schema)).inputFiles():
         return rows
     return _no_rows(spark, schema)
 
 
-def _locate(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the table at ``path`` that no new read will open, which a retention policy may remove."""
+    folders = _all_folders(spark, path)
+    return [_folder_path(path, folder) for folder in sorted(set(folders) - set(_without_superseded(folders)))]
+
+
+def _all_folders(spark: SparkSession, path: str) -> list[_Folder]:
+    found = files.find(spark, f"{path}/edition=*/batch=*", r"/edition=(\d+)/batch=(\d+)")
+    return [_Folder(int(edition), int(batch)) for edition, batch in found]
+
+
+def _without_superseded(folders: Sequence[_Folder]) -> list[_Folder]:
+    current: list[_Folder] = []
+    for folder in sorted(folders, key=lambda folder: (-folder.edition, folder.batch)):
+        if not current or folder.batch > current[-1].batch:
+            current.append(folder)
+    return current
+
+
+def _current_folders(spark: SparkSession, path: str) -> list[_Folder]:
+    return _without_superseded(_all_folders(spark, path))
 
 
-def _glob(spark: SparkSession, pattern: str) -> str:
-    """The matching paths as the text ``{a,b}``, which takes one call to the JVM however many there are."""
-    files, located = _locate(spark, pattern)
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(located))
-    return getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+def _folder_path(path: str, folder: _Folder) -> str:
+    return f"{path}/edition={folder.edition}/batch={folder.batch}"
 
 
 def _no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -34,6 +34,7 @@ class HourlyFlows(StreamJob):
         with cached(parsed):
             self.quarantine.append(parsed.where(F.isnull("ts")), batch)
             self.hours.upsert(flows.hourly_kwh(parsed), batch)
+        self.quarantine.compact_recent()
 
     def result(self) -> DataFrame:
         return flows.in_mwh(self.hours.read())

@@ -116,6 +116,7 @@ class RangeAlerts(StreamJob):
         """Store the alerts of one micro-batch of messages."""
         with cached(messages.message_readings(spread(rows))) as readings:
             self.table.append(sensors.range_alerts(readings, self.read_sensors()), batch)
+        self.table.compact_recent()
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -98,6 +98,7 @@ class DistinctReadings(StreamJob):
     def add(self, readings: DataFrame, batch: int) -> None:
         """Store the readings of one micro-batch that are not stored yet."""
         self.table.append_unseen(readings.distinct(), self.KEY, batch)
+        self.table.compact_recent()
 
     def result(self) -> DataFrame:
         return self.table.read()
