@@ -22,3 +22,16 @@ def test_a_plan_runs_with_its_settings(spark, tmp_path):
     output = str(tmp_path / "peaks")
     main(["flows-peak-days", "--data-dir", data_dir("sf0.001"), "--top", "3", "--output", output])
     assert spark.read.parquet(output).count() == 6
+
+
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["threshold-outliers", "--threshold", "101"], "integer from 0 to 100"),
+        (["stream", "--job", "other", "--store", "unused"], "invalid choice"),
+    ],
+)
+def test_a_refused_setting_ends_with_a_message(spark, capsys, arguments, complaint):
+    with pytest.raises(SystemExit, match="2"):
+        main([*arguments, "--data-dir", data_dir("sf0.001")])
+    assert complaint in capsys.readouterr().err

@@ -12,9 +12,13 @@ def points(spark, coordinates):
     return airspace.asset_points(table(spark, "grid_assets", assets))
 
 
-def zones(spark, rings):
+def outlines(spark, rings):
     features = [(n, "restriction", "R", ring, None, None, None) for n, ring in enumerate(rings)]
-    return airspace.restriction_zones(table(spark, "map_features", features))
+    return table(spark, "map_features", features)
+
+
+def zones(spark, rings):
+    return airspace.restriction_zones(outlines(spark, rings))
 
 
 def test_zones_of_any_size_and_direction_contain_their_inside_and_their_edges(spark):
@@ -36,8 +40,9 @@ def test_detailed_concave_and_crossing_outlines_follow_the_even_odd_rule(spark):
 
 def test_unusable_outlines_and_coordinates_match_nothing(spark):
     square = [(-1.0, -1.0), (1.0, -1.0), (1.0, 1.0), (-1.0, 1.0)]
-    broken = zones(spark, [None, [], [(0.0, 0.0)], [*square, None], [*square, (None, 0.0)], [*square, (math.nan, 0.0)]])
-    found = airspace.restrictions(points(spark, [(0, 0), ("0,5", 0), (0, 91), ("1e0", 0)]), broken)
+    broken = [None, [], [(0.0, 0.0)], [*square, None], [*square, (None, 0.0)], [*square, (math.nan, 0.0)]]
+    assert airspace.unusable_zones(outlines(spark, [square, *broken])).count() == len(broken)
+    found = airspace.restrictions(points(spark, [(0, 0), ("0,5", 0), (0, 91), ("1e0", 0)]), zones(spark, broken))
     assert rows_of(found, "feature_id", "located") == [(None, False)] * 3 + [(None, True)]
 
 

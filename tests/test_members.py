@@ -5,12 +5,15 @@ from itertools import combinations
 from pathlib import Path
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, at, data_dir, rows_of, table
 from wattloom.jobs.user_migration import UserMigration
 from wattloom.models import member_matching
 from wattloom.operators import identity, overlap
+from wattloom.operators.components import connected_components
 from wattloom.plans.members import member_match_model
+from wattloom.sources.datasets import read_table
 
 FIELDS = ["community", "email", "phone", "full_name", "street", "zip", "updated_at"]
 
@@ -96,3 +99,18 @@ def test_the_matching_model_recognises_held_out_pairs_and_tells_namesakes_apart(
     pairs = member_matching.candidate_pairs(member_matching.comparable(members(spark, [person, mistyped, namesake])))
     model = PipelineModel.load(str(next(Path(store, "match_model").iterdir())))
     assert rows_of(member_matching.with_probability(model, pairs), "member_b", "same_person") == [(1, True), (2, False)]
+
+
+def test_accounts_of_unseen_users_are_connected_again_when_their_emails_are_hidden(spark):
+    accounts = member_matching.comparable(read_table(spark, data_dir("sf0.01"), "community_members"))
+    is_held_out = F.xxhash64("email") < 0
+    seen = accounts.where(~is_held_out)
+    examples = member_matching.candidate_pairs(seen).unionByName(member_matching.stranger_pairs(seen))
+    anonymous = member_matching.candidate_pairs(accounts.withColumn("email", F.lit(None).cast("string")))
+    matches = member_matching.with_probability(member_matching.train(examples), anonymous).where("same_person")
+
+    person = dict(rows_of(connected_components(matches.selectExpr("member_a AS a", "member_b AS b"))))
+    held_out = rows_of(accounts.where(is_held_out), "member_id", "email")
+    known = [(a, b) for (a, email), (b, other) in combinations(held_out, 2) if email == other]
+    assert len(known) > 300
+    assert sum(person.get(a, a) == person.get(b, b) for a, b in known) > 0.95 * len(known)

@@ -105,7 +105,7 @@ def test_the_load_command_can_keep_good_lines_and_correct_late_minutes(spark, st
     land(landing, FIRST | SECOND, minute=1)
     settings = ["--refresh-seconds=0", "--late=correct", "--on-error=row"]
     main(["load", "--landing", landing.path, "--store", store, *settings])
-    assert_rows(SensorEtl(spark, store, "correct").gold.means(), [*CORRECTED, ("s4", at(120), 12.0, 1)])
+    assert_rows(SensorEtl.existing(spark, store).gold.means(), [*CORRECTED, ("s4", at(120), 12.0, 1)])
 
 
 def test_the_file_stream_corrects_late_minutes_and_ignores_a_repeated_batch(spark, store, landing):

@@ -107,10 +107,11 @@ def test_alerts_follow_the_sensor_list_file_as_it_changes(spark, store, tmp_path
     assert rows_of(RangeAlerts(spark, store).result(), "ts", "excess") == [(START, 40.0), (at(1), 10.0)]
 
 
-def test_a_minute_landed_across_a_restart_is_loaded_as_one_file(spark, store, tmp_path):
+def test_a_minute_landed_across_a_restart_is_loaded_as_one_file(spark, store, tmp_path, caplog):
     feed = Feed(tmp_path / "feed", "broker_messages")
     for _ in range(2):
         main(["ingest", "--data-dir", feed.deliver(), "--store", store, "--every-seconds=0"])
+    assert "not UTF-8" in caplog.text
     at_once = ["--refresh-seconds=0", "--buffer-minutes=0"]
     main(["load", "--landing", f"{store}/raw", "--by-minute", "--store", store, *at_once])
     assert_matches_sql(SensorEtl(spark, store).gold.means(), data_dir(SCALE), ingest_sql.MESSAGES_TO_GOLD)

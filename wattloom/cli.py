@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from types import NoneType
-from typing import get_args, get_origin
+from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,21 @@ from wattloom import commands
 from wattloom.plans import drones, flows, grid, ingest, layers, members, sensors, storage
 from wattloom.session import build_session
 
+# What the options mean that many subcommands share, or whose name does not say enough.
+OPTION_HELP = {
+    "data_dir": "the folder of the input tables",
+    "store": "the folder in which the job keeps its tables",
+    "landing": "the folder of the raw files",
+    "every_seconds": "how often the stream looks for new input",
+    "refresh_seconds": "the pause between two cycles",
+    "buffer_minutes": "how long a file must be unchanged before it is loaded",
+    "late": "whether a late reading is ignored or updates its published minute",
+    "on_error": "whether a bad line costs its whole file or only itself",
+    "zone": "the time zone of calendar days",
+    "start": "an ISO time, included; UTC unless it has an offset",
+    "end": "an ISO time, excluded; UTC unless it has an offset",
+}
+
 
 def subcommands() -> dict[str, Callable]:
     """The public functions of the command and plan modules, by their names with dashes."""
@@ -28,16 +43,19 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     kind, *alternatives = get_args(parameter.annotation) or [parameter.annotation]
     if kind is bool:
         parsing = {"action": argparse.BooleanOptionalAction}
+    elif get_origin(parameter.annotation) is Literal:
+        parsing = {"choices": get_args(parameter.annotation)}
     elif get_origin(parameter.annotation) is Sequence:
         parsing = {"type": kind, "nargs": "+"}
     elif NoneType in alternatives:
         parsing = {"type": lambda text: kind(text) if text else None}
     else:
         parsing = {"type": kind}
+    about = OPTION_HELP.get(parameter.name, "")
     if parameter.default is parameter.empty:
-        parsing["required"] = True
+        parsing |= {"required": True, "help": about}
     else:
-        parsing |= {"default": parameter.default, "help": "default: %(default)s"}
+        parsing |= {"default": parameter.default, "help": f"{about} (default: %(default)s)"}
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **parsing)
 
 
@@ -57,11 +75,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
-    settings = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    settings = vars(parser.parse_args(arguments))
     function, output = settings.pop("function"), settings.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
-    result = function(SparkSession.getActiveSession() or build_session(), **settings)
+    try:
+        result = function(SparkSession.getActiveSession() or build_session(), **settings)
+    except ValueError as refusal:
+        parser.error(str(refusal))
     if result is None:
         return
     if output:

@@ -1,13 +1,15 @@
 """The operational commands. Each takes a session and its settings, and may return a result to show."""
 
 import time
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.jobs.flow_deliveries import report_daily_flows
 from wattloom.jobs.grid_dumps import import_dumps
+from wattloom.jobs.layers import ErrorPolicy
 from wattloom.jobs.raw_zone import RawArchive
-from wattloom.jobs.sensor_etl import REFRESH_SECONDS, SensorEtl
+from wattloom.jobs.sensor_etl import REFRESH_SECONDS, LatePolicy, SensorEtl
 from wattloom.jobs.sensor_lists import SensorRegistry
 from wattloom.operators.flows import LOCAL_ZONE
 from wattloom.operators.messages import SENSOR_TOPIC
@@ -35,8 +37,7 @@ STREAMS = {
 
 def ingest(spark: SparkSession, data_dir: str, store: str, topic: str = SENSOR_TOPIC, every_seconds: int = 10) -> None:
     """Land a topic's messages in STORE/raw. With an interval of 0, stop when caught up."""
-    messages = stream_table(spark, data_dir, "broker_messages")
-    RawIngest(spark, store, topic).start(messages, every_seconds).awaitTermination()
+    RawIngest(spark, store, topic).run(stream_table(spark, data_dir, "broker_messages"), every_seconds)
 
 
 def load(
@@ -46,8 +47,8 @@ def load(
     refresh_seconds: int = REFRESH_SECONDS,
     buffer_minutes: float = BUFFER_MINUTES,
     by_minute: bool = False,
-    late: str = "freeze",
-    on_error: str = "file",
+    late: LatePolicy = "freeze",
+    on_error: ErrorPolicy = "file",
 ) -> DataFrame:
     """Load settled raw files into bronze, silver and gold in cycles. With a refresh of 0, run one cycle.
 
@@ -63,10 +64,10 @@ def load(
 
 
 def load_stream(
-    spark: SparkSession, landing: str, store: str, every_seconds: int = REFRESH_SECONDS, late: str = "correct"
+    spark: SparkSession, landing: str, store: str, every_seconds: int = REFRESH_SECONDS, late: LatePolicy = "correct"
 ) -> None:
     """Keep the layers current from a stream of finished raw files. With an interval of 0, stop when caught up."""
-    EtlStream(spark, store, late).start(LandingFolder(spark, landing).line_stream(), every_seconds).awaitTermination()
+    EtlStream(spark, store, late).run(LandingFolder(spark, landing).line_stream(), every_seconds)
 
 
 def load_sensors(spark: SparkSession, lists: str, store: str) -> DataFrame:
@@ -76,22 +77,20 @@ def load_sensors(spark: SparkSession, lists: str, store: str) -> DataFrame:
     return registry.sensors()
 
 
-def report(spark: SparkSession, store: str, late: str = "freeze") -> DataFrame:
+def report(spark: SparkSession, store: str) -> DataFrame:
     """Show the store's one-minute means in time order. This is safe while a load is running."""
-    return SensorEtl(spark, store, late).publish_report()
+    return SensorEtl.existing(spark, store).publish_report()
 
 
-def compact(spark: SparkSession, store: str, late: str = "freeze") -> None:
+def compact(spark: SparkSession, store: str) -> None:
     """Merge the small batches of the sensor layers. No load may be running on the store."""
-    SensorEtl(spark, store, late).compact()
+    SensorEtl.existing(spark, store).compact()
 
 
-def stream(spark: SparkSession, job: str, data_dir: str, store: str, every_seconds: int = 10) -> None:
+def stream(spark: SparkSession, job: Literal[*STREAMS], data_dir: str, store: str, every_seconds: int = 10) -> None:
     """Run one of the continuous jobs. With an interval of 0, stop when caught up."""
-    if job not in STREAMS:
-        raise ValueError(f"the job must be one of {', '.join(STREAMS)}, not {job!r}")
     job_type, source = STREAMS[job]
-    job_type(spark, store).start(stream_table(spark, data_dir, source), every_seconds).awaitTermination()
+    job_type(spark, store).run(stream_table(spark, data_dir, source), every_seconds)
 
 
 def archive(spark: SparkSession, landing: str, store: str) -> None:

@@ -4,6 +4,8 @@ Each layer writes its rows first and its log second, under the same batch number
 behind after a stop is completed from the stored rows before anything new is taken on.
 """
 
+from typing import Literal, get_args
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ READINGS = "sensor_id STRING, ts TIMESTAMP, value DOUBLE, file_name STRING"
 FILE_LOG = "file_name STRING, row_count BIGINT, processed_at TIMESTAMP"
 REJECTED_FILES = "file_name STRING, modified_at TIMESTAMP, reason STRING, good_lines BIGINT, bad_lines BIGINT"
 MINUTES = "sensor_id STRING, minute_window TIMESTAMP"
+ErrorPolicy = Literal["file", "row"]
 
 
 def by_event_hour() -> dict[str, Column]:
@@ -31,8 +34,8 @@ class Bronze:
     ``on_error`` says what a bad line costs: its whole ``file``, or just that ``row``.
     """
 
-    def __init__(self, spark: SparkSession, store: str, on_error: str = "file"):
-        if on_error not in ("file", "row"):
+    def __init__(self, spark: SparkSession, store: str, on_error: ErrorPolicy = "file"):
+        if on_error not in get_args(ErrorPolicy):
             raise ValueError(f"on_error must be file or row, not {on_error!r}")
         self.on_error = on_error
         self.rows = Table(spark, f"{store}/bronze", READINGS)

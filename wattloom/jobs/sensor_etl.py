@@ -1,12 +1,13 @@
 """The load from raw files through bronze and silver to one-minute means."""
 
 import logging
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.time import Instant, from_micros, now
-from wattloom.jobs.layers import Bronze, CorrectedGold, FrozenGold, Silver
+from wattloom.jobs.layers import Bronze, CorrectedGold, ErrorPolicy, FrozenGold, Silver
 from wattloom.operators import raw_lines, readings
 from wattloom.operators.raw_lines import BUFFER_MINUTES
 from wattloom.session import cached
@@ -16,6 +17,7 @@ log = logging.getLogger(__name__)
 
 REFRESH_SECONDS = 120
 REPORT_VIEW = "sensor_minute_report"
+LatePolicy = Literal["freeze", "correct"]
 LATE_POLICIES = {"freeze": FrozenGold, "correct": CorrectedGold}
 
 
@@ -27,7 +29,12 @@ class SensorEtl:
     """
 
     def __init__(
-        self, spark: SparkSession, store: str, late: str = "freeze", on_error: str = "file", min_value: float = 0.0
+        self,
+        spark: SparkSession,
+        store: str,
+        late: LatePolicy = "freeze",
+        on_error: ErrorPolicy = "file",
+        min_value: float = 0.0,
     ):
         if late not in LATE_POLICIES:
             raise ValueError(f"late must be one of {', '.join(LATE_POLICIES)}, not {late!r}")
@@ -35,6 +42,11 @@ class SensorEtl:
         self.silver = Silver(spark, store, min_value)
         self.gold = LATE_POLICIES[late](spark, store)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, store: str) -> Self:
+        """The layers of a store, with the kind of gold that its last load wrote."""
+        return max((cls(spark, store, late) for late in LATE_POLICIES), key=lambda etl: etl.gold.rows.next_batch())
+
     def run_cycle(
         self, landing: LandingFolder, at: Instant | None = None, buffer_minutes: float | None = BUFFER_MINUTES
     ) -> None:
@@ -90,12 +102,8 @@ def load_settled(
 ) -> None:
     """Load a folder's settled, new files into bronze. Files older than all of them are not opened."""
     bronze.complete_log(at)
-    files = (
-        landing.listing()
-        .groupBy("file_name")
-        .agg(F.min("modified_at").alias("started_at"), F.max("modified_at").alias("modified_at"))
-    )
-    with cached(bronze.not_rejected(raw_lines.settled_files(files, bronze.log.read(), at, buffer_minutes))) as due:
+    settled = raw_lines.settled_files(landing.listing(), bronze.log.read(), at, buffer_minutes)
+    with cached(bronze.not_rejected(settled)) as due:
         span = due.selectExpr("count(*)", "unix_micros(min(started_at))", "unix_micros(max(modified_at))")
         count, first, last = span.first()
         log.info("%d new files have settled in %s", count, landing.path)

@@ -1,11 +1,12 @@
 """Scoring pairs of accounts as the same person, learned from the accounts that share an email.
 
-Pairs that share an email are the positive examples. Similar accounts with two different emails are
-no negative ones, because people change their email. Those are drawn from strangers instead, who are
-also shown as if they shared a name, a phone or an address, as namesakes and housemates do.
+Pairs that share an email are the positive examples. Two different emails prove nothing, because people
+change theirs, so the negative examples are strangers. Each such pair is also shown as if it shared a
+name, a phone or an address, as namesakes and housemates do.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +20,7 @@ from wattloom.operators.skew import join_lookup
 from wattloom.session import materialize
 
 # Two accounts are compared if they agree on all fields of one of these sets.
-BLOCKS = [["email"], ["phone"], ["name"], ["name", "zip"], ["name", "street"], ["street", "zip"]]
+BLOCKS = [("email",), ("phone",), ("name",), ("street",), *combinations(["name", "street", "zip", "phone"], 2)]
 FEATURES = ["name_similarity", "street_similarity", "zip_agreement", "phone_agreement"]
 # The features on which two different people may well agree.
 COINCIDENCES = [[], ["name_similarity"], ["phone_agreement"], ["street_similarity", "zip_agreement"]]
@@ -60,8 +61,9 @@ def _compare(pairs: DataFrame) -> DataFrame:
 def candidate_pairs(accounts: DataFrame) -> DataFrame:
     """Pairs worth scoring, with their features and ``fold``. The ``label`` is 1 for a shared email, else null.
 
-    Every account is paired with the first account of each block it is in. The pairs grow in line with
-    the accounts however large a block is, and no account of a block is left out.
+    Every account is paired with the first account of each block it is in, through which the accounts
+    of one person are then connected. The pairs grow in line with the accounts however large a block
+    is, and no account of a block is left out.
     """
     keys = [F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(n), *fields)) for n, fields in enumerate(BLOCKS)]
     blocks = accounts.select(F.col("member_id").alias("member_b"), F.explode(F.array(*keys)).alias("block")).dropna()

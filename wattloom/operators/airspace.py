@@ -19,10 +19,19 @@ def asset_points(assets: DataFrame) -> DataFrame:
     return assets.select("asset_id", F.when(located, x).alias("x"), F.when(located, y).alias("y"))
 
 
+def _closed_zones(features: DataFrame) -> DataFrame:
+    zones = features.where(F.col("layer") == "restriction")
+    return zones.select("feature_id", "restriction_id", close_ring(F.col("ring")).alias("ring"))
+
+
 def restriction_zones(features: DataFrame) -> DataFrame:
     """The restriction features that have a usable outline, with their ``ring`` closed."""
-    zones = features.where(F.col("layer") == "restriction").withColumn("ring", close_ring(F.col("ring")))
-    return zones.where(is_outline(F.col("ring"))).select("feature_id", "restriction_id", "ring")
+    return _closed_zones(features).where(is_outline(F.col("ring")))
+
+
+def unusable_zones(features: DataFrame) -> DataFrame:
+    """The restriction features that no asset can be checked against, and that someone should repair."""
+    return _closed_zones(features).where(~is_outline(F.col("ring")))
 
 
 def _tile(coordinate: Column) -> Column:

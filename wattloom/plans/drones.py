@@ -15,10 +15,12 @@ def _points_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def drone_preflight_report(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Publish the restrictions and the population density at every asset."""
+    """Publish the restrictions and the population density at every asset, and the zones that are unusable."""
+    store = store or new_workspace(spark)
     points, features = _points_and_features(spark, data_dir)
+    publish(airspace.unusable_zones(features), f"{store}/quarantined_zones")
     zones, cells = airspace.restriction_zones(features), airspace.population_cells(features)
-    return publish(airspace.preflight_report(points, zones, cells), f"{store or new_workspace(spark)}/preflight_report")
+    return publish(airspace.preflight_report(points, zones, cells), f"{store}/preflight_report")
 
 
 def asset_restrictions(spark: SparkSession, data_dir: str) -> DataFrame:

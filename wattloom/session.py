@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression slows plan building several times over.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,15 +29,16 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Opening a file is priced at 4 MiB by default, which makes hundreds of tasks of a few MiB of raw files.
     "spark.sql.files.openCostInBytes": "256k",
-    # Recording a Python call site for every expression slows plan building several times over.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them."""
-    builder = SparkSession.builder.appName("wattloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. ``SETTINGS`` fill in what the caller and the cluster leave unset; no result depends on them."""
+    builder = SparkSession.builder.appName("wattloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def new_workspace(spark: SparkSession) -> str:
@@ -59,9 +64,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle, ahead of costly work per row. Others stay as they are."""
+    """Deal out a scan that would leave cores idle, ahead of costly work per row. Others stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 @contextmanager

@@ -18,8 +18,8 @@ def _own_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def _modified_at() -> Column:
-    return F.col("_metadata.file_modification_time").alias("modified_at")
+def _modified_at(name: str = "modified_at") -> Column:
+    return F.col("_metadata.file_modification_time").alias(name)
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,12 @@ class LandingFolder:
     pattern = f"*{RAW_SUFFIX}"
 
     def listing(self) -> DataFrame:
-        """``file_name`` and ``modified_at`` of every file that has content, without opening any."""
+        """``file_name``, ``started_at`` and ``modified_at`` of every file that has content, without opening any.
+
+        The two times differ only for a file that consists of parts.
+        """
         files = self.spark.read.format("binaryFile").option("pathGlobFilter", self.pattern).load(self.path)
-        return files.select(self._file_name().alias("file_name"), _modified_at())
+        return files.select(self._file_name().alias("file_name"), _modified_at("started_at"), _modified_at())
 
     def lines(self) -> DataFrame:
         """``file_name``, ``modified_at`` and ``line``. A filter on the time skips whole files."""
@@ -59,6 +62,10 @@ class MinuteFolder(LandingFolder):
 
     pattern = "*.txt"
 
+    def listing(self) -> DataFrame:
+        parts = super().listing().groupBy("file_name")
+        return parts.agg(F.min("started_at").alias("started_at"), F.max("modified_at").alias("modified_at"))
+
     def _file_name(self) -> Column:
         minute = F.substring_index(F.substring_index("_metadata.file_path", "minute_key=", -1), "/", 1)
         return F.concat(F.lit("msgs_"), minute, F.lit(RAW_SUFFIX))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from wattloom.functions.time import minute_key, month_key
 from wattloom.jobs.sensor_etl import SensorEtl
@@ -24,7 +25,7 @@ class RawIngest(StreamJob):
     """Lands a topic's messages as JSON Lines in ``<store>/raw``, in one folder per arrival minute.
 
     Payloads that are not UTF-8 cannot be landed. Their number is in each progress report, as the
-    observed metric ``ingest.undecodable``, and is logged when the stream has caught up.
+    observed metric ``ingest.undecodable``, and is logged as a warning.
     """
 
     def __init__(self, spark: SparkSession, store: str, topic: str = messages.SENSOR_TOPIC):
@@ -44,13 +45,10 @@ class RawIngest(StreamJob):
         landed = read_sink(self.spark, self.path, "value STRING, minute_key STRING", "text")
         return landed.select("minute_key", F.col("value").alias("line"))
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        query = self.start(stream)
-        query.awaitTermination()
-        for progress in query.recentProgress:
-            if (counts := progress.observedMetrics.get("ingest")) and counts["undecodable"]:
-                log.warning("skipped %d payloads on %s that are not UTF-8", counts["undecodable"], self.topic)
-        return self.result()
+    def report(self, progress: StreamingQueryProgress) -> None:
+        super().report(progress)
+        if (counts := progress.observedMetrics.get("ingest")) and counts["undecodable"]:
+            log.warning("skipped %d payloads on %s that are not UTF-8", counts["undecodable"], self.topic)
 
 
 def ingest_and_load(stream: DataFrame, store: str, topic: str = messages.SENSOR_TOPIC) -> DataFrame:

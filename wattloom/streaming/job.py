@@ -1,9 +1,15 @@
-"""What all streaming jobs share: a checkpoint in the store and two ways of running."""
+"""What all streaming jobs share: a checkpoint in the store, ways of running and a progress log."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+log = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 10
 
 
 class StreamJob(ABC):
@@ -32,7 +38,21 @@ class StreamJob(ABC):
         trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
         return self.writer(stream).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
+    def run(self, stream: DataFrame, every_seconds: int | None = None) -> None:
+        """Like ``start``, but wait for the stream to end and report every micro-batch meanwhile."""
+        query, reported, ended = self.start(stream, every_seconds), -1, False
+        while not ended:
+            ended = query.awaitTermination(_REPORT_SECONDS)
+            for progress in query.recentProgress:
+                if progress.numInputRows and progress.batchId > reported:
+                    self.report(progress)
+                    reported = progress.batchId
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that is there now, stop and return the stored result."""
-        self.start(stream).awaitTermination()
+        self.run(stream)
         return self.result()
+
+    def report(self, progress: StreamingQueryProgress) -> None:
+        """Log a finished micro-batch."""
+        log.info("%s: batch %d took %d ms", self.path, progress.batchId, progress.batchDuration)
