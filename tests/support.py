@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wattloom.sources.datasets import SCHEMAS
 
@@ -26,7 +28,9 @@ def at(seconds: float = 0, **later: float) -> datetime:
 
 def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
     """Rows in the schema of one of the input tables."""
-    return spark.createDataFrame(rows, SCHEMAS[name]).coalesce(2)
+    schema = StructType.fromDDL(SCHEMAS[name])
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema))).coalesce(2)
 
 
 def readings(spark: SparkSession, rows: list[tuple], loaded_at: datetime = START) -> DataFrame:

@@ -1,4 +1,5 @@
 import json
+import random
 from collections import defaultdict
 from statistics import fmean
 
@@ -155,6 +156,21 @@ def test_voltage_counts_for_fifteen_minutes_and_the_highest_of_a_tie_wins(spark)
     assert [row[-1] for row in rows_of(aligned)] == [None, 11.0, 11.0, 11.0, None]
 
 
+def test_alignment_equals_a_plain_search_with_crowded_instants_among_ordinary_ones(spark):
+    chance = random.Random(7)
+    seconds = [*(chance.randrange(20_000) for _ in range(200)), *[7_200, 7_201, 15_000] * 40]
+    rows = [(chance.choice("ppppuv"), at(second), float(chance.randrange(50))) for second in seconds]
+    rows += [("p", at(7_300), 1.0), ("p", at(-9_000), 1.0)] * 40
+
+    def voltage(ts):
+        recent = [(then, kv) for name, then, kv in rows if name != "p" and 0 <= (ts - then).total_seconds() <= 900]
+        return max(recent, default=(None, None))
+
+    signals = register(spark, {"p": "kW", "u": "kV", "v": "kV"})
+    aligned = grid.align_power_voltage(measurements(spark, rows), signals, chunk_seconds=600)
+    assert_rows(aligned, [("1", name, ts, kw, *voltage(ts)) for name, ts, kw in rows if name == "p"])
+
+
 def test_a_segment_belongs_to_the_day_it_starts_in_and_long_gaps_add_nothing(spark):
     power = [("p", at(minutes=minute), kw) for minute, kw in [(-10, 2.0), (-10, 4.0), (20, 5.0), (51, 100.0)]]
     energy = grid.daily_energy(measurements(spark, power), register(spark, {"p": "kW"}))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows
 from wattloom.operators.keyed import totals_by
 from wattloom.session import materialize, new_workspace
-from wattloom.sources.tables import KeyedTable, Table, publish, superseded
+from wattloom.sources.tables import KeyedTable, Table, publish, read_published, superseded
 
 SCHEMA = "key INT, n BIGINT"
 
@@ -93,6 +93,7 @@ def test_publishing_again_replaces_the_rows_and_deletes_nothing(store, frame, sp
     first = publish(frame((1, 1)), store)
     assert_rows(publish(frame((2, 2)), store), [(2, 2)])
     assert_rows(first, [(1, 1)])
+    assert_rows(read_published(spark, store), [(2, 2)])
     assert superseded(spark, store) == [f"{store}/edition=0/batch=0"]
 
 

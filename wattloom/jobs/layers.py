@@ -13,6 +13,7 @@ from wattloom.functions.time import Instant, epoch_micros, from_micros, hour_key
 from wattloom.operators import raw_lines, readings
 from wattloom.operators.keyed import totals_by
 from wattloom.operators.readings import MINUTE_KEY
+from wattloom.operators.skew import join_lookup
 from wattloom.session import cached
 from wattloom.sources.tables import KeyedTable, Table
 
@@ -88,13 +89,13 @@ class Silver:
         """
         at = at or now()
         for batch in self.log.behind(self.rows):
-            taken = bronze.join(self.rows.read_batch(batch).select("file_name").distinct(), "file_name")
-            self.log.append(readings.file_log(taken, at), batch)
+            taken = self.rows.read_batch(batch).select("file_name").distinct()
+            self.log.append(readings.file_log(bronze, at).join(taken, "file_name"), batch)
         with cached(raw_lines.unlogged(readings.file_log(bronze, at), self.log.read())) as files:
             first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
             if first is not None:
-                new = bronze.where(F.col("file_name").between(first, last)).join(files, "file_name", "left_semi")
-                self._take(new, files, self.log.next_batch())
+                in_span = bronze.where(F.col("file_name").between(first, last))
+                self._take(join_lookup(in_span, files.select("file_name"), ["file_name"]), files, self.log.next_batch())
 
     def _take(self, bronze: DataFrame, files: DataFrame, batch: int) -> None:
         self.rows.append(readings.valid_readings(bronze, self.min_value), batch)

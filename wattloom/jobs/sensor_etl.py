@@ -10,6 +10,7 @@ from wattloom.functions.time import Instant, from_micros, now
 from wattloom.jobs.layers import Bronze, CorrectedGold, ErrorPolicy, FrozenGold, Silver
 from wattloom.operators import raw_lines, readings
 from wattloom.operators.raw_lines import BUFFER_MINUTES
+from wattloom.operators.skew import join_lookup
 from wattloom.session import cached
 from wattloom.sources.landing import LandingFolder
 
@@ -109,4 +110,4 @@ def load_settled(
         log.info("%d new files have settled in %s", count, landing.path)
         if count:
             recent = landing.lines().where(F.col("modified_at").between(from_micros(first), from_micros(last)))
-            bronze.load(recent.drop("modified_at").join(due.drop("started_at"), "file_name"), at)
+            bronze.load(join_lookup(recent.drop("modified_at"), due.drop("started_at"), ["file_name"]), at)

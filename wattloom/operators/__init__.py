@@ -1 +1,12 @@
-"""Transformations from DataFrames to DataFrames, one module per subject."""
+"""Functions from DataFrames to DataFrames, which hold the business rules.
+
+The name of a parameter says what it expects:
+
+- ``bronze``: all readings, with ``sensor_id``, ``ts``, ``value``, ``file_name`` and ``loaded_at``.
+- ``silver``: the result of ``readings.valid_readings``; ``gold``: that of ``readings.minute_means``.
+- ``sensors``: a stored copy of ``sensors.current_sensors``.
+- ``flows``: the result of ``flows.dated_flows``; ``daily`` and ``hourly``: its balances.
+- ``measurements``: ``signal_id``, ``ts`` and ``value``, passed through ``series.usable`` for computing.
+- ``register``: a stored copy of ``grid.signal_register``.
+- ``members``: accounts as dumped; ``accounts``: the result of ``overlap.user_accounts``.
+"""

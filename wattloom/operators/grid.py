@@ -10,7 +10,7 @@ from wattloom.functions.time import HOUR, MINUTE, local_date, seconds_between, t
 from wattloom.operators.keyed import oldest
 from wattloom.operators.ordered import with_recent
 from wattloom.operators.series import CHUNK_SECONDS, mean_points
-from wattloom.operators.skew import join_lookup
+from wattloom.operators.skew import has_hot_key, join_lookup
 from wattloom.session import materialize
 
 POWER, VOLTAGE = "kW", "kV"
@@ -144,23 +144,31 @@ def daily_load(measurements: DataFrame, signals: DataFrame, zone: str) -> DataFr
 def align_power_voltage(
     measurements: DataFrame, register: DataFrame, max_age_seconds: int = 15 * MINUTE, chunk_seconds: int = CHUNK_SECONDS
 ) -> DataFrame:
-    """Each power measurement with the voltage last measured on its asset, unless that is too old."""
-    on_assets = join_lookup(measurements, register.where(F.col("unit").isin(POWER, VOLTAGE)), ["signal_id"])
-    is_power = F.col("unit") == POWER
-    instants = on_assets.groupBy("asset_id", "ts").agg(
-        F.max(F.when(~is_power, F.col("value"))).alias("value"), F.bool_or(is_power).alias("has_power")
-    )
-    simultaneous = F.when(F.isnotnull("value"), F.struct("ts", "value"))
-    voltages = (
-        with_recent(instants, "asset_id", F.col("value"), "earlier", max_age_seconds, chunk_seconds)
-        .withColumn("voltage", F.coalesce(simultaneous, "earlier"))
-        .where(F.col("has_power") & F.isnotnull("voltage"))
-        .selectExpr("asset_id", "ts", "voltage.ts AS voltage_ts", "voltage.value AS voltage_kv")
+    """Each power measurement with the voltage last measured on its asset, unless that is too old.
+
+    Both kinds are merged into one timeline per asset. No cut in time can split an instant with very
+    many rows, so such an instant enters as one stand-in, whose voltage its rows then take.
+    """
+    instant, is_power = ["asset_id", "ts"], F.isnotnull("power_kw")
+    on_assets = join_lookup(measurements, register.where(F.col("unit").isin(POWER, VOLTAGE)), ["signal_id"]).select(
+        *instant,
+        "signal_id",
+        F.when(F.col("unit") == POWER, F.col("value")).alias("power_kw"),
+        F.when(F.col("unit") == VOLTAGE, F.col("value")).alias("value"),
     )
+    is_crowded = has_hot_key(on_assets, instant)
+    stand_ins = on_assets.where(is_crowded).groupBy(*instant).agg(F.max("value").alias("value"))
+    timeline = on_assets.where(~is_crowded).unionByName(stand_ins, allowMissingColumns=True)
+    aligned = with_recent(timeline, "asset_id", F.col("value"), "voltage", max_age_seconds, chunk_seconds)
+
+    own_or_earlier = F.when(F.isnotnull("value"), F.struct("ts", "value")).otherwise(F.col("voltage"))
+    # There are no more stand-ins than hot keys, which are at most skew.MAX_SHARES.
+    found = F.broadcast(aligned.where(is_crowded).select(*instant, own_or_earlier.alias("voltage")))
     return (
-        on_assets.where(is_power)
-        .join(voltages.hint("merge"), ["asset_id", "ts"], "left")
-        .selectExpr("asset_id", "signal_id", "ts", "value AS power_kw", "voltage_ts", "voltage_kv")
+        aligned.where(is_power)
+        .unionByName(on_assets.where(is_crowded & is_power).join(found, instant))
+        .withColumns({"voltage_ts": F.col("voltage.ts"), "voltage_kv": F.col("voltage.value")})
+        .select("asset_id", "signal_id", "ts", "power_kw", "voltage_ts", "voltage_kv")
     )
 
 

@@ -43,12 +43,13 @@ def with_recent(
 ) -> DataFrame:
     """Add the key's last earlier non-null ``value`` as ``(ts, value)``, if it is at most the reach old.
 
-    ``ts`` is unique within a key. A row is copied into the later chunks that it can still reach, so
-    the chunks need nothing from each other.
+    Rows of equal ``ts`` are ordered by value, nulls last. A row is copied into the later chunks that it
+    can still reach, so the chunks need nothing from each other.
     """
     own_chunk = time_slot("ts", chunk_seconds)
     last_chunk = time_slot(add_seconds("ts", F.when(value.isNull(), 0).otherwise(reach_seconds)), chunk_seconds)
-    earlier = Window.partitionBy(key, "_chunk").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("ts", value.asc_nulls_last())
+    earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     point = F.when(value.isNotNull(), F.struct("ts", value.alias("value")))
     return (
         rows.withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))

@@ -3,6 +3,9 @@
 The rows are thought of as equal shares, a few per shuffle partition. A key is hot if it holds at
 least one share, so no more keys can be hot than there are shares. A frequent-items sketch finds them
 in one pass that moves no rows. It only decides how rows are dealt out, never what a result contains.
+
+Spark's own splitting of skewed joins is not enough. It does not apply when one side is already
+partitioned by the key, and it goes by compressed size, which hides a crowd of identical rows.
 """
 
 from collections.abc import Sequence
@@ -33,14 +36,21 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
         return rows.join(F.broadcast(table), list(key), how)
 
     (hot,) = _sketch(rows, _hot_keys(key, _shares(rows)))
-    held = F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), _key_hash(key))
-    salts = F.when(_key_hash(key).isin(*hot), held * _SALTS_PER_SHARE).otherwise(1) if hot else F.lit(1)
+    held = F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), F.xxhash64(*key))
+    salts = F.when(F.xxhash64(*key).isin(*hot), held * _SALTS_PER_SHARE).otherwise(1) if hot else F.lit(1)
     # The partition number parts identical rows. Unlike a random number, it is the same when a task is retried.
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
+    repeated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a row's key is hot among ``rows``. Where none is, the optimizer drops what depends on it."""
+    (hot,) = _sketch(rows, _hot_keys(key, _shares(rows)))
+    return F.xxhash64(*key).isin(*hot) if hot else F.lit(False)
+
+
 def with_hot_key_chunks(rows: DataFrame, key: str, order: Column | str, name: str) -> DataFrame:
     """Number evenly filled ranges of a numeric, non-null ``order`` on the rows of hot keys; others get null.
 
@@ -54,7 +64,7 @@ def with_hot_key_chunks(rows: DataFrame, key: str, order: Column | str, name: st
         return rows.withColumn(name, F.lit(None).cast("int"))
 
     ranges = Bucketizer(splits=[float("-inf"), *sorted(set(cuts)), float("inf")], inputCol="_order", outputCol=name)
-    chunk = F.when(_key_hash([key]).isin(*hot), F.col(name).cast("int"))
+    chunk = F.when(F.xxhash64(key).isin(*hot), F.col(name).cast("int"))
     return ranges.transform(ordered).withColumn(name, chunk).drop("_order")
 
 
@@ -67,13 +77,9 @@ def _sketch(rows: DataFrame, *aggregates: Column) -> Row:
     return rows.coalesce(_shares(rows)).agg(*aggregates).first()
 
 
-def _key_hash(key: Sequence[str]) -> Column:
-    return F.xxhash64(*(F.col(name).cast("string") for name in key))
-
-
 def _hot_keys(key: Sequence[str], shares: int) -> Column:
     """Aggregate: a map from the hash of each hot key to the number of whole shares that it holds."""
-    frequent = F.call_function("approx_top_k", _key_hash(key), F.lit(shares), F.lit(_COUNTERS_PER_SHARE * shares))
+    frequent = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(shares), F.lit(_COUNTERS_PER_SHARE * shares))
     held = F.transform_values(F.map_from_entries(frequent), lambda _, rows: F.floor(rows * shares / F.count("*")))
     return F.map_filter(held, lambda _, count: count > 0)
 

@@ -1,4 +1,8 @@
-"""Plans that prepare drone inspections of the grid assets."""
+"""Plans that prepare drone inspections of the grid assets.
+
+An asset has a location if both its coordinates are plain decimals on the globe. A map reply is usable
+if it is one JSON object with a ``results`` array.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +19,10 @@ def _points_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def drone_preflight_report(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Publish the restrictions and the population density at every asset, and the zones that are unusable."""
+    """Publish the restrictions and the population density at every asset, and the zones that are unusable.
+
+    Gives one row per asset, whose ``status`` is ``restricted``, ``clear`` or ``no_location``.
+    """
     store = store or new_workspace(spark)
     points, features = _points_and_features(spark, data_dir)
     publish(airspace.unusable_zones(features), f"{store}/quarantined_zones")
@@ -24,13 +31,20 @@ def drone_preflight_report(spark: SparkSession, data_dir: str, *, store: str | N
 
 
 def asset_restrictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every restriction zone that contains each asset."""
+    """Find every restriction zone that contains each asset.
+
+    An asset on a zone's edge is inside it. One that is in no zone gets a single row without a zone.
+    """
     points, features = _points_and_features(spark, data_dir)
     return airspace.restrictions(points, airspace.restriction_zones(features))
 
 
 def asset_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up the population density at each asset and around it."""
+    """Look up the population density at each asset and around it.
+
+    A flight beyond the line of sight may drift, so ``max_density_nearby`` covers the asset's grid cell and
+    the eight next to it.
+    """
     points, features = _points_and_features(spark, data_dir)
     return airspace.population(points, airspace.population_cells(features))
 
@@ -38,7 +52,11 @@ def asset_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_responses_flatten(
     spark: SparkSession, data_dir: str, *, store: str | None = None, language: str = "en"
 ) -> DataFrame:
-    """Publish the zones named in the stored map replies, and quarantine the replies that are unusable."""
+    """Publish the zones named in the stored map replies, and quarantine the replies that are unusable.
+
+    Gives one row per reply and zone, with altitude limits in metres and the notice period in hours. A reply
+    without zones gives one row at position 0.
+    """
     store = store or new_workspace(spark)
     replies = read_table(spark, data_dir, "zone_responses")
     parsed = zone_replies.with_results(spread(replies))
@@ -49,6 +67,10 @@ def zone_responses_flatten(
 
 
 def asset_permit_notice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each asset how early a flight permit must be requested and whom to write to."""
+    """Tell for each asset how early a flight permit must be requested and whom to write to.
+
+    The asset's newest usable reply counts, with the longest notice period of its zones. Without such a
+    reply, all details are null.
+    """
     replies = zone_replies.with_results(spread(read_table(spark, data_dir, "zone_responses")))
     return zone_replies.permit_notices(read_table(spark, data_dir, "grid_assets"), replies)

@@ -1,4 +1,8 @@
-"""Plans over the cross-border electricity flows."""
+"""Plans over the cross-border electricity flows.
+
+Only records whose ``datetime`` is a real time with an offset count. Missing figures count as zero, and
+net is imports minus exports. Days are local, so some have 23 or 25 hours.
+"""
 
 import logging
 
@@ -31,7 +35,11 @@ def _area_days(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
 def flows_delivery_upsert(
     spark: SparkSession, data_dir: str, *, store: str | None = None, first_load_before: str = "2024-11-25T00:00"
 ) -> DataFrame:
-    """Load the early deliveries, then merge in the rest so that hours sent again replace earlier ones."""
+    """Load the early deliveries, then merge in the rest so that hours sent again replace earlier ones.
+
+    Gives one row per area and instant, however its offset was spelled: the last delivered record and the
+    number of ``versions`` seen.
+    """
     records, early = read_table(spark, data_dir, "flow_records"), F.col("delivered_at") < instant(first_load_before)
     deliveries = FlowDeliveries(spark, store or new_workspace(spark))
     deliveries.merge(records.where(early))
@@ -40,14 +48,22 @@ def flows_delivery_upsert(
 
 
 def flows_stream_hourly(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Turn the per-second kWh messages into hourly MWh rows shaped like the delivered ones."""
+    """Turn the per-second kWh messages into hourly MWh rows shaped like the delivered ones.
+
+    Late and repeated messages count, and missing seconds are not made up for. ``messages`` tells how many
+    went into each hour.
+    """
     return HourlyFlows(spark, store or new_workspace(spark)).catch_up(stream_table(spark, data_dir, "broker_messages"))
 
 
 def flows_live_balance(
     spark: SparkSession, data_dir: str, *, store: str | None = None, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Complete the delivered daily balance with the live stream, counting no hour twice."""
+    """Complete the delivered daily balance with the live stream, counting no hour twice.
+
+    An hour comes from the deliveries if they have it, otherwise from the stream. Gives one row per day,
+    with the number of hours from each.
+    """
     job = LiveBalance(spark, store or new_workspace(spark), zone=zone)
     job.set_history(_flows(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "broker_messages"))
@@ -56,7 +72,11 @@ def flows_live_balance(
 def flows_period_totals(
     spark: SparkSession, data_dir: str, *, store: str | None = None, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Publish each area's flows by day, week and month."""
+    """Publish each area's flows by day, week and month.
+
+    Weeks start on Monday. ``period_start`` is the calendar's first day of the period even if the data
+    begins later.
+    """
     return publish(flows.period_totals(_flows(spark, data_dir), zone), f"{store or new_workspace(spark)}/flow_totals")
 
 
@@ -66,70 +86,116 @@ def flows_net_balance(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_Z
 
 
 def flows_peak_days(spark: SparkSession, data_dir: str, *, top: int = 10, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Find the country's highest import days and highest export days."""
+    """Find the country's highest import days and highest export days.
+
+    Gives ``top`` days per direction, the earlier of two equal ones first, each with the neighbour that
+    carried most.
+    """
     return flow_insights.peak_days(_flows(spark, data_dir), top, zone)
 
 
 def flows_trend(spark: SparkSession, data_dir: str, *, days: int = 7, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Show each area's daily imports and exports with trailing means and the change in net."""
+    """Show each area's daily imports and exports with trailing means and the change in net.
+
+    A day without records is left out of the means rather than taken as zero, and the change is against the
+    last day that has some.
+    """
     return flow_insights.trend(_area_days(spark, data_dir, zone), days)
 
 
 def flows_country_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the neighbouring countries by their share of imports and of exports."""
+    """Rank the neighbouring countries by their share of imports and of exports.
+
+    Gives one row per direction and neighbour, over all areas and times. Equal totals share a ``position``.
+    """
     return flow_insights.country_shares(_flows(spark, data_dir))
 
 
 def flows_net_periods(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Identify each area's periods of net import and net export."""
+    """Identify each area's periods of net import and net export.
+
+    Gives one row per run of consecutive days that are all ``import``, ``export`` or ``balanced``. A day
+    without records ends a run.
+    """
     return flow_insights.net_periods(_area_days(spark, data_dir, zone))
 
 
 def flows_seasonality(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Relate each area's flows to the seasons."""
+    """Relate each area's flows to the seasons.
+
+    Gives the mean day per area and season. A ``correlation`` near 1 says that the area's net imports are
+    highest in that season.
+    """
     return flow_insights.seasonality(_area_days(spark, data_dir, zone))
 
 
 def flows_load_correlation(
     spark: SparkSession, data_dir: str, *, max_lag_days: int = 7, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Correlate the country's daily flows with the power measured on the grid that day or earlier."""
+    """Correlate the country's daily flows with the power measured on the grid that day or earlier.
+
+    A day's load is the mean of all measurements of kW signals. Gives one row per measure and lag; the
+    correlation is null where a side does not vary.
+    """
     measurements = series.usable(read_table(spark, data_dir, "signal_measurements"))
     load = grid.daily_load(measurements, read_table(spark, data_dir, "grid_signals"), zone)
     return flow_insights.factor_correlation(flows.daily_balance(_flows(spark, data_dir), zone=zone), load, max_lag_days)
 
 
 def flows_hour_profile(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Show at which hours of working days and weekends the country depends on imports."""
+    """Show at which hours of working days and weekends the country depends on imports.
+
+    Gives one row per season, kind of day and local hour. ``import_share`` is how often such an hour was a
+    net import.
+    """
     return flow_insights.hour_profile(flows.hourly_balance(_flows(spark, data_dir)), zone)
 
 
 def flows_balancing_advice(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Advise for each area and season whether daily storage, seasonal storage or more supply would cut imports."""
+    """Advise for each area and season whether daily storage, seasonal storage or more supply would cut imports.
+
+    ``deficit_mwh`` is the net import of the hours that had one. The two covers say how much of it the
+    area's own exports could have replaced within the day and across the year.
+    """
     return flow_insights.balancing_advice(flows.hourly_balance(_flows(spark, data_dir), "area_id"), zone)
 
 
 def flows_feed_audit(spark: SparkSession, data_dir: str, *, topic: str = flows.FLOW_TOPIC) -> DataFrame:
-    """Audit the live flow messages by hour, to show how far the streamed totals can be trusted."""
+    """Audit the live flow messages by hour, to show how far the streamed totals can be trusted.
+
+    One message a second is expected. Gives one row per hour that has any.
+    """
     messages = on_topic(read_table(spark, data_dir, "broker_messages"), topic)
     return flows.audit_messages(flows.parse_flow_messages(messages))
 
 
 def flows_record_audit(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Audit the deliveries by area and day."""
+    """Audit the deliveries by area and day.
+
+    Every day from an area's first to its last gets a row, so a delivery that never came shows as a day of
+    missing hours.
+    """
     return flows.audit_records(_flows(spark, data_dir), zone)
 
 
 def flows_week_forecast(
     spark: SparkSession, data_dir: str, *, store: str | None = None, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Publish each area's forecast of daily net imports for the next week."""
+    """Publish each area's forecast of daily net imports for the next week.
+
+    The forecast is the straight-line trend of the area's last eight weeks plus the usual departure of that
+    weekday. Gives seven rows per area.
+    """
     forecast = flow_forecast.week_forecast(_area_days(spark, data_dir, zone))
     return publish(forecast, f"{store or new_workspace(spark)}/week_forecast")
 
 
 def flows_forecast_backtest(spark: SparkSession, data_dir: str, *, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Test the weekly forecast on every past week against repeating the recent mean."""
+    """Test the weekly forecast on every past week against repeating the recent mean.
+
+    Each Sunday with at least four weeks of history forecasts the week after it from the past alone. Gives
+    the errors per area and number of days ahead.
+    """
     return flow_forecast.backtest(_area_days(spark, data_dir, zone))
 
 
@@ -141,7 +207,11 @@ def flows_hourly_forecast_model(
     cut: str = "2024-11-24T23:00",
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """Train and save the hourly model on the history before the cut, and predict the hours after it."""
+    """Train and save the hourly model on the history before the cut, and predict the hours after it.
+
+    Gives one row per area and held-out hour with the actual net, the prediction and the four-week mean as a
+    baseline. Both errors are stored and logged.
+    """
     store = store or new_workspace(spark)
     hourly = materialize(flows.hourly_balance(_flows(spark, data_dir), "area_id").drop("imports_mwh", "exports_mwh"))
     featured = materialize(hourly_forecast.with_features(hourly, cut, zone))
@@ -155,7 +225,11 @@ def flows_hourly_forecast_model(
 def flows_day_types(
     spark: SparkSession, data_dir: str, *, store: str | None = None, types: int = 4, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Group all areas' days by the shape of their hourly net imports, and publish the mean shapes."""
+    """Group all areas' days by the shape of their hourly net imports, and publish the mean shapes.
+
+    Shapes are standardised, so large and small areas compare. Days that are incomplete, flat or not 24
+    hours long are left out; ``distance`` says how untypical a day is.
+    """
     shapes = materialize(day_types.day_shapes(flows.hourly_balance(_flows(spark, data_dir), "area_id"), zone))
     typed = day_types.assign_types(shapes, types)
     means = publish(day_types.mean_shapes(typed), f"{store or new_workspace(spark)}/day_type_shapes")

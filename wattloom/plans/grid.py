@@ -1,4 +1,8 @@
-"""Plans over grid assets, their signals and the signals' measurements."""
+"""Plans over grid assets, their signals and the signals' measurements.
+
+Ids are compared as text. Plans that compute with values skip measurements without a signal, a time or a
+finite value.
+"""
 
 from collections.abc import Sequence
 
@@ -24,12 +28,19 @@ def _register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report orphans and repeated keys among assets, signals and measurements."""
+    """Report orphans and repeated keys among assets, signals and measurements.
+
+    Parquet enforces no keys, so this checks them. Gives one row per ``problem`` and offending id, with the
+    number of rows affected.
+    """
     return grid.integrity_report(*_dumps(spark, data_dir))
 
 
 def asset_signal_listing(spark: SparkSession, data_dir: str, *, asset_ids: Sequence[str] = ()) -> DataFrame:
-    """List the signals of the named assets, or of all, with the extent of their data."""
+    """List the signals of the named assets, or of all, with the extent of their data.
+
+    Gives one row per register row whose asset exists, including signals that were never measured.
+    """
     return grid.signal_listing(*_dumps(spark, data_dir), asset_ids or None)
 
 
@@ -41,7 +52,10 @@ def signal_measurement_range(
     start: str | None = "2024-10-01T00:00",
     end: str | None = "2024-11-01T00:00",
 ) -> DataFrame:
-    """Fetch one signal's measurements from the start up to the end, in time order."""
+    """Fetch one signal's measurements from the start up to the end, in time order.
+
+    Rows come as they are stored, missing values included. Either bound may be left open.
+    """
     return series.selection(read_table(spark, data_dir, "signal_measurements"), [signal_id], start, end).orderBy("ts")
 
 
@@ -55,13 +69,20 @@ def series_export_csv(
     end: str | None = None,
     bucket_seconds: int = HOUR,
 ) -> DataFrame:
-    """Export the chosen signals' means to a new CSV folder, with one column per signal."""
+    """Export the chosen signals' means to a new CSV folder, with one column per signal.
+
+    Gives the file as read back: one row per bucket in which any of the signals was measured.
+    """
     measurements = read_table(spark, data_dir, "signal_measurements")
     return export_series(measurements, folder or new_workspace(spark), signal_ids, start, end, bucket_seconds)
 
 
 def series_zoom_levels(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Publish the levels of a zoomable chart, partitioned by level and month and sorted by signal."""
+    """Publish the levels of a zoomable chart, partitioned by level and month and sorted by signal.
+
+    Gives the minimum, mean, maximum and count per signal for buckets of 15 minutes, 1 hour, 6 hours and 1
+    day.
+    """
     levels = ZoomLevels(spark, store or new_workspace(spark))
     levels.rebuild(read_table(spark, data_dir, "signal_measurements"))
     return levels.table.read()
@@ -85,40 +106,69 @@ def series_zoom(
 
 
 def series_chart_thinning(spark: SparkSession, data_dir: str, *, tolerance: float = 4.0) -> DataFrame:
-    """Thin each signal to the points that a line chart needs, so that spikes stay visible."""
+    """Thin each signal to the points that a line chart needs, so that spikes stay visible.
+
+    The line through the points that stay passes within ``tolerance`` of all others, and each day keeps its
+    first and last point.
+    """
     return series.thin_for_chart(_measurements(spark, data_dir), tolerance)
 
 
 def threshold_outliers(spark: SparkSession, data_dir: str, *, threshold: int = 80) -> DataFrame:
-    """List the values above the threshold, with their date and their distance from it."""
+    """List the values above the threshold, with their date and their distance from it.
+
+    A value equal to the threshold is no outlier. The threshold must be an integer from 0 to 100.
+    """
     return thresholds.outliers(_measurements(spark, data_dir), threshold)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many outliers each signal would have at every allowed threshold."""
+    """Show how many outliers each signal would have at every allowed threshold.
+
+    Gives 101 rows per signal, with the outliers' share and their mean distance from the threshold.
+    """
     return thresholds.sweep(_measurements(spark, data_dir))
 
 
 def threshold_episodes(spark: SparkSession, data_dir: str, *, threshold: float = 80.0) -> DataFrame:
-    """Join a signal's consecutive outliers into episodes with a start, an end and a peak."""
+    """Join a signal's consecutive outliers into episodes with a start, an end and a peak.
+
+    Of several values at one time the highest counts. ``ended_at`` is the next point that is no outlier, and
+    null while the episode lasts.
+    """
     return thresholds.episodes(_measurements(spark, data_dir), threshold)
 
 
 def signal_clipped_thresholds(spark: SparkSession, data_dir: str, *, sigmas: float = 3.0) -> DataFrame:
-    """Derive each signal's outlier threshold from its own values by sigma clipping."""
+    """Derive each signal's outlier threshold from its own values by sigma clipping.
+
+    Values further than ``sigmas`` deviations from the mean are discarded until none is, so the spikes
+    themselves do not raise the threshold. Gives one row per signal.
+    """
     return thresholds.clipped_thresholds(_measurements(spark, data_dir), sigmas)
 
 
 def asset_power_voltage_align(spark: SparkSession, data_dir: str, *, max_age_seconds: int = 900) -> DataFrame:
-    """Put beside each power measurement the voltage last measured on the same asset."""
+    """Put beside each power measurement the voltage last measured on the same asset.
+
+    A voltage older than ``max_age_seconds`` is not used, which leaves its two columns null.
+    """
     return grid.align_power_voltage(_measurements(spark, data_dir), _register(spark, data_dir), max_age_seconds)
 
 
 def asset_daily_energy(spark: SparkSession, data_dir: str, *, max_gap_seconds: int = 1800) -> DataFrame:
-    """Turn irregular power measurements into each asset's energy per day."""
+    """Turn irregular power measurements into each asset's energy per day.
+
+    Power is taken as linear between two measurements at most ``max_gap_seconds`` apart. ``signal_hours``
+    says how much of the UTC day that covered.
+    """
     return grid.daily_energy(_measurements(spark, data_dir), _register(spark, data_dir), max_gap_seconds)
 
 
 def signal_pair_correlation(spark: SparkSession, data_dir: str, *, min_hours: int = 12) -> DataFrame:
-    """Measure how closely the signals of one asset move together."""
+    """Measure how closely the signals of one asset move together.
+
+    Gives the correlation of hourly means for each two signals that were both measured in at least
+    ``min_hours`` hours.
+    """
     return grid.pair_correlation(_measurements(spark, data_dir), _register(spark, data_dir), min_hours)

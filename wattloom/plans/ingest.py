@@ -1,4 +1,8 @@
-"""Plans over broker messages and raw files."""
+"""Plans over broker messages and raw files.
+
+A line is good if it is one JSON object whose ``dt`` and ``value`` are readable or absent. A raw file
+counts as a reading file if its name ends in ``.json``.
+"""
 
 from collections.abc import Sequence
 
@@ -24,7 +28,12 @@ def normalize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_messages_to_raw(
     spark: SparkSession, data_dir: str, *, store: str | None = None, topic: str = SENSOR_TOPIC
 ) -> DataFrame:
-    """Land a topic's messages as JSON Lines by arrival minute, and read the raw folder back."""
+    """Land a topic's messages as JSON Lines by arrival minute, and read the raw folder back.
+
+    The raw folder is the cheap, complete record from which everything else can be rebuilt, so text that is
+    not JSON is kept as a JSON string. Gives one row per landed line. A rerun on the same store lands only
+    new messages.
+    """
     ingest = RawIngest(spark, store or new_workspace(spark), topic)
     landed = ingest.catch_up(stream_table(spark, data_dir, "broker_messages"))
     return landed.select("minute_key", json_type(F.col("line")).alias("json_type"), "line")
@@ -33,26 +42,42 @@ def ingest_messages_to_raw(
 def messages_to_gold(
     spark: SparkSession, data_dir: str, *, store: str | None = None, topic: str = SENSOR_TOPIC
 ) -> DataFrame:
-    """Land all messages, then load the raw folder through bronze and silver into one-minute means."""
+    """Land all messages, then load the raw folder through bronze and silver into one-minute means.
+
+    An arrival minute is loaded as one file, so a single bad message keeps that whole minute out. Gives the
+    mean and count per sensor and event minute.
+    """
     return ingest_and_load(stream_table(spark, data_dir, "broker_messages"), store or new_workspace(spark), topic)
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Monitor volume and unusable payloads per topic and minute."""
+    """Monitor volume and unusable payloads per topic and minute.
+
+    A payload is ``undecodable`` if it is not UTF-8, and ``not_object`` if it is text but not one JSON
+    object. A rise in either points to a broken sender.
+    """
     return TopicHealth(spark, store or new_workspace(spark)).catch_up(stream_table(spark, data_dir, "broker_messages"))
 
 
 def stream_range_alerts(
     spark: SparkSession, data_dir: str, *, store: str | None = None, topic: str = SENSOR_TOPIC
 ) -> DataFrame:
-    """Raise an alert for each message whose value is outside its sensor's current range."""
+    """Raise an alert for each message whose value is outside its sensor's current range.
+
+    Alerts do not wait for the load and include negative values, which silver drops. Bad messages and
+    unlisted sensors raise none. ``excess`` is the distance to the bound that was passed.
+    """
     listed = materialize(sensors.current_sensors(read_table(spark, data_dir, "sensor_lists")))
     alerts = RangeAlerts(spark, store or new_workspace(spark), lambda: listed, topic)
     return alerts.catch_up(stream_table(spark, data_dir, "broker_messages"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the keys and types that senders use, to reveal fields that the load would drop."""
+    """Profile the keys and types that senders use, to reveal fields that the load would drop.
+
+    Gives one row per topic, top-level key and JSON type, with its share of the topic's objects and when it
+    was first and last seen.
+    """
     return messages.field_profile(spread(read_table(spark, data_dir, "broker_messages")))
 
 
@@ -64,7 +89,11 @@ def settled_file_listing(
     cycles: Sequence[str] = ("2024-12-01T04:02", "2024-12-01T04:06"),
     buffer_minutes: float = BUFFER_MINUTES,
 ) -> DataFrame:
-    """List the raw files that each of the load cycles takes, in the order it takes them."""
+    """List the raw files that each of the load cycles takes, in the order it takes them.
+
+    A file is due once it has been left alone for the buffer, because its collector may still be writing
+    before that. Each file is listed by one cycle only.
+    """
     listing = raw_zone.FileListing(spark, store or new_workspace(spark))
     for at in cycles:
         listing.add_settled(read_table(spark, data_dir, "raw_files"), at, buffer_minutes)
@@ -72,18 +101,30 @@ def settled_file_listing(
 
 
 def raw_line_parse(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Turn every raw line into a reading or an error, and quarantine the bad lines with their text."""
+    """Turn every raw line into a reading or an error, and quarantine the bad lines with their text.
+
+    Unlike the load, this keeps the good lines of damaged files. Blank lines give no row; ``error`` is null,
+    ``not_object``, ``bad_time`` or ``bad_value``.
+    """
     return raw_zone.salvage_lines(spread(read_table(spark, data_dir, "raw_files")), store or new_workspace(spark))
 
 
 def raw_file_quarantine(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Set aside the raw files that can never load, and say what is wrong with each."""
+    """Set aside the raw files that can never load, and say what is wrong with each.
+
+    Gives one row per reading file that is empty or has a bad line, with the number of the first such line
+    so that it can be repaired.
+    """
     files = spread(read_table(spark, data_dir, "raw_files"))
     return raw_zone.quarantine_files(files, store or new_workspace(spark)).drop("modified_at", "content")
 
 
 def raw_archive_compaction(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Pack all raw files into the archive, and list them with checksums as restored from it."""
+    """Pack all raw files into the archive, and list them with checksums as restored from it.
+
+    Many small files become few large compressed ones per hour, and every copy is verified against its
+    source, which is left untouched.
+    """
     archive = raw_zone.RawArchive(spark, store or new_workspace(spark))
     archive.add(read_table(spark, data_dir, "raw_files"))
     return raw_zone.checksums(archive.restore())

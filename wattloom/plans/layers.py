@@ -1,4 +1,8 @@
-"""Plans that refine the bronze reading history into silver and gold."""
+"""Plans that refine the bronze reading history into silver and gold.
+
+A reading is valid if it has an id, a time and a value of 0 or more. Repeated readings count each time.
+Rows that share their ``loaded_at`` came in one load cycle.
+"""
 
 from collections.abc import Sequence
 
@@ -21,7 +25,11 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_load(
     spark: SparkSession, data_dir: str, *, store: str | None = None, first_run_before: str = "msgs_20241201"
 ) -> DataFrame:
-    """Fill silver in runs that each take only unlogged files: the early ones, the rest, then none."""
+    """Fill silver in runs that each take only unlogged files: the early ones, the rest, then none.
+
+    The first run sees the files whose names sort before ``first_run_before``. Gives every valid reading as
+    often as bronze holds it, however the runs are cut.
+    """
     bronze = read_table(spark, data_dir, "sensor_readings")
     silver = Silver(spark, store or new_workspace(spark))
     for visible in (bronze.where(F.col("file_name") < first_run_before), bronze, bronze):
@@ -42,7 +50,11 @@ def gold_report_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_minute_backfill(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Replace the stored one-minute means by those of the whole history."""
+    """Replace the stored one-minute means by those of the whole history.
+
+    Use it to start a store or to repair one. Gives one row per sensor and minute that has readings, however
+    late they were loaded.
+    """
     gold = CorrectedGold(spark, store or new_workspace(spark))
     gold.rebuild(_silver(spark, data_dir))
     return gold.means()
@@ -51,7 +63,11 @@ def gold_minute_backfill(spark: SparkSession, data_dir: str, *, store: str | Non
 def gold_write_once(
     spark: SparkSession, data_dir: str, *, store: str | None = None, first_run_until: str = "2024-12-01T00:00"
 ) -> DataFrame:
-    """Extend gold in two runs with unseen minutes only, so that a published mean never changes."""
+    """Extend gold in two runs with unseen minutes only, so that a published mean never changes.
+
+    A minute's mean covers the readings of the first cycle that saw it, which is its ``written_at``. A
+    minute that no cycle has seen is accepted however old it is.
+    """
     silver, early = _silver(spark, data_dir), F.col("loaded_at") <= instant(first_run_until)
     gold = FrozenGold(spark, store or new_workspace(spark))
     gold.load(silver.where(early))
@@ -69,7 +85,11 @@ def gold_minute_log(spark: SparkSession, data_dir: str, *, store: str | None = N
 def gold_late_merge(
     spark: SparkSession, data_dir: str, *, store: str | None = None, first_load_until: str = "2024-12-01T00:00"
 ) -> DataFrame:
-    """Build gold from the early loads, merge in the rest and show what that did to each minute."""
+    """Build gold from the early loads, merge in the rest and show what that did to each minute.
+
+    The means equal those of a full rebuild. ``action`` is ``kept``, ``inserted`` or ``updated``, and
+    ``previous_avg`` is the mean before the merge.
+    """
     silver = _silver(spark, data_dir)
     gold = CorrectedGold(spark, store or new_workspace(spark))
     gold.load(silver.where(F.col("loaded_at") <= instant(first_load_until)))
@@ -78,7 +98,11 @@ def gold_late_merge(
 
 
 def gold_hour_day_rollup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Write hourly figures from the minutes, and daily figures from the stored hours."""
+    """Write hourly figures from the minutes, and daily figures from the stored hours.
+
+    Long-range queries then read a fraction of the rows. Gives one row per sensor, ``grain`` and UTC period;
+    its mean is over readings, not over minute means.
+    """
     store = store or new_workspace(spark)
     minutes = readings.minute_summaries(_silver(spark, data_dir))
     hours = publish(readings.roll_up(minutes, HOUR), f"{store}/gold_hourly")
@@ -91,37 +115,61 @@ def gold_hour_day_rollup(spark: SparkSession, data_dir: str, *, store: str | Non
 
 
 def gold_gap_fill(spark: SparkSession, data_dir: str, *, max_missing: int = 5) -> DataFrame:
-    """Give regular one-minute series by interpolating short gaps between the means."""
+    """Give regular one-minute series by interpolating short gaps between the means.
+
+    Up to ``max_missing`` minutes in a row are added and marked ``filled``. Longer gaps stay open, and
+    nothing is added at either end of a series.
+    """
     return readings.fill_gaps(readings.minute_means(_silver(spark, data_dir)), max_missing)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every bronze row of each load cycle."""
+    """Account for every bronze row of each load cycle.
+
+    Each row is either invalid, counted in write-once gold, or ``frozen_out`` because an earlier cycle had
+    already published its minute. Gives one row per cycle.
+    """
     return readings.reconcile_cycles(read_table(spark, data_dir, "sensor_readings"))
 
 
 def gold_waiting_tradeoff(
     spark: SparkSession, data_dir: str, *, waits_minutes: Sequence[int] = (0, 2, 4, 10, 30, 60)
 ) -> DataFrame:
-    """Show what write-once gold loses to late readings and what waiting longer would win, to choose a buffer."""
+    """Show what write-once gold loses to late readings and what waiting longer would win, to choose a buffer.
+
+    Gives one row per wait, counted from a minute's first load: the readings in and out, the minutes that
+    lack some, and the mean and largest error of the minute means.
+    """
     return readings.waiting_tradeoff(_silver(spark, data_dir), waits_minutes)
 
 
 def stream_minute_mean(
     spark: SparkSession, data_dir: str, *, store: str | None = None, delay: str = "2 minutes"
 ) -> DataFrame:
-    """Emit each one-minute mean once, when event time has moved past that minute by the delay."""
+    """Emit each one-minute mean once, when event time has moved past that minute by the delay.
+
+    The newest minutes are withheld until then, and readings that come after their minute has closed are
+    ignored. That keeps the state small.
+    """
     job = MinuteMeans(spark, store or new_workspace(spark), delay)
     return job.catch_up(stream_table(spark, data_dir, "sensor_readings"))
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Keep each sensor's newest reading current."""
+    """Keep each sensor's newest reading current.
+
+    Newest is by event time, so a late reading never replaces a newer one; of two at one time the higher
+    value holds.
+    """
     job = LatestReadings(spark, store or new_workspace(spark))
     return job.catch_up(stream_table(spark, data_dir, "sensor_readings"))
 
 
 def stream_reading_dedup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Deliver the valid readings with every repeat removed."""
+    """Deliver the valid readings with every repeat removed.
+
+    Readings are repeats if their sensor, time and value are equal, whichever files they came in and however
+    far apart.
+    """
     job = DistinctReadings(spark, store or new_workspace(spark))
     return job.catch_up(stream_table(spark, data_dir, "sensor_readings"))

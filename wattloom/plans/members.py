@@ -1,4 +1,7 @@
-"""Plans over the accounts of the energy communities."""
+"""Plans over the accounts of the energy communities.
+
+A user is an email address without its padding and letter case. Accounts without one belong to no user.
+"""
 
 import logging
 
@@ -21,7 +24,11 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_overlap_report(spark: SparkSession, data_dir: str, *, store: str | None = None, top: int = 10) -> DataFrame:
-    """Publish the user overlap of all communities and of each pair, and the most common zip codes."""
+    """Publish the user overlap of all communities and of each pair, and the most common zip codes.
+
+    The ``section`` of a row is ``all``, ``pair`` or ``zip``. A percentage is the users in all of the
+    communities named over those in any.
+    """
     members = _members(spark, data_dir)
     if unusable := overlap.without_email(members).count():
         log.warning("%d accounts have no usable email and are left out of the overlap report", unusable)
@@ -30,28 +37,45 @@ def member_overlap_report(spark: SparkSession, data_dir: str, *, store: str | No
 
 
 def overlap_venn_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the users in each exact combination of communities."""
+    """Count the users in each exact combination of communities.
+
+    These are the regions of a Venn diagram: every user is in exactly one.
+    """
     return overlap.venn_regions(overlap.user_accounts(_members(spark, data_dir)))
 
 
 def overlap_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every zip code how many of its users belong to several communities."""
+    """Show for every zip code how many of its users belong to several communities.
+
+    A user counts under each of their zip codes, and with all of their communities.
+    """
     return overlap.overlap_by_zip(overlap.user_accounts(_members(spark, data_dir)))
 
 
 def overlap_pairs_approx(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Store a sketch of each community's users, and estimate the overlaps from the sketches alone."""
+    """Store a sketch of each community's users, and estimate the overlaps from the sketches alone.
+
+    The communities need not share their user lists. The figures are exact up to about 65,000 users.
+    """
     sketches = overlap.user_sketches(overlap.user_accounts(_members(spark, data_dir)))
     return overlap.estimated_overlap(publish(sketches, f"{store or new_workspace(spark)}/user_sketches"))
 
 
 def member_identity_groups(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Publish which person each account belongs to, following shared emails and phone numbers."""
+    """Publish which person each account belongs to, following shared emails and phone numbers.
+
+    Chains of any length count; placeholder phone numbers do not. A person's id is the lowest ``member_id``
+    among their accounts.
+    """
     return publish(identity.persons(_members(spark, data_dir)), f"{store or new_workspace(spark)}/account_persons")
 
 
 def unified_user_merge(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Migrate the communities one after another into a single user table."""
+    """Migrate the communities one after another into a single user table.
+
+    Each detail comes from the user's newest account that has it. The order of the communities makes no
+    difference, and a stopped migration can simply be run again.
+    """
     members = _members(spark, data_dir)
     migration = UserMigration(spark, store or new_workspace(spark))
     for (community,) in members.select("community").distinct().toLocalIterator():
@@ -60,12 +84,19 @@ def unified_user_merge(spark: SparkSession, data_dir: str, *, store: str | None
 
 
 def member_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts of different communities with one zip and nearly one name but no shared email."""
+    """Find accounts of different communities with one zip and nearly one name but no shared email.
+
+    Gives every such pair once. ``distance`` is the number of edits between the two names, 0 or 1.
+    """
     return identity.near_matches(spread(_members(spark, data_dir)))
 
 
 def member_match_model(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Train and save the matching model, and score the similar accounts that share no email."""
+    """Train and save the matching model, and score the similar accounts that share no email.
+
+    Gives one row per candidate pair with its evidence and the ``probability`` that it is one person.
+    Precision and recall on held-out pairs are stored and logged.
+    """
     store = store or new_workspace(spark)
     accounts = materialize(member_matching.comparable(spread(_members(spark, data_dir))))
     pairs = materialize(member_matching.candidate_pairs(accounts).unionByName(member_matching.stranger_pairs(accounts)))

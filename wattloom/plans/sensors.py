@@ -1,4 +1,8 @@
-"""Plans that serve, describe and check the sensors' data."""
+"""Plans that serve, describe and check the sensors' data.
+
+Unless a plan says otherwise it sees the valid readings only, and takes each sensor's attributes from
+the latest list that names it.
+"""
 
 from collections.abc import Sequence
 
@@ -23,7 +27,11 @@ def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_list_load(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Store the published sensor lists as they are, and merge them into the sensor table."""
+    """Store the published sensor lists as they are, and merge them into the sensor table.
+
+    Gives one row per sensor ever listed, from its latest entry. A missing range is 0 to 100, and lists that
+    are not one JSON object are quarantined.
+    """
     registry = SensorRegistry(spark, store or new_workspace(spark))
     registry.load(read_table(spark, data_dir, "sensor_lists"))
     return registry.sensors()
@@ -39,14 +47,22 @@ def sensor_history(
     end: str = "2024-12-01T01:00",
     known_at: str | None = None,
 ) -> DataFrame:
-    """Serve the readings of the named sensors, or of one type, as known at a time or at the period's end."""
+    """Serve the readings of the named sensors, or of one type, as known at a time or at the period's end.
+
+    Readings loaded after ``known_at`` are left out, so a report can be reproduced as it once was. The
+    period includes its start but not its end.
+    """
     chosen = F.col("sensor_id").isin(*sensor_ids) if sensor_ids else F.col("sensor_type") == sensor_type
     listed = _listed(spark, data_dir).where(chosen)
     return sensors.history(_silver(spark, data_dir), listed, start, end, known_at or end)
 
 
 def sensor_catalogue(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Publish every sensor with its attributes and the extent of its data, silent and unknown ones too."""
+    """Publish every sensor with its attributes and the extent of its data, silent and unknown ones too.
+
+    A sensor is ``active`` if it is listed and has sent, ``silent`` if it is only listed and ``unknown`` if
+    it has only sent.
+    """
     catalogue = sensors.catalogue(_silver(spark, data_dir), _listed(spark, data_dir))
     return publish(catalogue, f"{store or new_workspace(spark)}/sensor_catalogue")
 
@@ -54,7 +70,11 @@ def sensor_catalogue(spark: SparkSession, data_dir: str, *, store: str | None =
 def sensor_quality_indicator(
     spark: SparkSession, data_dir: str, *, store: str | None = None, interval_seconds: float = 1.0
 ) -> DataFrame:
-    """Publish the quality and completeness of each sensor's data by hour."""
+    """Publish the quality and completeness of each sensor's data by hour.
+
+    All bronze rows count, and those without an id or a time form groups of their own. ``completeness``
+    compares them with one every ``interval_seconds`` and can exceed 1.
+    """
     bronze = read_table(spark, data_dir, "sensor_readings")
     quality = sensors.quality_indicator(bronze, _listed(spark, data_dir), interval_seconds=interval_seconds)
     hourly = quality.withColumnRenamed("period_start", "hour_start")
@@ -62,30 +82,50 @@ def sensor_quality_indicator(
 
 
 def readings_range_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the readings outside the range that their sensor had at the time."""
+    """Find the readings outside the range that their sensor had at the time.
+
+    A list never affects readings taken before it was published, and readings from before a sensor's first
+    list are not checked.
+    """
     entries = sensors.list_entries(read_table(spark, data_dir, "sensor_lists"))
     return sensors.outside_range_as_of(_silver(spark, data_dir), entries)
 
 
 def sensor_outages(spark: SparkSession, data_dir: str, *, min_seconds: int = 60) -> DataFrame:
-    """List the periods in which a sensor sent no valid reading, including those still open."""
+    """List the periods in which a sensor sent no valid reading, including those still open.
+
+    Gives one row per silence longer than ``min_seconds``. An open one has no ``back_at`` and is measured up
+    to the latest reading of any sensor.
+    """
     return sensor_health.outages(_silver(spark, data_dir), min_seconds)
 
 
 def sensor_stuck_runs(spark: SparkSession, data_dir: str, *, min_readings: int = 20) -> DataFrame:
-    """Find sensors that froze on one value."""
+    """Find sensors that froze on one value.
+
+    Gives one row per run of at least ``min_readings`` distinct readings with that value. A pause does not
+    end a run; only another value does.
+    """
     return sensor_health.stuck_runs(_silver(spark, data_dir), min_readings)
 
 
 def sensor_spikes(spark: SparkSession, data_dir: str, *, limit: float = 4.0) -> DataFrame:
-    """Flag readings far from what their sensor reported in the ten minutes before."""
+    """Flag readings far from what their sensor reported in the ten minutes before.
+
+    ``score`` is the distance from the mean of those ten whole minutes in standard deviations. A reading
+    with fewer than ten readings before it, or only equal ones, is not scored.
+    """
     return sensor_health.spikes(_silver(spark, data_dir), limit=limit)
 
 
 def sensor_fault_model(
     spark: SparkSession, data_dir: str, *, store: str | None = None, limit: float = 4.0
 ) -> DataFrame:
-    """Learn and store what is normal for each kind of sensor, and score every sensor hour against it."""
+    """Learn and store what is normal for each kind of sensor, and score every sensor hour against it.
+
+    All bronze rows with an id and a time count. Each hour names its worst ``symptom``, and is a
+    ``likely_fault`` if that lies more than ``limit`` spreads from the norm.
+    """
     bronze = read_table(spark, data_dir, "sensor_readings")
     symptoms = materialize(sensor_faults.hourly_symptoms(bronze, _listed(spark, data_dir)))
     norms = publish(sensor_faults.learn_norms(symptoms), f"{store or new_workspace(spark)}/sensor_norms")
@@ -95,22 +135,38 @@ def sensor_fault_model(
 def stream_sensor_sessions(
     spark: SparkSession, data_dir: str, *, store: str | None = None, gap_seconds: int = 300
 ) -> DataFrame:
-    """Keep each sensor's periods of uninterrupted sending current, for uptime reports."""
+    """Keep each sensor's periods of uninterrupted sending current, for uptime reports.
+
+    A session ends at a pause longer than ``gap_seconds``. A late reading is never dropped: it extends a
+    session or joins two.
+    """
     job = Sessions(spark, store or new_workspace(spark), gap_seconds)
     return job.catch_up(stream_table(spark, data_dir, "sensor_readings"))
 
 
 def load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long readings take from the sensor to the load."""
+    """Estimate how long readings take from the sensor to the load.
+
+    All bronze rows with a time count. Gives one row per hour of loading; the quantiles are off by at most
+    0.05% in rank, and the count and maximum are exact.
+    """
     return load_stats.load_delays(read_table(spark, data_dir, "sensor_readings"))
 
 
 def active_sensors_approx(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Store a sketch of each minute's sensors, and estimate from those how many sent per period."""
+    """Store a sketch of each minute's sensors, and estimate from those how many sent per period.
+
+    Hours and days are answered from the minute sketches without the readings, with a standard error below
+    1%.
+    """
     sketches = load_stats.activity_sketches(_silver(spark, data_dir))
     return load_stats.active_sensors(publish(sketches, f"{store or new_workspace(spark)}/activity_sketches"))
 
 
 def chatty_sensors(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:
-    """Find the sensors that cause most of the volume."""
+    """Find the sensors that cause most of the volume.
+
+    Gives each sensor with at least ``min_share`` of all bronze rows that have an id. Such an id often
+    stands for many devices that were never configured.
+    """
     return load_stats.chatty_sensors(read_table(spark, data_dir, "sensor_readings"), min_share)

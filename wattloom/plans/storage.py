@@ -1,4 +1,7 @@
-"""Plans over the request log of the key-value service."""
+"""Plans over the request log of the key-value service.
+
+The log holds no responses. They follow from replaying the requests in ``seq`` order on an empty store.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +19,22 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every logged request the status and the value that the service would have answered."""
+    """Give every logged request the status and the value that the service would have answered.
+
+    A write gets 200. A read gets 200 or 404. A delete gets 400 if the id is absent and 500 if it succeeds,
+    which is a fault of the service that the replay keeps.
+    """
     return buckets.replay(_requests(spark, data_dir)).select("seq", "bucket_id", "status", "outcome", "body")
 
 
 def bucket_bulk_upsert(
     spark: SparkSession, data_dir: str, *, store: str | None = None, snapshot_at: str = "2024-12-02T10:00"
 ) -> DataFrame:
-    """Store a snapshot of the early writes, apply the later ones in bulk and show what changed."""
+    """Store a snapshot of the early writes, apply the later ones in bulk and show what changed.
+
+    Gives one row per id with its write of the highest ``seq``. ``action`` is ``inserted``, ``replaced`` or
+    ``kept``.
+    """
     puts, early = _requests(spark, data_dir).where(F.col("method") == "PUT"), F.col("ts") < instant(snapshot_at)
     snapshot = BucketSnapshot(spark, store or new_workspace(spark))
     snapshot.apply(puts.where(early), batch=0)
@@ -31,7 +42,10 @@ def bucket_bulk_upsert(
 
 
 def bucket_bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every id that was ever asked for in the store as it ends up."""
+    """Look up every id that was ever asked for in the store as it ends up.
+
+    Gives one row per id: 200 with its value, which may be empty, or 404.
+    """
     requests = _requests(spark, data_dir)
     return buckets.look_up(buckets.snapshot(requests), requests.where(F.col("method") == "GET"))
 
@@ -39,7 +53,11 @@ def bucket_bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_bulk_delete(
     spark: SparkSession, data_dir: str, *, store: str | None = None, snapshot_at: str = "2024-12-02T10:00"
 ) -> DataFrame:
-    """Store a snapshot, remove all ids that are deleted after it in bulk and report on each id."""
+    """Store a snapshot, remove all ids that are deleted after it in bulk and report on each id.
+
+    The ``outcome`` is ``deleted``, ``bad request`` for an id that was not there, or ``kept`` for one that
+    was not named.
+    """
     requests, early = _requests(spark, data_dir), F.col("ts") < instant(snapshot_at)
     snapshot = BucketSnapshot(spark, store or new_workspace(spark))
     snapshot.apply(requests.where(early), batch=0)
@@ -47,14 +65,22 @@ def bucket_bulk_delete(
 
 
 def bucket_state_stream(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
-    """Keep a durable copy of the store current from the stream of writes and deletes."""
+    """Keep a durable copy of the store current from the stream of writes and deletes.
+
+    Changes may arrive in any order: a write that comes late never revives an id that was deleted after it.
+    Gives one row per id that is present.
+    """
     return BucketState(spark, store or new_workspace(spark)).catch_up(stream_table(spark, data_dir, "storage_requests"))
 
 
 def request_metrics_stream(
     spark: SparkSession, data_dir: str, *, store: str | None = None, step_seconds: int = 10
 ) -> DataFrame:
-    """Keep request counts and durations by path, method and status current from the stream."""
+    """Keep request counts and durations by path, method and status current from the stream.
+
+    Gives one row per step and series. Requests that the store does not act on have a null status, and none
+    is dropped as late.
+    """
     job = RequestMetrics(spark, store or new_workspace(spark), step_seconds)
     return job.catch_up(stream_table(spark, data_dir, "storage_requests"))
 
@@ -66,20 +92,33 @@ def request_duration(spark: SparkSession, data_dir: str, *, step_seconds: int =
 
 
 def request_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count requests by status over time with each status's share of its endpoint, to locate errors."""
+    """Count requests by status over time with each status's share of its endpoint, to locate errors.
+
+    Gives one row per minute, path, method and status.
+    """
     return request_metrics.status_shares(buckets.with_status(_requests(spark, data_dir)))
 
 
 def request_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the service's error answers: which are clients' mistakes and which are successful deletes."""
+    """Explain the service's error answers: which are clients' mistakes and which are successful deletes.
+
+    Gives one row per path, method, status and ``cause``, with the requests and ids affected.
+    """
     return buckets.error_causes(_requests(spark, data_dir))
 
 
 def request_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the cumulative duration histogram that a metrics endpoint would have exposed."""
+    """Backfill the cumulative duration histogram that a metrics endpoint would have exposed.
+
+    Gives one counter per series, minute with traffic and upper bound. It counts all requests up to that
+    minute that took no longer than the bound.
+    """
     return request_metrics.duration_histogram(buckets.with_status(_requests(spark, data_dir)))
 
 
 def request_latency_quantiles(spark: SparkSession, data_dir: str, *, window_seconds: int = 300) -> DataFrame:
-    """Estimate median and tail durations per endpoint over time, beside the exact mean."""
+    """Estimate median and tail durations per endpoint over time, beside the exact mean.
+
+    Gives one row per window, path and method. The quantiles are off by at most 0.05% in rank.
+    """
     return request_metrics.latency_quantiles(_requests(spark, data_dir), window_seconds)

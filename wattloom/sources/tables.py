@@ -226,6 +226,14 @@ def publish(
     return table.read()
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The latest edition of a table that an earlier run published."""
+    folders = _current_folders(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.option("recursiveFileLookup", True).parquet(*(_folder_path(path, folder) for folder in folders))
+
+
 def read_sink(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """What a stream's file sink has committed, which may be nothing."""
     has_commits = files.find(spark, f"{path}/_spark_metadata/[0-9]*", r"/(\d+)(?:\.compact)?")
