@@ -112,6 +112,15 @@ def test_the_sweep_covers_signals_wholly_below_or_above_the_scale(spark):
     assert_rows(thresholds.sweep(measurements(spark, rows)), expected)
 
 
+def test_an_episode_outlasts_silence_and_ends_at_the_first_point_of_a_calm_stretch(spark):
+    values = [(0, 81.0), (0, 5.0), (10, 90.0), (11, 90.0), (30, 1.0), (31, 80.0), (50, 85.0)]
+    found = thresholds.episodes(measurements(spark, [("s", at(hours=hour), value) for hour, value in values]), 80)
+    assert_rows(
+        found,
+        [("s", START, at(hours=30), 3, 90.0, at(hours=10)), ("s", at(hours=50), None, 1, 85.0, at(hours=50))],
+    )
+
+
 def test_clipping_matches_a_plain_loop_on_the_sample(spark):
     assert_rows(signal_clipped_thresholds(spark, data_dir("sf0.01")), list(clipped_by_hand(sample_rows(spark))))
 

@@ -11,7 +11,9 @@ from wattloom.cli import main
 from wattloom.jobs.layers import CorrectedGold, FrozenGold, Silver
 from wattloom.jobs.raw_zone import RawArchive, quarantine_files, salvage_lines
 from wattloom.jobs.sensor_etl import REPORT_VIEW, SensorEtl
+from wattloom.operators.readings import reconcile_cycles
 from wattloom.sources.landing import LandingFolder, write_files
+from wattloom.sources.tables import Table
 from wattloom.streaming.readings import EtlStream
 
 FIRST = {
@@ -74,6 +76,8 @@ def test_cycles_load_each_settled_file_once_and_freeze_published_minutes(spark,
     assert_rows(etl.bronze.log.read().drop("processed_at"), [(*FIRST, 8), ("m1.json", 3), ("negative.json", 1)])
     assert rows_of(etl.bronze.rejected.read(), "file_name") == [("blank.json",), ("damaged.json",)]
     assert_rows(etl.gold.log.read(), [row[:2] for row in FROZEN])
+    cycles = rows_of(reconcile_cycles(etl.bronze.history()), "loaded_at", "bronze_rows", "gold_rows", "frozen_out")
+    assert cycles == [(at(minutes=3), 8, 2, 0), (at(minutes=5), 4, 2, 1)]
 
     etl.publish_report()
     in_order = [(sensor, f"{minute:%Y-%m-%d %H:%M:%S.%f}", *rest) for sensor, minute, *rest in FROZEN]
@@ -86,6 +90,18 @@ def test_cycles_load_each_settled_file_once_and_freeze_published_minutes(spark,
     assert_rows(etl.gold.means(), [*FROZEN, ("s4", at(120), 12.0, 1)])
 
 
+@pytest.mark.parametrize("late, means", [("freeze", FROZEN), ("correct", CORRECTED)])
+def test_cycles_carry_on_after_merging_their_logs_and_gold(spark, store, landing, monkeypatch, late, means):
+    monkeypatch.setattr(Table, "COMPACT_AT", 2)
+    etl = SensorEtl(spark, store, late)
+    for minute, files in enumerate([FIRST, {"nothing.json": "{}"}, SECOND]):
+        land(landing, files, minute)
+        etl.run_cycle(landing)
+    assert etl.bronze.log.batches() == etl.gold.rows.batches() == [1, 2]
+    assert sizes(etl) == [13, 4, 7, 4]
+    assert_rows(etl.gold.means(), means)
+
+
 def test_a_stop_before_any_write_is_recovered_although_new_files_came_meanwhile(spark, store, landing):
     land(landing, FIRST, minute=1)
     writes = ["bronze.rows", "bronze.log", "silver.rows", "silver.log", "gold.rows", "gold.log"]

@@ -24,6 +24,7 @@ from wattloom.plans import (
     storage_sql,
 )
 from wattloom.sources.datasets import stream_table
+from wattloom.sources.landing import LandingFolder
 from wattloom.sources.tables import Table
 from wattloom.streaming.ingest import RangeAlerts
 from wattloom.streaming.readings import MinuteMeans, Sessions
@@ -119,6 +120,14 @@ def test_a_minute_landed_across_a_restart_is_loaded_as_one_file(spark, store, tm
     assert_matches_sql(again, data_dir(SCALE), ingest_sql.MESSAGES_TO_GOLD)
 
 
+def test_archived_raw_minutes_are_restored_under_names_that_keep_their_minute(spark, store, tmp_path):
+    landed = ingest.ingest_messages_to_raw(spark, data_dir(SCALE), store=store)
+    main(["archive", "--landing", f"{store}/raw", "--by-minute", "--store", store])
+    main(["restore", "--store", store, "--folder", str(tmp_path / "restored")])
+    restored = LandingFolder(spark, str(tmp_path / "restored")).lines()
+    assert_rows(restored.selectExpr("substr(file_name, 6, 13)", "line"), rows_of(landed, "minute_key", "line"))
+
+
 def test_a_minute_closes_two_minutes_after_its_end_and_then_ignores_late_readings(spark, store, tmp_path):
     def send(*rows):
         readings(spark, list(rows)).write.mode("append").parquet(str(tmp_path / "sensor_readings.parquet"))

@@ -30,6 +30,15 @@ def test_a_repeated_batch_is_skipped(spark, store, frame):
     assert_rows(table.read(), [(0, 1), (1, 1)])
 
 
+def test_a_table_cannot_follow_one_that_it_has_overtaken(spark, store, frame):
+    source, follower = (Table(spark, f"{store}/{name}", SCHEMA) for name in ("source", "follower"))
+    source.append(frame((1, 1)))
+    assert follower.behind(source) == [0]
+    follower.append(frame((1, 1)), 9)
+    with pytest.raises(ValueError, match="is ahead of"):
+        follower.behind(source)
+
+
 def test_a_failed_write_leaves_nothing_visible_even_to_a_plain_reader(spark, store, frame):
     table = Table(spark, store, SCHEMA)
     table.append(frame((1, 1)))

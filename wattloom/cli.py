@@ -18,6 +18,7 @@ OPTION_HELP = {
     "data_dir": "the folder of the input tables",
     "store": "the folder in which the job keeps its tables",
     "landing": "the folder of the raw files",
+    "by_minute": "whether that folder is one that the ingest command writes",
     "every_seconds": "how often the stream looks for new input",
     "refresh_seconds": "the pause between two cycles",
     "buffer_minutes": "how long a file must be unchanged before it is loaded",

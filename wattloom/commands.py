@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.jobs.flow_deliveries import report_daily_flows
 from wattloom.jobs.grid_dumps import import_dumps
-from wattloom.jobs.layers import ErrorPolicy
+from wattloom.jobs.layers import Bronze, ErrorPolicy
 from wattloom.jobs.raw_zone import RawArchive
 from wattloom.jobs.sensor_etl import REFRESH_SECONDS, LatePolicy, SensorEtl
 from wattloom.jobs.sensor_lists import SensorRegistry
@@ -15,7 +15,7 @@ from wattloom.operators.flows import LOCAL_ZONE
 from wattloom.operators.messages import SENSOR_TOPIC
 from wattloom.operators.raw_lines import BUFFER_MINUTES
 from wattloom.sources.datasets import SCHEMAS, stream_table
-from wattloom.sources.landing import LandingFolder, MinuteFolder, read_files, read_sensor_lists, write_files
+from wattloom.sources.landing import LandingFolder, MinuteFolder, read_sensor_lists, write_files
 from wattloom.streaming.flows import HourlyFlows
 from wattloom.streaming.ingest import RangeAlerts, RawIngest, TopicHealth
 from wattloom.streaming.readings import DistinctReadings, EtlStream, LatestReadings, MinuteMeans, Sessions
@@ -35,6 +35,10 @@ STREAMS = {
 }
 
 
+def _landing_folder(spark: SparkSession, path: str, by_minute: bool) -> LandingFolder:
+    return MinuteFolder(spark, path) if by_minute else LandingFolder(spark, path)
+
+
 def ingest(spark: SparkSession, data_dir: str, store: str, topic: str = SENSOR_TOPIC, every_seconds: int = 10) -> None:
     """Land a topic's messages in STORE/raw. With an interval of 0, stop when caught up."""
     RawIngest(spark, store, topic).run(stream_table(spark, data_dir, "broker_messages"), every_seconds)
@@ -50,11 +54,8 @@ def load(
     late: LatePolicy = "freeze",
     on_error: ErrorPolicy = "file",
 ) -> DataFrame:
-    """Load settled raw files into bronze, silver and gold in cycles. With a refresh of 0, run one cycle.
-
-    Use --by-minute for a folder that the ingest command writes.
-    """
-    folder = (MinuteFolder if by_minute else LandingFolder)(spark, landing)
+    """Load settled raw files into bronze, silver and gold in cycles. With a refresh of 0, run one cycle."""
+    folder = _landing_folder(spark, landing, by_minute)
     etl = SensorEtl(spark, store, late, on_error)
     while True:
         etl.run_cycle(folder, buffer_minutes=buffer_minutes)
@@ -82,6 +83,11 @@ def report(spark: SparkSession, store: str) -> DataFrame:
     return SensorEtl.existing(spark, store).publish_report()
 
 
+def history(spark: SparkSession, store: str) -> DataFrame:
+    """Give the store's bronze readings with their load times, which the sensor queries take as sensor_readings."""
+    return Bronze(spark, store).history()
+
+
 def compact(spark: SparkSession, store: str) -> None:
     """Merge the small batches of the sensor layers. No load may be running on the store."""
     SensorEtl.existing(spark, store).compact()
@@ -93,9 +99,9 @@ def stream(spark: SparkSession, job: Literal[*STREAMS], data_dir: str, store: st
     job_type(spark, store).run(stream_table(spark, data_dir, source), every_seconds)
 
 
-def archive(spark: SparkSession, landing: str, store: str) -> None:
+def archive(spark: SparkSession, landing: str, store: str, by_minute: bool = False) -> None:
     """Pack a landing folder's files into the archive and verify them. The folder is left as it is."""
-    RawArchive(spark, store).add(read_files(spark, landing))
+    RawArchive(spark, store).add(_landing_folder(spark, landing, by_minute).files())
 
 
 def restore(spark: SparkSession, store: str, folder: str, hour: str | None = None) -> None:

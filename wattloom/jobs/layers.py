@@ -53,6 +53,12 @@ class Bronze:
             self.rows.append(accepted.hint("rebalance", "file_name"))
         self.complete_log(at)
 
+    def history(self) -> DataFrame:
+        """All readings with their ``loaded_at``, in the form of the ``sensor_readings`` input table."""
+        loads = self.log.read().selectExpr("file_name", "processed_at AS loaded_at")
+        rows = self.rows.read()
+        return join_lookup(rows, loads, ["file_name"]).select(*rows.columns, "loaded_at")
+
     def not_rejected(self, files: DataFrame) -> DataFrame:
         """Leave out files that were rejected and have not changed since; repaired ones get another try."""
         hopeless = self.rejected.read()

@@ -62,9 +62,19 @@ def sweep(measurements: DataFrame) -> DataFrame:
 
 
 def episodes(measurements: DataFrame, threshold: float, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Runs of consecutive points above the threshold. An episode ends at the next point below it."""
-    points = measurements.groupBy("signal_id", "ts").agg(F.max("value").alias("value"))
-    found = runs(points, "signal_id", time_slot("ts", chunk_seconds), F.col("value") > threshold, F.col("state"))
+    """Runs of consecutive points above the threshold. An episode ends at the next point that is not.
+
+    Outliers are rare, and a chunk without any can only end an episode, so it is reduced to one point.
+    """
+    key, is_outlier = ["signal_id", "chunk"], F.col("value") > threshold
+    chunked = measurements.withColumn("chunk", time_slot("ts", chunk_seconds))
+    eventful = materialize(chunked.where(is_outlier).select(*key, F.lit(True).alias("eventful")).distinct())
+    points = (
+        join_lookup(chunked, eventful, key, "left")
+        .groupBy(*key, F.when(F.col("eventful"), F.col("ts")).alias("own_ts"))
+        .agg(F.min("ts").alias("ts"), F.max("value").alias("value"))
+    )
+    found = runs(points, "signal_id", F.col("chunk"), is_outlier, F.col("state"))
     return found.selectExpr(
         "signal_id", "first_ts AS started_at", "next_ts AS ended_at", "points", "peak_value", "peak_ts AS peak_at"
     )

@@ -52,8 +52,8 @@ def gold_report_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_minute_backfill(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Replace the stored one-minute means by those of the whole history.
 
-    Use it to start a store or to repair one. Gives one row per sensor and minute that has readings, however
-    late they were loaded.
+    Gives one row per sensor and minute that has readings, however late they were loaded. Later loads can
+    be added to the same store with ``gold_late_merge``.
     """
     gold = CorrectedGold(spark, store or new_workspace(spark))
     gold.rebuild(_silver(spark, data_dir))

@@ -50,12 +50,20 @@ class LandingFolder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._as_lines(reader.text(self.path))
 
+    def files(self) -> DataFrame:
+        """``file_name``, ``modified_at`` and the ``content`` bytes of every file that has any, whatever its name."""
+        files = self.spark.read.format("binaryFile").load(self.path)
+        return files.select(self._part_name().alias("file_name"), _modified_at(), "content")
+
     def _as_lines(self, text: DataFrame) -> DataFrame:
         return text.select(self._file_name().alias("file_name"), _modified_at(), F.col("value").alias("line"))
 
     def _file_name(self) -> Column:
         return _own_name()
 
+    def _part_name(self) -> Column:
+        return _own_name()
+
 
 class MinuteFolder(LandingFolder):
     """The folder that the ingest stream writes. All parts of an arrival minute count as one file."""
@@ -67,19 +75,20 @@ class MinuteFolder(LandingFolder):
         return parts.agg(F.min("started_at").alias("started_at"), F.max("modified_at").alias("modified_at"))
 
     def _file_name(self) -> Column:
-        minute = F.substring_index(F.substring_index("_metadata.file_path", "minute_key=", -1), "/", 1)
-        return F.concat(F.lit("msgs_"), minute, F.lit(RAW_SUFFIX))
+        return F.concat(self._stem(), F.lit(RAW_SUFFIX))
 
+    def _part_name(self) -> Column:
+        return F.concat(self._stem(), F.lit("_"), _own_name(), F.lit(RAW_SUFFIX))
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``modified_at`` and the ``content`` bytes of every file that has any."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(_own_name().alias("file_name"), _modified_at(), "content")
+    def _stem(self) -> Column:
+        minute = F.substring_index(F.substring_index("_metadata.file_path", "minute_key=", -1), "/", 1)
+        return F.concat(F.lit("msgs_"), minute)
 
 
 def read_sensor_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Files that each hold one sensor list, which counts as published when the file was last changed."""
-    return read_files(spark, folder).select(
+    files = LandingFolder(spark, folder).files()
+    return files.select(
         F.xxhash64("file_name", "modified_at").alias("list_id"),
         F.col("modified_at").alias("published_at"),
         F.col("content").cast("string").alias("doc"),

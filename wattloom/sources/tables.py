@@ -59,8 +59,10 @@ class Table:
 
     def behind(self, source: "Table") -> list[int]:
         """The batches of ``source`` that this table, which follows its numbering, still lacks."""
-        first = self.next_batch()
-        return [batch for batch in source.batches() if batch >= first]
+        reached, offered = self.next_batch() - 1, source.batches()
+        if reached > max(offered, default=-1):
+            raise ValueError(f"{self.path} is ahead of {source.path}, so it was built from something else")
+        return [batch for batch in offered if batch > reached]
 
     def scan(self) -> DataFrame:
         """Stored rows with their ``batch`` and partition columns, on which filters skip folders."""
