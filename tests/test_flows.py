@@ -75,7 +75,7 @@ def test_the_feed_audit_counts_seconds_once_and_checks_the_reported_net(spark):
 
 def test_balancing_advice_names_the_shortest_storage_that_covers_half_of_the_imports(spark):
     summer = 24 * 180
-    nets = {1: {0: 10, 1: -6}, 2: {0: 10, 1: -1, summer: -5}, 3: {0: 10, summer: -4}}
+    nets = {1: {0: 10, 1: -6}, 2: {0: 10, 1: -1, summer: -5}, 3: {0: 10, 1: -np.inf, summer: -4}}
     rows = [(area, at(hours=hour), float(net)) for area in nets for hour, net in nets[area].items()]
     advice = flow_insights.balancing_advice(
         spark.createDataFrame(rows, "area_id LONG, hour_start TIMESTAMP, net_mwh DOUBLE")

@@ -6,7 +6,7 @@ Windows here run over daily or hourly totals, so the calendar bounds their size,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.numbers import add_up, or_zero, pearson
+from wattloom.functions.numbers import add_up, is_finite, or_zero, pearson
 from wattloom.functions.time import local_date, local_hour, season
 from wattloom.operators.flows import EXPORTS, IMPORTS, LOCAL_ZONE, NEIGHBOURS, daily_figures
 
@@ -146,10 +146,12 @@ def balancing_advice(hourly: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
     Daily storage covers a day's import hours from that day's export hours. Seasonal storage shares out
     the exports left on all days over the imports left on all days. Both are taken to be lossless.
+    Hours without a finite net are left out.
     """
     net, zero, area = F.col("net_mwh"), F.lit(0.0), Window.partitionBy("area_id")
     seasons = (
-        hourly.groupBy("area_id", local_date("hour_start", zone).alias("day"))
+        hourly.where(is_finite(net))
+        .groupBy("area_id", local_date("hour_start", zone).alias("day"))
         .agg(F.sum(F.greatest(net, zero)).alias("deficit"), F.sum(F.greatest(-net, zero)).alias("surplus"))
         .withColumn("shifted", F.least("deficit", "surplus"))
         .groupBy("area_id", season("day").alias("season"))

@@ -98,6 +98,7 @@ def fill_gaps(gold: DataFrame, max_missing: int = 5) -> DataFrame:
     by_minute = Window.partitionBy("sensor_id").orderBy("minute_window")
     mean, step, distance = F.col("avg_temperature"), F.col("step"), F.col("distance")
     steps = F.sequence(F.lit(0), F.when(distance <= max_missing + 1, distance - 1).otherwise(0).cast("int"))
+    on_line = (mean * (distance - step) + F.col("next_mean") * step) / distance
     return (
         gold.withColumns(
             {
@@ -109,7 +110,7 @@ def fill_gaps(gold: DataFrame, max_missing: int = 5) -> DataFrame:
         .select(
             "sensor_id",
             add_seconds("minute_window", step * MINUTE).alias("minute_window"),
-            F.when(step == 0, mean).otherwise(mean + (F.col("next_mean") - mean) * step / distance).alias("value"),
+            F.when(step == 0, mean).otherwise(on_line).alias("value"),
             (step > 0).alias("filled"),
         )
     )

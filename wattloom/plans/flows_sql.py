@@ -210,7 +210,7 @@ WITH {FLOWS},
 hours AS (SELECT area_id, day, sum(net) AS net FROM flows GROUP BY area_id, day, date_trunc('hour', hour_start)),
 days AS (
     SELECT area_id, day, sum(if(net > 0, net, 0)) AS deficit, sum(if(net < 0, -net, 0)) AS surplus
-    FROM hours GROUP BY ALL
+    FROM hours WHERE isfinite(net) GROUP BY ALL
 ),
 areas AS (
     SELECT area_id, sum(greatest(deficit - surplus, 0)) AS need, sum(greatest(surplus - deficit, 0)) AS spare
