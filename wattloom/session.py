@@ -1,6 +1,6 @@
 """Session settings, shared scratch space and lineage cuts."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -30,6 +30,8 @@ SETTINGS = {
     # Opening a file is priced at 4 MiB by default, which makes hundreds of tasks of a few MiB of raw files.
     "spark.sql.files.openCostInBytes": "256k",
 }
+SCRATCH_VARIABLE = "WATTLOOM_SCRATCH_DIR"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,25 +44,39 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def new_workspace(spark: SparkSession) -> str:
-    """Name a fresh folder inside the shared folder that ``spark.checkpoint.dir`` points to."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattloom-"))
-        root = context.getCheckpointDir()
+    """Name a fresh folder inside the shared folder that ``spark.checkpoint.dir`` points to.
+
+    Where a session has none, the folder in ``WATTLOOM_SCRATCH_DIR`` serves, and failing that the warehouse.
+    """
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or os.environ.get(SCRATCH_VARIABLE)
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    )
     return f"{root.rstrip('/')}/wattloom-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to shared scratch space.
 
-    The copy outlives any executor, and its file sizes tell Spark whether it may be broadcast.
+    The copy outlives any executor, and its file sizes tell Spark whether it may be broadcast. Nothing needs the
+    shuffles that led to it again, so their files are released at once.
     """
-    path = new_workspace(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_workspace(spark)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(scan: DataFrame) -> DataFrame:
