@@ -25,6 +25,7 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence
 
 MAX_SOURCES = 100_000
 _FEISTEL_ROUNDS = 4
+_SHARDS_PER_GROUP = 64
 _WORD_AND_SPACE = rf"{WORD_PATTERN}[\x20\x09-\x0D]*"
 _ROW = ["doc_id", "content", "source_no", "start", "size"]
 
@@ -163,18 +164,20 @@ def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
 def shard_counts(shard: int, quotas: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
     """How many slots each source has before a shard, and in it.
 
-    The range of shards is halved down to this one, and each first half draws its slots from what both have. Every
-    task repeats the same draws, so shards need nothing from each other and all quotas are met.
+    The shards of a group draw their slots one after the other from what the group has left, so all quotas are met.
+    Groups get their share from larger groups in the same way. A task repeats the few draws that lead to its shard,
+    and so needs nothing from other tasks.
     """
-    before, first, end = np.zeros_like(quotas), 0, math.ceil(quotas.sum() / layout.shard_blocks)
-    while end - first > 1:
-        middle = (first + end) // 2
-        random = np.random.default_rng([layout.seed, first, end])
-        drawn = _multinomial_within(random, (middle - first) * layout.shard_blocks, quotas)
-        if shard < middle:
-            quotas, end = drawn, middle
-        else:
-            before, quotas, first = before + drawn, quotas - drawn, middle
+    before, span = np.zeros_like(quotas), 1
+    while span * _SHARDS_PER_GROUP * layout.shard_blocks < quotas.sum():
+        span *= _SHARDS_PER_GROUP
+    while span:
+        group, place = divmod(shard // span, _SHARDS_PER_GROUP)
+        random, drawn = np.random.default_rng([layout.seed, span, group]), 0
+        for _ in range(place + 1):
+            before, quotas = before + drawn, quotas - drawn
+            drawn = _multinomial_within(random, min(span * layout.shard_blocks, quotas.sum()), quotas)
+        quotas, span = drawn, span // _SHARDS_PER_GROUP
     return before, quotas
 
 
@@ -223,7 +226,7 @@ def _slots(spark: SparkSession, sizes: np.ndarray, words: np.ndarray, layout: La
             block[full] = permute(index[full], full_blocks[source[full]], keys[full])
             yield {
                 "shard": np.full(len(source), shard),
-                "slot": np.random.default_rng([layout.seed, shard]).permutation(len(source)),
+                "slot": np.random.default_rng([layout.seed, 0, shard]).permutation(len(source)),
                 "source_no": source,
                 "epoch": epoch,
                 "block": block,
