@@ -180,14 +180,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature under which the labels are likeliest. A prior around 1 keeps it finite when none is missed."""
-
-    def loss(log_temperature: float) -> float:
-        scaled = logits / np.exp(log_temperature)
-        surprise = np.logaddexp.reduce(scaled, axis=1) - scaled[np.arange(len(labels)), labels]
-        return surprise.sum() + 2 * log_temperature**2
-
-    return float(np.exp(min(np.linspace(-3, 3, 121), key=loss)))
+    """The temperature at which the mean score equals the accuracy, counting one more hit and one more miss."""
+    accuracy = (np.sum(logits.argmax(axis=1) == labels) + 1) / (len(labels) + 2)
+    candidates = np.geomspace(0.05, 20, 241).tolist()
+    return min(candidates, key=lambda candidate: abs(_softmax(logits / candidate).max(axis=1).mean() - accuracy))
 
 
 def _threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
