@@ -25,14 +25,15 @@ from wattloom.session import materialize
 class Supervision:
     """How a model is fitted.
 
-    Up to ``max_terms`` terms of ``min_precision`` are mined from at most ``max_labelled`` labelled documents. The
-    classifier is trained on at most ``max_rows`` documents, labelled or not. The label model counts all of them.
+    Up to ``max_terms`` terms that are ``min_ratio`` times as frequent in toxic texts are mined from at most
+    ``max_labelled`` labelled documents. The classifier is trained on at most ``max_rows`` documents, labelled or not.
+    The label model counts all of them.
     """
 
     panel: Panel = ENGLISH
     max_labelled: int = 10_000
     max_terms: int = 2_000
-    min_precision: float = 0.9
+    min_ratio: float = 6.0
     max_rows: int = 50_000
     steps: int = 300
     shrinkage: float = 1.0
@@ -71,7 +72,7 @@ def rate_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``votes``, ``terms``, ``score`` and ``predicted`` to other documents, replacing namesakes, with no shuffle."""
+    """Add ``votes``, ``terms``, ``score`` and ``predicted`` to any documents, replacing namesakes, with no shuffle."""
     return _with_score(with_votes(docs, model.panel), model)
 
 
@@ -80,12 +81,12 @@ def _extend_panel(texts: DataFrame, labels: DataFrame, supervision: Supervision)
     if not len(chosen):
         return supervision.panel
     examples = texts.join(F.broadcast(texts.sparkSession.createDataFrame(chosen.combine_chunks())), "doc_id")
-    return with_mined_lexicons(supervision.panel, examples, supervision.max_terms, supervision.min_precision)
+    return with_mined_lexicons(supervision.panel, examples, supervision.max_terms, supervision.min_ratio)
 
 
 def _fit(voted: DataFrame, panel: Panel, supervision: Supervision) -> ToxicityModel:
     voters = len(panel.names)
-    patterns = voted.groupBy("votes", "toxic").count().toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
+    patterns = voted.groupBy("votes", "toxic").count().toArrow().sort_by("toxic").sort_by("votes")
     votes, counts = _vote_matrix(patterns, voters), patterns["count"].to_numpy()
     label_model = fit_label_model(votes, counts, _labels(patterns), guesses=votes[:, 0])
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattloom.llm.arrays import binary_array, unpack
 from wattloom.llm.batches import Columns, annotate
-from wattloom.llm.words import is_letter
+from wattloom.llm.words import is_letter, split_words
 from wattloom.session import materialize
 
 # Common English abuse by kind. A term that ends in * stands for every word that starts so.
@@ -31,8 +31,8 @@ PATTERNS = {
     "shouting": r"(?:[A-Z]{3,}[!?,.]* ){4}",
     "exclaiming": r"[!?]{3}",
 }
-# Each of these is a voter that fires on so many words from the lexicons. Silence of the first speaks for a text.
-HIT_COUNTS = (1, 2, 4)
+# Voters on all lexicons together: how many words must be hits, and what share of the text's words.
+AMOUNTS = {"any_hit": (1, 0), "two_hits": (2, 0), "many_hits": (4, 0), "recurring": (1, 0.002), "dense": (1, 0.01)}
 MAX_VOTERS = 20
 _STEM_LENGTHS = (4, 5, 6)
 _WORD = r"[\p{L}\p{M}]+"
@@ -53,7 +53,7 @@ class Panel:
     @property
     def names(self) -> list[str]:
         """All voters."""
-        return [*(f"{count}_hits" for count in HIT_COUNTS), *self.lexicons, *self.patterns]
+        return [*AMOUNTS, *self.lexicons, *self.patterns]
 
     @property
     def terms(self) -> list[str]:
@@ -77,11 +77,13 @@ def with_votes(docs: DataFrame, panel: Panel) -> DataFrame:
     def vote(texts: pa.Array) -> Columns:
         texts = texts.fill_null("")
         votes, terms = np.zeros(len(texts), np.int64), [[] for _ in range(len(texts))]
-        for row, words in enumerate(_spaced_words(texts) if term_votes else []):
+        spaced, sizes = _spaced_words(texts)
+        for row, words in enumerate(spaced if term_votes else []):
             if hits := list(matcher.iter(words)):
                 terms[row] = sorted({number for _, number in hits})
-                places = {words.rfind(" ", 0, end) for end, _ in hits}
-                votes[row] = sum(bits[f"{count}_hits"] for count in HIT_COUNTS if len(places) >= count)
+                hit = len({words.rfind(" ", 0, end) for end, _ in hits})
+                for name, (least, share) in AMOUNTS.items():
+                    votes[row] |= bits[name] * (hit >= max(least, share * sizes[row]))
                 for number in terms[row]:
                     votes[row] |= term_votes[number]
         for name, pattern in panel.patterns.items():
@@ -91,11 +93,11 @@ def with_votes(docs: DataFrame, panel: Panel) -> DataFrame:
     return annotate(docs, vote, "votes BIGINT, terms ARRAY<INT>", "text")
 
 
-def with_mined_lexicons(panel: Panel, examples: DataFrame, max_terms: int, min_precision: float) -> Panel:
-    """Add lexicons of the words, and of the stems of each length, that mark ``toxic`` examples in any language.
+def with_mined_lexicons(panel: Panel, examples: DataFrame, max_terms: int, min_ratio: float) -> Panel:
+    """Add lexicons of the words and stems that mark ``toxic`` examples, in whatever language.
 
-    A term needs ``min_precision``, and more evidence than the best of so many words would have by chance. The
-    ``max_terms`` with the most evidence are taken.
+    A term must be ``min_ratio`` times as frequent there as elsewhere, and is strong from the square of that. It needs
+    more evidence than the best of so many words would have by chance; the ``max_terms`` with the most are taken.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     # Copies mostly agree in their lowest word hashes, and should testify only once.
@@ -112,19 +114,21 @@ def with_mined_lexicons(panel: Panel, examples: DataFrame, max_terms: int, min_p
     if share in (None, 0, 1):
         return panel
 
-    forms = [F.struct(F.lit("mined_words").alias("lexicon"), F.col("word").alias("term"))]
+    forms = [F.struct(F.lit("words").alias("form"), F.col("word").alias("term"))]
     for length in _STEM_LENGTHS:
         stem = F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
-        forms.append(F.struct(F.lit(f"mined_stems_{length}").alias("lexicon"), stem.alias("term")))
+        forms.append(F.struct(F.lit("stems").alias("form"), stem.alias("term")))
     hits, uses = F.sum("hits"), F.sum("uses")
     misses = uses - hits
     evidence = hits * F.log(hits / uses / share) + F.zeroifnull(misses * F.log(misses / uses / (1 - share)))
+    strength = F.when(hits / share >= min_ratio**2 * misses / (1 - share), "strong_")
+    strength = strength.when(hits / share >= min_ratio * misses / (1 - share), "weak_")
     best = (
         counts.select("hits", "uses", F.inline(F.array(*forms)))
         .dropna()
-        .groupBy("lexicon", "term")
-        .agg(F.round(evidence, 6).alias("evidence"), (hits / uses).alias("precision"))
-        .where((F.col("precision") >= max(min_precision, share)) & (F.col("evidence") >= math.log(distinct)))
+        .groupBy("form", "term")
+        .agg(F.round(evidence, 6).alias("evidence"), F.concat(strength, "form").alias("lexicon"))
+        .where(F.isnotnull("lexicon") & (F.col("evidence") >= math.log(distinct)))
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
@@ -134,9 +138,10 @@ def with_mined_lexicons(panel: Panel, examples: DataFrame, max_terms: int, min_p
     return replace(panel, lexicons={**panel.lexicons, **mined})
 
 
-def _spaced_words(texts: pa.Array) -> list[str]:
-    """The texts in lower case, with spaces around them and in place of everything but letters."""
+def _spaced_words(texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The texts in lower case, with spaces around them and in place of all but letters; and their numbers of words."""
     data, bounds = unpack(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_NON_LETTER, " "))
     space = np.uint8(ord(" "))
     letters = binary_array((data - space) * is_letter(data) + space, bounds)
-    return [f" {words.decode(errors='replace')} " for words in letters.to_numpy(False)]
+    spaced = [f" {words.decode(errors='replace')} " for words in letters.to_numpy(False)]
+    return spaced, np.diff(split_words(letters).bounds)
