@@ -125,14 +125,38 @@ def test_clipping_matches_a_plain_loop_on_the_sample(spark):
     assert_rows(signal_clipped_thresholds(spark, data_dir("sf0.01")), list(clipped_by_hand(sample_rows(spark))))
 
 
-def test_clipping_across_tasks_matches_a_plain_loop(spark):
+def test_clipping_matches_a_plain_loop_on_flat_tailed_and_offset_signals(spark):
     noise = np.random.default_rng(6).uniform(0, 2, 300).round(1).tolist()
     signals = {"flat": [0.1] * 7, "tails": [*noise, 30.0, -400.0, 9e3], "offset": [1e7 + value for value in noise]}
     rows = [(signal, START, value) for signal, values in signals.items() for value in values]
-    found = thresholds.clipped_thresholds(measurements(spark, rows), max_values_per_row=0)
+    found = thresholds.clipped_thresholds(measurements(spark, rows))
     assert_rows(found, list(clipped_by_hand(rows)))
 
 
+def test_a_signal_whose_moments_overflow_keeps_its_row(spark):
+    rows = [("huge", START, value) for value in (1e308, 1e308, -1e308, 1.5e308)] + [("flat", START, 2.0)]
+    found = thresholds.clipped_thresholds(measurements(spark, rows))
+    assert rows_of(found, "signal_id", "kept", "discarded", "rounds") == [("flat", 1, 0, 0), ("huge", 4, 0, 0)]
+
+
+def test_a_hot_signal_day_is_thinned_in_many_lanes_exactly_as_one_walk_would(spark):
+    chance = np.random.default_rng(0)
+    seconds = np.arange(43_200)
+    values = 6 * np.sin(seconds / 3_000) + chance.normal(0, np.where(seconds < 25_000, 0.3, 3))
+    points = measurements(spark, [("hot", at(2 * second), value) for second, value in enumerate(values.tolist())])
+    lanes = series.chart_lanes(points, 4.0).groupBy("lane").count()
+    assert max(size for _, size in lanes.collect()) < len(values) / 10
+
+    starts, low, high = [], np.inf, -np.inf
+    for index, value in enumerate(values):
+        low, high = min(low, value), max(high, value)
+        if not starts or high - low > 4:
+            starts.append(index)
+            low = high = value
+    ends = {*starts, *(start - 1 for start in [*starts[1:], len(values)])}
+    assert_rows(series.thin_for_chart(points), [("hot", at(2 * index), float(values[index])) for index in ends])
+
+
 @pytest.mark.parametrize("rows_per_batch", [7, 10_000])
 def test_thinned_days_stay_within_the_tolerance_and_the_point_budget(spark, rows_per_batch):
     session = spark.newSession()

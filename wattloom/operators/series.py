@@ -5,7 +5,7 @@ from math import gcd
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import is_finite
@@ -14,6 +14,7 @@ from wattloom.functions.time import DAY, HOUR, MINUTE, Instant, floor_time, in_p
 ZOOM_SECONDS = (15 * MINUTE, HOUR, 6 * HOUR, DAY)
 # The stretch of one signal that is sorted in one place by the order-dependent operators.
 CHUNK_SECONDS = 3 * HOUR
+_CHART_CHUNK_SECONDS = 10 * MINUTE
 
 
 def usable(measurements: DataFrame) -> DataFrame:
@@ -74,14 +75,14 @@ def thin_for_chart(measurements: DataFrame, tolerance: float = 4.0) -> DataFrame
     """The points a line chart needs to pass within ``tolerance`` of all points, per signal and UTC day.
 
     Each day is cut into the fewest stretches whose values span at most the tolerance, and the ends of
-    every stretch are kept. Where a stretch ends depends on where it began, so the points are streamed
-    in sorted order through a small loop that holds only the current stretch's bounds.
+    every stretch are kept. Where a stretch ends depends on where it began, so the points of each
+    of the ``chart_lanes`` are streamed in order through a small loop that holds only the current bounds.
     """
 
     def ends_of_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high, held_back = 0.0, 0.0, None
         for batch in filter(len, batches):
-            opens = batch["opens_day"].to_numpy(zero_copy_only=False).tolist()
+            opens = batch["opens"].to_numpy(zero_copy_only=False).tolist()
             for index, value in enumerate(batch["value"].to_numpy().tolist()):
                 if opens[index] or value - low > tolerance or high - value > tolerance:
                     opens[index], low, high = True, value, value
@@ -95,11 +96,41 @@ def thin_for_chart(measurements: DataFrame, tolerance: float = 4.0) -> DataFrame
         if held_back is not None:
             yield held_back
 
-    in_day = Window.partitionBy("signal_id", "day").orderBy("ts")
+    lane = ["signal_id", "day", "lane"]
     points = (
-        mean_points(measurements)
-        .withColumn("day", time_slot("ts", DAY))
-        .withColumn("opens_day", F.row_number().over(in_day) == 1)
-        .sortWithinPartitions("signal_id", "day", "ts")
+        chart_lanes(mean_points(measurements), tolerance)
+        .withColumn("opens", F.col("jump") | (F.row_number().over(Window.partitionBy(*lane).orderBy("ts")) == 1))
+        .sortWithinPartitions(*lane, "ts")
+        .select("signal_id", "ts", "value", "opens")
+    )
+    return points.mapInArrow(ends_of_stretches, points.schema).drop("opens")
+
+
+def chart_lanes(points: DataFrame, tolerance: float) -> DataFrame:
+    """The points that can matter to thinning, found chunk by chunk, in lanes that can be walked apart.
+
+    A chunk that spans at most the tolerance holds at most one cut. That falls just before a new extreme
+    of the chunk, so only those, the points before them and the extremes of what follows are needed.
+    A ``jump`` beyond the tolerance always cuts, so what lies between a chunk's first and last jump gets
+    a lane of its own. The rest of a day shares the null lane.
+    """
+    value, chunk = F.col("value"), Window.partitionBy("signal_id", "chunk")
+    forward, backward = chunk.orderBy("ts"), chunk.orderBy(F.desc("ts"))
+    passed = (Window.unboundedPreceding, -1)
+
+    def is_new_extreme(direction: WindowSpec) -> Column:
+        before = direction.rowsBetween(*passed)
+        return F.coalesce(~value.between(F.min(value).over(before), F.max(value).over(before)), F.lit(True))
+
+    is_wide = F.max(value).over(chunk) - F.min(value).over(chunk) > tolerance
+    jump = F.coalesce(F.abs(value - F.lag(value).over(forward)) > tolerance, F.lit(False))
+    return (
+        points.withColumns({"chunk": time_slot("ts", _CHART_CHUNK_SECONDS), "day": time_slot("ts", DAY)})
+        .withColumns({"jump": jump, "needed": is_new_extreme(forward) | is_wide})
+        .withColumn("needed", F.col("needed") | F.lead("needed", default=True).over(forward))
+        .withColumn("lane", F.when(F.bool_or("jump").over(forward), F.col("chunk")))
+        .withColumn("needed", F.col("needed") | is_new_extreme(backward))
+        .withColumn("lane", F.when(F.bool_or("jump").over(backward.rowsBetween(*passed)), F.col("lane")))
+        .where("needed")
+        .select(*points.columns, "day", "lane", "jump")
     )
-    return points.mapInArrow(ends_of_stretches, points.schema).drop("day", "opens_day")

@@ -2,11 +2,10 @@
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.numbers import is_finite
 from wattloom.functions.time import time_slot, utc_date
 from wattloom.operators.ordered import runs
 from wattloom.operators.series import CHUNK_SECONDS
@@ -80,71 +79,37 @@ def episodes(measurements: DataFrame, threshold: float, chunk_seconds: int = CHU
     )
 
 
-def clipped_thresholds(measurements: DataFrame, sigmas: float = 3.0, max_values_per_row: int = 50_000) -> DataFrame:
+def clipped_thresholds(measurements: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Each signal's mean plus ``sigmas`` deviations, after discarding values beyond that until none are.
 
-    Signals with at most ``max_values_per_row`` distinct values are clipped to the end in one step.
-    Wider ones stay spread over the cluster and take one aggregation per pass.
+    The values still in play form an interval, so a round is one aggregation that stores an interval per
+    unsettled signal. A signal whose moments overflow can discard nothing, and is settled as it is.
     """
+    if sigmas < 1:
+        raise ValueError("with sigmas below 1, a round could discard every value")
+    value, mean, reach = F.col("value"), F.col("mean"), sigmas * F.col("deviation") + _CLIP_SLACK
+    is_settled = ~is_finite("deviation") | ((F.col("low") >= mean - reach) & (F.col("high") <= mean + reach))
+    narrowed = [F.greatest("low", mean - reach).alias("low"), F.least("high", mean + reach).alias("high")]
+
     histogram = materialize(measurements.groupBy("signal_id", "value").agg(F.count("*").alias("n")))
-    extents = histogram.groupBy("signal_id").agg(
-        F.count("*").alias("bins"), F.sum("n").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    wide = materialize(extents.where(F.col("bins") > max_values_per_row).drop("bins"))
-    settled = [_clip_within_rows(histogram.join(wide, "signal_id", "left_anti"), sigmas)]
-    settled += _clip_across_tasks(histogram, wide, sigmas)
-    return reduce(DataFrame.unionByName, settled).select(
+    left, rounds = histogram.withColumn("size", F.lit(None).cast("long")), []
+    while True:
+        moments = materialize(_weighted_moments(left).withColumn("size", F.coalesce("size", "kept")))
+        rounds.append(moments.where(is_settled).withColumn("rounds", F.lit(len(rounds))))
+        active = moments.where(~is_settled).select("signal_id", "size", *narrowed)
+        if active.isEmpty():
+            break
+        left = join_lookup(histogram, active, ["signal_id"]).where(value.between(F.col("low"), F.col("high")))
+    return reduce(DataFrame.unionByName, rounds).select(
         "signal_id",
         "kept",
         (F.col("size") - F.col("kept")).alias("discarded"),
-        F.col("passes").alias("rounds"),
-        F.col("mean").alias("mean_value"),
-        (F.col("mean") + sigmas * F.col("deviation")).alias("threshold"),
+        "rounds",
+        mean.alias("mean_value"),
+        (mean + sigmas * F.col("deviation")).alias("threshold"),
     )
 
 
-def _clip_within_rows(histogram: DataFrame, sigmas: float) -> DataFrame:
-    def clip(values: np.ndarray, counts: np.ndarray) -> tuple[int, int, float, float]:
-        passes = 0
-        while True:
-            mean = values[0] + np.average(values - values[0], weights=counts)
-            deviation = np.sqrt(np.average((values - mean) ** 2, weights=counts))
-            beyond = np.abs(values - mean) > sigmas * deviation + _CLIP_SLACK
-            if not beyond.any():
-                return counts.sum(), passes, mean, deviation
-            values, counts, passes = values[~beyond], counts[~beyond], passes + 1
-
-    @F.pandas_udf("kept BIGINT, passes INT, mean DOUBLE, deviation DOUBLE")
-    def clip_each(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, counts), columns=["kept", "passes", "mean", "deviation"])
-
-    return (
-        histogram.groupBy("signal_id")
-        .agg(F.sum("n").alias("size"), F.collect_list(F.struct("value", "n")).alias("bins"))
-        .withColumn("clipped", clip_each("bins.value", "bins.n"))
-        .select("signal_id", "size", "clipped.*")
-    )
-
-
-def _clip_across_tasks(histogram: DataFrame, active: DataFrame, sigmas: float) -> list[DataFrame]:
-    """The values still in play form an interval, so a pass only has to store that interval per signal."""
-    value, n, mean = F.col("value"), F.col("n"), F.col("mean")
-    reach = sigmas * F.col("deviation") + _CLIP_SLACK
-    is_settled = (F.col("low") >= mean - reach) & (F.col("high") <= mean + reach)
-    narrowed = [F.greatest("low", mean - reach).alias("low"), F.least("high", mean + reach).alias("high")]
-    settled = []
-    while not active.isEmpty():
-        left = join_lookup(histogram, active, ["signal_id"]).where(value.between(F.col("low"), F.col("high")))
-        moments = materialize(_weighted_moments(left))
-        settled.append(
-            moments.where(is_settled).select(
-                "signal_id", "size", "kept", F.lit(len(settled)).alias("passes"), "mean", "deviation"
-            )
-        )
-        active = moments.where(~is_settled).select("signal_id", "size", *narrowed)
-    return settled
-
-
 def _weighted_moments(histogram: DataFrame) -> DataFrame:
     """Spark's stable variance takes no weights, so values of equal count are pooled afterwards."""
     weight, centre = F.col("weight"), F.col("centre")
