@@ -64,3 +64,13 @@ def test_overlap_estimates_hold_for_communities_larger_than_their_sketches(spark
     found = rows_of(overlap.estimated_overlap(overlap.user_sketches(a.union(b).union(c))))
     for row, exact in zip(found, [(100_000, 700_000), (0, 400_010), (0, 400_010)], strict=True):
         assert row[2:4] == pytest.approx(exact, abs=0.03 * exact[1])
+
+
+@pytest.mark.parametrize("sensors", [3_000, 10_000, 20_000, 60_000])
+def test_repeating_rows_in_other_files_does_not_change_the_active_sensors(spark, sensors):
+    def estimate(copies, files):
+        rows = spark.range(copies * sensors, numPartitions=files)
+        silver = rows.selectExpr(f"string(id % {sensors}) AS sensor_id", "timestamp_seconds(0) AS ts")
+        return rows_of(load_stats.active_sensors(load_stats.activity_sketches(silver)), "sensors")[0][0]
+
+    assert estimate(1, 1) == estimate(2, 2) == estimate(3, 7) == pytest.approx(sensors, rel=0.05)

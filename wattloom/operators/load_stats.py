@@ -7,8 +7,8 @@ from wattloom.functions.numbers import tail_seconds
 from wattloom.functions.time import DAY, HOUR, MINUTE, floor_time, seconds_between
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
-# 2^14 registers: at most 16 KiB per sketch, with a standard error of 0.8%.
-_SKETCH_BITS = 14
+# The 2^13 lowest hashes: about 64 KiB per sketch at most, with a standard error of 1.1%.
+_SKETCH_BITS = 13
 
 
 def load_delays(bronze: DataFrame) -> DataFrame:
@@ -22,14 +22,18 @@ def load_delays(bronze: DataFrame) -> DataFrame:
 
 
 def activity_sketches(silver: DataFrame) -> DataFrame:
-    """Per minute, the number of readings and a HyperLogLog sketch of the sensors that sent them."""
+    """Per minute, the number of readings and a theta sketch of the sensors that sent them."""
     return silver.groupBy(floor_time("ts", MINUTE).alias("minute_start")).agg(
-        F.count("*").alias("readings"), F.hll_sketch_agg("sensor_id", _SKETCH_BITS).alias("sketch")
+        F.count("*").alias("readings"), F.theta_sketch_agg("sensor_id", _SKETCH_BITS).alias("sketch")
     )
 
 
 def active_sensors(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct sensors per minute, hour and day, from the minute sketches alone."""
+    """Estimated distinct sensors per minute, hour and day, from the minute sketches alone.
+
+    A union keeps exactly the lowest hashes of its ids, so repeats and the order of merging change nothing.
+    """
+    sensors = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS))
     periods = [
         F.struct(F.lit(grain).alias("grain"), floor_time("minute_start", seconds).alias("period_start"))
         for grain, seconds in GRAINS.items()
@@ -37,7 +41,7 @@ def active_sensors(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("readings", "sketch", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
-        .agg(F.sum("readings").alias("readings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sensors"))
+        .agg(F.sum("readings").alias("readings"), sensors.alias("sensors"))
     )
 
 

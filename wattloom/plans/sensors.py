@@ -156,8 +156,8 @@ def load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_sensors_approx(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Store a sketch of each minute's sensors, and estimate from those how many sent per period.
 
-    Hours and days are answered from the minute sketches without the readings, with a standard error below
-    1%.
+    Hours and days are answered from the minute sketches without the readings, exactly up to about 8,000
+    sensors and with a standard error of 1.1% beyond.
     """
     sketches = load_stats.activity_sketches(_silver(spark, data_dir))
     return load_stats.active_sensors(publish(sketches, f"{store or new_workspace(spark)}/activity_sketches"))
