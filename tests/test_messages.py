@@ -48,6 +48,8 @@ LINES = {
     '{"id":"a","dt":{"micros":1.5},"value":1}': (*NOTHING, "bad_time"),
     '{"id":"a","dt":{"micros":9223372036854775807},"value":1}': (*NOTHING, "bad_time"),
     '{"dt":{}}': (*NOTHING, "bad_time"),
+    r'{"dt":"{\"micros\":5}"}': (*NOTHING, "bad_time"),
+    r'{"value":"\"NaN\""}': (*NOTHING, "bad_value"),
     '{"value":"NaN"}': (*NOTHING, "bad_value"),
     '{"value":"5d"}': (*NOTHING, "bad_value"),
     '{"value":""}': (*NOTHING, "bad_value"),

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.json_text import json_struct
+from wattloom.functions.json_text import json_fields, json_struct
 from wattloom.functions.numbers import parse_number
 from wattloom.functions.once import evaluate_once, let
 from wattloom.functions.text import is_blank
@@ -72,10 +72,10 @@ def split_lines(files: DataFrame, max_task_bytes: int = 2**20) -> DataFrame:
     )
 
 
-def event_time(dt: Column) -> Column:
+def event_time(dt: Column, is_object: Column) -> Column:
     """Read a time that is either UTC text or the object ``{"micros": n}``; anything else is null."""
     micros = F.from_json(dt, "micros STRING")["micros"]
-    return F.when(dt.startswith("{"), parse_epoch_micros(micros)).otherwise(parse_utc_time(dt))
+    return F.when(is_object, parse_epoch_micros(micros)).otherwise(parse_utc_time(dt))
 
 
 def is_plain_reading(line: Column) -> Column:
@@ -99,9 +99,16 @@ def _cut_plain_line(line: Column) -> Column:
 
 
 def _parse_any_line(line: Column) -> Column:
+    def is_string(name: str) -> Column:
+        named = F.filter(json_fields(line), lambda entry: entry["field"] == name)
+        return F.try_element_at(named, F.lit(-1))["json_type"].eqNullSafe("string")
+
     def convert(fields: Column) -> Column:
         dt, value = fields["dt"], fields["value"]
-        reading = _reading(fields["id"], event_time(dt), parse_number(value), dt.isNotNull(), value != _BARE_NAN)
+        # A string can look like an object or a bare NaN once it is parsed, so those few get a second look.
+        ts = event_time(dt, is_object=dt.startswith("{") & ~is_string("dt"))
+        has_value = F.when(value == _BARE_NAN, is_string("value")).otherwise(value.isNotNull())
+        reading = _reading(fields["id"], ts, parse_number(value), dt.isNotNull(), has_value)
         return F.when(fields.isNotNull(), reading)
 
     return let(json_struct(line, _READING_FIELDS), convert)
