@@ -36,13 +36,16 @@ def test_the_national_csv_has_days_of_23_and_25_hours(spark, store, tmp_path):
     hours = [at(days=90, hours=h - 1) for h in range(23)] + [at(days=300, hours=h - 2) for h in range(25)]
     header = "Datetime,AT_CH_MWh,DE_CH_MWh,FR_CH_MWh,IT_CH_MWh,CH_AT_MWh,CH_DE_MWh,CH_FR_MWh,CH_IT_MWh,Nettoimport"
     lines = [header, *(f"{hour.isoformat()},1,,NaN,0,0,0,0,0,2" for hour in hours), "n/a,1,1,1,1,1,1,1,1,0"]
+    # Made-up damage: a time that ends in a line break, and a row that is cut off.
+    lines += ['"2024-01-02T00:00:00Z\n",1,1,1,1,1,1,1,1,0', "2024-01-03T00:00:00Z,1,1"]
     (tmp_path / "flows.csv").write_text("\n".join(lines))
     main(["flows-report", "--csv", str(tmp_path / "flows.csv"), "--store", store, "--no-by-area"])
     assert_rows(
         spark.read.parquet(f"{store}/flows_daily").select("day", "imports_mwh", "difference_mwh"),
         [(date(2024, 3, 31), 23.0, 23.0), (date(2024, 10, 27), 25.0, 25.0)],
     )
-    assert rows_of(spark.read.parquet(f"{store}/quarantined_flow_rows"), "datetime") == [("n/a",)]
+    quarantined = rows_of(spark.read.parquet(f"{store}/quarantined_flow_rows"), "datetime")
+    assert quarantined == [("2024-01-02T00:00:00Z\n",), ("2024-01-03T00:00:00Z",), ("n/a",)]
 
 
 def test_deliveries_merge_alike_in_any_order_and_twice(spark, store):
@@ -63,14 +66,18 @@ def test_an_hour_of_messages_adds_up_and_figures_that_are_no_numbers_count_as_ze
     assert_rows(flows.in_mwh(flows.hourly_kwh(flows.parse_flow_messages(sent))), [(START, 36.0, *[0.0] * 8, 3600)])
 
 
-def test_the_feed_audit_counts_seconds_once_and_checks_the_reported_net(spark):
-    times_and_nets = [("00:00:00.1", 3), ("00:00:00.9", 3), ("00:59:59", 4), ("noon", 3)]
+def test_the_feed_audit_counts_seconds_once_checks_the_reported_net_and_shows_silent_hours(spark):
+    times_and_nets = [("00:00:00.1", 3), ("00:00:00.9", 3), ("00:59:59", 4), ("noon", 3), ("03:00:00.1", 3)]
     bodies = [
         {"Datetime": f"2024-01-01T{time}", "AT_CH_kWh": 5, "CH_IT_kWh": 2, "Nettoimport": net}
         for time, net in times_and_nets
     ]
     sent = table(spark, "broker_messages", [("t", json.dumps(body).encode(), at(3600.1)) for body in bodies])
-    assert_rows(flows.audit_messages(flows.parse_flow_messages(sent)), [(START, 3, 3598, 1, 1, 3600.0)])
+    silent = [(at(hours=hour), 0, 3600, 0, 0, None) for hour in (1, 2)]
+    assert_rows(
+        flows.audit_messages(flows.parse_flow_messages(sent)),
+        [(START, 3, 3598, 1, 1, 3600.0), *silent, (at(hours=3), 1, 3599, 0, 0, -7200.0)],
+    )
 
 
 def test_balancing_advice_names_the_shortest_storage_that_covers_half_of_the_imports(spark):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.time import month_key
 from wattloom.operators import flows
-from wattloom.session import cached
+from wattloom.session import materialize
 from wattloom.sources.datasets import SCHEMAS
 from wattloom.sources.dumps import read_flow_csv
 from wattloom.sources.tables import KeyedTable, Table, publish
@@ -26,10 +26,14 @@ def _by_month() -> dict[str, Column]:
 def report_daily_flows(
     spark: SparkSession, csv_folder: str, store: str, zone: str = flows.LOCAL_ZONE, by_area: bool = True
 ) -> DataFrame:
-    """Turn flow CSV files into a typed hourly table and the country's daily balance, which is returned."""
-    with cached(read_flow_csv(spark, csv_folder, by_area)) as records:
-        hourly = publish(flows.dated_flows(records).drop("datetime"), f"{store}/flows_hourly", _by_month())
-        publish(flows.undated_flows(records), f"{store}/quarantined_flow_rows")
+    """Turn flow CSV files into a typed hourly table and the country's daily balance, which is returned.
+
+    Rows that are damaged or have no valid time are quarantined. The files are parsed once, into typed columns.
+    """
+    records = materialize(flows.with_hour_start(read_flow_csv(spark, csv_folder, by_area)))
+    counts = F.isnotnull("hour_start") & F.isnull("damaged_row")
+    hourly = publish(records.where(counts).drop("datetime", "damaged_row"), f"{store}/flows_hourly", _by_month())
+    publish(records.where(~counts).drop("hour_start"), f"{store}/quarantined_flow_rows")
     return publish(flows.daily_balance(hourly, zone=zone), f"{store}/flows_daily")
 
 

@@ -18,6 +18,7 @@ from wattloom.functions.time import (
     parse_offset_time,
     parse_utc_time,
     seconds_between,
+    time_slot,
 )
 
 FLOW_TOPIC = "energy_flow_in_and_out_switzerland_electricity_per_second"
@@ -151,19 +152,31 @@ def hourly_kwh(parsed: DataFrame) -> DataFrame:
 
 
 def audit_messages(parsed: DataFrame) -> DataFrame:
-    """Missing and repeated seconds, wrongly reported nets and the longest delay for each hour with messages."""
+    """Missing and repeated seconds, wrong nets and the longest delay for every hour from the first to the last."""
     *figures, reported = map(F.col, KWH_FIGURES)
     net = add_up(figures[: len(IMPORTS)]) - add_up(figures[len(IMPORTS) :])
-    seconds = F.bitmap_count(F.bitmap_construct_agg(F.pmod(F.unix_seconds("ts"), HOUR)))
+    findings = F.struct(
+        F.count("*").alias("messages"),
+        F.bitmap_count(F.bitmap_construct_agg(F.pmod(F.unix_seconds("ts"), HOUR))).alias("seconds"),
+        F.count_if(F.abs(reported - net) > NET_TOLERANCE).alias("mismatches"),
+        F.max(seconds_between("ts", "received_at")).alias("max_delay_s"),
+    )
+    until = F.coalesce(F.lead("observed").over(Window.orderBy("observed")) - 1, "observed")
+    messages, seconds = F.zeroifnull("found.messages"), F.zeroifnull("found.seconds")
     return (
         parsed.where(F.isnotnull("ts"))
-        .groupBy(floor_time("ts", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("messages"),
+        .groupBy(time_slot("ts", HOUR).alias("observed"))
+        .agg(findings.alias("found"))
+        .withColumn("until", until)
+        .withColumn("hour", F.explode(F.sequence("observed", "until")))
+        .withColumn("found", F.when(F.col("hour") == F.col("observed"), F.col("found")))
+        .select(
+            F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
+            messages.alias("messages"),
             (HOUR - seconds).alias("missing_seconds"),
-            (F.count("*") - seconds).alias("repeated_messages"),
-            F.count_if(F.abs(reported - net) > NET_TOLERANCE).alias("mismatch_messages"),
-            F.max(seconds_between("ts", "received_at")).alias("max_delay_s"),
+            (messages - seconds).alias("repeated_messages"),
+            F.zeroifnull("found.mismatches").alias("mismatch_messages"),
+            "found.max_delay_s",
         )
     )
 

@@ -163,7 +163,8 @@ def flows_balancing_advice(spark: SparkSession, data_dir: str, *, zone: str = LO
 def flows_feed_audit(spark: SparkSession, data_dir: str, *, topic: str = flows.FLOW_TOPIC) -> DataFrame:
     """Audit the live flow messages by hour, to show how far the streamed totals can be trusted.
 
-    One message a second is expected. Gives one row per hour that has any.
+    One message a second is expected. Every hour from the first message to the last gets a row, so an outage
+    shows as hours with 3,600 missing seconds.
     """
     messages = on_topic(read_table(spark, data_dir, "broker_messages"), topic)
     return flows.audit_messages(flows.parse_flow_messages(messages))

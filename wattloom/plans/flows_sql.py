@@ -89,12 +89,13 @@ FROM seconds GROUP BY ALL
 
 FLOWS_FEED_AUDIT = f"""
 WITH {_SECONDS},
-netted AS (SELECT *, {" + ".join(IMPORT_COLUMNS)} - ({" + ".join(EXPORT_COLUMNS)}) AS net FROM seconds)
-SELECT hour_start, count(*) AS messages, 3600 - count(DISTINCT date_trunc('second', ts)) AS missing_seconds,
-       count(*) - count(DISTINCT date_trunc('second', ts)) AS repeated_messages,
+netted AS (SELECT *, {" + ".join(IMPORT_COLUMNS)} - ({" + ".join(EXPORT_COLUMNS)}) AS net FROM seconds),
+hours AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM seconds)
+SELECT hour_start, count(ts) AS messages, 3600 - count(DISTINCT date_trunc('second', ts)) AS missing_seconds,
+       count(ts) - count(DISTINCT date_trunc('second', ts)) AS repeated_messages,
        count(*) FILTER (abs(nettoimport - net) > 0.001) AS mismatch_messages,
        max(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_delay_s
-FROM netted GROUP BY ALL
+FROM hours LEFT JOIN netted USING (hour_start) GROUP BY ALL
 """
 
 FLOWS_LIVE_BALANCE = f"""

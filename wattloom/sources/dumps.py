@@ -33,17 +33,21 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**CSV_FORMAT).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str, **options: str) -> DataFrame:
     """Read CSV files whose header must name the declared columns, in any letter case."""
-    return spark.read.options(**CSV_FORMAT, enforceSchema="false").schema(schema).csv(folder)
+    return spark.read.options(**CSV_FORMAT, **options, enforceSchema="false").schema(schema).csv(folder)
 
 
 def read_flow_csv(spark: SparkSession, folder: str, by_area: bool = True) -> DataFrame:
-    """Read hourly flow files: deliveries per grid area, or the ten-column national series as area 0."""
-    if by_area:
-        return read_csv(spark, folder, SCHEMAS["flow_records"])
-    schema = ", ".join(["datetime STRING", *(f"{name} DOUBLE" for name in FIGURES)])
-    return read_csv(spark, folder, schema).selectExpr("0L AS area_id", "*")
+    """Read hourly flow files: deliveries per grid area, or the ten-column national series as area 0.
+
+    A quoted field may span lines, so each file is read by one task. ``damaged_row`` holds the text of a
+    row that does not fit the columns.
+    """
+    national = ", ".join(["datetime STRING", *(f"{name} DOUBLE" for name in FIGURES)])
+    schema = f"{SCHEMAS['flow_records'] if by_area else national}, damaged_row STRING"
+    records = read_csv(spark, folder, schema, multiLine="true", columnNameOfCorruptRecord="damaged_row")
+    return records if by_area else records.selectExpr("0L AS area_id", "*")
 
 
 def read_json_dump(spark: SparkSession, path: str, keys: Mapping[str, str]) -> DataFrame:
