@@ -88,6 +88,30 @@ def test_a_crowd_of_namesakes_with_one_email_is_never_paired_up(spark):
     assert identity.near_matches(crowd).count() == 0
 
 
+def test_the_pairs_of_a_crowd_of_namesakes_are_made_in_several_tasks(spark):
+    crowd = spark.range(6_000).selectExpr(
+        "id AS member_id", "string(id % 2) AS community", "string(NULL) AS email", "'n' AS full_name", "'1' AS zip"
+    )
+    per_task = [pairs for _, pairs in identity.near_matches(crowd).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3_000**2 and max(per_task) < 0.4 * sum(per_task)
+
+
+def test_every_pair_of_a_block_without_a_shared_email_is_a_candidate(spark):
+    chance = random.Random(1)
+    choices = {"email": "xyz", "phone": "12345", "full_name": "abcd", "street": "stu", "zip": "78"}
+    stranger = {"email": "first", "phone": "1", "full_name": "a", "street": "s", "zip": "9"}
+    accounts = [{name: chance.choice([*values, None]) for name, values in choices.items()} for _ in range(60)]
+    accounts = [stranger, *accounts, *accounts[:20]]
+    expected = [
+        (n, m, 0.0 if None in (a["zip"], b["zip"]) else 2.0 * (a["zip"] == b["zip"]) - 1)
+        for (n, a), (m, b) in combinations(enumerate(accounts), 2)
+        if any(a[name] and a[name] == b[name] for name in ("phone", "full_name", "street"))
+        if not a["email"] or a["email"] != b["email"]
+    ]
+    pairs = member_matching.candidate_pairs(member_matching.comparable(members(spark, accounts)))
+    assert_rows(member_matching.open_pairs(pairs).select("member_a", "member_b", "zip_agreement"), expected)
+
+
 def test_the_matching_model_recognises_held_out_pairs_and_tells_namesakes_apart(spark, store):
     assert member_match_model(spark, data_dir("sf0.01"), store=store).where("same_person").count() > 0
     accuracy = spark.read.parquet(f"{store}/match_accuracy").first()

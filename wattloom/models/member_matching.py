@@ -6,7 +6,6 @@ name, a phone or an address, as namesakes and housemates do.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.text import folded, phone_digits, similarity, stripped
-from wattloom.operators.skew import join_lookup
+from wattloom.operators.skew import join_in_tiles, join_lookup
 from wattloom.session import materialize
 
-# Two accounts are compared if they agree on all fields of one of these sets.
-BLOCKS = [("email",), ("phone",), ("name",), ("street",), *combinations(["name", "street", "zip", "phone"], 2)]
+# Two accounts are compared if they agree on one of these fields.
+BLOCKS = ["phone", "name", "street"]
 FEATURES = ["name_similarity", "street_similarity", "zip_agreement", "phone_agreement"]
 # The features on which two different people may well agree.
 COINCIDENCES = [[], ["name_similarity"], ["phone_agreement"], ["street_similarity", "zip_agreement"]]
@@ -61,17 +60,43 @@ def _compare(pairs: DataFrame) -> DataFrame:
 def candidate_pairs(accounts: DataFrame) -> DataFrame:
     """Pairs worth scoring, with their features and ``fold``. The ``label`` is 1 for a shared email, else null.
 
-    Every account is paired with the first account of each block it is in, through which the accounts
-    of one person are then connected. The pairs grow in line with the accounts however large a block
-    is, and no account of a block is left out.
+    These are all pairs of a block that share no email, however large it is. Accounts that agree in every
+    field are one profile, and are compared once. As examples, each account is also paired with the first
+    that has its email.
     """
-    keys = [F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(n), *fields)) for n, fields in enumerate(BLOCKS)]
-    blocks = accounts.select(F.col("member_id").alias("member_b"), F.explode(F.array(*keys)).alias("block")).dropna()
-    firsts = blocks.groupBy("block").agg(F.min("member_b").alias("member_a"), F.count("*").alias("n")).where("n > 1")
-    pairs = join_lookup(blocks, materialize(firsts.drop("n")), ["block"])
-    pairs = materialize(pairs.where("member_a < member_b").select("member_a", "member_b").distinct())
-    a, b = (accounts.selectExpr(f"member_id AS member_{side}", f"struct(*) AS {side}") for side in "ab")
-    return _compare(join_lookup(pairs, a, ["member_a"]).join(b, "member_b"))
+    fields = F.to_json(F.struct(*accounts.drop("member_id").columns)).alias("fields")
+    profiles = materialize(accounts.groupBy(fields).agg(F.min(F.struct(*accounts.columns)).alias("first")))
+    numbers = profiles.selectExpr("fields", "first.member_id AS profile")
+    owners = materialize(join_lookup(accounts.select("member_id", fields), numbers, ["fields"]).drop("fields"))
+
+    compared = _compare(_profile_pairs(profiles.select("first")))
+    one_side = compared.join(owners.toDF("x", "member_a"), "member_a")
+    pairs = join_in_tiles(one_side, owners.toDF("y", "member_b"), ["member_b"])
+    return (
+        pairs.where("member_a != member_b OR x < y")
+        .withColumns({"member_a": F.least("x", "y"), "member_b": F.greatest("x", "y")})
+        .select(*compared.columns)
+        .union(_compare(_same_email(accounts)))
+    )
+
+
+def _profile_pairs(profiles: DataFrame) -> DataFrame:
+    """Profiles ``a`` and ``b`` without a shared email, each with itself too, once under the first block they share."""
+    keys = F.posexplode(F.array(*(f"first.{name}" for name in BLOCKS))).alias("block", "key")
+    blocked = profiles.select(keys, "first").where(F.isnotnull("key"))
+    a, b = (blocked.withColumnRenamed("first", side) for side in "ab")
+    first_shared = F.coalesce(*(F.when(F.expr(f"a.{name} = b.{name}"), block) for block, name in enumerate(BLOCKS)))
+    return (
+        join_in_tiles(a, b, ["block", "key"])
+        .where(F.col("block") == first_shared)
+        .where("a.member_id <= b.member_id AND (a.email = b.email) IS NOT TRUE")
+    )
+
+
+def _same_email(accounts: DataFrame) -> DataFrame:
+    holders = accounts.where(F.isnotnull("email")).select("email", F.struct(*accounts.columns).alias("b"))
+    firsts = holders.groupBy("email").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return join_lookup(holders, materialize(firsts), ["email"]).where("a.member_id < b.member_id")
 
 
 def stranger_pairs(accounts: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Which accounts belong to the same user or person."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.text import folded, phone_digits, stripped
 from wattloom.operators.components import connected_components
-from wattloom.operators.skew import join_lookup
+from wattloom.operators.skew import join_in_tiles, join_lookup
 from wattloom.session import materialize
 
 DETAILS = ["full_name", "phone", "street", "zip"]
@@ -73,7 +75,8 @@ def near_matches(members: DataFrame) -> DataFrame:
     """Accounts of different communities with one zip, names at most one edit apart and no shared email.
 
     Matching runs on distinct names, then narrows to communities and emails, and only then reaches the
-    accounts. Crowds of namesakes that cannot match each other are therefore never paired up.
+    accounts. Crowds of namesakes that cannot match each other are therefore never paired up, and
+    those that can are paired in tiles.
     """
     cleaned = members.select(
         "member_id",
@@ -84,17 +87,16 @@ def near_matches(members: DataFrame) -> DataFrame:
     )
     accounts = materialize(cleaned).dropna(subset=["zip", "name"])
 
-    def refine(pairs: DataFrame, detail: str, known: list[str]) -> DataFrame:
+    def refine(pairs: DataFrame, detail: str, known: list[str], join: Callable = join_in_tiles) -> DataFrame:
         """Give both sides of each pair every ``detail`` that occurs with what is ``known`` of them."""
         values = accounts.select("zip", *known, detail)
         values = values if detail == "member_id" else values.distinct()
-        for side in "12":
-            key = ["zip", *(name + side for name in known)]
-            pairs = pairs.join(values.toDF(*key, detail + side), key)
-        return pairs
+        first, second = (["zip", *(name + side for name in known)] for side in "12")
+        pairs = pairs.join(values.toDF(*first, detail + "1"), first)
+        return join(pairs, values.toDF(*second, detail + "2"), second)
 
     names = similar_names(materialize(accounts.select("zip", "name").distinct()))
-    communities = refine(names, "community", ["name"]).where(
+    communities = refine(names, "community", ["name"], DataFrame.join).where(
         F.when(F.col("distance") == 0, F.expr("community1 < community2")).otherwise(F.expr("community1 != community2"))
     )
     emails = refine(communities, "email", ["name", "community"]).where("email1 != email2 OR email1 = ''")

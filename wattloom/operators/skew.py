@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wattloom.functions.numbers import add_up
+from wattloom.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
 MAX_SHARES = 4_096
@@ -45,6 +46,25 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = 256) -> DataFrame:
+    """An inner join that spreads the pairs of a key with many distinct rows on both sides over tasks.
+
+    The key's ``left`` rows are dealt into tiles of about ``tile_rows``, and each tile meets all its
+    ``right`` rows. The partitions are fixed, since Spark would merge them by the size of their input.
+    """
+    left, tile = materialize(left), [*key, "_tile"]
+    crowded = materialize(left.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1"))
+    tiles = F.coalesce("_tiles", F.lit(1))
+
+    def dealt(rows: DataFrame, number: Column) -> DataFrame:
+        numbered = join_lookup(rows, crowded, key, "left").withColumn("_tile", number).drop("_tiles")
+        return numbered.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    everywhere = F.explode(F.sequence(F.lit(0), tiles - 1))
+    somewhere = F.pmod(F.xxhash64(*left.columns), tiles)
+    return dealt(left, somewhere).join(dealt(right, everywhere).hint("merge"), tile).drop("_tile")
+
+
 def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
     """Whether a row's key is hot among ``rows``. Where none is, the optimizer drops what depends on it."""
     (hot,) = _sketch(rows, _hot_keys(key, _shares(rows)))
@@ -69,7 +89,7 @@ def with_hot_key_chunks(rows: DataFrame, key: str, order: Column | str, name: st
 
 
 def _shares(rows: DataFrame) -> int:
-    return min(MAX_SHARES, _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return min(MAX_SHARES, _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
 
 
 def _sketch(rows: DataFrame, *aggregates: Column) -> Row:

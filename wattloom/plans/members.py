@@ -5,9 +5,10 @@ A user is an email address without its padding and letter case. Accounts without
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.text import stripped
 from wattloom.jobs.user_migration import UserMigration
 from wattloom.models import member_matching
 from wattloom.models.storage import saved
@@ -29,10 +30,12 @@ def member_overlap_report(spark: SparkSession, data_dir: str, *, store: str | No
     The ``section`` of a row is ``all``, ``pair`` or ``zip``. A percentage is the users in all of the
     communities named over those in any.
     """
-    members = _members(spark, data_dir)
-    if unusable := overlap.without_email(members).count():
+    seen = Observation()
+    members = _members(spark, data_dir).observe(seen, F.count_if(stripped("email").isNull()).alias("unusable"))
+    accounts = materialize(overlap.user_accounts(members).select("email", "community", "zip"))
+    if unusable := seen.get["unusable"]:
         log.warning("%d accounts have no usable email and are left out of the overlap report", unusable)
-    report = overlap.overlap_report(overlap.user_accounts(members), top)
+    report = overlap.overlap_report(accounts, top)
     return publish(report, f"{store or new_workspace(spark)}/overlap_report")
 
 
