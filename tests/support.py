@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,11 +27,32 @@ def at(seconds: float = 0, **later: float) -> datetime:
     return START + timedelta(seconds=seconds, **later)
 
 
-def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
-    """Rows in the schema of one of the input tables."""
+def _arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     schema = StructType.fromDDL(SCHEMAS[name])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema))).coalesce(2)
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def table(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Rows in the schema of one of the input tables."""
+    return spark.createDataFrame(_arrow_table(name, rows)).coalesce(2)
+
+
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Add a file with these rows to each named input table of a data folder."""
+    for name, rows in tables.items():
+        path = folder / f"{name}.parquet"
+        path.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow_table(name, rows), path / f"part-{len(list(path.iterdir()))}.parquet")
+    return str(folder)
+
+
+def damage(folder: str, pattern: str) -> None:
+    """Overwrite the Parquet files of matching folders with made-up bytes, so that reading them fails."""
+    files = list(Path(folder).glob(f"**/{pattern}/**/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")
 
 
 def readings(spark: SparkSession, rows: list[tuple], loaded_at: datetime = START) -> DataFrame:
