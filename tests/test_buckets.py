@@ -1,8 +1,11 @@
 import random
 
-from tests.support import START, assert_rows, at, rows_of, table
+from tests.support import START, assert_rows, at, rows_of, table, write_tables
+from wattloom import commands
 from wattloom.jobs.bucket_snapshot import BucketSnapshot
 from wattloom.operators import buckets, request_metrics
+from wattloom.plans.portioned import bucket_bulk_upsert
+from wattloom.plans.storage import bucket_state_stream
 
 
 def requests(spark, rows):
@@ -67,6 +70,21 @@ def test_bulk_changes_can_be_repeated_and_an_old_write_revives_nothing(spark, st
     )
 
 
+def test_bulk_jobs_and_the_stream_can_take_turns_on_one_store(spark, store, tmp_path):
+    steps = [
+        (bucket_bulk_upsert, "PUT", "a"),
+        (bucket_bulk_upsert, "PUT", "b"),
+        (bucket_state_stream, "PUT", "c"),
+        (commands.delete_buckets, "DELETE", "a"),
+        (bucket_state_stream, "PUT", "d"),
+        (commands.put_buckets, "PUT", "e"),
+    ]
+    for seq, (job, method, key) in enumerate(steps):
+        sent = write_tables(tmp_path / job.__name__, storage_requests=[(seq, START, method, "/", key, b"", 0.1)])
+        job(spark, sent, store=store)
+    assert rows_of(BucketSnapshot(spark, store).read(), "bucket_id") == [(key,) for key in "bcde"]
+
+
 def test_the_histogram_accumulates_over_bounds_and_minutes(spark):
     timed = [(START, 0.005), (START, float("inf")), (at(60), float("nan")), (at(120), 10.5), (at(120), 0.03)]
     log = spark.createDataFrame(timed, "ts TIMESTAMP, duration_s DOUBLE").selectExpr(

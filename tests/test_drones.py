@@ -83,3 +83,23 @@ def test_the_longest_notice_comes_from_the_newest_usable_reply(spark):
     assets = table(spark, "grid_assets", [(name, None, None, None) for name in "ab"])
     notices = zone_replies.permit_notices(assets, replies(spark, [[zone(9)], newest, None]))
     assert_rows(notices, [("a", 1, 2, 132, "a,b"), ("b", None, None, None, None)])
+
+
+def test_zones_are_added_and_lifted_between_usable_replies_only(spark):
+    def body(*zones):
+        entries = [{"featureId": key, "attributes": {"zone_name_en": name}} for key, name in zones]
+        return json.dumps({"results": entries})
+
+    bodies = [
+        (0, body((1, "first"), (1, "twice"), (None, "no id"))),
+        (1, "<html>"),
+        (2, body((9, "outranked"))),
+        (2, '{"results": [{"featureId": 1}, {"featureId": 2}]}'),
+        (3, body()),
+    ]
+    replies = table(spark, "zone_responses", [(n, "a", at(second), text) for n, (second, text) in enumerate(bodies)])
+    assert_rows(
+        zone_replies.restriction_changes(zone_replies.with_results(replies)).drop("asset_id", "restriction_id"),
+        [(at(0), 1, "added", None, "first"), (at(2), 2, "added", at(0), None)]
+        + [(at(3), key, "lifted", at(2), None) for key in (1, 2)],
+    )

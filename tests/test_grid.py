@@ -6,11 +6,17 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.support import START, assert_rows, at, data_dir, physical_plan, rows_of, table
+from tests.support import START, assert_rows, at, damage, data_dir, physical_plan, rows_of, table
 from wattloom.cli import main
 from wattloom.jobs.charts import ZoomLevels
+from wattloom.jobs.grid_dumps import GridStore
 from wattloom.operators import grid, series, thresholds
-from wattloom.plans.grid import series_chart_thinning, signal_clipped_thresholds, signal_measurement_range
+from wattloom.plans.grid import (
+    asset_signal_listing,
+    series_chart_thinning,
+    signal_clipped_thresholds,
+    signal_measurement_range,
+)
 from wattloom.sources.datasets import read_table
 
 
@@ -215,3 +221,29 @@ def test_a_flat_signal_has_no_correlation_although_its_sums_are_inexact(spark):
     rows += [("b", at(hours=hour), 0.1) for hour in range(12) for _ in range(hour + 1)]
     pairs = grid.pair_correlation(measurements(spark, rows), register(spark, {"a": "kW", "b": "kV"}))
     assert_rows(pairs, [("1", "a", "b", 12, None)])
+
+
+def test_lookups_read_only_their_part_of_the_imported_measurements(spark, store):
+    assets = [(key, None, None, f"asset {key}") for key in "123"]
+    signals = [("g1", "10", "a", "1", "kW"), ("g2", "11", "b", "1", None), ("g3", "20", "c", "2", "kV")]
+    measured = [("10", at(5), 2.0), ("10", START, None), ("10", at(days=31), 3.0), ("20", START, 4.0)]
+    tables, january = GridStore(spark, store), {"start": START, "end": at(days=31)}
+    tables.replace(
+        table(spark, "grid_assets", assets), table(spark, "grid_signals", signals), measurements(spark, measured)
+    )
+    groups = dict(rows_of(tables.signals().select("signal_id", tables.group)))
+    damage(store, f"signal_group={groups[20]}")
+    damage(store, "month=202402")
+
+    first = [(1, "asset 1", 10, "a", "kW", *point) for point in ((START, None), (at(5), 2.0))]
+    bare = [(1, "asset 1", 11, "b", None, None, None), (3, "asset 3", *[None] * 5)]
+    assert_rows(tables.lookup(asset_ids=[1, 3], **january), first + bare)
+    assert_rows(tables.lookup(signal_ids=[10], **january), first)
+    assert [row.value for row in tables.measurements(10, **january).collect()] == [None, 2.0]
+
+
+def test_listing_one_assets_signals_narrows_the_scan_of_the_measurements(spark):
+    listing = asset_signal_listing(spark, data_dir("sf0.001"), asset_ids=["7000"])
+    assert_rows(listing, rows_of(asset_signal_listing(spark, data_dir("sf0.001")).where("asset_id = '7000'")))
+    pushed = [line for line in physical_plan(listing).splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(signal_id" in line for line in pushed)

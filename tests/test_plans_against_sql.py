@@ -1,25 +1,37 @@
 """Every plan with a fixed result returns what its SQL returns on the sample tables."""
 
+import inspect
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, data_dir, physical_plan
 
 SUBJECTS = ["ingest", "layers", "sensors", "flows", "grid", "members", "drones", "storage"]
+FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def plans_with_sql():
+    statements = {}
     for subject in SUBJECTS:
-        statements = vars(import_module(f"wattloom.plans.{subject}_sql"))
-        for name, plan in vars(import_module(f"wattloom.plans.{subject}")).items():
-            if callable(plan) and not name.startswith("_") and name.upper() in statements:
+        statements |= vars(import_module(f"wattloom.plans.{subject}_sql"))
+    for module in (import_module(f"wattloom.plans.{subject}") for subject in [*SUBJECTS, "portioned"]):
+        for name, plan in inspect.getmembers(module, inspect.isfunction):
+            if plan.__module__ == module.__name__ and not name.startswith("_") and name.upper() in statements:
                 yield pytest.param(plan, statements[name.upper()], id=name)
 
 
 @pytest.mark.parametrize("plan, sql", list(plans_with_sql()))
-def test_plan_matches_its_sql_without_pairing_all_rows_or_calling_python_per_row(spark, plan, sql):
+def test_plan_matches_its_sql_without_pairing_all_rows_or_calling_python_per_row(spark, monkeypatch, plan, sql):
+    steps, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        steps.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     result = plan(spark, data_dir("sf0.01"))
-    steps = physical_plan(result)
-    assert not any(step in steps for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    steps.append(physical_plan(result))
+    assert not [step for step in FORBIDDEN_STEPS if step in "".join(steps)]
     assert_matches_sql(result, data_dir("sf0.01"), sql)

@@ -6,13 +6,16 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import START, assert_rows, at, readings, rows_of, table
+from tests.support import START, assert_rows, at, damage, readings, rows_of, table
+from wattloom import commands
 from wattloom.cli import main
 from wattloom.jobs.layers import CorrectedGold, FrozenGold, Silver
 from wattloom.jobs.raw_zone import RawArchive, quarantine_files, salvage_lines
+from wattloom.jobs.retention import Retention
 from wattloom.jobs.sensor_etl import REPORT_VIEW, SensorEtl
 from wattloom.operators.readings import reconcile_cycles
-from wattloom.sources.landing import LandingFolder, write_files
+from wattloom.plans.layers import gold_minute_backfill
+from wattloom.sources.landing import LandingFolder, read_lines, write_files
 from wattloom.sources.tables import Table
 from wattloom.streaming.readings import EtlStream
 
@@ -74,12 +77,11 @@ def test_cycles_load_each_settled_file_once_and_freeze_published_minutes(spark,
         SensorEtl(spark, store).run_cycle(landing, at(minutes=5))
     assert sizes(etl) == [12, 3, 7, 3]
     assert_rows(etl.bronze.log.read().drop("processed_at"), [(*FIRST, 8), ("m1.json", 3), ("negative.json", 1)])
-    assert rows_of(etl.bronze.rejected.read(), "file_name") == [("blank.json",), ("damaged.json",)]
+    assert rows_of(etl.bronze.rejected.read(), "file_name") == [("blank.json",), ("damaged.json",), ("empty.json",)]
     assert_rows(etl.gold.log.read(), [row[:2] for row in FROZEN])
     cycles = rows_of(reconcile_cycles(etl.bronze.history()), "loaded_at", "bronze_rows", "gold_rows", "frozen_out")
     assert cycles == [(at(minutes=3), 8, 2, 0), (at(minutes=5), 4, 2, 1)]
 
-    etl.publish_report()
     in_order = [(sensor, f"{minute:%Y-%m-%d %H:%M:%S.%f}", *rest) for sensor, minute, *rest in FROZEN]
     assert [tuple(row) for row in spark.table(REPORT_VIEW).collect()] == in_order
 
@@ -91,13 +93,14 @@ def test_cycles_load_each_settled_file_once_and_freeze_published_minutes(spark,
 
 
 @pytest.mark.parametrize("late, means", [("freeze", FROZEN), ("correct", CORRECTED)])
-def test_cycles_carry_on_after_merging_their_logs_and_gold(spark, store, landing, monkeypatch, late, means):
+def test_cycles_carry_on_after_merging_their_batches(spark, store, landing, monkeypatch, late, means):
     monkeypatch.setattr(Table, "COMPACT_AT", 2)
     etl = SensorEtl(spark, store, late)
     for minute, files in enumerate([FIRST, {"nothing.json": "{}"}, SECOND]):
         land(landing, files, minute)
         etl.run_cycle(landing)
-    assert etl.bronze.log.batches() == etl.gold.rows.batches() == [1, 2]
+    assert etl.bronze.rows.batches() == etl.silver.rows.batches() == etl.bronze.log.batches() == [1, 2]
+    assert len(etl.gold.rows.batches()) == 2
     assert sizes(etl) == [13, 4, 7, 4]
     assert_rows(etl.gold.means(), means)
 
@@ -121,18 +124,20 @@ def test_the_load_command_can_keep_good_lines_and_correct_late_minutes(spark, st
     land(landing, FIRST | SECOND, minute=1)
     settings = ["--refresh-seconds=0", "--late=correct", "--on-error=row"]
     main(["load", "--landing", landing.path, "--store", store, *settings])
-    assert_rows(SensorEtl.existing(spark, store).gold.means(), [*CORRECTED, ("s4", at(120), 12.0, 1)])
+    assert_rows(SensorEtl(spark, store).gold.means(), [*CORRECTED, ("s4", at(120), 12.0, 1)])
+    with pytest.raises(ValueError, match="late=correct"):
+        SensorEtl(spark, store, late="freeze")
 
 
 def test_the_file_stream_corrects_late_minutes_and_ignores_a_repeated_batch(spark, store, landing):
     for minute, files in enumerate([FIRST, SECOND]):
         land(landing, files, minute)
         job = EtlStream(spark, store)
-        job.catch_up(landing.line_stream())
-    job.etl.load_finished(landing.lines())
+        job.catch_up(landing.listing_stream())
+    job.etl.load_listed(landing.listing())
     assert_rows(job.result(), CORRECTED)
     assert sizes(job.etl) == [12, 3, 7, 3]
-    assert job.etl.bronze.rejected.read().count() == 2
+    assert job.etl.bronze.rejected.read().count() == 3
 
 
 def test_silver_recovers_from_a_stop_even_if_bronze_has_grown(spark, store):
@@ -163,6 +168,91 @@ def test_loads_carry_on_from_a_rebuild(spark, store):
     assert_rows(gold.means(), [("s", START, 2.0, 2)])
 
 
+def test_cycles_merged_out_of_order_or_after_a_stop_equal_a_rebuild(spark, store):
+    early, late = (readings(spark, [("s", START, value)], at(minutes=value)) for value in (2.0, 4.0))
+    gold = CorrectedGold(spark, store)
+    gold.load(late)
+    with patch.object(gold.log, "append", side_effect=Stopped), pytest.raises(Stopped):
+        gold.load(early)
+    gold.load(early.union(late))
+    assert_rows(gold.means(), [("s", START, 3.0, 2)])
+    gold.rebuild(early)
+    gold.load(late)
+    assert_rows(gold.changes_after(at(minutes=2)), [("s", START, 3.0, 2, "updated", 2.0, 1)])
+
+
+@pytest.mark.parametrize("late, means", [("freeze", FROZEN), ("correct", CORRECTED)])
+def test_cycles_carry_on_after_a_backfill_of_their_store(spark, store, landing, tmp_path, late, means):
+    land(landing, FIRST, minute=1)
+    SensorEtl(spark, store, late).run_cycle(landing)
+    commands.history(spark, store).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    gold_minute_backfill(spark, str(tmp_path), store=store)
+    land(landing, SECOND, minute=3)
+    SensorEtl(spark, store, late).run_cycle(landing)
+    assert_rows(SensorEtl(spark, store).gold.means(), means)
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_files_load_whatever_their_names_begin_with_and_however_old_they_are(spark, store, landing, streamed):
+    names = ["a.json", "_b.json", ".c.json", "m_04:02.json", "[ü]*#?.json"]
+    for portion, minute in ((names[:1], 0), (names[1:], -(10**7))):
+        land(landing, dict.fromkeys(portion, "{}"), minute)
+        if streamed:
+            EtlStream(spark, store).run(landing.listing_stream())
+        else:
+            SensorEtl(spark, store).run_cycle(landing)
+    assert_rows(SensorEtl(spark, store).bronze.rows.read().select("file_name"), [(name,) for name in names])
+
+
+def test_a_file_that_is_read_in_pieces_gives_each_line_once(landing):
+    lines = [f"{number}é" * (number % 7 + 1) for number in range(300)] + ["long" * 3_000, "last"]
+    content = "".join(line + ("\n", "\r\n", "\r")[place % 3] for place, line in enumerate(lines)).rstrip()
+    Path(landing.path, "big.json").write_bytes(content.encode())
+    pieces = read_lines(landing.listing(), piece_bytes=37)
+    assert_rows(pieces.where("line != ''").select("line"), [(line,) for line in lines])
+
+
+def test_history_and_report_read_only_the_hours_asked_for(spark, store, landing):
+    times = ["00:59:59", "01:00:00", "01:59:59", "02:00:00"]
+    lines = [f'{{"id":"{sensor}","dt":"2024-01-01T{time}","value":1}}' for time in times for sensor in "ab"]
+    land(landing, {"day.json": "\n".join(lines)}, minute=1)
+    SensorEtl(spark, store).run_cycle(landing)
+    damage(store, "event_hour=202401010[02]")
+    hour = {"start": "2024-01-01T01:00", "end": "2024-01-01T02:00"}
+    expected = [("a", at(second), 1.0, None, None) for second in (3_600, 7_199)]
+    assert_rows(commands.readings(spark, store, ["a"], **hour), expected)
+    assert commands.report(spark, store, **hour).count() == 4
+
+
+def test_a_replay_wins_back_the_good_lines_of_quarantined_files_once(spark, store, landing):
+    good = '{"id":"s1","dt":"2024-01-01T00:00:50","value":40}'
+    land(landing, FIRST | {"cut.json": f"{good}\n{good[:20]}", "junk.json": "junk"}, minute=1)
+    etl = SensorEtl(spark, store, late="correct")
+    for changed in ([("s1", START, 25.0, 4, 1, 20.0)], []):
+        etl.run_cycle(landing)
+        commands.quarantine(spark, landing.path, store)
+        assert_rows(commands.replay(spark, store), changed)
+    assert_rows(etl.gold.means(), CORRECTED[:2])
+    skipped = spark.read.parquet(f"{store}/skipped_lines")
+    assert rows_of(skipped, "file_name", "line_number") == [("cut.json", 2), ("junk.json", 1)]
+
+
+@pytest.mark.parametrize("write", ["replace", "append"])
+def test_a_stopped_upkeep_and_repeated_loads_neither_lose_nor_double_a_reading(spark, store, write):
+    first = [("s", at(second), 1.0, "a", START) for second in (0, 0, 3_600)]
+    late = [("s", START, 1.0, "b", START)]
+    retention = Retention(spark, store)
+    retention.silver.load(table(spark, "sensor_readings", first))
+    doomed = retention.silver.rows if write == "replace" else retention.log
+    with patch.object(doomed, write, side_effect=Stopped), pytest.raises(Stopped):
+        retention.upkeep(60, at(hours=2))
+    retention.silver.load(table(spark, "sensor_readings", first + late))
+    for _ in range(2):
+        retention.upkeep(120, at(hours=3))
+    archived = [("archive", at(hours=hour), "s", START, count, 1.0) for hour, count in ((2, 2), (3, 1))]
+    assert_rows(retention.inventory(), [*archived, ("silver", None, "s", at(3_600), 1, 1.0)])
+
+
 def test_quarantines_keep_the_damaged_text_once(spark, store):
     files = table(spark, "raw_files", [(name, START, content) for name, content in SECOND.items()])
     quarantine_files(files, store)

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from tests.support import START, assert_rows, at, readings, table
-from wattloom.jobs.sensor_lists import SensorRegistry
+from wattloom.jobs.sensor_lists import SensorRegistry, SensorVersions
 from wattloom.models import sensor_faults
 from wattloom.operators import sensor_health, sensors
 from wattloom.operators.readings import fill_gaps, minute_means, valid_readings, waiting_tradeoff
@@ -124,3 +124,18 @@ def test_the_fault_model_finds_each_kind_of_fault_in_sensors_it_has_not_seen(spa
     unseen = healthy("new") + [row for name, fault in faults.items() for row in hour_of(name, fault=fault)]
     flagged = sensor_faults.score(symptoms(unseen), norms).where("likely_fault")
     assert_rows(flagged.select("sensor_id", "symptom"), [(name, name) for name in faults])
+
+
+def test_a_late_list_renumbers_or_voids_a_sensors_versions(spark, store):
+    def publish(*editions):
+        lists = [(number, at(second), json.dumps({"s": {"unit": unit}})) for number, second, unit in editions]
+        registry.load(table(spark, "sensor_lists", lists))
+        versions.follow(registry)
+        return versions.read().select("version", "valid_from", "valid_to", "unit", "list_id")
+
+    registry, versions = SensorRegistry(spark, store), SensorVersions(spark, store)
+    assert_rows(
+        publish((1, 1, None), (2, 2, "C"), (3, 3, "C"), (4, 4, None)),
+        [(1, at(1), at(2), None, 1), (2, at(2), at(4), "C", 2), (3, at(4), None, None, 4)],
+    )
+    assert_rows(publish((0, 0, None), (5, 2, None), (6, 3, None), (2, 2, "C")), [(1, START, None, None, 0)])

@@ -8,9 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import START, assert_matches_sql, assert_rows, at, data_dir, readings, rows_of, table
+from tests.support import (
+    START,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    damage,
+    data_dir,
+    readings,
+    rows_of,
+    table,
+    write_tables,
+)
 from wattloom.cli import main
 from wattloom.jobs.sensor_etl import SensorEtl
+from wattloom.operators.flows import FLOW_TOPIC
 from wattloom.plans import (
     flows,
     flows_sql,
@@ -24,10 +36,11 @@ from wattloom.plans import (
     storage_sql,
 )
 from wattloom.sources.datasets import stream_table
-from wattloom.sources.landing import LandingFolder
+from wattloom.sources.landing import LandingFolder, read_lines
 from wattloom.sources.tables import Table
 from wattloom.streaming.ingest import RangeAlerts
 from wattloom.streaming.readings import MinuteMeans, Sessions
+from wattloom.streaming.requests import RequestMetrics
 
 SCALE = "sf0.001"
 INTO_TABLES = [
@@ -35,6 +48,7 @@ INTO_TABLES = [
     (ingest.stream_range_alerts, ingest_sql.STREAM_RANGE_ALERTS, "broker_messages"),
     (flows.flows_stream_hourly, flows_sql.FLOWS_STREAM_HOURLY, "broker_messages"),
     (flows.flows_live_balance, flows_sql.FLOWS_LIVE_BALANCE, "broker_messages"),
+    (flows.flows_live_report, flows_sql.FLOWS_LIVE_REPORT, "flow_records"),
     (layers.stream_latest_reading, layers_sql.STREAM_LATEST_READING, "sensor_readings"),
     (layers.stream_reading_dedup, layers_sql.STREAM_READING_DEDUP, "sensor_readings"),
     (sensors.stream_sensor_sessions, sensors_sql.STREAM_SENSOR_SESSIONS, "sensor_readings"),
@@ -124,7 +138,7 @@ def test_archived_raw_minutes_are_restored_under_names_that_keep_their_minute(sp
     landed = ingest.ingest_messages_to_raw(spark, data_dir(SCALE), store=store)
     main(["archive", "--landing", f"{store}/raw", "--by-minute", "--store", store])
     main(["restore", "--store", store, "--folder", str(tmp_path / "restored")])
-    restored = LandingFolder(spark, str(tmp_path / "restored")).lines()
+    restored = read_lines(LandingFolder(spark, str(tmp_path / "restored")).listing())
     assert_rows(restored.selectExpr("substr(file_name, 6, 13)", "line"), rows_of(landed, "minute_key", "line"))
 
 
@@ -156,3 +170,51 @@ def test_a_late_reading_joins_two_sessions_exactly_the_gap_away(spark, store):
     assert job.result().count() == 3
     job.add(readings(spark, [("s", at(300), 6.0)]), 1)
     assert_rows(job.result(), [("s", START, at(600), 3, 3.0), ("s", at(900.000001), at(900.000001), 1, 7.0)])
+
+
+def test_a_micro_batch_leaves_the_sessions_of_other_days_unopened(spark, store):
+    job = Sessions(spark, store)
+    job.add(readings(spark, [("s", at(-60), 1.0), ("s", at(60), 2.0)]), 0)
+    assert_rows(job.result(), [("s", at(-60), at(60), 2, 1.5)])
+    damage(store, f"day={int(at(-60).timestamp()) // 86_400}")
+    job.add(readings(spark, [("s", at(120), 3.0), ("s", at(days=-9_000), 4.0)]), 1)
+    assert rows_of(job.table.read_batch(1), "session_start", "readings") == [(at(days=-9_000), 1), (at(60), 2)]
+
+
+def test_a_micro_batch_leaves_the_state_of_other_ids_unopened(spark, store):
+    def send(batch, method, bucket_id):
+        job.add(table(spark, "storage_requests", [(batch, START, method, "/", bucket_id, b"", 1.0)]), batch)
+
+    job = RequestMetrics(spark, store)
+    send(0, "PUT", "other")
+    damage(store, "last_bucket_changes")
+    send(1, "PUT", "mine")
+    send(2, "GET", "mine")
+    assert rows_of(job.result(), "method", "status", "requests") == [("GET", 200, 1), ("PUT", 200, 2)]
+
+
+def test_later_parts_of_a_loaded_minute_are_loaded_or_reported(spark, store, tmp_path):
+    def reading(second):
+        return json.dumps({"id": "s", "dt": f"2024-01-01T00:00:0{second}", "value": 1}).encode()
+
+    for payloads in ([reading(1)], [reading(2)], [reading(3), b"made-up damage"]):
+        sent = write_tables(tmp_path, broker_messages=[("sensors", payload, START) for payload in payloads])
+        ingest.messages_to_gold(spark, sent, store=store)
+    bronze = SensorEtl(spark, store).bronze
+    assert rows_of(bronze.rows.read(), "ts") == [(at(1),), (at(2),)]
+    assert_rows(bronze.rejected.read().drop("modified_at"), [("msgs_20240101_0000.json", "bad_lines", 1, 1)])
+
+
+def test_a_later_delivery_replaces_the_streamed_hour_in_the_live_report(spark, store, tmp_path):
+    def report(**tables):
+        lines = flows.flows_live_report(spark, write_tables(tmp_path, **tables), store=store)
+        return rows_of(lines.where("section IN ('day', 'forecast')"), "period_start", "net_mwh", "stream_hours")
+
+    def forecast(first_day, net):
+        return [(at(days=day).date(), net, None) for day in range(first_day, first_day + 7)]
+
+    message = (FLOW_TOPIC, b'{"Datetime": "2024-01-01T10:00:05", "AT_CH_kWh": 2000}', START)
+    assert report(broker_messages=[message], flow_records=[]) == [(START.date(), 2.0, 1), *forecast(1, 2.0)]
+    delivered = [(day, 1, f"2024-01-0{day}T11:00:00+01:00", 5.0, *[None] * 8, START) for day in (1, 2)]
+    days = [(at(days=day).date(), 5.0, 0) for day in (0, 1)]
+    assert report(flow_records=delivered) == [*days, *forecast(2, 5.0)]

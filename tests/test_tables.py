@@ -1,12 +1,11 @@
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, damage
 from wattloom.operators.keyed import totals_by
 from wattloom.session import materialize, new_workspace
+from wattloom.sources import files
 from wattloom.sources.tables import KeyedTable, Table, publish, read_published, superseded
 
 SCHEMA = "key INT, n BIGINT"
@@ -60,9 +59,7 @@ def test_upsert_combines_equal_keys_including_null_and_writes_only_those(spark,
 def test_upsert_does_not_open_untouched_partitions(spark, store, frame):
     table = KeyedTable(spark, store, SCHEMA, ["key"], totals_by("key"), {"tens": F.floor(F.col("key") / 10)})
     table.upsert(frame((1, 1), (21, 1)))
-    for file in Path(store).glob("*/*/tens=2/*.parquet"):
-        # Made-up damage: reading this partition would now fail.
-        file.write_bytes(b"not parquet")
+    damage(store, "tens=2")
     assert_rows(table.read_batch(table.upsert(frame((1, 1)))), [(1, 2)])
 
 
@@ -88,6 +85,18 @@ def test_merging_recent_batches_leaves_older_files_alone(spark, store, frame, mo
     assert not any(f"{folder}/" in file for folder in superseded(spark, store) for file in table.scan().inputFiles())
 
 
+def test_finding_the_current_folders_does_not_list_the_history(spark, store, monkeypatch):
+    monkeypatch.setattr(Table, "COMPACT_AT", 2)
+    table, listed, find = Table(spark, store, SCHEMA), [], files.find
+    for batch in range(17):
+        table.append(spark.range(1, numPartitions=1).selectExpr(f"{batch} AS key", "id AS n"))
+        table.compact_recent()
+    assert len(superseded(spark, store)) == 30
+    assert_rows(table.read(), [(batch, 0) for batch in range(17)])
+    monkeypatch.setattr(files, "find", lambda *arguments: listed.extend(found := find(*arguments)) or found)
+    assert table.batches() == [15, 16] and len(listed) == 10
+
+
 def test_batches_after_a_replacement_count_and_those_before_do_not(spark, store, frame):
     table = Table(spark, store, SCHEMA)
     table.append(frame((1, 1)), 5)
@@ -103,7 +112,7 @@ def test_publishing_again_replaces_the_rows_and_deletes_nothing(store, frame, sp
     assert_rows(publish(frame((2, 2)), store), [(2, 2)])
     assert_rows(first, [(1, 1)])
     assert_rows(read_published(spark, store), [(2, 2)])
-    assert superseded(spark, store) == [f"{store}/edition=0/batch=0"]
+    assert superseded(spark, store) == [f"{store}/first_batch=0/edition=0/batch=0"]
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, frame):

@@ -1,3 +1,3 @@
 """Spark jobs for sensor telemetry, electricity flows and grid time series."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

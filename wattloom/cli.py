@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType
 from typing import Literal, get_args, get_origin
 
@@ -24,6 +24,7 @@ OPTION_HELP = {
     "buffer_minutes": "how long a file must be unchanged before it is loaded",
     "late": "whether a late reading is ignored or updates its published minute",
     "on_error": "whether a bad line costs its whole file or only itself",
+    "keep_minutes": "how old a reading may be and still stay in silver",
     "zone": "the time zone of calendar days",
     "start": "an ISO time, included; UTC unless it has an offset",
     "end": "an ISO time, excluded; UTC unless it has an offset",
@@ -60,11 +61,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **parsing)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A parser whose options follow from the subcommands' signatures."""
     parser = argparse.ArgumentParser(prog="wattloom")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in subcommands().items():
+    for name, function in (functions or subcommands()).items():
         about = inspect.getdoc(function)
         command = choices.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(function=function)
@@ -74,9 +75,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one subcommand."""
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, functions: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the ``functions``, by default the library's own subcommands."""
+    parser = build_parser(functions)
     settings = vars(parser.parse_args(arguments))
     function, output = settings.pop("function"), settings.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

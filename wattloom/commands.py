@@ -1,20 +1,26 @@
 """The operational commands. Each takes a session and its settings, and may return a result to show."""
 
 import time
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-
-from wattloom.jobs.flow_deliveries import report_daily_flows
-from wattloom.jobs.grid_dumps import import_dumps
-from wattloom.jobs.layers import Bronze, ErrorPolicy
-from wattloom.jobs.raw_zone import RawArchive
-from wattloom.jobs.sensor_etl import REFRESH_SECONDS, LatePolicy, SensorEtl
-from wattloom.jobs.sensor_lists import SensorRegistry
+from pyspark.sql import functions as F
+
+from wattloom.jobs.bucket_snapshot import BucketSnapshot
+from wattloom.jobs.flow_deliveries import FlowDeliveries, report_daily_flows
+from wattloom.jobs.grid_dumps import GridStore, import_dumps
+from wattloom.jobs.layers import Bronze, ErrorPolicy, Silver
+from wattloom.jobs.quarantine_replay import replay_quarantine
+from wattloom.jobs.raw_zone import RawArchive, quarantine_files
+from wattloom.jobs.retention import Retention
+from wattloom.jobs.sensor_etl import LATE_POLICIES, REFRESH_SECONDS, LatePolicy, SensorEtl, late_policy
+from wattloom.jobs.sensor_lists import SensorRegistry, SensorVersions
 from wattloom.operators.flows import LOCAL_ZONE
 from wattloom.operators.messages import SENSOR_TOPIC
 from wattloom.operators.raw_lines import BUFFER_MINUTES
-from wattloom.sources.datasets import SCHEMAS, stream_table
+from wattloom.operators.readings import valid_readings
+from wattloom.sources.datasets import SCHEMAS, read_table, stream_table
 from wattloom.sources.landing import LandingFolder, MinuteFolder, read_sensor_lists, write_files
 from wattloom.streaming.flows import HourlyFlows
 from wattloom.streaming.ingest import RangeAlerts, RawIngest, TopicHealth
@@ -60,7 +66,7 @@ def load(
     while True:
         etl.run_cycle(folder, buffer_minutes=buffer_minutes)
         if not refresh_seconds:
-            return etl.publish_report()
+            return etl.report()
         time.sleep(refresh_seconds)
 
 
@@ -68,29 +74,83 @@ def load_stream(
     spark: SparkSession, landing: str, store: str, every_seconds: int = REFRESH_SECONDS, late: LatePolicy = "correct"
 ) -> None:
     """Keep the layers current from a stream of finished raw files. With an interval of 0, stop when caught up."""
-    EtlStream(spark, store, late).run(LandingFolder(spark, landing).line_stream(), every_seconds)
+    EtlStream(spark, store, late).run(LandingFolder(spark, landing).listing_stream(), every_seconds)
 
 
 def load_sensors(spark: SparkSession, lists: str, store: str) -> DataFrame:
-    """Merge a JSON sensor list, or a folder of them, into the store's sensor table."""
+    """Merge a JSON sensor list, or a folder of them, into the store's sensor table and its versions."""
     registry = SensorRegistry(spark, store)
     registry.load(read_sensor_lists(spark, lists))
+    SensorVersions(spark, store).follow(registry)
     return registry.sensors()
 
 
-def report(spark: SparkSession, store: str) -> DataFrame:
-    """Show the store's one-minute means in time order. This is safe while a load is running."""
-    return SensorEtl.existing(spark, store).publish_report()
+def report(spark: SparkSession, store: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Show the store's one-minute means of a period in time order. This is safe while a load is running."""
+    return SensorEtl(spark, store).report(start, end)
+
+
+def readings(
+    spark: SparkSession, store: str, sensor_ids: Sequence[str] = (), start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Show the stored readings of a period for the named sensors, or all. This is safe while a load is running."""
+    return SensorEtl(spark, store).history(sensor_ids, start, end)
 
 
 def history(spark: SparkSession, store: str) -> DataFrame:
-    """Give the store's bronze readings with their load times, which the sensor queries take as sensor_readings."""
+    """Give the store's bronze readings with their load times, in the form of the sensor_readings table."""
     return Bronze(spark, store).history()
 
 
 def compact(spark: SparkSession, store: str) -> None:
     """Merge the small batches of the sensor layers. No load may be running on the store."""
-    SensorEtl.existing(spark, store).compact()
+    SensorEtl(spark, store).compact()
+
+
+def upkeep(
+    spark: SparkSession, store: str, keep_minutes: float, archive: str | None = None, at: str | None = None
+) -> DataFrame:
+    """Move silver's old readings to the archive and show all moves so far. No load may be running on the store."""
+    retention = Retention(spark, store, archive)
+    retention.upkeep(keep_minutes, at)
+    return retention.log.read()
+
+
+def quarantine(spark: SparkSession, landing: str, store: str) -> DataFrame:
+    """Copy the landing folder's files that the load has rejected to the quarantine, with what is wrong."""
+    rejected = LandingFolder(spark, landing).files(Bronze(spark, store).rejected.read())
+    return quarantine_files(rejected.withColumn("content", F.col("content").cast("string")), store).drop("content")
+
+
+def replay(spark: SparkSession, store: str) -> DataFrame:
+    """Load the good lines of the quarantined files, and show the minutes that this corrects."""
+    return replay_quarantine(spark, store)
+
+
+def refine(spark: SparkSession, data_dir: str, store: str, late: LatePolicy = "freeze") -> DataFrame:
+    """Add what is new in a bronze table that is kept elsewhere, sensor_readings, to silver and gold."""
+    if late_policy(spark, store):
+        raise ValueError(f"{store} is loaded from raw files")
+    bronze, gold = read_table(spark, data_dir, "sensor_readings"), LATE_POLICIES[late](spark, store)
+    Silver(spark, store).load(bronze)
+    gold.load(valid_readings(bronze))
+    return gold.means()
+
+
+def put_buckets(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Apply the writes among storage_requests to the stored key-value snapshot, and show what each did."""
+    return BucketSnapshot(spark, store).upsert(read_table(spark, data_dir, "storage_requests").where("method = 'PUT'"))
+
+
+def delete_buckets(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Remove the ids that storage_requests delete from the stored key-value snapshot, and report on each."""
+    deletes = read_table(spark, data_dir, "storage_requests").where("method = 'DELETE'")
+    return BucketSnapshot(spark, store).delete(deletes)
+
+
+def merge_flows(spark: SparkSession, data_dir: str, store: str) -> None:
+    """Merge the unseen flow_records into the stored hours, where those sent again replace earlier ones."""
+    FlowDeliveries(spark, store).merge(read_table(spark, data_dir, "flow_records"))
 
 
 def stream(spark: SparkSession, job: Literal[*STREAMS], data_dir: str, store: str, every_seconds: int = 10) -> None:
@@ -121,3 +181,25 @@ def import_grid(spark: SparkSession, assets: str, signals: str, measurements: st
     """Import the JSON dumps of assets and signals and the Parquet dump of measurements."""
     dump = spark.read.schema(SCHEMAS["signal_measurements"]).parquet(measurements)
     return import_dumps(spark, assets, signals, dump, store)
+
+
+def grid_assets(spark: SparkSession, store: str) -> DataFrame:
+    """List the imported assets."""
+    return GridStore(spark, store).assets()
+
+
+def grid_signals(spark: SparkSession, store: str, asset_ids: Sequence[int] = ()) -> DataFrame:
+    """List the imported signals of the named assets, or of all."""
+    return GridStore(spark, store).signals(asset_ids)
+
+
+def grid_measurements(
+    spark: SparkSession,
+    store: str,
+    asset_ids: Sequence[int] = (),
+    signal_ids: Sequence[int] = (),
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Show the imported measurements of a period for the named assets and signals, by signal and time."""
+    return GridStore(spark, store).lookup(asset_ids, signal_ids, start, end).orderBy("signal_id", "ts")

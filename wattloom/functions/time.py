@@ -1,5 +1,6 @@
 """Time arithmetic on epoch values, so that no result depends on the session's time zone."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -53,6 +54,16 @@ def in_period(ts: str, start: Instant | None, end: Instant | None) -> Column:
     return inside
 
 
+def key_in_period(name: str, key: Callable[[Column], Column], start: Instant | None, end: Instant | None) -> Column:
+    """Whether a partition, whose column ``name`` is a rising ``key`` of time, can hold times in ``[start, end)``."""
+    inside = F.lit(True)
+    if start is not None:
+        inside &= F.col(name) >= key(instant(start))
+    if end is not None:
+        inside &= F.col(name) <= key(from_micros(epoch_micros(end) - 1))
+    return inside
+
+
 def time_slot(ts: Column | str, seconds: int) -> Column:
     """The number of the slot of that length that holds ``ts``, counted from the epoch."""
     return F.floor(F.unix_seconds(ts) / seconds)

@@ -8,7 +8,11 @@ from wattloom.sources.tables import KeyedTable
 
 
 class BucketSnapshot:
-    """The last change of every id. A deleted id stays as a row without a payload."""
+    """The last change of every id. A deleted id stays as a row without a payload.
+
+    Changes are ordered by ``seq``, so applying one again does no harm. Every write therefore takes the next
+    free batch number, and bulk jobs and the stream can take turns on one store.
+    """
 
     def __init__(self, spark: SparkSession, store: str):
         schema = "bucket_id STRING, seq BIGINT, payload BINARY"
@@ -18,24 +22,24 @@ class BucketSnapshot:
         """The ids that are present, with their payloads."""
         return self.table.read().where(F.isnotnull("payload"))
 
-    def apply(self, requests: DataFrame, batch: int | None = None) -> int:
+    def apply(self, requests: DataFrame) -> int:
         """Apply the writes and deletes among the requests. The highest ``seq`` wins, whenever it comes."""
-        return self.table.upsert(buckets.last_changes(buckets.changes(requests)), batch)
+        return self.table.upsert(buckets.last_changes(buckets.changes(requests)))
 
-    def upsert(self, puts: DataFrame, batch: int | None = None) -> DataFrame:
+    def upsert(self, puts: DataFrame) -> DataFrame:
         """Apply writes, and return the snapshot with the ``action`` that this took for each id."""
         before = F.col("before")
         action = F.when(before["payload"].isNull(), "inserted").when(before["seq"] < F.col("seq"), "replaced")
         return (
-            self.table.compared_with(self.apply(puts, batch))
+            self.table.compared_with(self.apply(puts))
             .where(F.isnotnull("payload"))
             .select("bucket_id", "seq", "payload", action.otherwise("kept").alias("action"))
         )
 
-    def delete(self, ids: DataFrame, batch: int | None = None) -> DataFrame:
+    def delete(self, ids: DataFrame) -> DataFrame:
         """Remove ids whatever their age, and report on them and on every id that stays."""
         asked = ids.select("bucket_id").dropna().distinct()
-        batch = self.table.append(self.table.lookup(asked).withColumn("payload", F.lit(None)), batch)
+        batch = self.table.upsert(self.table.lookup(asked).withColumn("payload", F.lit(None)))
         held = self.table.compared_with(batch).where(F.isnotnull("before.payload"))
         outcome = F.when(F.isnull("before"), "bad request").when(F.isnull("payload"), "deleted").otherwise("kept")
         return (

@@ -1,32 +1,103 @@
-"""Importing the dumps of the asset and signal registers and their measurements."""
+"""Importing the dumps of the asset and signal registers and their measurements, and looking things up in them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.time import Instant, in_period, key_in_period, month_key
 from wattloom.operators import grid
+from wattloom.operators.keyed import within_span_of
+from wattloom.operators.skew import join_lookup
 from wattloom.session import materialize
 from wattloom.sources import dumps
-from wattloom.sources.tables import publish
+from wattloom.sources.tables import Table, publish
 
 
-def import_dumps(
-    spark: SparkSession, assets_path: str, signals_path: str, measurement_dump: DataFrame, store: str
-) -> DataFrame:
-    """Replace the typed asset, signal and measurement tables, and list the imported assets.
+class GridStore:
+    """The typed tables. Measurements are kept by month and group of signals, and sorted by signal and time.
 
-    Rows with a bad id, a repeated id or a broken link go to a quarantine table with their reason.
+    A lookup without ids covers all.
     """
 
-    def accepted(checked: DataFrame, name: str) -> DataFrame:
-        publish(checked.where(F.isnotnull("reason")), f"{store}/quarantined_{name}")
-        ids = {key: F.col(key).try_cast("long") for key in ("asset_id", "signal_id") if key in checked.columns}
-        return checked.where(F.isnull("reason")).drop("reason").withColumns(ids)
+    SIGNAL_GROUPS = 8
+
+    def __init__(self, spark: SparkSession, store: str):
+        asset = "asset_id BIGINT, latitude DOUBLE, longitude DOUBLE, description STRING"
+        signal = "signal_gid STRING, signal_id BIGINT, signal_name STRING, asset_id BIGINT, unit STRING"
+        measurement = "signal_id BIGINT, ts TIMESTAMP, value DOUBLE"
+        self.store, self.group = store, F.pmod(F.xxhash64("signal_id"), self.SIGNAL_GROUPS)
+        layout = {"month": month_key("ts"), "signal_group": self.group}
+        self.asset_table = Table(spark, f"{store}/assets", asset, sort_by=["asset_id"])
+        self.signal_table = Table(spark, f"{store}/signals", signal, sort_by=["asset_id", "signal_id"])
+        self.measurement_table = Table(spark, f"{store}/measurements", measurement, layout, ["signal_id", "ts"])
+
+    def replace(self, assets: DataFrame, signals: DataFrame, measurements: DataFrame) -> None:
+        """Import three dumps. Rows with a bad id, a repeated id or a broken link are quarantined with their reason."""
+        self.asset_table.replace(grid.typed_assets(self._accepted(grid.check_assets(assets), "assets")))
+        self.signal_table.replace(self._accepted(grid.check_signals(signals, self.assets()), "signals"))
+        checked = grid.check_measurements(measurements, self.signals())
+        self.measurement_table.replace(self._accepted(checked, "measurements"))
+
+    def assets(self, asset_ids: Sequence[int] = ()) -> DataFrame:
+        """The assets with these ids."""
+        return self.asset_table.read().where(_among("asset_id", asset_ids))
+
+    def signals(self, asset_ids: Sequence[int] = (), signal_ids: Sequence[int] = ()) -> DataFrame:
+        """The signals of these assets that have these ids."""
+        return self.signal_table.read().where(_among("asset_id", asset_ids) & _among("signal_id", signal_ids))
+
+    def measurements(self, signal_id: int, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+        """A signal's measurements in ``[start, end)``, in time order."""
+        stored = self._measured(start, end, self.signals(signal_ids=[signal_id]))
+        return stored.where(F.col("signal_id") == signal_id).orderBy("ts")
 
+    def lookup(
+        self,
+        asset_ids: Sequence[int] = (),
+        signal_ids: Sequence[int] = (),
+        start: Instant | None = None,
+        end: Instant | None = None,
+    ) -> DataFrame:
+        """Assets with their signals and those signals' measurements in ``[start, end)``.
+
+        An asset without signals, and a signal without measurements there, each get one row.
+        """
+        listed = materialize(
+            self.assets(asset_ids)
+            .join(self.signals(asset_ids, signal_ids), "asset_id", "inner" if signal_ids else "left")
+            .select("asset_id", "description", "signal_id", "signal_name", "unit")
+        )
+        stored = self._measured(start, end, listed if asset_ids or signal_ids else None)
+        unmeasured = listed.join(stored.select("signal_id").distinct(), "signal_id", "left_anti")
+        rows = join_lookup(stored, listed, ["signal_id"]).unionByName(unmeasured, allowMissingColumns=True)
+        return rows.select(*listed.columns, "ts", "value")
+
+    def _measured(self, start: Instant | None, end: Instant | None, near: DataFrame | None) -> DataFrame:
+        """The measurements of a period, from just the folders and row groups that can hold the signals ``near``."""
+        months = key_in_period("month", month_key, start, end)
+        if near is None:
+            return self.measurement_table.read(months).where(in_period("ts", start, end))
+        groups = F.array_contains(near.agg(F.collect_set(self.group)).scalar(), F.col("signal_group"))
+        stored = self.measurement_table.read(months & groups).where(in_period("ts", start, end))
+        return within_span_of(stored, near, "signal_id")
+
+    def _accepted(self, checked: DataFrame, name: str) -> DataFrame:
+        publish(checked.where(F.isnotnull("reason")), f"{self.store}/quarantined_{name}")
+        return checked.where(F.isnull("reason"))
+
+
+def import_dumps(
+    spark: SparkSession, assets_path: str, signals_path: str, measurement_dump: DataFrame, store: str
+) -> DataFrame:
+    """Replace the store's tables by the JSON dumps of the registers and their measurements, and list the assets."""
     # Both dumps are parsed before anything is replaced, so a damaged one leaves the tables as they were.
     asset_dump = materialize(dumps.read_json_dump(spark, assets_path, dumps.ASSET_KEYS))
     signal_dump = materialize(dumps.read_json_dump(spark, signals_path, dumps.SIGNAL_KEYS))
+    tables = GridStore(spark, store)
+    tables.replace(asset_dump, signal_dump, measurement_dump)
+    return grid.asset_overview(tables.assets(), tables.signals(), tables.measurement_table.read())
+
 
-    assets = publish(grid.typed_assets(accepted(grid.check_assets(asset_dump), "assets")), f"{store}/assets")
-    signals = publish(accepted(grid.check_signals(signal_dump, assets), "signals"), f"{store}/signals")
-    measurements = accepted(grid.check_measurements(measurement_dump, signals), "measurements")
-    return grid.asset_overview(assets, signals, publish(measurements, f"{store}/measurements"))
+def _among(name: str, ids: Sequence[int]) -> Column:
+    return F.col(name).isin(*ids) if ids else F.lit(True)

@@ -9,9 +9,8 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.time import Instant, epoch_micros, from_micros, hour_key, instant, now
+from wattloom.functions.time import Instant, hour_key, in_period, instant, key_in_period, now
 from wattloom.operators import raw_lines, readings
-from wattloom.operators.keyed import totals_by
 from wattloom.operators.readings import MINUTE_KEY
 from wattloom.operators.skew import join_lookup
 from wattloom.session import cached
@@ -24,15 +23,21 @@ MINUTES = "sensor_id STRING, minute_window TIMESTAMP"
 ErrorPolicy = Literal["file", "row"]
 
 
-def by_event_hour() -> dict[str, Column]:
-    """The partitioning of minute tables, by which a load reads only the hours it touches."""
-    return {"event_hour": hour_key("minute_window")}
+def by_event_hour(ts: str = "minute_window") -> dict[str, Column]:
+    """The partitioning of silver and gold, by which loads and queries read only the hours they touch."""
+    return {"event_hour": hour_key(ts)}
+
+
+def read_period(table: Table, ts: str, start: Instant | None, end: Instant | None) -> DataFrame:
+    """The rows in ``[start, end)`` of a table that is partitioned by event hour."""
+    return table.read(key_in_period("event_hour", hour_key, start, end)).where(in_period(ts, start, end))
 
 
 class Bronze:
     """Every reading of the raw files, unfiltered, and the list of damaged and empty files.
 
-    ``on_error`` says what a bad line costs: its whole ``file``, or just that ``row``.
+    Files are logged one by one, but judged and rejected by ``unit``: a file on its own, or all parts of
+    an arrival minute. ``on_error`` says what a bad line costs: that whole ``file``, or just its ``row``.
     """
 
     def __init__(self, spark: SparkSession, store: str, on_error: ErrorPolicy = "file"):
@@ -45,12 +50,14 @@ class Bronze:
         self.tables = [self.rows, self.log, self.rejected]
 
     def load(self, lines: DataFrame, at: Instant) -> None:
-        """Load the lines of whole files that are not logged yet."""
+        """Load the lines of whole files that are not logged yet. They are written from where they were read."""
         with cached(raw_lines.parse_lines(lines).drop("line")) as parsed:
-            rejected = self.rejected.read_batch(self.rejected.append(raw_lines.rejected_files(parsed)))
+            verdicts = raw_lines.rejected_files(parsed.withColumn("file_name", F.col("unit")))
+            rejected = self.rejected.read_batch(self.rejected.append(verdicts))
             good = parsed.where(raw_lines.is_good())
-            accepted = raw_lines.unlogged(good, rejected) if self.on_error == "file" else good
-            self.rows.append(accepted.hint("rebalance", "file_name"))
+            if self.on_error == "file":
+                good = good.join(rejected.selectExpr("file_name AS unit"), "unit", "left_anti")
+            self.rows.append(good)
         self.complete_log(at)
 
     def history(self) -> DataFrame:
@@ -60,11 +67,11 @@ class Bronze:
         return join_lookup(rows, loads, ["file_name"]).select(*rows.columns, "loaded_at")
 
     def not_rejected(self, files: DataFrame) -> DataFrame:
-        """Leave out files that were rejected and have not changed since; repaired ones get another try."""
-        hopeless = self.rejected.read()
+        """Leave out units that were rejected and have not changed since; repaired ones get another try."""
+        hopeless = self.rejected.read().withColumnRenamed("file_name", "unit")
         if self.on_error == "row":
             hopeless = hopeless.where(F.col("good_lines") == 0)
-        return files.join(hopeless, ["file_name", "modified_at"], "left_anti")
+        return files.join(hopeless, ["unit", "modified_at"], "left_anti")
 
     def complete_log(self, at: Instant) -> None:
         """Log the files of all stored batches that have no log entry yet."""
@@ -73,10 +80,10 @@ class Bronze:
 
 
 class Silver:
-    """The valid readings of every bronze file, taken once."""
+    """The valid readings of every bronze file, taken once, by event hour and in order of sensor and time."""
 
     def __init__(self, spark: SparkSession, store: str, min_value: float = 0.0):
-        self.rows = Table(spark, f"{store}/silver", READINGS)
+        self.rows = Table(spark, f"{store}/silver", READINGS, by_event_hour("ts"), ["sensor_id", "ts"])
         self.log = Table(spark, f"{store}/silver_log", FILE_LOG)
         self.tables = [self.rows, self.log]
         self.min_value = min_value
@@ -103,6 +110,10 @@ class Silver:
                 in_span = bronze.where(F.col("file_name").between(first, last))
                 self._take(join_lookup(in_span, files.select("file_name"), ["file_name"]), files, self.log.next_batch())
 
+    def readings(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+        """The readings taken in ``[start, end)``."""
+        return read_period(self.rows, "ts", start, end)
+
     def _take(self, bronze: DataFrame, files: DataFrame, batch: int) -> None:
         self.rows.append(readings.valid_readings(bronze, self.min_value), batch)
         self.log.append(files, batch)
@@ -128,9 +139,9 @@ class FrozenGold:
         self._complete_log()
         self._extend(readings.first_cycle_means(silver), self.log.next_batch())
 
-    def means(self) -> DataFrame:
-        """The published means."""
-        return self.rows.read().drop("written_at")
+    def means(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+        """The published means of the minutes that start in ``[start, end)``."""
+        return read_period(self.rows, "minute_window", start, end).drop("written_at")
 
     def _extend(self, means: DataFrame, batch: int) -> None:
         self.rows.append_unseen(means, MINUTE_KEY, batch, log=self.log)
@@ -142,50 +153,57 @@ class FrozenGold:
 
 
 class CorrectedGold:
-    """One-minute means that late readings correct. Totals are stored, so silver is never read again."""
+    """One-minute means that late readings correct, and the log of the load cycles that went into them.
+
+    A minute holds the totals of each of its ``loads``, so silver is never read again. Load cycles, merges and
+    rebuilds can take turns on one store: the upper half of a batch number counts the batches taken from the
+    store's silver, and the lower half all other writes since.
+    """
+
+    _STRIDE = 2**32
 
     def __init__(self, spark: SparkSession, store: str):
-        schema = f"{MINUTES}, total DOUBLE, readings BIGINT"
-        self.rows = KeyedTable(
-            spark, f"{store}/gold_totals", schema, MINUTE_KEY, totals_by(*MINUTE_KEY), by_event_hour()
-        )
-        self.tables = [self.rows]
+        schema = f"{MINUTES}, loads ARRAY<STRUCT<loaded_at TIMESTAMP, total DOUBLE, readings BIGINT>>"
+        self.rows = KeyedTable(spark, f"{store}/gold_totals", schema, MINUTE_KEY, readings.join_loads, by_event_hour())
+        self.log = Table(spark, f"{store}/gold_cycles", "loaded_at TIMESTAMP")
+        self.tables = [self.rows, self.log]
 
     def follow(self, silver: Table, at: Instant) -> None:
         """Add each new batch of a stored silver table to the minutes it touches."""
-        for batch in self.rows.behind(silver):
-            self.rows.upsert(readings.minute_totals(silver.read_batch(batch)), batch)
+        self._complete_log()
+        taken = self.rows.next_batch() // self._STRIDE
+        for batch in (batch for batch in silver.batches() if batch >= taken):
+            cycle = silver.read_batch(batch).withColumn("loaded_at", instant(at))
+            self.rows.upsert(readings.minute_loads(cycle), (batch + 1) * self._STRIDE)
+            self._complete_log()
 
     def load(self, silver: DataFrame) -> None:
-        """Merge in the load cycles that are newer than all merged before.
-
-        A batch is numbered with the epoch microseconds of its newest ``loaded_at``, so the table
-        itself records how far it has come.
-        """
-        if merged := self.rows.batches():
-            silver = silver.where(F.col("loaded_at") > from_micros(merged[-1]))
-        if (cycle := _newest_cycle(silver)) is not None:
-            self.rows.upsert(readings.minute_totals(silver), cycle)
+        """Merge in the whole load cycles, told apart by ``loaded_at``, that are not logged yet, however old."""
+        self._complete_log()
+        self.rows.upsert(readings.minute_loads(silver.join(self.log.read(), "loaded_at", "left_anti")))
+        self._complete_log()
 
     def rebuild(self, silver: DataFrame) -> None:
-        """Replace the table by the totals of a whole history, which must reach the last merged cycle.
-
-        ``load`` carries on from the history's newest cycle.
-        """
-        self.rows.replace(readings.minute_totals(silver), _newest_cycle(silver))
+        """Replace the table by the totals of a whole history. Cycles and merges carry on from there."""
+        self.rows.replace(readings.join_loads(readings.minute_loads(silver)), self.rows.next_batch())
+        self._complete_log()
 
-    def means(self) -> DataFrame:
-        """The current means."""
-        return readings.as_means(self.rows.read())
+    def means(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+        """The current means of the minutes that start in ``[start, end)``."""
+        minutes = read_period(self.rows, "minute_window", start, end)
+        return readings.as_means(minutes.withColumns(readings.load_totals(F.col("loads"))))
 
     def changes_after(self, cycle: Instant) -> DataFrame:
-        """The current means, each with the ``action`` that later loads took and the mean before them."""
-        compared = self.rows.compared_with(epoch_micros(cycle) + 1)
-        before, count = F.col("before"), F.col("readings")
-        action = F.when(before.isNull(), "inserted").when(before["readings"] < count, "updated").otherwise("kept")
-        previous = before["total"] / before["readings"]
-        return readings.as_means(compared, action.alias("action"), previous.alias("previous_avg"))
-
+        """The current means, with the ``action`` that later loads took, the mean before and the readings ``added``."""
+        before = readings.load_totals(F.filter("loads", lambda load: load["loaded_at"] <= instant(cycle)))
+        added = F.col("readings") - before["readings"]
+        action = F.when(before["readings"] == 0, "inserted").when(added > 0, "updated").otherwise("kept")
+        previous = F.try_divide(before["total"], before["readings"])
+        minutes = self.rows.read().withColumns(readings.load_totals(F.col("loads")))
+        return readings.as_means(minutes, action.alias("action"), previous.alias("previous_avg"), added.alias("added"))
 
-def _newest_cycle(silver: DataFrame) -> int | None:
-    return silver.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    def _complete_log(self) -> None:
+        for batch in self.log.behind(self.rows):
+            cycles = self.rows.read_batch(batch).select(F.explode("loads.loaded_at").alias("loaded_at")).distinct()
+            is_whole_table = self.rows.batches() == [batch]
+            (self.log.replace if is_whole_table else self.log.append)(cycles, batch)

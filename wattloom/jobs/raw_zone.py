@@ -38,10 +38,15 @@ def salvage_lines(files: DataFrame, store: str) -> DataFrame:
     return stored.drop("line_number", "line")
 
 
+def file_quarantine(spark: SparkSession, store: str) -> Table:
+    """The table of the files that cannot load, unchanged, with what is wrong with each."""
+    diagnosis = "reason STRING, good_lines BIGINT, bad_lines BIGINT, first_bad_line BIGINT, first_error STRING"
+    return Table(spark, f"{store}/quarantined_files", f"{SCHEMAS['raw_files']}, {diagnosis}")
+
+
 def quarantine_files(files: DataFrame, store: str) -> DataFrame:
     """Copy each reading file that can never load to the quarantine, once; return the quarantine."""
-    diagnosis = "reason STRING, good_lines BIGINT, bad_lines BIGINT, first_bad_line BIGINT, first_error STRING"
-    quarantine = Table(files.sparkSession, f"{store}/quarantined_files", f"{SCHEMAS['raw_files']}, {diagnosis}")
+    quarantine = file_quarantine(files.sparkSession, store)
     unseen = raw_lines.reading_files(files).join(quarantine.read(), FILE_VERSION, "left_anti")
     quarantine.append(files.join(materialize(raw_lines.diagnose_files(unseen)), "file_name"))
     return quarantine.read()

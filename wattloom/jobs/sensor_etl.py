@@ -1,18 +1,22 @@
-"""The load from raw files through bronze and silver to one-minute means."""
+"""The load from raw files through bronze and silver to one-minute means, and the queries on its store."""
 
 import logging
-from typing import Literal, Self
+from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.time import Instant, from_micros, now
+from wattloom.functions.time import Instant, now
 from wattloom.jobs.layers import Bronze, CorrectedGold, ErrorPolicy, FrozenGold, Silver
+from wattloom.jobs.sensor_lists import SensorRegistry
 from wattloom.operators import raw_lines, readings
 from wattloom.operators.raw_lines import BUFFER_MINUTES
 from wattloom.operators.skew import join_lookup
-from wattloom.session import cached
-from wattloom.sources.landing import LandingFolder
+from wattloom.session import materialize
+from wattloom.sources import files
+from wattloom.sources.landing import LandingFolder, read_lines
+from wattloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -25,51 +29,79 @@ LATE_POLICIES = {"freeze": FrozenGold, "correct": CorrectedGold}
 class SensorEtl:
     """The three layers in one store. All progress is in the tables, so any instance can carry on.
 
-    ``late`` says what a late reading does to a published minute: ``freeze`` ignores it and
-    ``correct`` updates the mean.
+    ``late`` says what a late reading does to a published minute: ``freeze`` ignores it and ``correct``
+    updates the mean. A store keeps the policy of its first load, which is ``freeze`` unless one is named.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         store: str,
-        late: LatePolicy = "freeze",
+        late: LatePolicy | None = None,
         on_error: ErrorPolicy = "file",
         min_value: float = 0.0,
     ):
-        if late not in LATE_POLICIES:
+        stored = late_policy(spark, store)
+        self.spark, self.store, self.late = spark, store, late or stored or "freeze"
+        if self.late not in LATE_POLICIES:
             raise ValueError(f"late must be one of {', '.join(LATE_POLICIES)}, not {late!r}")
+        if stored not in (None, self.late):
+            raise ValueError(f"{store} is loaded with late={stored}, not {late}")
         self.bronze = Bronze(spark, store, on_error)
         self.silver = Silver(spark, store, min_value)
-        self.gold = LATE_POLICIES[late](spark, store)
-
-    @classmethod
-    def existing(cls, spark: SparkSession, store: str) -> Self:
-        """The layers of a store, with the kind of gold that its last load wrote."""
-        return max((cls(spark, store, late) for late in LATE_POLICIES), key=lambda etl: etl.gold.rows.next_batch())
+        self.gold = LATE_POLICIES[self.late](spark, store)
 
     def run_cycle(
         self, landing: LandingFolder, at: Instant | None = None, buffer_minutes: float | None = BUFFER_MINUTES
     ) -> None:
         """Load the files that have settled by ``at``, which defaults to now, through all layers."""
+        self.load_listed(landing.listing(), at, buffer_minutes)
+
+    def load_listed(self, listing: DataFrame, at: Instant | None = None, buffer_minutes: float | None = None) -> None:
+        """Run a cycle on a folder's listing. Files seen before are skipped."""
         at = at or now()
-        load_settled(self.bronze, landing, at, buffer_minutes)
-        self._refine(at)
+        load_settled(self.bronze, listing, at, buffer_minutes)
+        self.catch_up(at)
 
-    def load_finished(self, lines: DataFrame) -> None:
-        """Load the lines of complete files through all layers. Files seen before are skipped."""
-        at = now()
+    def load_contents(self, raw_files: DataFrame, at: Instant | None = None) -> None:
+        """Run a cycle on finished files that are rows of ``file_name``, ``modified_at`` and ``content``."""
+        at = at or now()
         self.bronze.complete_log(at)
-        self.bronze.load(self.bronze.not_rejected(raw_lines.unlogged(lines, self.bronze.log.read())), at)
-        self._refine(at)
+        new = raw_lines.unlogged(raw_lines.reading_files(raw_files), self.bronze.log.read())
+        due = self.bronze.not_rejected(new.withColumn("unit", F.col("file_name")))
+        self.bronze.load(raw_lines.split_lines(due), at)
+        self.catch_up(at)
 
-    def publish_report(self) -> DataFrame:
-        """Return the ordered report over gold, and register it as the view ``sensor_minute_report``."""
-        report = readings.report_view(self.gold.means())
-        report.createOrReplaceTempView(REPORT_VIEW)
-        return report
+    def catch_up(self, at: Instant | None = None) -> None:
+        """Carry what bronze holds through silver and gold, merge small batches and renew the report view."""
+        at = at or now()
+        files.make_folder(self.spark, f"{self.store}/late={self.late}")
+        self.bronze.complete_log(at)
+        self.silver.follow(self.bronze, at)
+        self.gold.follow(self.silver.rows, at)
+        for table in self._tables():
+            table.compact_recent()
+        self.publish_report()
 
-    def audit(self, files: DataFrame) -> DataFrame:
+    def report(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
+        """The means of the minutes that start in ``[start, end)``, in time order. Other hours are not read."""
+        return readings.report_view(self.gold.means(start, end))
+
+    def publish_report(self) -> DataFrame:
+        """Register the whole report as the session's view ``sensor_minute_report``, as every cycle does."""
+        self.report().createOrReplaceTempView(REPORT_VIEW)
+        return self.spark.table(REPORT_VIEW)
+
+    def history(
+        self, sensor_ids: Sequence[str] = (), start: Instant | None = None, end: Instant | None = None
+    ) -> DataFrame:
+        """Silver's readings in ``[start, end)`` of the named sensors, or of all, with their type and unit if listed."""
+        rows = self.silver.readings(start, end).select("sensor_id", "ts", "value")
+        listed = SensorRegistry(self.spark, self.store).sensors().select("sensor_id", "sensor_type", "unit")
+        chosen = F.col("sensor_id").isin(*sensor_ids) if sensor_ids else F.lit(True)
+        return join_lookup(rows.where(chosen), listed.where(chosen), ["sensor_id"], "left")
+
+    def audit(self, raw_files: DataFrame) -> DataFrame:
         """Count what the store holds from each of the files, to show that none was lost or doubled."""
         tables = {
             "bronze_rows": self.bronze.rows,
@@ -77,37 +109,33 @@ class SensorEtl:
             "bronze_log_entries": self.bronze.log,
             "silver_log_entries": self.silver.log,
         }
-        counts = files.select("file_name")
+        counts = raw_files.select("file_name")
         for name, table in tables.items():
             counts = counts.join(table.read().groupBy("file_name").agg(F.count("*").alias(name)), "file_name", "left")
         return counts.fillna(0)
 
     def compact(self) -> None:
-        """Rewrite every table as one batch. Run it between cycles, which themselves only merge logs and gold."""
-        at = now()
-        self.bronze.complete_log(at)
-        self._refine(at)
-        for layer in (self.gold, self.silver, self.bronze):
-            for table in layer.tables:
-                table.compact()
+        """Rewrite every table as one batch. Run it between cycles, which themselves only merge recent batches."""
+        self.catch_up()
+        for table in self._tables():
+            table.compact()
 
-    def _refine(self, at: Instant) -> None:
-        self.silver.follow(self.bronze, at)
-        self.gold.follow(self.silver.rows, at)
-        for table in (self.bronze.log, self.bronze.rejected, self.silver.log, *self.gold.tables):
-            table.compact_recent()
+    def _tables(self) -> list[Table]:
+        return [table for layer in (self.gold, self.silver, self.bronze) for table in layer.tables]
+
+
+def late_policy(spark: SparkSession, store: str) -> LatePolicy | None:
+    """The policy with which a store is loaded, if any cycle has run."""
+    return next(iter(files.find(spark, f"{store}/late=*", r"/late=(\w+)")), None)
 
 
 def load_settled(
-    bronze: Bronze, landing: LandingFolder, at: Instant, buffer_minutes: float | None = BUFFER_MINUTES
+    bronze: Bronze, listing: DataFrame, at: Instant, buffer_minutes: float | None = BUFFER_MINUTES
 ) -> None:
-    """Load a folder's settled, new files into bronze. Files older than all of them are not opened."""
+    """Load a folder's settled, new files into bronze. The folder is listed once, and no other file is opened."""
     bronze.complete_log(at)
-    settled = raw_lines.settled_files(landing.listing(), bronze.log.read(), at, buffer_minutes)
-    with cached(bronze.not_rejected(settled)) as due:
-        span = due.selectExpr("count(*)", "unix_micros(min(started_at))", "unix_micros(max(modified_at))")
-        count, first, last = span.first()
-        log.info("%d new files have settled in %s", count, landing.path)
-        if count:
-            recent = landing.lines().where(F.col("modified_at").between(from_micros(first), from_micros(last)))
-            bronze.load(join_lookup(recent.drop("modified_at"), due.drop("started_at"), ["file_name"]), at)
+    due = materialize(bronze.not_rejected(raw_lines.settled_files(listing, bronze.log.read(), at, buffer_minutes)))
+    count = due.count()
+    log.info("%d new files have settled", count)
+    if count:
+        bronze.load(read_lines(due), at)

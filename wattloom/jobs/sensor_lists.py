@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.operators import sensors
+from wattloom.operators.keyed import with_keys_of
 from wattloom.sources.datasets import SCHEMAS
 from wattloom.sources.tables import KeyedTable, Table
 
-SENSORS = (
-    "sensor_id STRING, lat DOUBLE, lng DOUBLE, unit STRING, sensor_type STRING, range_min DOUBLE, range_max DOUBLE, "
-    "description STRING, list_id BIGINT, published_at TIMESTAMP, position INT"
+_ATTRIBUTES = (
+    "lat DOUBLE, lng DOUBLE, unit STRING, sensor_type STRING, range_min DOUBLE, range_max DOUBLE, description STRING"
 )
+SENSORS = f"sensor_id STRING, {_ATTRIBUTES}, list_id BIGINT, published_at TIMESTAMP, position INT"
+VERSIONS = f"sensor_id STRING, version INT, valid_from TIMESTAMP, valid_to TIMESTAMP, {_ATTRIBUTES}, list_id BIGINT"
 
 
 class SensorRegistry:
@@ -31,3 +33,26 @@ class SensorRegistry:
     def sensors(self) -> DataFrame:
         """Each sensor's attributes and the list they come from."""
         return self.entries.read().drop("published_at", "position")
+
+
+class SensorVersions:
+    """Every entry of a registry's lists, and the versions of each sensor's attributes that follow from them."""
+
+    KEY = ["sensor_id", "version"]
+
+    def __init__(self, spark: SparkSession, store: str):
+        self.entries = Table(spark, f"{store}/sensor_entries", SENSORS, sort_by=["sensor_id"])
+        self.table = KeyedTable(spark, f"{store}/sensor_versions", VERSIONS, self.KEY)
+
+    def follow(self, registry: SensorRegistry) -> None:
+        """Renew the versions of the sensors that new lists name. One that a late list voids stays without a start."""
+        for batch in self.table.behind(registry.raw):
+            self.entries.append(sensors.list_entries(registry.raw.read_batch(batch)), batch)
+            named = self.entries.read_batch(batch)
+            versions = sensors.attribute_versions(with_keys_of(self.entries.read(), named, ["sensor_id"]))
+            earlier = self.table.lookup(named, ["sensor_id"]).select(*self.KEY)
+            self.table.upsert(versions.join(earlier, self.KEY, "full"), batch)
+
+    def read(self) -> DataFrame:
+        """One row per sensor and version."""
+        return self.table.read().where("valid_from IS NOT NULL")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import add_up, is_finite, or_zero, pearson
 from wattloom.functions.time import local_date, local_hour, season
-from wattloom.operators.flows import EXPORTS, IMPORTS, LOCAL_ZONE, NEIGHBOURS, daily_figures
+from wattloom.operators.flow_forecast import WEEK, week_forecast
+from wattloom.operators.flows import EXPORTS, IMPORTS, LOCAL_ZONE, NEIGHBOURS, calendar_periods, daily_figures
 
 DIRECTIONS = {"import": IMPORTS, "export": EXPORTS}
 MEASURES = ["imports", "exports", "net"]
@@ -70,6 +71,28 @@ def trend(daily: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def period_report(daily: DataFrame) -> DataFrame:
+    """From the country's daily balance: ranked totals by day, week and month, the trend and next week's forecast."""
+    totals = ["imports_mwh", "exports_mwh", "net_mwh", "stream_hours"]
+    section = Window.partitionBy("section")
+    last_week = section.orderBy(F.unix_date("period_start")).rangeBetween(1 - WEEK, 0)
+    ranks = {
+        f"{direction}_rank": F.row_number().over(section.orderBy(F.desc(f"{direction}s_mwh"), "period_start"))
+        for direction in DIRECTIONS
+    }
+    forecast = week_forecast(daily.withColumn("area_id", F.lit(0)))
+    return (
+        daily.select("*", F.inline(calendar_periods()).alias("section", "period_start"))
+        .groupBy("section", "period_start")
+        .agg(*(F.sum(name).alias(name) for name in totals))
+        .withColumns({**ranks, "net_mean_7d": F.when(F.col("section") == "day", F.avg("net_mwh").over(last_week))})
+        .unionByName(
+            forecast.selectExpr("'forecast' AS section", "day AS period_start", "forecast_mwh AS net_mwh", "horizon"),
+            allowMissingColumns=True,
+        )
+    )
+
+
 def net_periods(daily: DataFrame) -> DataFrame:
     """Each area's runs of consecutive days of net import, net export or balance."""
     net = F.col("net_mwh")

@@ -78,13 +78,18 @@ def daily_figures(flows: DataFrame, *by: str, zone: str = LOCAL_ZONE) -> DataFra
     )
 
 
-def period_totals(flows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each area's totals by day, by week from Monday and by month."""
+def calendar_periods() -> Column:
+    """The ``grain`` and ``period_start`` of the day, the week from Monday and the month that hold a ``day``."""
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    return F.array(*periods)
+
+
+def period_totals(flows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each area's totals by day, by week from Monday and by month."""
     return (
         daily_figures(flows, "area_id", zone=zone)
-        .select("*", F.inline(F.array(*periods)))
+        .select("*", F.inline(calendar_periods()))
         .groupBy("area_id", "grain", "period_start")
         .agg(*(F.sum(name).alias(name) for name in [*FIGURES, "records"]))
     )

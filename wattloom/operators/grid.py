@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.numbers import parse_plain_decimal, pearson, steady_mean
 from wattloom.functions.time import HOUR, MINUTE, local_date, seconds_between, time_slot, utc_date
-from wattloom.operators.keyed import oldest
+from wattloom.operators.keyed import oldest, within_span_of
 from wattloom.operators.ordered import with_recent
 from wattloom.operators.series import CHUNK_SECONDS, mean_points
 from wattloom.operators.skew import has_hot_key, join_lookup
@@ -112,6 +112,8 @@ def signal_listing(
     listed = signals.join(assets, "asset_id").selectExpr(
         "signal_gid", "asset_id", "descri AS description", "signal_id", "signal_name", "unit"
     )
+    if asset_ids is not None:
+        measurements = within_span_of(measurements, listed, "signal_id").join(listed, "signal_id", "left_semi")
     extent = measurements.groupBy("signal_id").agg(
         F.count("ts").alias("measurements"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

@@ -33,3 +33,8 @@ def with_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     """The rows whose key occurs in ``other``, where null equals null."""
     wanted = other.select(*(F.col(name).alias(f"_wanted_{name}") for name in key)).distinct()
     return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key], "left_semi")
+
+
+def within_span_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows from the lowest to the highest ``key`` of ``other``. Unlike a join, this filter reaches the scan."""
+    return rows.where(F.col(key).between(*other.agg(F.min(key), F.max(key)).first()))

@@ -20,6 +20,7 @@ from wattloom.functions.time import (
 )
 
 RAW_SUFFIX = ".json"
+LINE_END = r"\r\n?|\n"
 BUFFER_MINUTES = 2
 LINE_ERRORS = ("not_object", "bad_time", "bad_value")
 BLANK = "blank"
@@ -61,7 +62,7 @@ def split_lines(files: DataFrame, max_task_bytes: int = 2**20) -> DataFrame:
     """
 
     def numbered_lines(chosen: Column) -> DataFrame:
-        lines = F.posexplode(F.split("content", r"\r\n?|\n")).alias("line_number", "line")
+        lines = F.posexplode(F.split("content", LINE_END)).alias("line_number", "line")
         return files.where(chosen).select("*", lines).drop("content")
 
     is_large = F.octet_length("content") > max_task_bytes

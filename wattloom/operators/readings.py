@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.time import MINUTE, Instant, add_seconds, floor_time, instant, seconds_between, utc_text
+from wattloom.operators.skew import join_lookup
 
 MINUTE_KEY = ["sensor_id", "minute_window"]
 
@@ -38,6 +39,23 @@ def minute_totals(silver: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def minute_loads(silver: DataFrame) -> DataFrame:
+    """The totals of each sensor, minute and load cycle, as a list ``loads`` of one entry."""
+    load = F.struct("loaded_at", "total", "readings")
+    return minute_totals(silver, "loaded_at").select(*MINUTE_KEY, F.array(load).alias("loads"))
+
+
+def join_loads(minutes: DataFrame) -> DataFrame:
+    """One row per sensor and minute with all its ``loads``: the few cycles that brought readings for it."""
+    return minutes.groupBy(*MINUTE_KEY).agg(F.sort_array(F.flatten(F.collect_list("loads"))).alias("loads"))
+
+
+def load_totals(loads: Column) -> dict[str, Column]:
+    """The ``total`` and ``readings`` of a list of loads."""
+    zeros = {"total": F.lit(0.0), "readings": F.lit(0).cast("long")}
+    return {name: F.aggregate(loads[name], zero, lambda so_far, more: so_far + more) for name, zero in zeros.items()}
+
+
 def as_means(totals: DataFrame, *extra: Column | str) -> DataFrame:
     """Minute totals in the published form of gold."""
     return totals.select(
@@ -70,6 +88,12 @@ def report_view(gold: DataFrame) -> DataFrame:
     )
 
 
+def beside_report(history: DataFrame, report: DataFrame) -> DataFrame:
+    """Each reading with what a ``report_view`` shows for its sensor and minute."""
+    keyed = history.withColumn("minute_window", utc_text(minute_window()))
+    return join_lookup(keyed, report, MINUTE_KEY).select(*history.columns, *report.drop("sensor_id").columns)
+
+
 def minute_summaries(silver: DataFrame) -> DataFrame:
     """Per sensor and minute, the figures from which ``roll_up`` builds longer periods."""
     return silver.groupBy("sensor_id", floor_time("ts", MINUTE).alias("period_start")).agg(

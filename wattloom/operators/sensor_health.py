@@ -7,7 +7,7 @@ sensor puts no more rows into a window than a quiet one.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.time import MINUTE, seconds_between, time_slot
+from wattloom.functions.time import DAY, MINUTE, seconds_between, time_slot
 from wattloom.operators.ordered import runs
 from wattloom.operators.skew import join_lookup, with_hot_key_chunks
 from wattloom.session import materialize
@@ -84,32 +84,36 @@ def spikes(silver: DataFrame, baseline_minutes: int = 10, min_baseline: int = 10
 
 
 def session_pieces(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Summaries of slots no longer than the gap, each of which lies within one session."""
+    """Summaries of slots no longer than the gap, each of which lies within one session and one UTC day."""
     return (
-        silver.groupBy("sensor_id", time_slot("ts", gap_seconds).alias("slot"))
+        silver.groupBy("sensor_id", time_slot("ts", DAY).alias("day"), time_slot("ts", gap_seconds).alias("slot"))
         .agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
             F.count("*").alias("readings"),
             F.sum("value").alias("total"),
         )
-        .drop("slot")
+        .drop("day", "slot")
     )
 
 
-def merge_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Join a sensor's pieces or sessions wherever they overlap or lie at most the gap apart."""
-    by_start = Window.partitionBy("sensor_id").orderBy("session_start", "session_end")
+def merge_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, within_days: bool = False) -> DataFrame:
+    """Join a sensor's pieces or sessions wherever they overlap or lie at most the gap apart.
+
+    With ``within_days``, those that start on different UTC days stay apart.
+    """
+    pieces = pieces.withColumn("day", time_slot("session_start", DAY) if within_days else F.lit(0))
+    by_start = Window.partitionBy("sensor_id", "day").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("silence", seconds_between(reached, "session_start"))
         .withColumn("session", F.count_if(F.col("silence") > gap_seconds).over(by_start))
-        .groupBy("sensor_id", "session")
+        .groupBy("sensor_id", "day", "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("readings").alias("readings"),
             F.sum("total").alias("total"),
         )
-        .drop("session")
+        .drop("day", "session")
     )

@@ -12,6 +12,7 @@ from wattloom.operators.readings import is_valid
 from wattloom.operators.skew import join_lookup
 from wattloom.session import materialize
 
+ATTRIBUTES = ["lat", "lng", "unit", "sensor_type", "range_min", "range_max", "description"]
 # Of a sensor's entries, the one that is last by these columns holds.
 ENTRY_ORDER = ["published_at", "list_id", "position"]
 # The range of a sensor whose entry names none.
@@ -56,6 +57,25 @@ def current_sensors(lists: DataFrame) -> DataFrame:
     return latest_entries(list_entries(lists))
 
 
+def attribute_versions(entries: DataFrame) -> DataFrame:
+    """Each sensor's successive different attributes, numbered from 1 and valid from ``valid_from`` to ``valid_to``."""
+    in_time = Window.partitionBy("sensor_id").orderBy("published_at")
+    attributes = F.struct(*ATTRIBUTES)
+    return (
+        newest(entries, ["sensor_id", "published_at"], ["list_id", "position"])
+        .withColumn("unchanged", attributes.eqNullSafe(F.lag(attributes).over(in_time)))
+        .where("NOT unchanged")
+        .select(
+            "sensor_id",
+            F.row_number().over(in_time).alias("version"),
+            F.col("published_at").alias("valid_from"),
+            F.lead("published_at").over(in_time).alias("valid_to"),
+            *ATTRIBUTES,
+            "list_id",
+        )
+    )
+
+
 def _outside_range(value: str = "value") -> Column:
     return (F.col(value) < F.col("range_min")) | (F.col(value) > F.col("range_max"))
 

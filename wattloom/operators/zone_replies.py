@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.json_text import json_struct
 from wattloom.functions.numbers import parse_number
-from wattloom.functions.once import evaluate_once
+from wattloom.functions.once import evaluate_once, let
 from wattloom.operators.keyed import newest
+from wattloom.operators.ordered import with_previous
+from wattloom.operators.skew import with_hot_key_chunks
+from wattloom.session import materialize
 
 LANGUAGES = ("de", "fr", "it", "en")
 # An ISO 8601 duration of whole days, whole hours or both.
@@ -82,3 +85,43 @@ def permit_notices(assets: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     latest = newest(summaries, ["asset_id"], ["fetched_at", "response_id"]).drop("fetched_at")
     return assets.select("asset_id").join(latest, "asset_id", "left")
+
+
+def restriction_changes(parsed: DataFrame) -> DataFrame:
+    """The zones ``added`` or ``lifted`` at each asset from one usable reply to the next; at first all are added.
+
+    Of replies fetched at one time, the one with the highest id counts.
+    """
+
+    def zone(text: Column) -> Column:
+        return let(_parse_entry(text, "zone_restriction_id STRING, zone_name_en STRING"), typed)
+
+    def typed(entry: Column) -> Column:
+        details = (entry["attributes"][name].alias(name) for name in ("zone_restriction_id", "zone_name_en"))
+        return F.struct(entry["featureId"].try_cast("long").alias("id"), *details)
+
+    def only_in(zones: Column, others: Column, change: str) -> Column:
+        ids = F.array_compact(F.array_except(zones["id"], others["id"]))
+        first_entry = F.transform(ids, lambda one: F.element_at(zones, F.array_position(zones["id"], one).cast("int")))
+        return F.transform(first_entry, lambda entry: entry.withField("change", F.lit(change)))
+
+    usable = parsed.where(F.isnotnull("results")).select(
+        "asset_id", "fetched_at", "response_id", F.transform("results", zone).alias("zones")
+    )
+    counted = materialize(newest(usable, ["asset_id", "fetched_at"], ["response_id"]))
+    chunked = with_hot_key_chunks(counted, "asset_id", F.unix_micros("fetched_at"), "chunk")
+    reply = F.struct("fetched_at", "zones")
+    now, before = F.col("zones"), F.coalesce("previous.zones", F.array())
+    return (
+        with_previous(chunked, "asset_id", "fetched_at", F.col("chunk"), reply, "previous")
+        .withColumn("zone", F.explode(F.concat(only_in(now, before, "added"), only_in(before, now, "lifted"))))
+        .selectExpr(
+            "asset_id",
+            "fetched_at",
+            "zone.id AS feature_id",
+            "zone.change",
+            "previous.fetched_at AS previous_at",
+            "zone.zone_restriction_id AS restriction_id",
+            "zone.zone_name_en AS zone_name",
+        )
+    )

@@ -102,6 +102,14 @@ sensors AS (
     QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY published_at DESC, list_id DESC, place DESC) = 1
 )"""
 
+IMPORTED_GRID = """
+assets AS (SELECT * FROM grid_assets WHERE regexp_full_match(asset_id, '[1-9][0-9]{0,17}')),
+signals AS (
+    SELECT * FROM grid_signals SEMI JOIN assets USING (asset_id)
+    WHERE regexp_full_match(signal_id, '[1-9][0-9]{0,17}')
+    QUALIFY signal_gid = min(signal_gid) OVER (PARTITION BY signal_id)
+)"""
+
 IMPORT_COLUMNS = ["at_ch_mwh", "de_ch_mwh", "fr_ch_mwh", "it_ch_mwh"]
 EXPORT_COLUMNS = ["ch_at_mwh", "ch_de_mwh", "ch_fr_mwh", "ch_it_mwh"]
 FIGURE_COLUMNS = [*IMPORT_COLUMNS, *EXPORT_COLUMNS, "nettoimport"]

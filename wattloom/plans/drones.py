@@ -74,3 +74,12 @@ def asset_permit_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replies = zone_replies.with_results(spread(read_table(spark, data_dir, "zone_responses")))
     return zone_replies.permit_notices(read_table(spark, data_dir, "grid_assets"), replies)
+
+
+def asset_restriction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which drone restrictions were added or lifted at each asset from one map reply to the next.
+
+    Unusable replies are skipped and lift nothing. A zone whose attributes change gives no row.
+    """
+    replies = zone_replies.with_results(spread(read_table(spark, data_dir, "zone_responses")))
+    return zone_replies.restriction_changes(replies)

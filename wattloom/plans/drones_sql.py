@@ -105,3 +105,22 @@ notices AS (
 )
 SELECT * FROM (SELECT asset_id FROM grid_assets) LEFT JOIN notices USING (asset_id)
 """
+
+ASSET_RESTRICTION_CHANGES = f"""
+WITH {_REPLIES},
+counted AS (SELECT * FROM replies QUALIFY response_id = max(response_id) OVER (PARTITION BY asset_id, fetched_at)),
+steps AS (
+    SELECT asset_id, fetched_at, lag(fetched_at) OVER (PARTITION BY asset_id ORDER BY fetched_at) AS previous_at
+    FROM counted
+),
+named AS (
+    SELECT asset_id, fetched_at AS seen_at, try_cast(entry ->> 'featureId' AS BIGINT) AS feature_id, entry
+    FROM (SELECT *, unnest(results) AS entry, generate_subscripts(results, 1) AS place FROM counted)
+    WHERE feature_id IS NOT NULL QUALIFY place = min(place) OVER (PARTITION BY response_id, feature_id)
+)
+SELECT asset_id, fetched_at, feature_id, if(seen_at = fetched_at, 'added', 'lifted') AS change, previous_at,
+       entry ->> '$.attributes.zone_restriction_id' AS restriction_id,
+       entry ->> '$.attributes.zone_name_en' AS zone_name
+FROM steps JOIN named USING (asset_id) WHERE seen_at IN (fetched_at, previous_at)
+QUALIFY count(*) OVER (PARTITION BY asset_id, fetched_at, feature_id) = 1
+"""

@@ -9,8 +9,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.time import instant
-from wattloom.jobs.flow_deliveries import FlowDeliveries
 from wattloom.models import day_types, hourly_forecast
 from wattloom.models.storage import saved
 from wattloom.operators import flow_forecast, flow_insights, flows, grid, series
@@ -19,7 +17,7 @@ from wattloom.operators.messages import on_topic
 from wattloom.session import materialize, new_workspace
 from wattloom.sources.datasets import read_table, stream_table
 from wattloom.sources.tables import publish
-from wattloom.streaming.flows import HourlyFlows, LiveBalance
+from wattloom.streaming.flows import HourlyFlows, LiveBalance, LiveReport
 
 log = logging.getLogger(__name__)
 
@@ -32,21 +30,6 @@ def _area_days(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
     return flows.daily_balance(_flows(spark, data_dir), "area_id", zone=zone)
 
 
-def flows_delivery_upsert(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, first_load_before: str = "2024-11-25T00:00"
-) -> DataFrame:
-    """Load the early deliveries, then merge in the rest so that hours sent again replace earlier ones.
-
-    Gives one row per area and instant, however its offset was spelled: the last delivered record and the
-    number of ``versions`` seen.
-    """
-    records, early = read_table(spark, data_dir, "flow_records"), F.col("delivered_at") < instant(first_load_before)
-    deliveries = FlowDeliveries(spark, store or new_workspace(spark))
-    deliveries.merge(records.where(early))
-    deliveries.merge(records.where(~early))
-    return deliveries.current.read().drop("delivered_at")
-
-
 def flows_stream_hourly(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Turn the per-second kWh messages into hourly MWh rows shaped like the delivered ones.
 
@@ -57,16 +40,31 @@ def flows_stream_hourly(spark: SparkSession, data_dir: str, *, store: str | None
 
 
 def flows_live_balance(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, zone: str = LOCAL_ZONE
+    spark: SparkSession, data_dir: str, *, store: str | None = None, zone: str = LOCAL_ZONE, every_seconds: int = 0
 ) -> DataFrame:
     """Complete the delivered daily balance with the live stream, counting no hour twice.
 
     An hour comes from the deliveries if they have it, otherwise from the stream. Gives one row per day,
-    with the number of hours from each.
+    with the number of hours from each. With an interval, the job keeps running.
     """
     job = LiveBalance(spark, store or new_workspace(spark), zone=zone)
     job.set_history(_flows(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "broker_messages"))
+    job.run(stream_table(spark, data_dir, "broker_messages"), every_seconds)
+    return job.result()
+
+
+def flows_live_report(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, zone: str = LOCAL_ZONE, every_seconds: int = 0
+) -> DataFrame:
+    """Keep the country's period totals, peaks, trend and forecast current from deliveries and the live stream.
+
+    Gives a row per ``section`` (day, week, month) and period, ranked by imports and by exports, and seven rows
+    of ``forecast``. A later delivery replaces a streamed hour. With an interval, the job keeps running.
+    """
+    job = LiveReport(spark, store or new_workspace(spark), zone=zone)
+    messages, records = (stream_table(spark, data_dir, name) for name in ("broker_messages", "flow_records"))
+    job.run(job.with_deliveries(messages, records), every_seconds)
+    return job.result()
 
 
 def flows_period_totals(

@@ -98,11 +98,13 @@ SELECT hour_start, count(ts) AS messages, 3600 - count(DISTINCT date_trunc('seco
 FROM hours LEFT JOIN netted USING (hour_start) GROUP BY ALL
 """
 
-FLOWS_LIVE_BALANCE = f"""
+
+def _live_balance(records: str) -> str:
+    return f"""
 WITH {FLOWS},
 delivered AS (
     SELECT date_trunc('hour', hour_start) AS hour, sum(imports) AS imports, sum(exports) AS exports, true AS batch
-    FROM flows GROUP BY ALL
+    FROM {records} GROUP BY ALL
 ),
 hours AS (
     SELECT * FROM delivered
@@ -116,6 +118,26 @@ SELECT (hour AT TIME ZONE 'UTC' AT TIME ZONE 'Europe/Zurich')::DATE AS day,
 FROM hours GROUP BY ALL
 """
 
+
+FLOWS_LIVE_BALANCE = _live_balance("flows")
+
+FLOWS_LIVE_REPORT = f"""
+WITH balance AS ({_live_balance(f"flows SEMI JOIN ({FLOWS_DELIVERY_UPSERT}) USING (record_id)")}),
+days AS (SELECT *, 0 AS area_id, net_mwh AS net FROM balance),
+origins AS (SELECT area_id, max(day) AS origin FROM days GROUP BY ALL), {_FORECASTS},
+periods AS (
+    SELECT section, date_trunc(section, day)::DATE AS period_start, sum(imports_mwh) AS imports_mwh,
+           sum(exports_mwh) AS exports_mwh, sum(net) AS net_mwh, sum(stream_hours)::INT AS stream_hours
+    FROM (SELECT *, unnest(['day', 'week', 'month']) AS section FROM days) GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY section ORDER BY imports_mwh DESC, period_start)::INT AS import_rank,
+       row_number() OVER (PARTITION BY section ORDER BY exports_mwh DESC, period_start)::INT AS export_rank,
+       (SELECT avg(net) FROM days WHERE section = 'day' AND period_start - day BETWEEN 0 AND 6) AS net_mean_7d
+FROM periods
+UNION ALL BY NAME
+SELECT 'forecast' AS section, day AS period_start, forecast_mwh AS net_mwh FROM forecasts
+"""
+
 FLOWS_PERIOD_TOTALS = f"""
 WITH {FLOWS}
 SELECT area_id, grain, date_trunc(grain, day)::DATE AS period_start,

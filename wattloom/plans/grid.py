@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.time import HOUR
 from wattloom.jobs.charts import ZoomLevels, export_series
+from wattloom.jobs.grid_dumps import GridStore
 from wattloom.operators import grid, series, thresholds
 from wattloom.session import materialize, new_workspace
 from wattloom.sources.datasets import read_table
@@ -44,6 +45,23 @@ def asset_signal_listing(spark: SparkSession, data_dir: str, *, asset_ids: Seque
     return grid.signal_listing(*_dumps(spark, data_dir), asset_ids or None)
 
 
+def grid_store_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    start: str | None = "2024-10-01T00:00",
+    end: str | None = "2024-11-01T00:00",
+) -> DataFrame:
+    """Import the dumps, then look up all assets, their signals and a period's measurements in the stored tables.
+
+    Quarantined rows never appear. An asset without signals and a signal without measurements get one row.
+    """
+    tables = GridStore(spark, store or new_workspace(spark))
+    tables.replace(*_dumps(spark, data_dir))
+    return tables.lookup(start=start, end=end)
+
+
 def signal_measurement_range(
     spark: SparkSession,
     data_dir: str,

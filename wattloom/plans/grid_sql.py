@@ -1,6 +1,6 @@
 """What the grid plans return, in DuckDB SQL."""
 
-from wattloom.plans.common_sql import utc
+from wattloom.plans.common_sql import IMPORTED_GRID, utc
 
 _MEASUREMENTS = f"""
 measurements AS (SELECT signal_id, {utc("ts")} AS ts, value FROM signal_measurements),
@@ -114,3 +114,10 @@ SELECT asset_id, a.signal_id AS signal_a, b.signal_id AS signal_b, count(*) AS h
        CASE WHEN min(a.mean) < max(a.mean) AND min(b.mean) < max(b.mean) THEN corr(a.mean, b.mean) END AS correlation
 FROM hourly a JOIN hourly b USING (asset_id, hour) WHERE a.signal_id < b.signal_id GROUP BY ALL HAVING count(*) >= 12
 """
+
+GRID_STORE_LOOKUP = f"""
+WITH {IMPORTED_GRID}, {_MEASUREMENTS}
+SELECT asset_id::BIGINT AS asset_id, descri AS description, signal_id::BIGINT AS signal_id, signal_name, unit, ts, value
+FROM assets LEFT JOIN signals USING (asset_id)
+LEFT JOIN (SELECT * FROM measurements WHERE ts >= '2024-10-01' AND ts < '2024-11-01') USING (signal_id)
+"""

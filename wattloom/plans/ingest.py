@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.json_text import json_type
 from wattloom.jobs import raw_zone
+from wattloom.jobs.quarantine_replay import replay_quarantine
+from wattloom.jobs.sensor_etl import SensorEtl
 from wattloom.operators import messages, sensors
 from wattloom.operators.messages import SENSOR_TOPIC
 from wattloom.operators.raw_lines import BUFFER_MINUTES
@@ -119,6 +121,18 @@ def raw_file_quarantine(spark: SparkSession, data_dir: str, *, store: str | None
     return raw_zone.quarantine_files(files, store or new_workspace(spark)).drop("modified_at", "content")
 
 
+def raw_quarantine_replay(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Load the raw files, quarantine the rejected ones, and then win back their good lines from there.
+
+    Gives the minutes that the replay changed. Gold ends as if the bad lines had never been there.
+    """
+    store, files = store or new_workspace(spark), spread(read_table(spark, data_dir, "raw_files"))
+    etl = SensorEtl(spark, store, late="correct")
+    etl.load_contents(files)
+    raw_zone.quarantine_files(files.join(etl.bronze.rejected.read(), raw_zone.FILE_VERSION, "left_semi"), store)
+    return replay_quarantine(spark, store)
+
+
 def raw_archive_compaction(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Pack all raw files into the archive, and list them with checksums as restored from it.
 

@@ -85,3 +85,15 @@ SELECT file_name, date_trunc('hour', {utc("modified_at")}) AS archive_hour, {utc
        strlen(content) AS size_bytes, sha256(content) AS checksum
 FROM raw_files
 """
+
+RAW_QUARANTINE_REPLAY = f"""
+WITH {FILE_LINES}, {PARSED},
+judged AS (
+    SELECT *, count(error) OVER (PARTITION BY file_name) > 0 AS replayed
+    FROM parsed WHERE file_name LIKE '%.json' AND NOT blank
+)
+SELECT sensor_id, date_trunc('minute', ts) AS minute_window, avg(value) AS avg_temperature,
+       count(*)::INT AS records_per_minute, count(*) FILTER (replayed) AS recovered,
+       avg(value) FILTER (NOT replayed) AS previous_avg
+FROM judged WHERE {IS_VALID} GROUP BY ALL HAVING recovered > 0
+"""

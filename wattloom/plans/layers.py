@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.time import DAY, HOUR, instant
+from wattloom.functions.time import DAY, HOUR
 from wattloom.jobs.layers import CorrectedGold, FrozenGold, Silver
 from wattloom.operators import readings
 from wattloom.session import new_workspace
@@ -22,21 +22,6 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.valid_readings(read_table(spark, data_dir, "sensor_readings"))
 
 
-def silver_incremental_load(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, first_run_before: str = "msgs_20241201"
-) -> DataFrame:
-    """Fill silver in runs that each take only unlogged files: the early ones, the rest, then none.
-
-    The first run sees the files whose names sort before ``first_run_before``. Gives every valid reading as
-    often as bronze holds it, however the runs are cut.
-    """
-    bronze = read_table(spark, data_dir, "sensor_readings")
-    silver = Silver(spark, store or new_workspace(spark))
-    for visible in (bronze.where(F.col("file_name") < first_run_before), bronze, bronze):
-        silver.load(visible)
-    return silver.rows.read().drop("file_name")
-
-
 def silver_file_log(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Load silver and list its log: each bronze file once with its rows, even if none was valid."""
     silver = Silver(spark, store or new_workspace(spark))
@@ -53,28 +38,13 @@ def gold_minute_backfill(spark: SparkSession, data_dir: str, *, store: str | Non
     """Replace the stored one-minute means by those of the whole history.
 
     Gives one row per sensor and minute that has readings, however late they were loaded. Later loads can
-    be added to the same store with ``gold_late_merge``.
+    be merged into the same store, and a load that corrects late readings carries on from it.
     """
     gold = CorrectedGold(spark, store or new_workspace(spark))
     gold.rebuild(_silver(spark, data_dir))
     return gold.means()
 
 
-def gold_write_once(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, first_run_until: str = "2024-12-01T00:00"
-) -> DataFrame:
-    """Extend gold in two runs with unseen minutes only, so that a published mean never changes.
-
-    A minute's mean covers the readings of the first cycle that saw it, which is its ``written_at``. A
-    minute that no cycle has seen is accepted however old it is.
-    """
-    silver, early = _silver(spark, data_dir), F.col("loaded_at") <= instant(first_run_until)
-    gold = FrozenGold(spark, store or new_workspace(spark))
-    gold.load(silver.where(early))
-    gold.load(silver.where(~early))
-    return gold.rows.read()
-
-
 def gold_minute_log(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Load write-once gold and list the sensor minutes that are now closed to later readings."""
     gold = FrozenGold(spark, store or new_workspace(spark))
@@ -82,21 +52,6 @@ def gold_minute_log(spark: SparkSession, data_dir: str, *, store: str | None = N
     return gold.log.read()
 
 
-def gold_late_merge(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, first_load_until: str = "2024-12-01T00:00"
-) -> DataFrame:
-    """Build gold from the early loads, merge in the rest and show what that did to each minute.
-
-    The means equal those of a full rebuild. ``action`` is ``kept``, ``inserted`` or ``updated``, and
-    ``previous_avg`` is the mean before the merge.
-    """
-    silver = _silver(spark, data_dir)
-    gold = CorrectedGold(spark, store or new_workspace(spark))
-    gold.load(silver.where(F.col("loaded_at") <= instant(first_load_until)))
-    gold.load(silver)
-    return gold.changes_after(first_load_until)
-
-
 def gold_hour_day_rollup(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Write hourly figures from the minutes, and daily figures from the stored hours.
 

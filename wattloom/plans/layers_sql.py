@@ -94,3 +94,15 @@ QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY ts DESC, value DESC)
 """
 
 STREAM_READING_DEDUP = f"WITH {READINGS} SELECT DISTINCT sensor_id, ts, value FROM silver"
+
+SENSOR_STORE_RETENTION = f"""
+WITH {READINGS},
+moved AS (
+    SELECT *, CASE WHEN loaded_at <= '2024-12-01 00:00' AND ts < '2024-11-30 22:30' THEN TIMESTAMP '2024-12-01 00:00'
+                   WHEN ts < '2024-12-01 01:30' THEN TIMESTAMP '2024-12-01 03:00' END AS moved_at
+    FROM silver
+)
+SELECT if(moved_at IS NULL, 'silver', 'archive') AS tier, moved_at, sensor_id, date_trunc('hour', ts) AS hour_start,
+       count(*) AS readings, avg(value) AS mean_value
+FROM moved GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.jobs.sensor_lists import SensorRegistry
+from wattloom.jobs.sensor_lists import SensorRegistry, SensorVersions
 from wattloom.models import sensor_faults
 from wattloom.operators import load_stats, readings, sensor_health, sensors
 from wattloom.session import materialize, new_workspace
@@ -37,6 +37,19 @@ def sensor_list_load(spark: SparkSession, data_dir: str, *, store: str | None =
     return registry.sensors()
 
 
+def sensor_list_history(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Keep every sensor's attributes as versions, so that old readings can be read with those of their time.
+
+    An entry that differs from the one before opens a version, which is valid until the next one opens.
+    Lists may be added in any order.
+    """
+    store = store or new_workspace(spark)
+    registry, versions = SensorRegistry(spark, store), SensorVersions(spark, store)
+    registry.load(read_table(spark, data_dir, "sensor_lists"))
+    versions.follow(registry)
+    return versions.read()
+
+
 def sensor_history(
     spark: SparkSession,
     data_dir: str,

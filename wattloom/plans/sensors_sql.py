@@ -102,3 +102,19 @@ SELECT date_trunc('hour', loaded_at) AS hour_start,
        list_sort(list(date_diff('microsecond', ts, loaded_at) / 1e6)) AS delays
 FROM bronze WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+SENSOR_LIST_HISTORY = f"""
+WITH {SENSORS},
+counted AS (
+    SELECT *, (lat, lng, unit, sensor_type, range_min, range_max, description) AS attributes FROM entries
+    QUALIFY row_number() OVER (PARTITION BY sensor_id, published_at ORDER BY list_id DESC, place DESC) = 1
+),
+opening AS (
+    SELECT * FROM counted
+    QUALIFY attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY sensor_id ORDER BY published_at)
+)
+SELECT sensor_id, (row_number() OVER in_time)::INT AS version, published_at AS valid_from,
+       lead(published_at) OVER in_time AS valid_to,
+       lat, lng, unit, sensor_type, range_min, range_max, description, list_id
+FROM opening WINDOW in_time AS (PARTITION BY sensor_id ORDER BY published_at)
+"""

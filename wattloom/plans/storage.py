@@ -6,8 +6,6 @@ The log holds no responses. They follow from replaying the requests in ``seq`` o
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.time import instant
-from wattloom.jobs.bucket_snapshot import BucketSnapshot
 from wattloom.operators import buckets, request_metrics
 from wattloom.session import new_workspace
 from wattloom.sources.datasets import read_table, stream_table
@@ -27,20 +25,6 @@ def bucket_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.replay(_requests(spark, data_dir)).select("seq", "bucket_id", "status", "outcome", "body")
 
 
-def bucket_bulk_upsert(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, snapshot_at: str = "2024-12-02T10:00"
-) -> DataFrame:
-    """Store a snapshot of the early writes, apply the later ones in bulk and show what changed.
-
-    Gives one row per id with its write of the highest ``seq``. ``action`` is ``inserted``, ``replaced`` or
-    ``kept``.
-    """
-    puts, early = _requests(spark, data_dir).where(F.col("method") == "PUT"), F.col("ts") < instant(snapshot_at)
-    snapshot = BucketSnapshot(spark, store or new_workspace(spark))
-    snapshot.apply(puts.where(early), batch=0)
-    return snapshot.upsert(puts.where(~early), batch=1)
-
-
 def bucket_bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every id that was ever asked for in the store as it ends up.
 
@@ -50,20 +34,6 @@ def bucket_bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.look_up(buckets.snapshot(requests), requests.where(F.col("method") == "GET"))
 
 
-def bucket_bulk_delete(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, snapshot_at: str = "2024-12-02T10:00"
-) -> DataFrame:
-    """Store a snapshot, remove all ids that are deleted after it in bulk and report on each id.
-
-    The ``outcome`` is ``deleted``, ``bad request`` for an id that was not there, or ``kept`` for one that
-    was not named.
-    """
-    requests, early = _requests(spark, data_dir), F.col("ts") < instant(snapshot_at)
-    snapshot = BucketSnapshot(spark, store or new_workspace(spark))
-    snapshot.apply(requests.where(early), batch=0)
-    return snapshot.delete(requests.where(~early & (F.col("method") == "DELETE")), batch=1)
-
-
 def bucket_state_stream(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Keep a durable copy of the store current from the stream of writes and deletes.
 

@@ -14,6 +14,12 @@ def find(spark: SparkSession, pattern: str, ending: str) -> list:
     return re.findall(ending + "[,}]", listing)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it is there."""
+    system, located = _locate(spark, path)
+    system.mkdirs(located)
+
+
 def rename_to_new(spark: SparkSession, folder: str, target: str) -> None:
     """Give a folder a name that must not be taken."""
     system, destination = _locate(spark, target)

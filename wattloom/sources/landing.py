@@ -1,88 +1,148 @@
-"""Landing folders of raw JSON Lines files."""
+"""Landing folders of raw JSON Lines files.
 
+Folders are listed and files are read in tasks, through PyArrow's file systems. Spark's own file sources
+would index a folder's whole history in one process, and skip or refuse names such as ``_a`` and ``a:b``.
+"""
+
+import math
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
+from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattloom.operators.raw_lines import RAW_SUFFIX
-
-
-def _own_name() -> Column:
-    # File metadata escapes names as in a URI, where a plus sign stands for itself.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+from wattloom.operators.raw_lines import LINE_END, RAW_SUFFIX
+from wattloom.session import materialize, shuffle_partitions
 
-
-def _modified_at(name: str = "modified_at") -> Column:
-    return F.col("_metadata.file_modification_time").alias(name)
+PIECE_BYTES = 8 * 2**20
+_TASK_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder into which collectors drop raw files. Large files are split across tasks."""
+    """A folder into which collectors drop raw files."""
 
     spark: SparkSession
     path: str
 
-    pattern = f"*{RAW_SUFFIX}"
-
     def listing(self) -> DataFrame:
-        """``file_name``, ``started_at`` and ``modified_at`` of every file that has content, without opening any.
+        """Every file's ``file_name``, ``modified_at``, ``size`` and ``uri``, and the ``unit`` it is judged with."""
+        return self._list_at(self.spark.range(1, numPartitions=1))
+
+    def listing_stream(self) -> DataFrame:
+        """The listing as a stream that repeats it in every micro-batch. Its reader knows which files it has seen."""
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        return self._list_at(ticks.load().select("value"))
+
+    def files(self, named: DataFrame | None = None) -> DataFrame:
+        """``file_name``, ``modified_at`` and the ``content`` bytes of every file, or of those ``named`` in a table."""
+        listed = self.listing() if named is None else self.listing().join(named, "file_name", "left_semi")
+        whole = listed.withColumns({"start": F.lit(0), "end": F.col("size")})
+        return _read_pieces(whole.repartition(shuffle_partitions(self.spark), "uri")).drop("unit")
+
+    def _list_at(self, ticks: DataFrame) -> DataFrame:
+        system, root = _open(self.path)
+        place = _as_uri(self.path).rstrip("/")
+
+        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _ in filter(len, batches):
+                itself = system.get_file_info(root)
+                found = [itself] if itself.is_file else system.get_file_info(FileSelector(root))
+                for part in batched((file for file in found if file.is_file), 10_000):
+                    uris = [place if itself.is_file else f"{place}/{quote(file.base_name)}" for file in part]
+                    names, micros, sizes = zip(*((file.base_name, file.mtime_ns // 1000, file.size) for file in part))
+                    yield pa.record_batch({"file_name": names, "micros": micros, "size": sizes, "uri": uris})
+
+        return ticks.mapInArrow(list_files, "file_name STRING, micros BIGINT, size BIGINT, uri STRING").selectExpr(
+            "file_name", "timestamp_micros(micros) AS modified_at", "size", "uri", "file_name AS unit"
+        )
 
-        The two times differ only for a file that consists of parts.
-        """
-        files = self.spark.read.format("binaryFile").option("pathGlobFilter", self.pattern).load(self.path)
-        return files.select(self._file_name().alias("file_name"), _modified_at("started_at"), _modified_at())
 
-    def lines(self) -> DataFrame:
-        """``file_name``, ``modified_at`` and ``line``. A filter on the time skips whole files."""
-        return self._as_lines(self.spark.read.option("pathGlobFilter", self.pattern).text(self.path))
+class MinuteFolder(LandingFolder):
+    """The folder that the ingest stream writes, as far as it has committed its files.
 
-    def line_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of each new file, once. Files must be complete when they appear."""
-        reader = self.spark.readStream.option("pathGlobFilter", self.pattern).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._as_lines(reader.text(self.path))
+    Each part is a file of its own, so that a later one is still loaded. The parts of an arrival minute are
+    one unit, and count as modified when the last of them was.
+    """
 
-    def files(self) -> DataFrame:
-        """``file_name``, ``modified_at`` and the ``content`` bytes of every file that has any, whatever its name."""
-        files = self.spark.read.format("binaryFile").load(self.path)
-        return files.select(self._part_name().alias("file_name"), _modified_at(), "content")
+    def listing(self) -> DataFrame:
+        # The stream's log has a file per micro-batch, and every so often a compact one that repeats all before it.
+        logs = materialize(LandingFolder(self.spark, f"{self.path}/_spark_metadata").listing())
+        number = F.regexp_extract("file_name", r"\A(\d+)(\.compact)?\z", 1).try_cast("long")
+        (since,) = logs.where(F.col("file_name").endswith(".compact")).agg(F.zeroifnull(F.max(number))).first()
+        entry = F.from_json("line", "path STRING, size BIGINT, modificationTime BIGINT").alias("entry")
+        entries = read_lines(logs.where(number >= since)).select(entry).select("entry.*")
+        stem = F.concat(F.lit("msgs_"), F.regexp_extract("path", "/minute_key=([^/]*)/[^/]*$", 1))
+        parts = entries.dropna().select(
+            F.concat(stem, F.lit("_"), F.substring_index("path", "/", -1), F.lit(RAW_SUFFIX)).alias("file_name"),
+            F.timestamp_millis("modificationTime").alias("modified_at"),
+            "size",
+            F.col("path").alias("uri"),
+            F.concat(stem, F.lit(RAW_SUFFIX)).alias("unit"),
+        )
+        return parts.withColumn("modified_at", F.max("modified_at").over(Window.partitionBy("unit")))
+
+
+def read_lines(listed: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``file_name``, ``unit``, ``modified_at`` and each ``line`` of listed files. Large files are split over tasks."""
+    (total_bytes,) = listed.agg(F.zeroifnull(F.sum("size"))).first()
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total_bytes / _TASK_BYTES), min(total_bytes // 2**20 + 1, cores))
+    pieces = (
+        listed.withColumn("start", F.explode(F.sequence(F.lit(0), "size", F.lit(piece_bytes))))
+        .withColumn("end", F.least(F.col("start") + piece_bytes, "size"))
+        .repartition(tasks, "uri", "start")
+    )
+    lines = F.explode(F.split(F.col("content").cast("string"), LINE_END))
+    return _read_pieces(pieces).withColumn("line", lines).drop("content")
 
-    def _as_lines(self, text: DataFrame) -> DataFrame:
-        return text.select(self._file_name().alias("file_name"), _modified_at(), F.col("value").alias("line"))
 
-    def _file_name(self) -> Column:
-        return _own_name()
+def _read_pieces(pieces: DataFrame) -> DataFrame:
+    """The ``content`` of the lines that begin in each byte range. Bytes beyond the listed size are not read."""
+    kept = pieces.select("file_name", "unit", "modified_at").schema
 
-    def _part_name(self) -> Column:
-        return _own_name()
+    def line_start(source: pa.NativeFile, position: int, size: int) -> int:
+        while 0 < position < size:
+            window = source.read_at(4_096, position - 1)
+            if found := re.search(rb"[\r\n]", window):
+                return min(position + found.start(), size)
+            position += 4_096
+        return min(position, size)
 
+    def read_one(uri: str, start: int, end: int, size: int) -> bytes:
+        system, path = FileSystem.from_uri(uri)
+        with system.open_input_file(path) as source:
+            start, end = line_start(source, start, size), line_start(source, end, size)
+            return source.read_at(end - start, start)
 
-class MinuteFolder(LandingFolder):
-    """The folder that the ingest stream writes. All parts of an arrival minute count as one file."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, held = [], 0
+            for done, piece in enumerate(batch.select(["uri", "start", "end", "size"]).to_pylist(), 1):
+                contents.append(read_one(**piece))
+                held += len(contents[-1])
+                if held >= PIECE_BYTES or done == len(batch):
+                    rows = batch[done - len(contents) : done].select(kept.names)
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
 
-    pattern = "*.txt"
+    return pieces.mapInArrow(read, f"{kept.toNullable().toDDL()}, content BINARY")
 
-    def listing(self) -> DataFrame:
-        parts = super().listing().groupBy("file_name")
-        return parts.agg(F.min("started_at").alias("started_at"), F.max("modified_at").alias("modified_at"))
 
-    def _file_name(self) -> Column:
-        return F.concat(self._stem(), F.lit(RAW_SUFFIX))
+def _as_uri(path: str) -> str:
+    return quote(path, safe=":/@%") if ":/" in path else Path(path).absolute().as_uri()
 
-    def _part_name(self) -> Column:
-        return F.concat(self._stem(), F.lit("_"), _own_name(), F.lit(RAW_SUFFIX))
 
-    def _stem(self) -> Column:
-        minute = F.substring_index(F.substring_index("_metadata.file_path", "minute_key=", -1), "/", 1)
-        return F.concat(F.lit("msgs_"), minute)
+def _open(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(_as_uri(path))
 
 
 def read_sensor_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +180,7 @@ def write_files(files: DataFrame, folder: str) -> int:
                 write_one(*file)
             yield pa.record_batch({"files": pa.array([len(batch)], pa.int64())})
 
-    system, root = FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+    system, root = _open(folder)
     system.create_dir(root)
     rows = files.select("file_name", F.unix_micros("modified_at"), F.col("content").cast("binary"))
     return rows.mapInArrow(write, "files BIGINT").agg(F.sum("files")).first()[0] or 0

@@ -1,9 +1,13 @@
 """Parquet tables that are written in numbered batches, so that a job can be repeated safely.
 
-A table is the partitioned folder ``<path>/edition=E/batch=N``. A batch is written under a hidden name
-and then renamed, so it appears whole or not at all, and a number that is already there is skipped.
-New batches go to edition 0. Nothing is overwritten or deleted: rows are replaced or merged by writing
-a folder in a higher edition, which supersedes those of lower editions up to its batch number.
+A table is the partitioned folder ``<path>/first_batch=S/edition=E/batch=N``. A batch is written under a
+hidden name and then renamed, so it appears whole or not at all. New batches go to edition 0. Nothing is
+overwritten or deleted: rows are replaced or merged by writing a folder in a higher edition. Under each
+``first_batch`` the highest edition holds, and the table goes on under the number after its last batch,
+so a reader lists a few small folders however many have been superseded.
+
+A number that is already there is skipped. Only one writer may therefore name numbers, such as a stream
+or a job that follows another table; any other must take the next free one and be safe to repeat.
 One job writes a table at a time, on a file system that renames folders atomically.
 """
 
@@ -21,6 +25,7 @@ from wattloom.sources import files
 
 
 class _Folder(NamedTuple):
+    first_batch: int
     edition: int
     batch: int
 
@@ -55,7 +60,7 @@ class Table:
 
     def next_batch(self) -> int:
         """The lowest batch number that has not been used."""
-        return max(self.batches(), default=-1) + 1
+        return _after(_current_folders(self.spark, self.path))
 
     def behind(self, source: "Table") -> list[int]:
         """The batches of ``source`` that this table, which follows its numbering, still lacks."""
@@ -68,9 +73,9 @@ class Table:
         """Stored rows with their ``batch`` and partition columns, on which filters skip folders."""
         return self._scan(_current_folders(self.spark, self.path))
 
-    def read(self) -> DataFrame:
-        """The table's rows. A table that was never written is empty."""
-        return self._resolve(self.scan())
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The table's rows, or those of the ``partitions`` that meet a condition. An unwritten table is empty."""
+        return self._resolve(self.scan() if partitions is None else self.scan().where(partitions))
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -83,10 +88,10 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add ``rows`` as a batch, unless the table has already reached that number."""
-        first_free = self.next_batch()
-        batch = first_free if batch is None else batch
-        if batch >= first_free:
-            self._write(rows, _Folder(0, batch))
+        folders = _current_folders(self.spark, self.path)
+        batch = _after(folders) if batch is None else batch
+        if batch >= _after(folders):
+            self._write(rows, _place(folders, 0, batch))
         return batch
 
     def append_unseen(
@@ -105,7 +110,7 @@ class Table:
         edition, latest = (folders[0].edition + 1, folders[-1].batch) if folders else (0, 0)
         if batch is not None and batch < latest:
             raise ValueError(f"{self.path} has reached batch {latest} and cannot go back to {batch}")
-        self._write(rows, _Folder(edition, latest if batch is None else batch))
+        self._write(rows, _place(folders, edition, latest if batch is None else batch))
 
     def compact(self) -> None:
         """Rewrite all batches as one. Tables that follow this one must have caught up."""
@@ -127,7 +132,8 @@ class Table:
     def _merge(self, folders: Sequence[_Folder]) -> None:
         rows = self._resolve(self._scan(folders))
         in_large_files = rows if self.partitions else rows.hint("rebalance")
-        self._write(in_large_files, _Folder(folders[0].edition + 1, folders[-1].batch))
+        current = _current_folders(self.spark, self.path)
+        self._write(in_large_files, _place(current, folders[0].edition + 1, folders[-1].batch))
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         return stored.drop("batch", *self.partitions)
@@ -135,9 +141,9 @@ class Table:
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         schema = ", ".join([self.schema, *(f"{name} BIGINT" for name in [*_Folder._fields, *self.partitions])])
         if not folders:
-            return _no_rows(self.spark, schema).drop("edition")
+            return _no_rows(self.spark, schema).drop("first_batch", "edition")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(_folder_path(self.path, folder) for folder in folders)).drop("edition")
+        return reader.parquet(*(_folder_path(self.path, folder) for folder in folders)).drop("first_batch", "edition")
 
     def _scan_near(self, rows: DataFrame) -> DataFrame:
         stored = self.scan()
@@ -246,29 +252,33 @@ def read_sink(spark: SparkSession, path: str, schema: str, file_format: str = "p
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
     """The folders of the table at ``path`` that no new read will open, which a retention policy may remove."""
-    folders = _all_folders(spark, path)
-    return [_folder_path(path, folder) for folder in sorted(set(folders) - set(_without_superseded(folders)))]
+    unused = set(_list_folders(spark, path, "*")) - set(_current_folders(spark, path))
+    return [_folder_path(path, folder) for folder in sorted(unused)]
 
 
-def _all_folders(spark: SparkSession, path: str) -> list[_Folder]:
-    found = files.find(spark, f"{path}/edition=*/batch=*", r"/edition=(\d+)/batch=(\d+)")
-    return [_Folder(int(edition), int(batch)) for edition, batch in found]
+def _list_folders(spark: SparkSession, path: str, first_batch: int | str) -> list[_Folder]:
+    numbers = _folder_path("", _Folder(*[r"(\d+)"] * 3))
+    found = files.find(spark, _folder_path(path, _Folder(first_batch, "*", "*")), numbers)
+    return sorted(_Folder(*map(int, folder)) for folder in found)
 
 
-def _without_superseded(folders: Sequence[_Folder]) -> list[_Folder]:
+def _current_folders(spark: SparkSession, path: str) -> list[_Folder]:
     current: list[_Folder] = []
-    for folder in sorted(folders, key=lambda folder: (-folder.edition, folder.batch)):
-        if not current or folder.batch > current[-1].batch:
-            current.append(folder)
+    while (not current or current[-1].edition) and (found := _list_folders(spark, path, _after(current))):
+        current += [folder for folder in found if folder.edition == found[-1].edition]
     return current
 
 
-def _current_folders(spark: SparkSession, path: str) -> list[_Folder]:
-    return _without_superseded(_all_folders(spark, path))
+def _after(folders: Sequence[_Folder]) -> int:
+    return folders[-1].batch + 1 if folders else 0
+
+
+def _place(current: Sequence[_Folder], edition: int, batch: int) -> _Folder:
+    return _Folder(_after([folder for folder in current if folder.edition > edition]), edition, batch)
 
 
 def _folder_path(path: str, folder: _Folder) -> str:
-    return f"{path}/edition={folder.edition}/batch={folder.batch}"
+    return "/".join([path, *(f"{name}={value}" for name, value in folder._asdict().items())])
 
 
 def _no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wattloom.jobs.flow_deliveries import FlowDeliveries
 from wattloom.operators import flows
+from wattloom.operators.flow_insights import period_report
 from wattloom.operators.keyed import totals_by
 from wattloom.operators.messages import on_topic
-from wattloom.session import cached
+from wattloom.session import cached, materialize
 from wattloom.sources.datasets import SCHEMAS
 from wattloom.sources.tables import KeyedTable, Table
 from wattloom.streaming.job import StreamJob
@@ -65,3 +67,48 @@ class LiveBalance(HourlyFlows):
     def _update_days(self) -> None:
         days = flows.combined_balance(self.delivered.read(), flows.hourly_balance(super().result()), self.zone)
         self.days.upsert(days.subtract(self.days.read()))
+
+
+class LiveReport(HourlyFlows):
+    """Keeps the country's flow analysis current from deliveries and flow messages, both read as one stream.
+
+    The analysis runs on stored hours. An hour comes from the merged deliveries once they have it, and
+    from the messages until then. Use ``with_deliveries`` to make the stream.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, topic: str = flows.FLOW_TOPIC, zone: str = flows.LOCAL_ZONE):
+        super().__init__(spark, f"{store}/live_report", topic)
+        self.deliveries, self.zone = FlowDeliveries(spark, store), zone
+        hour = f"hour_start TIMESTAMP, {_BALANCE}"
+        self.delivered = KeyedTable(spark, f"{store}/live_report/delivered_hours", hour, ["hour_start"])
+        line = (
+            f"section STRING, place INT, period_start DATE, {_BALANCE}, "
+            "stream_hours INT, import_rank INT, export_rank INT, net_mean_7d DOUBLE"
+        )
+        self.lines = KeyedTable(spark, f"{store}/live_report/lines", line, ["section", "place"])
+
+    def with_deliveries(self, messages: DataFrame, records: DataFrame) -> DataFrame:
+        """One stream of the topic's parsed messages and the delivered records."""
+        return flows.parse_flow_messages(on_topic(messages, self.topic)).unionByName(
+            records.select(F.struct("*").alias("record")), allowMissingColumns=True
+        )
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.add)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Store one micro-batch of messages and records, and then the lines of the report that it changes."""
+        with cached(rows):
+            super().add(rows.where(F.isnull("record")), batch)
+            records = rows.where(F.isnotnull("record")).select("record.*")
+            if not records.isEmpty():
+                self.deliveries.merge(records)
+                self.delivered.upsert(flows.hourly_balance(self.deliveries.current.near(flows.dated_flows(records))))
+        days = flows.combined_balance(self.delivered.read(), flows.hourly_balance(super().result()), self.zone)
+        # Forecasts are stored by horizon, so that a new day's replace the last day's.
+        place = F.coalesce("horizon", F.unix_date("period_start"))
+        report, stored = period_report(materialize(days)).withColumn("place", place), self.lines.read()
+        self.lines.upsert(report.select(*stored.columns).subtract(stored))
+
+    def result(self) -> DataFrame:
+        return self.lines.read().drop("place")

@@ -54,7 +54,7 @@ class RawIngest(StreamJob):
 def ingest_and_load(stream: DataFrame, store: str, topic: str = messages.SENSOR_TOPIC) -> DataFrame:
     """Land a finished backlog of messages, load all of it in one cycle and return gold.
 
-    A minute is loaded once, so for live traffic run ``RawIngest`` and buffered load cycles instead.
+    A published mean never changes, so for live traffic run ``RawIngest`` and buffered load cycles instead.
     """
     ingest, etl = RawIngest(stream.sparkSession, store, topic), SensorEtl(stream.sparkSession, store)
     ingest.catch_up(stream)

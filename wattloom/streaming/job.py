@@ -16,8 +16,8 @@ class StreamJob(ABC):
     """A stream into stored tables in which every input row takes effect exactly once.
 
     Spark repeats a micro-batch after a failure. Its file sink skips one that it has committed, and so
-    do tables written under the micro-batch's number. The checkpoint lives in the store because those
-    numbers are only valid together with it.
+    do tables written under the micro-batch's number; other writes are safe to repeat. The checkpoint
+    lives in the store because those numbers are only valid together with it.
     """
 
     def __init__(self, spark: SparkSession, store: str, name: str):

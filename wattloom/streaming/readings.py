@@ -1,4 +1,4 @@
-"""Streams over raw lines and bronze readings.
+"""Streams over raw files and bronze readings.
 
 Where readings of any age must count, the history lives in the stored table rather than in Spark's
 state store, and each micro-batch reads only the part of it that it touches.
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wattloom.functions.time import add_seconds, from_micros, hour_key
+from wattloom.functions.time import DAY, add_seconds, from_micros, hour_key, time_slot
 from wattloom.jobs.sensor_etl import SensorEtl
 from wattloom.operators.readings import MINUTE_KEY, minute_window, valid_readings
 from wattloom.operators.sensor_health import SESSION_GAP_SECONDS, merge_sessions, session_pieces
@@ -18,14 +18,17 @@ from wattloom.streaming.job import StreamJob
 
 
 class EtlStream(StreamJob):
-    """Keeps bronze, silver and gold current from the lines of finished raw files."""
+    """Keeps bronze, silver and gold current from the ``listing_stream`` of a folder of finished raw files.
+
+    Bronze's log says which files are new, so the stream itself remembers none.
+    """
 
     def __init__(self, spark: SparkSession, store: str, late: str = "correct"):
         super().__init__(spark, store, "sensor_etl")
         self.etl = SensorEtl(spark, store, late)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda lines, _: self.etl.load_finished(lines))
+        return stream.writeStream.foreachBatch(lambda listing, _: self.etl.load_listed(listing))
 
     def result(self) -> DataFrame:
         return self.etl.gold.means()
@@ -105,14 +108,17 @@ class DistinctReadings(StreamJob):
 
 
 class Sessions(StreamJob):
-    """Keeps each sensor's periods of uninterrupted sending. Late readings extend or join sessions."""
+    """Keeps each sensor's periods of uninterrupted sending. Late readings extend or join sessions.
+
+    Sessions are stored by UTC day and joined across midnight when read, so a micro-batch opens only its own days.
+    """
 
     KEY = ["sensor_id", "session_start"]
 
     def __init__(self, spark: SparkSession, store: str, gap_seconds: int = SESSION_GAP_SECONDS):
         super().__init__(spark, store, "sessions")
         schema = "sensor_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, readings BIGINT, total DOUBLE"
-        self.table = KeyedTable(spark, self.path, schema, self.KEY)
+        self.table = KeyedTable(spark, self.path, schema, self.KEY, partitions={"day": time_slot("session_start", DAY)})
         self.gap_seconds = gap_seconds
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -126,11 +132,11 @@ class Sessions(StreamJob):
         with cached(session_pieces(readings, self.gap_seconds)) as pieces:
             earliest_end = add_seconds(F.min("session_start"), -self.gap_seconds)
             reach = pieces.groupBy("sensor_id").agg(earliest_end.alias("reach"))
-            stored = self.table.lookup(reach, ["sensor_id"]).join(reach, "sensor_id")
+            stored = self.table.lookup(pieces, ["sensor_id"]).join(reach, "sensor_id")
             touched = stored.where(F.col("session_end") >= F.col("reach")).drop("reach")
-            merged = merge_sessions(touched.unionByName(pieces), self.gap_seconds)
+            merged = merge_sessions(touched.unionByName(pieces), self.gap_seconds, within_days=True)
             self.table.upsert(merged.join(touched.select(*self.KEY), self.KEY, "full"), batch)
 
     def result(self) -> DataFrame:
-        sessions = self.table.read().where(F.isnotnull("session_end"))
+        sessions = merge_sessions(self.table.read().where(F.isnotnull("session_end")), self.gap_seconds)
         return sessions.withColumn("mean_value", F.col("total") / F.col("readings")).drop("total")

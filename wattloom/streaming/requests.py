@@ -22,7 +22,7 @@ class BucketState(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         changing = stream.where(buckets.is_change()).select("bucket_id", "seq", "method", "payload")
-        return changing.writeStream.foreachBatch(self.snapshot.apply)
+        return changing.writeStream.foreachBatch(lambda requests, _: self.snapshot.apply(requests))
 
     def result(self) -> DataFrame:
         return self.snapshot.read()
@@ -31,9 +31,12 @@ class BucketState(StreamJob):
 class RequestMetrics(StreamJob):
     """Keeps request counts and durations per step, path, method and status.
 
-    A status depends on the requests before it, so micro-batches must come in ``seq`` order.
+    A status depends on the requests before it, so micro-batches must come in ``seq`` order. The last
+    change of each id is kept in one of ``ID_SHARDS`` partitions, and a micro-batch opens those of its ids.
     """
 
+    ID_SHARDS = 32
+
     def __init__(self, spark: SparkSession, store: str, step_seconds: int = 10):
         super().__init__(spark, store, "request_metrics")
         schema = (
@@ -42,9 +45,9 @@ class RequestMetrics(StreamJob):
         )
         key = ["window_start", *request_metrics.SERIES]
         self.totals = KeyedTable(spark, self.path, schema, key, totals_by(*key), {"hour": hour_key("window_start")})
-        self.last_changes = KeyedTable(
-            spark, f"{store}/last_bucket_changes", "bucket_id STRING, seq BIGINT, method STRING", ["bucket_id"]
-        )
+        change = "bucket_id STRING, seq BIGINT, method STRING"
+        by_id = {"shard": F.pmod(F.xxhash64("bucket_id"), self.ID_SHARDS)}
+        self.last_changes = KeyedTable(spark, f"{store}/last_bucket_changes", change, ["bucket_id"], partitions=by_id)
         self.step_seconds = step_seconds
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
