@@ -12,6 +12,7 @@ from wattloom.llm.queries import document_languages, in_fold, language_model, re
 
 # Three made-up languages, of which the first two share most letters.
 ALPHABETS = {"aa": "abcdefg", "bb": "bcdefgh", "cc": "мнопрст"}
+FOREIGN_SCRIPTS = ["абвгдежзиклмнопрстуя", "αβγδεζηθικλμνοπρστω", "漢字かなカナ語文日本中国人大小"]
 
 
 def sample(number, length):
@@ -58,6 +59,15 @@ def test_no_examples_give_no_language_and_one_example_gives_its_own(spark):
     assert_rows(identify_languages(documents(spark, []), model), [])
 
 
+def test_a_few_wrong_labels_do_not_make_the_model_reject_clean_text_or_accept_foreign_text(spark):
+    docs = read_corpus(spark, data_dir("sf0.01"))
+    foreign = [(number, " ".join(prose(number, 200, letters))) for number, letters in enumerate(FOREIGN_SCRIPTS)]
+    for noisy in (docs, docs.withColumn("lang", F.when(F.col("doc_id") % 20 == 0, "fr").otherwise(F.col("lang")))):
+        model = fit_languages(noisy)
+        assert identify_languages(docs, model).where("rejected").count() < 20
+        assert identify_languages(documents(spark, foreign), model).where("NOT rejected").collect() == []
+
+
 def test_held_out_rows_do_not_shape_the_model(spark):
     docs = read_corpus(spark, data_dir("sf0.001"))
     spoilt = docs.withColumns({name: F.when(in_fold(4, 2), "zz").otherwise(F.col(name)) for name in ("lang", "text")})

@@ -33,7 +33,7 @@ class Training:
 
     At most ``max_rows`` labelled rows are used, shared evenly by the languages. Each contributes ``subwords_per_row``
     subwords, spread over its whole text, so the examples take at most 4 * max_rows * subwords_per_row bytes. A fifth
-    of them is set aside to calibrate the scores and to find the lowest score down to which ``precision`` holds.
+    of them is set aside to calibrate the scores and to find those at which more than ``max_error`` are wrong.
     """
 
     max_rows: int = 10_000
@@ -41,7 +41,7 @@ class Training:
     dimensions: int = 16
     steps: int = 1_000
     learning_rate: float = 1.0
-    precision: float = 0.99
+    max_error: float = 0.1
     seed: int = 0
 
 
@@ -75,7 +75,7 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageM
         return LanguageModel(tuple(languages), embeddings, weights)
     logits = np.array([embeddings[row].mean(axis=0) for row in subwords[set_aside]], np.float64) @ weights
     temperature = _temperature(logits, labels[set_aside])
-    threshold = _threshold(_softmax(logits / temperature), labels[set_aside], training.precision)
+    threshold = _threshold(_softmax(logits / temperature), labels[set_aside], training.max_error)
     return LanguageModel(tuple(languages), embeddings, weights, temperature, threshold)
 
 
@@ -186,10 +186,15 @@ def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return min(candidates, key=lambda candidate: abs(_softmax(logits / candidate).max(axis=1).mean() - accuracy))
 
 
-def _threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """The lowest threshold, not below even odds, above which the wanted share of the predictions is right."""
+def _threshold(probabilities: np.ndarray, labels: np.ndarray, max_error: float) -> float:
+    """The cheapest threshold, not below even odds, if a mistake costs 1 and a rejection ``max_error`` (Chow, 1970).
+
+    Unlike a target precision, this does not reject everything once a few labels are wrong.
+    """
     scores = probabilities.max(axis=1)
     order = np.argsort(-scores, kind="stable")
-    right = np.cumsum((probabilities.argmax(axis=1) == labels)[order])
-    accepted = max(np.flatnonzero(right >= precision * np.arange(1, len(order) + 1)) + 1, default=0)
+    savings = np.append(0, np.cumsum(max_error - (probabilities.argmax(axis=1) != labels)[order]))
+    # Rejecting the rest must pay by more than twice what chance would explain.
+    chance = np.sqrt(np.arange(len(order), -1, -1) * max_error * (1 - max_error))
+    accepted = np.argmax(savings - 2 * chance)
     return float(scores[order[accepted:]].max(initial=0.5))
