@@ -120,9 +120,8 @@ def mix_sources(docs: DataFrame, weights: Weights, layout: Layout = Layout()) ->
     targets = capped_shares(layout.share * sizes.sum(), np.array(shares, float), layout.max_epochs * sizes)
 
     spark = docs.sparkSession
-    sources = spark.createDataFrame(
-        pa.table([pa.array(names, pa.string()), np.arange(len(names)), sizes, targets], list("abcd"))
-    ).toDF("name", "source_no", "source_size", "target")
+    listed = {"name": pa.array(names, pa.string()), "source_no": np.arange(len(names))}
+    sources = spark.createDataFrame(pa.table({**listed, "source_size": sizes, "target": targets}))
     numbered = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     placed = materialize(_with_start(numbered))
     slots = _slots(spark, sizes, np.round(targets).astype(np.int64), layout)

@@ -21,7 +21,6 @@ from wattloom.llm.arrays import (
     combine,
     list_array,
     mix,
-    owners,
     ranges,
     row_sums,
     unite,
