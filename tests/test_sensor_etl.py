@@ -192,6 +192,17 @@ def test_cycles_carry_on_after_a_backfill_of_their_store(spark, store, landing,
     assert_rows(SensorEtl(spark, store).gold.means(), means)
 
 
+@pytest.mark.parametrize("layer", [Silver, FrozenGold])
+def test_layers_that_follow_bronze_refuse_a_second_source_in_either_order(spark, tmp_path, landing, layer):
+    elsewhere, first, second = readings(spark, [("s", START, 1.0)]), str(tmp_path / "first"), str(tmp_path / "second")
+    layer(spark, first).load(elsewhere)
+    with pytest.raises(ValueError, match="kept elsewhere"):
+        SensorEtl(spark, first).run_cycle(landing)
+    SensorEtl(spark, second).run_cycle(landing)
+    with pytest.raises(ValueError, match="from elsewhere"):
+        layer(spark, second).load(elsewhere)
+
+
 @pytest.mark.parametrize("streamed", [False, True])
 def test_files_load_whatever_their_names_begin_with_and_however_old_they_are(spark, store, landing, streamed):
     names = ["a.json", "_b.json", ".c.json", "m_04:02.json", "[ü]*#?.json"]

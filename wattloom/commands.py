@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from wattloom.jobs.bucket_snapshot import BucketSnapshot
 from wattloom.jobs.flow_deliveries import FlowDeliveries, report_daily_flows
 from wattloom.jobs.grid_dumps import GridStore, import_dumps
-from wattloom.jobs.layers import Bronze, ErrorPolicy, Silver
+from wattloom.jobs.layers import Bronze, ErrorPolicy, LatePolicy, Silver
 from wattloom.jobs.quarantine_replay import replay_quarantine
 from wattloom.jobs.raw_zone import RawArchive, quarantine_files
 from wattloom.jobs.retention import Retention
-from wattloom.jobs.sensor_etl import LATE_POLICIES, REFRESH_SECONDS, LatePolicy, SensorEtl, late_policy
+from wattloom.jobs.sensor_etl import LATE_POLICIES, REFRESH_SECONDS, SensorEtl
 from wattloom.jobs.sensor_lists import SensorRegistry, SensorVersions
 from wattloom.operators.flows import LOCAL_ZONE
 from wattloom.operators.messages import SENSOR_TOPIC
@@ -129,8 +129,6 @@ def replay(spark: SparkSession, store: str) -> DataFrame:
 
 def refine(spark: SparkSession, data_dir: str, store: str, late: LatePolicy = "freeze") -> DataFrame:
     """Add what is new in a bronze table that is kept elsewhere, sensor_readings, to silver and gold."""
-    if late_policy(spark, store):
-        raise ValueError(f"{store} is loaded from raw files")
     bronze, gold = read_table(spark, data_dir, "sensor_readings"), LATE_POLICIES[late](spark, store)
     Silver(spark, store).load(bronze)
     gold.load(valid_readings(bronze))

@@ -14,6 +14,7 @@ from wattloom.operators import raw_lines, readings
 from wattloom.operators.readings import MINUTE_KEY
 from wattloom.operators.skew import join_lookup
 from wattloom.session import cached
+from wattloom.sources.files import find
 from wattloom.sources.tables import KeyedTable, Table
 
 READINGS = "sensor_id STRING, ts TIMESTAMP, value DOUBLE, file_name STRING"
@@ -21,6 +22,17 @@ FILE_LOG = "file_name STRING, row_count BIGINT, processed_at TIMESTAMP"
 REJECTED_FILES = "file_name STRING, modified_at TIMESTAMP, reason STRING, good_lines BIGINT, bad_lines BIGINT"
 MINUTES = "sensor_id STRING, minute_window TIMESTAMP"
 ErrorPolicy = Literal["file", "row"]
+LatePolicy = Literal["freeze", "correct"]
+
+
+def late_policy(spark: SparkSession, store: str) -> LatePolicy | None:
+    """The policy with which cycles load a store from raw files, if any has run."""
+    return next(iter(find(spark, f"{store}/late=*", r"/late=(\w+)")), None)
+
+
+def _require_no_cycles(spark: SparkSession, store: str) -> None:
+    if late_policy(spark, store):
+        raise ValueError(f"the layers of {store} follow its own bronze, and take no readings from elsewhere")
 
 
 def by_event_hour(ts: str = "minute_window") -> dict[str, Column]:
@@ -86,7 +98,7 @@ class Silver:
         self.rows = Table(spark, f"{store}/silver", READINGS, by_event_hour("ts"), ["sensor_id", "ts"])
         self.log = Table(spark, f"{store}/silver_log", FILE_LOG)
         self.tables = [self.rows, self.log]
-        self.min_value = min_value
+        self.store, self.min_value = store, min_value
 
     def follow(self, bronze: Bronze, at: Instant) -> None:
         """Take on the new batches of the bronze layer, without reading the older ones."""
@@ -100,6 +112,7 @@ class Silver:
         Only the file names are read in full. They sort by arrival, so the span of the new ones lets
         the scan of the other columns skip the history.
         """
+        _require_no_cycles(bronze.sparkSession, self.store)
         at = at or now()
         for batch in self.log.behind(self.rows):
             taken = self.rows.read_batch(batch).select("file_name").distinct()
@@ -127,6 +140,7 @@ class FrozenGold:
         self.rows = Table(spark, f"{store}/gold", schema, by_event_hour())
         self.log = Table(spark, f"{store}/minute_log", MINUTES, by_event_hour())
         self.tables = [self.rows, self.log]
+        self.store = store
 
     def follow(self, silver: Table, at: Instant) -> None:
         """Treat each new batch of a stored silver table as one load cycle."""
@@ -136,6 +150,7 @@ class FrozenGold:
 
     def load(self, silver: DataFrame) -> None:
         """Take on any number of whole load cycles at once, told apart by their ``loaded_at``."""
+        _require_no_cycles(silver.sparkSession, self.store)
         self._complete_log()
         self._extend(readings.first_cycle_means(silver), self.log.next_batch())
 

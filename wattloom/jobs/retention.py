@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.time import HOUR, Instant, as_datetime, floor_time, instant, now
-from wattloom.jobs.layers import READINGS, Silver, by_event_hour, read_period
-from wattloom.jobs.sensor_etl import SensorEtl, late_policy
+from wattloom.jobs.layers import READINGS, Silver, by_event_hour, late_policy, read_period
+from wattloom.jobs.sensor_etl import SensorEtl
 from wattloom.operators.skew import join_lookup
 from wattloom.session import materialize
 from wattloom.sources.tables import Table
@@ -36,7 +36,9 @@ class Retention:
             raise ValueError(f"the last load into {self.store} was stopped, and must be run again first")
         self._finish_moves()
         expired = self.silver.readings(end=at - timedelta(minutes=keep_minutes))
-        if not expired.isEmpty():
+        if expired.isEmpty():
+            self.silver.rows.compact()
+        else:
             self.archive.append(expired.withColumn("moved_at", instant(at)))
             self._finish_moves()
 

@@ -2,13 +2,12 @@
 
 import logging
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.time import Instant, now
-from wattloom.jobs.layers import Bronze, CorrectedGold, ErrorPolicy, FrozenGold, Silver
+from wattloom.jobs.layers import Bronze, CorrectedGold, ErrorPolicy, FrozenGold, LatePolicy, Silver, late_policy
 from wattloom.jobs.sensor_lists import SensorRegistry
 from wattloom.operators import raw_lines, readings
 from wattloom.operators.raw_lines import BUFFER_MINUTES
@@ -22,7 +21,6 @@ log = logging.getLogger(__name__)
 
 REFRESH_SECONDS = 120
 REPORT_VIEW = "sensor_minute_report"
-LatePolicy = Literal["freeze", "correct"]
 LATE_POLICIES = {"freeze": FrozenGold, "correct": CorrectedGold}
 
 
@@ -60,12 +58,14 @@ class SensorEtl:
     def load_listed(self, listing: DataFrame, at: Instant | None = None, buffer_minutes: float | None = None) -> None:
         """Run a cycle on a folder's listing. Files seen before are skipped."""
         at = at or now()
+        self._claim()
         load_settled(self.bronze, listing, at, buffer_minutes)
         self.catch_up(at)
 
     def load_contents(self, raw_files: DataFrame, at: Instant | None = None) -> None:
         """Run a cycle on finished files that are rows of ``file_name``, ``modified_at`` and ``content``."""
         at = at or now()
+        self._claim()
         self.bronze.complete_log(at)
         new = raw_lines.unlogged(raw_lines.reading_files(raw_files), self.bronze.log.read())
         due = self.bronze.not_rejected(new.withColumn("unit", F.col("file_name")))
@@ -75,7 +75,7 @@ class SensorEtl:
     def catch_up(self, at: Instant | None = None) -> None:
         """Carry what bronze holds through silver and gold, merge small batches and renew the report view."""
         at = at or now()
-        files.make_folder(self.spark, f"{self.store}/late={self.late}")
+        self._claim()
         self.bronze.complete_log(at)
         self.silver.follow(self.bronze, at)
         self.gold.follow(self.silver.rows, at)
@@ -116,19 +116,22 @@ class SensorEtl:
 
     def compact(self) -> None:
         """Rewrite every table as one batch. Run it between cycles, which themselves only merge recent batches."""
-        self.catch_up()
+        if late_policy(self.spark, self.store):
+            self.catch_up()
         for table in self._tables():
             table.compact()
 
+    def _claim(self) -> None:
+        """Record the policy at the first cycle. Layers that follow bronze's batch numbers must still be empty then."""
+        if not late_policy(self.spark, self.store):
+            if self.silver.rows.batches() or (self.late == "freeze" and self.gold.rows.batches()):
+                raise ValueError(f"the layers of {self.store} were built from readings that are kept elsewhere")
+            files.make_folder(self.spark, f"{self.store}/late={self.late}")
+
     def _tables(self) -> list[Table]:
         return [table for layer in (self.gold, self.silver, self.bronze) for table in layer.tables]
 
 
-def late_policy(spark: SparkSession, store: str) -> LatePolicy | None:
-    """The policy with which a store is loaded, if any cycle has run."""
-    return next(iter(files.find(spark, f"{store}/late=*", r"/late=(\w+)")), None)
-
-
 def load_settled(
     bronze: Bronze, listing: DataFrame, at: Instant, buffer_minutes: float | None = BUFFER_MINUTES
 ) -> None:

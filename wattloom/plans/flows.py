@@ -7,7 +7,6 @@ net is imports minus exports. Days are local, so some have 23 or 25 hours.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattloom.models import day_types, hourly_forecast
 from wattloom.models.storage import saved

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
 from pathlib import Path
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -108,6 +108,7 @@ def read_lines(listed: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
 def _read_pieces(pieces: DataFrame) -> DataFrame:
     """The ``content`` of the lines that begin in each byte range. Bytes beyond the listed size are not read."""
     kept = pieces.select("file_name", "unit", "modified_at").schema
+    opened: dict[str, tuple[FileSystem, str]] = {}
 
     def line_start(source: pa.NativeFile, position: int, size: int) -> int:
         while 0 < position < size:
@@ -118,8 +119,9 @@ def _read_pieces(pieces: DataFrame) -> DataFrame:
         return min(position, size)
 
     def read_one(uri: str, start: int, end: int, size: int) -> bytes:
-        system, path = FileSystem.from_uri(uri)
-        with system.open_input_file(path) as source:
+        folder, name = uri.rsplit("/", 1)
+        system, path = opened.get(folder) or opened.setdefault(folder, FileSystem.from_uri(folder))
+        with system.open_input_file(f"{path}/{unquote(name)}") as source:
             start, end = line_start(source, start, size), line_start(source, end, size)
             return source.read_at(end - start, start)
 

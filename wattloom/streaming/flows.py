@@ -103,7 +103,9 @@ class LiveReport(HourlyFlows):
             records = rows.where(F.isnotnull("record")).select("record.*")
             if not records.isEmpty():
                 self.deliveries.merge(records)
-                self.delivered.upsert(flows.hourly_balance(self.deliveries.current.near(flows.dated_flows(records))))
+        merged = self.deliveries.current
+        for delivery in self.delivered.behind(merged):
+            self.delivered.upsert(flows.hourly_balance(merged.near(merged.read_batch(delivery))), delivery)
         days = flows.combined_balance(self.delivered.read(), flows.hourly_balance(super().result()), self.zone)
         # Forecasts are stored by horizon, so that a new day's replace the last day's.
         place = F.coalesce("horizon", F.unix_date("period_start"))
