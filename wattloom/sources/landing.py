@@ -92,7 +92,10 @@ class MinuteFolder(LandingFolder):
 
 
 def read_lines(listed: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """``file_name``, ``unit``, ``modified_at`` and each ``line`` of listed files. Large files are split over tasks."""
+    """``file_name``, ``unit``, ``modified_at`` and each ``line`` of listed files. Large files are split over tasks.
+
+    Empty lines are left out, but a piece without any other has one, so that an empty file is still seen.
+    """
     (total_bytes,) = listed.agg(F.zeroifnull(F.sum("size"))).first()
     cores = listed.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(total_bytes / _TASK_BYTES), min(total_bytes // 2**20 + 1, cores))
@@ -101,8 +104,8 @@ def read_lines(listed: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         .withColumn("end", F.least(F.col("start") + piece_bytes, "size"))
         .repartition(tasks, "uri", "start")
     )
-    lines = F.explode(F.split(F.col("content").cast("string"), LINE_END))
-    return _read_pieces(pieces).withColumn("line", lines).drop("content")
+    lines = F.array_remove(F.split(F.col("content").cast("string"), LINE_END), "")
+    return _read_pieces(pieces).withColumn("line", F.explode_outer(lines)).fillna("", "line").drop("content")
 
 
 def _read_pieces(pieces: DataFrame) -> DataFrame:
