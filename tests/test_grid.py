@@ -18,6 +18,7 @@ from wattloom.plans.grid import (
     signal_measurement_range,
 )
 from wattloom.sources.datasets import read_table
+from wattloom.sources.tables import read_published
 
 
 def measurements(spark, rows):
@@ -63,7 +64,7 @@ def test_the_import_quarantines_rows_with_their_reason_and_can_be_repeated(spark
         "measurements": ["no_time", "unknown_signal"],
     }
     for name, expected in reasons.items():
-        assert rows_of(spark.read.parquet(f"{store}/quarantined_{name}/edition=1"), "reason") == list(zip(expected))
+        assert rows_of(read_published(spark, f"{store}/quarantined_{name}"), "reason") == list(zip(expected))
 
 
 def test_a_range_is_pushed_into_the_scan_and_comes_in_time_order(spark):

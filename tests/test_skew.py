@@ -13,10 +13,10 @@ from wattloom.plans import (
     grid_sql,
     ingest,
     ingest_sql,
-    layers,
     layers_sql,
     members,
     members_sql,
+    portioned,
     sensors,
     sensors_sql,
 )
@@ -24,7 +24,7 @@ from wattloom.session import spread
 
 WITH_LOOKUPS = [
     (ingest.stream_range_alerts, ingest_sql.STREAM_RANGE_ALERTS),
-    (layers.silver_incremental_load, layers_sql.SILVER_INCREMENTAL_LOAD),
+    (portioned.silver_incremental_load, layers_sql.SILVER_INCREMENTAL_LOAD),
     (sensors.sensor_history, sensors_sql.SENSOR_HISTORY),
     (sensors.sensor_quality_indicator, sensors_sql.SENSOR_QUALITY_INDICATOR),
     (sensors.readings_range_as_of, sensors_sql.READINGS_RANGE_AS_OF),
