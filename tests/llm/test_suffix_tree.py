@@ -7,8 +7,9 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support import assert_rows, data_dir, rows_of
+from wattloom.llm.likelihood import Lookup, score_texts
 from wattloom.llm.queries import read_corpus, text_likelihoods
-from wattloom.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
+from wattloom.llm.suffix_tree import Growth, fit_suffix_tree
 
 END, UNKNOWN = " end", " unknown"
 
@@ -75,8 +76,8 @@ def test_scores_equal_a_walk_of_a_plain_tree_whether_entries_are_local_or_joined
         assert sum(plain.probability(context, token) for token in [*plain.words, UNKNOWN]) == pytest.approx(1)
 
     tree = fit_suffix_tree(documents(spark, training), growth)
-    for local in (0, 40, 2**20):
-        assert_rows(score_texts(documents(spark, scored), tree, local), [plain.row(*row) for row in scored])
+    for lookup in (Lookup(max_local=0, requests_per_token=2), Lookup(0.01, requests_per_token=4), Lookup()):
+        assert_rows(score_texts(documents(spark, scored), tree, lookup), [plain.row(*row) for row in scored])
 
 
 def test_an_empty_table_gives_a_bare_root_and_no_scores(spark):

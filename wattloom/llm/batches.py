@@ -33,7 +33,7 @@ def annotate(rows: DataFrame, compute: Callable[..., Columns], schema: str, *inp
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """The rows that ``compute`` makes from the batches of each partition."""
+    """The rows that ``compute`` makes from the batches of each partition. A column that it leaves out is null."""
     fields, arrow = _prepare(rows, schema)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +57,7 @@ def map_groups(
     """
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in _whole_groups(batches, key):
+        for batch in whole_groups(batches, key):
             yield compute(batch, run_bounds(batch[key].to_numpy()))
 
     return map_partitions(rows.repartition(key).sortWithinPartitions(key, *order), grouped, schema)
@@ -75,7 +75,8 @@ def bounded_sample(
     return reduce(rows.where(rank <= size)).orderBy(rank).limit(size).toArrow()
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key`` so that no group spans two of them."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         keys = batch[key].to_numpy()
@@ -101,4 +102,5 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
             values = values.view(np.int64)
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
-    return pa.RecordBatch.from_arrays([as_arrow(columns[field.name], field.type) for field in schema], schema=schema)
+    absent = pa.nulls(len(next(iter(columns.values()))))
+    return pa.record_batch([as_arrow(columns.get(field.name, absent), field.type) for field in schema], schema=schema)

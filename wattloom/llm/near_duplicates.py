@@ -184,7 +184,7 @@ def _screen(tiles: DataFrame, minhash: MinHash) -> DataFrame:
         suspected = np.zeros(len(batch), bool)
         for left, right in _Tiles(batch, bounds, minhash).plausible_pairs():
             suspected[left] = suspected[right] = True
-        return batch.filter(suspected)
+        return {name: batch[name].filter(suspected) for name in batch.column_names}
 
     return map_groups(tiles, "tile", screen, "tile BIGINT, doc_id BIGINT, component BIGINT, signature BINARY")
 

@@ -6,21 +6,20 @@ first). It can only be frequent if both of those are, so each length is counted
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import binary_array, combine, owners, run_bounds, unpack, unsigned
+from wattloom.llm.arrays import combine, owners, run_bounds, unpack, unsigned
 from wattloom.llm.batches import Columns, map_groups, map_partitions
+from wattloom.llm.packing import buffered, pack, shard_count
 from wattloom.llm.words import split_words
-from wattloom.session import shuffle_partitions
+from wattloom.session import materialize
 
 _END = 1
-_BUFFERED_TOKENS = 2**20
-_SHARDS_PER_PARTITION = 4
 _MAX_FILTER_WORDS = 2**21
 # A key's low bits choose a word of the filter, and the six bits from each of these on choose a bit in it.
 _PROBE_SHIFTS = (40, 46, 52, 58)
@@ -43,6 +42,10 @@ class KeyFilter:
         words[filled["place"].to_numpy()] = unsigned(filled["bits"])
         return cls(words)
 
+    def leak(self) -> float:
+        """The share of other keys that pass."""
+        return float(np.mean((np.bitwise_count(self.words) / 64) ** len(_PROBE_SHIFTS)))
+
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """True for every key of the table, and for few others."""
         words = self.words[(keys & len(self.words) - 1).view(np.int64)]
@@ -81,45 +84,39 @@ class Sequences:
         return cls(positions[first + 1], keys[first], keys[first + 1])
 
 
-def count_sequences(texts: DataFrame, shorter: Sequence[KeyFilter], min_count: int) -> DataFrame:
-    """``key``, ``context``, ``suffix`` and ``count`` of the sequences that occur at least ``min_count`` times.
+def count_sequences(texts: DataFrame, shorter: Sequence[KeyFilter], min_count: int, passes: int = 1) -> DataFrame:
+    """Store ``key``, ``context``, ``suffix`` and ``count`` of the sequences that occur at least ``min_count`` times.
 
-    ``shorter`` has the filter of the frequent sequences of each smaller length. Tasks add up their own occurrences
-    first and send them as packed arrays, dealt out by key, so a frequent word or context burdens no single task.
+    ``shorter`` has the filter of the frequent sequences of each smaller length; single words have no context or suffix.
+    Tasks add up their own occurrences first and deal them out by key, so a frequent word or context burdens no single
+    task. Each of the ``passes`` reads all texts and counts its share of the keys, which bounds the shuffle on disk.
     """
-    shards = _SHARDS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    shards = shard_count(texts.sparkSession)
 
-    def occurrences(batch: pa.RecordBatch) -> np.ndarray:
+    def occurrences(batch: pa.RecordBatch, part: int) -> np.ndarray:
         found, _ = Sequences.of_tokens(batch["text"])
         for known in shorter:
             found = Sequences.joining(*found.passing(known))
-        return np.stack([found.contexts, found.suffixes])
+        pairs = np.stack([found.contexts, found.suffixes])
+        return pairs.compress((found.contexts + found.suffixes) % passes == part, axis=1)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for contexts, suffixes in _buffered(map(occurrences, batches)):
+    def send(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[Columns]:
+        for contexts, suffixes in buffered(occurrences(batch, part) for batch in batches):
             totals = _add_up(contexts, suffixes, np.ones(len(contexts), np.uint32), 1)
-            shard = (totals.pop("key") >> 32) * shards >> 32
-            totals["count"], bounds = totals["count"].astype(np.uint32), run_bounds(shard)
-            yield {"shard": shard[bounds[:-1]], **{name: binary_array(totals[name], bounds) for name in totals}}
+            totals["count"] = totals["count"].astype(np.uint32)
+            yield pack(totals.pop("key"), shards, **totals)
 
     def receive(batch: pa.RecordBatch, _: np.ndarray) -> Columns:
         contexts, suffixes = (unpack(batch[name], np.uint64)[0] for name in ("context", "suffix"))
         return _add_up(contexts, suffixes, unpack(batch["count"], np.uint32)[0], min_count)
 
-    packed = map_partitions(texts.select("text"), send, "shard BIGINT, context BINARY, suffix BINARY, count BINARY")
-    return map_groups(packed, "shard", receive, "key BIGINT, context BIGINT, suffix BIGINT, count BIGINT")
-
+    def count(part: int) -> DataFrame:
+        schema = "shard BIGINT, context BINARY, suffix BINARY, count BINARY"
+        packed = map_partitions(texts.select("text"), partial(send, part=part), schema)
+        counted = map_groups(packed, "shard", receive, "key BIGINT, context BIGINT, suffix BIGINT, count BIGINT")
+        return materialize(counted if shorter else counted.select("key", "count"))
 
-def _buffered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    waiting, size = [], 0
-    for part in parts:
-        waiting.append(part)
-        size += part.shape[1]
-        if size >= _BUFFERED_TOKENS:
-            yield np.hstack(waiting)
-            waiting, size = [], 0
-    if size:
-        yield np.hstack(waiting)
+    return reduce(DataFrame.union, map(count, range(passes)))
 
 
 def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray, min_count: int) -> dict[str, np.ndarray]:

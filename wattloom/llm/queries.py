@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.llm.fingerprints import with_fingerprint
 from wattloom.llm.language import LanguageModel, fit_languages, identify_languages
+from wattloom.llm.likelihood import score_texts
 from wattloom.llm.mixing import mix_sources
 from wattloom.llm.near_duplicates import find_near_duplicates
 from wattloom.llm.pieces import PieceModel, encode_pieces
 from wattloom.llm.repeated_passages import cut_repeated_passages
 from wattloom.llm.similar_vectors import find_similar_vectors
-from wattloom.llm.suffix_tree import fit_suffix_tree, score_texts
+from wattloom.llm.suffix_tree import fit_suffix_tree
 from wattloom.llm.token_counts import MergeRules, count_tokens
 from wattloom.llm.toxicity import rate_toxicity
 
@@ -57,6 +59,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, to be stored and compared with later versions."""
+    return with_fingerprint(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, limit: int = 1_024, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -1,35 +1,28 @@
-"""Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 The root predicts by add-one word counts. A longer context becomes a state if its next-token distribution diverges
 from that of its suffix by more than the extra parameters cost. Its counts are smoothed towards the suffix, and tokens
 that rarely follow it share the remaining probability as they do there. Each token is scored by the longest state
 that ends before it.
 
-That log probability telescopes into the root's plus one step for every shorter state on the way. The tree therefore
-stores a ``lift`` per sequence, and a text's score is the root's plus the lifts of all sequences in it: a join and a
-sum. The tree is a table that grows with the corpus; only its most frequent entries are sent to every task.
+The tree is a table that grows with the corpus. A sequence's ``lift`` is what its occurrence adds to a text's log10
+probability: the step from its suffix's prediction to its context's, and the backoff that it charges as a state.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.arrays import owners, row_sums
-from wattloom.llm.batches import Columns, map_partitions
-from wattloom.llm.ngrams import KeyFilter, Sequences, count_sequences
+from wattloom.llm.ngrams import KeyFilter, count_sequences
 from wattloom.operators.skew import join_lookup
 from wattloom.session import materialize
 
 _LEAST_MASS = 1e-12
-_GRADES_PER_DOUBLING = 8
-_SUMS = ("n_known", "log_counts", "lift")
+# A counting pass sends at most so many sequences for each token of the corpus.
+_SENT_PER_TOKEN = 0.5
 
 
 @dataclass(frozen=True)
@@ -62,7 +55,7 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
 
     A null text is an end mark alone, repeated rows count each time, and an empty table gives a bare root.
     """
-    words = materialize(count_sequences(docs, [], 1).select("key", "count"))
+    words = count_sequences(docs, [], 1)
     tokens, vocabulary = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     level = words.withColumns({"p": (F.col("count") + 1) / (tokens + vocabulary + 1), "lift": F.lit(0.0)})
 
@@ -70,7 +63,10 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     for _ in range(growth.depth):
         frequent = level.where(F.col("count") >= growth.min_count)
         filters.append(KeyFilter.build(frequent))
-        states, longer = _grow(materialize(count_sequences(docs, tuple(filters), growth.min_count)), frequent, growth)
+        (contexts,) = frequent.agg(F.zeroifnull(F.sum("count"))).first()
+        passing = min(1, contexts / max(tokens, 1) + filters[-1].leak())
+        passes = max(1, math.ceil(passing / _SENT_PER_TOKEN))
+        states, longer = _grow(count_sequences(docs, filters, growth.min_count, passes), frequent, growth)
         charged = join_lookup(level, states.withColumnRenamed("context", "key"), ["key"], "left")
         levels.append(charged.withColumn("lift", F.col("lift") + F.zeroifnull("backoff")))
         level = longer
@@ -81,42 +77,6 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     return SuffixTree(materialize(reduce(DataFrame.union, entries)), tokens, vocabulary, growth.depth)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, max_local_entries: int = 2**20) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), and two log10 probabilities.
-
-    ``base_score`` is the whole text's under the root and ``score`` under the tree. At most ``max_local_entries`` of
-    the tree, 24 bytes each, are sent to every task, and the others are joined; that setting changes no result.
-
-    A null or empty text is scored as an end mark. Repeated rows and rows with a null id each get their result row, an
-    empty table gives none, and other columns are ignored.
-    """
-    is_local = _grade() >= _lowest_local_grade(tree.entries, max_local_entries)
-    is_word = F.col("length") == 1
-    weights = tree.entries.withColumns(
-        {"n_known": is_word.cast("double"), "log_counts": F.when(is_word, F.log10(F.col("count") + 1)).otherwise(0.0)}
-    )
-    local = weights.where(is_local).select("key", "log_counts", "lift")
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
-    terms = _look_up(texts, local.toArrow().combine_chunks(), KeyFilter.build(tree.entries), tree.depth)
-
-    copies = F.count("own")
-    totals = (
-        terms.join(weights.where(~is_local).select("key", *_SUMS).hint("merge"), "key", "left")
-        .groupBy("doc_id", "content")
-        .agg(
-            copies.alias("copies"),
-            F.max("own.n_tokens").alias("n_tokens"),
-            *((F.sum(F.coalesce(f"own.{name}", name)) / copies).alias(name) for name in _SUMS),
-        )
-    )
-    base = F.col("log_counts") - F.col("n_tokens") * math.log10(tree.tokens + tree.vocabulary + 1)
-    return (
-        totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .withColumns({"n_known": F.col("n_known").cast("long"), "base_score": base, "score": base + F.col("lift")})
-        .select("doc_id", "n_tokens", "n_known", "base_score", "score")
-    )
-
-
 def _grow(sequences: DataFrame, shorter: DataFrame, growth: Growth) -> tuple[DataFrame, DataFrame]:
     """The contexts that become states, with their log ``backoff``, and each sequence's probability ``p`` and lift."""
     totals = shorter.select(F.col("key").alias("context"), F.col("count").alias("total"))
@@ -143,49 +103,3 @@ def _grow(sequences: DataFrame, shorter: DataFrame, growth: Growth) -> tuple[Dat
         F.zeroifnull(F.log10(smoothed / q) - F.col("backoff")).alias("lift"),
     )
     return states, materialize(level)
-
-
-def _grade() -> Column:
-    return F.floor(_GRADES_PER_DOUBLING * F.log2("count"))
-
-
-def _lowest_local_grade(entries: DataFrame, room: int) -> int:
-    """Counts fall into a few hundred grades at most. From this one up, the entries fit the room."""
-    for grade, size in sorted(entries.groupBy(_grade()).count().collect(), reverse=True):
-        room -= size
-        if room < 0:
-            return grade + 1
-    return 0
-
-
-def _look_up(texts: DataFrame, local: pa.Table, known: KeyFilter, depth: int) -> DataFrame:
-    """For each text, a row with its ``own`` sums over the local entries, and one for each ``key`` left to join."""
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        index = pd.Index(local["key"].to_numpy())
-        # A key that is not local has place -1, where both arrays hold 0.
-        log_counts, lifts = (np.append(local[name].to_numpy(), 0) for name in ("log_counts", "lift"))
-        for batch in batches:
-            found, starts = Sequences.of_tokens(batch["text"])
-            own = {"n_tokens": np.diff(starts) - 1, **{name: np.zeros(len(batch)) for name in _SUMS}}
-            for length in range(1, depth + 2):
-                positions, keys = found.passing(known)
-                places, bounds = index.get_indexer(keys.view(np.int64)), np.searchsorted(positions, starts)
-                own["lift"] += row_sums(lifts[places], bounds)
-                if length == 1:
-                    own["n_known"] += row_sums(places >= 0, bounds, np.int64)
-                    own["log_counts"] += row_sums(log_counts[places], bounds)
-                rows = owners(bounds)[places < 0]
-                asking = {name: batch[name].take(rows) for name in ("doc_id", "content")}
-                yield {**asking, "key": keys[places < 0], "own": pa.nulls(len(rows))}
-                found = Sequences.joining(positions, keys)
-            sums = pa.StructArray.from_arrays(list(own.values()), list(own))
-            yield {"doc_id": batch["doc_id"], "content": batch["content"], "key": _scatter(batch), "own": sums}
-
-    own = "STRUCT<n_tokens BIGINT, n_known DOUBLE, log_counts DOUBLE, lift DOUBLE>"
-    return map_partitions(texts, look_up, f"doc_id BIGINT, content BIGINT, key BIGINT, own {own}")
-
-
-def _scatter(batch: pa.RecordBatch) -> np.ndarray:
-    """Join keys that spread the rows which have nothing to look up."""
-    return batch["doc_id"].fill_null(0).to_numpy() ^ batch["content"].to_numpy()
