@@ -1,5 +1,7 @@
 import pytest
 
+from wattloom.operators import skew
+
 
 @pytest.fixture(autouse=True, scope="package")
 def few_partitions(spark):
@@ -8,3 +10,9 @@ def few_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     yield
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    """Join lookup tables as if they were too large to broadcast."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)

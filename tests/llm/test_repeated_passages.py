@@ -37,6 +37,7 @@ def outcome(cut):
     return cut.select("doc_id", "text", "cut_words", "cuts.start", "cuts.end")
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_a_passage_goes_from_fifty_words_on_and_the_first_document_keeps_it(spark):
     passage, short = prose("passage", 50), prose("short", 49)
     rows = [

@@ -32,6 +32,7 @@ def test_links_and_groups_equal_all_pairs(spark, dimensions, noise):
     assert_rows(find_similar_vectors(embeddings(spark, list(enumerate(vectors.tolist()))), grid=small), expected)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     parallel = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1.0, -0.0]), (22, [1e300, 1e298]), (23, [1e-300, 0.0])]
