@@ -33,6 +33,7 @@ def edited(words, edits, seed):
     return " ".join(words)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_groups_equal_all_pairs_on_crowds_chains_ties_and_odd_rows(spark):
     base, road, tie = prose("crowd", 120), prose("road", 400), prose("tie", 44)
     crowd = [edited(base, number % 6, number) for number in range(150)]
@@ -43,24 +44,37 @@ def test_groups_equal_all_pairs_on_crowds_chains_ties_and_odd_rows(spark):
     short = ["One two", "one\tTWO ", "one two three", "É", "é"]
     texts = crowd + chain + template + ties + short
     random.Random(0).shuffle(texts)
-    rows = [*enumerate(texts, -20), *odd_rows(), (5, "one two three")]
+    rows = [*enumerate(texts, -20), *odd_rows(), (700, "one two three"), (700, "shared id"), (701, "shared id")]
     assert_rows(find_near_duplicates(documents(spark, rows), block_shingles=20_000), all_pairs_result(rows))
 
 
-def test_a_crowd_is_split_into_bounded_tiles_and_never_paired_with_itself(spark, monkeypatch):
-    tile_sizes, screen = [], near_duplicates._screen
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    sizes, screen = [], near_duplicates._screen
 
     def counting(tiles, minhash):
-        tile_sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
         return screen(tiles, minhash)
 
     monkeypatch.setattr(near_duplicates, "_screen", counting)
+    return sizes
+
+
+def test_a_crowd_is_split_into_bounded_tiles_and_never_paired_with_itself(spark, tile_sizes):
     base = prose("crowd", 200)
     docs = documents(spark, [(number, edited(base, 1, number)) for number in range(3_000)])
     assert rows_of(find_near_duplicates(docs, block_shingles=100_000).select("component_id").distinct()) == [(0,)]
     assert max(tile_sizes) < 250 and sum(tile_sizes) < 5 * 3_000
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_paired_and_its_true_pairs_are_found(spark, tile_sizes):
+    passage = prose("passage", 140)
+    rows = [(number, " ".join([*passage, *prose(number % 2_500, 60), str(number)])) for number in range(3_000)]
+    found = find_near_duplicates(documents(spark, rows), block_shingles=100_000)
+    assert_rows(found.select("doc_id", "component_id"), [(number, number % 2_500) for number in range(3_000)])
+    assert sum(tile_sizes) < 5 * 3_000
+
+
 def test_an_empty_table_gives_no_groups(spark):
     assert_rows(find_near_duplicates(documents(spark, [])), [])
 

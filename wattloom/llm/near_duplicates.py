@@ -5,7 +5,8 @@ are compared by bit counts, and only those with a plausible partner have their t
 
 Pairs are never rows. Candidates are dealt into tiles of bounded size, and a tile returns a spanning forest. A first
 round links crowded buckets block by block, in linear time. A second covers every candidate pair whose documents are
-still in different groups, so a large group is never compared with itself and no candidate is left out.
+still in different groups and pass ``may_link_out``. So no link is lost, yet neither a large group nor a crowd that
+merely shares a passage is compared with itself.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from wattloom.llm.arrays import (
 from wattloom.llm.batches import Columns, map_batches, map_groups
 from wattloom.llm.links import with_component
 from wattloom.llm.minhash import MinHash
+from wattloom.llm.overlap_bound import may_link_out
 from wattloom.operators.components import connected_components
 from wattloom.operators.skew import join_lookup
 from wattloom.session import materialize
@@ -75,7 +77,12 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_sh
         return _confirm(suspects.join(texts.hint("merge"), "doc_id"), minhash)
 
     groups = materialize(connected_components(link(_crowd_tiles(members, block_shingles))))
-    links = groups.toDF("a", "b").union(link(_remaining_tiles(members, groups, block_shingles)))
+    pooled = _pools(members, groups)
+    unsettled = join_lookup(texts, materialize(pooled.select("doc_id", "component").distinct()), ["doc_id"])
+    pooled = join_lookup(pooled, materialize(may_link_out(unsettled, minhash)), ["doc_id"])
+    links = groups.toDF("a", "b").union(link(_pool_tiles(pooled, block_shingles)))
+    repeated = materialize(sketches.groupBy("doc_id").count().where("count > 1"))
+    links = links.union(join_lookup(with_node(), repeated, ["doc_id"]).select("doc_id", "node"))
     return with_component(with_node(), links, "doc_id").select("doc_id", "n_shingles", "component_id", "kept")
 
 
@@ -128,22 +135,24 @@ def _bucket_members(representatives: DataFrame) -> DataFrame:
 
 
 def _crowd_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Each document joins one random block of each of its largest buckets. These overlap, so a crowd links up."""
-    by_size = Window.partitionBy("doc_id").orderBy(F.desc("size"), "band")
+    """A document in a crowded bucket joins one random block of each of its largest buckets and of its smallest.
+
+    The large ones overlap, so a crowd links up; the smallest is where a partner of its own would be.
+    """
+    own = Window.partitionBy("doc_id")
+    place, is_crowded = F.row_number().over(own.orderBy(F.desc("size"), "band")), F.max("size").over(own) > _CROWD
     block = _block("band", F.ceil(F.col("load") / block_shingles))
     return (
-        members.where(F.col("size") > _CROWD)
-        .withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") <= _FIRST_ROUND_BUCKETS)
+        members.withColumn("chosen", is_crowded & ((place <= _FIRST_ROUND_BUCKETS) | (place == F.count("*").over(own))))
+        .where("chosen")
         .select(F.xxhash64("band", block).alias("tile"), "doc_id", F.col("doc_id").alias("component"))
     )
 
 
-def _remaining_tiles(members: DataFrame, groups: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles that cover all pairs of a bucket's documents from different groups.
+def _pools(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of the buckets that still hold several groups, by ``hub``: a bucket's heaviest group.
 
-    A bucket's heaviest group is its hub, and buckets with the same hub are pooled, so that a pair is not tried once
-    per band. The outsiders' blocks meet every other block, and the hub's blocks only those of the outsiders.
+    Buckets with the same hub are one pool, so that a pair is not tried once per band.
     """
     labelled = join_lookup(members, groups.toDF("doc_id", "component"), ["doc_id"], "left").select(
         "band", "doc_id", "weight", F.coalesce("component", "doc_id").alias("component")
@@ -156,13 +165,17 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame, block_shingles: int)
         .where("groups > 1")
         .drop("groups")
     )
-    pooled = materialize(join_lookup(labelled, hubs, ["band"]).drop("band").distinct())
+    return materialize(join_lookup(labelled, hubs, ["band"]).drop("band").distinct())
+
 
+def _pool_tiles(pooled: DataFrame, block_shingles: int) -> DataFrame:
+    """In each pool, the outsiders' blocks meet every other block, and the hub's blocks only those of the outsiders."""
     outsider = F.col("component") != F.col("hub")
-    blocks = pooled.groupBy("hub").agg(
-        F.ceil(F.sum(F.when(outsider, F.col("weight"))) / block_shingles).alias("outer"),
-        F.ceil(F.sum(F.when(~outsider, F.col("weight"))) / block_shingles).alias("inner"),
-    )
+
+    def blocks_of(side: Column) -> Column:
+        return F.greatest(F.ceil(F.sum(F.when(side, F.col("weight"))) / block_shingles), F.lit(1))
+
+    blocks = pooled.groupBy("hub").agg(blocks_of(outsider).alias("outer"), blocks_of(~outsider).alias("inner"))
     outer, inner = F.col("outer"), F.col("inner")
     return (
         join_lookup(pooled, materialize(blocks), ["hub"])
