@@ -1,10 +1,13 @@
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, damage
 from wattloom.operators.keyed import totals_by
-from wattloom.session import materialize, new_workspace
+from wattloom.session import materialize, materialize_result, new_workspace
 from wattloom.sources import files
 from wattloom.sources.tables import KeyedTable, Table, publish, read_published, superseded
 
@@ -120,3 +123,16 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, frame):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert workspace.startswith(root)
     assert all(root.removeprefix("file:") in file for file in materialize(frame((1, 1))).inputFiles())
+
+
+def test_only_the_working_copies_behind_a_result_are_removed(frame):
+    earlier, working = materialize(frame((1, 1))), []
+
+    def build():
+        copy = materialize(frame((2, 2)))
+        working.extend(copy.inputFiles())
+        return earlier.union(copy)
+
+    assert_rows(materialize_result(build), [(1, 1), (2, 2)])
+    assert_rows(earlier, [(1, 1)])
+    assert working and not any(Path(urlsplit(file).path).exists() for file in working)

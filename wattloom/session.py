@@ -2,11 +2,14 @@
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.sources.files import locate
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression slows plan building several times over.
@@ -32,6 +35,7 @@ SETTINGS = {
 }
 SCRATCH_VARIABLE = "WATTLOOM_SCRATCH_DIR"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_working_copies: ContextVar[list[str]] = ContextVar("working_copies")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,9 +75,25 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
+    _working_copies.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and then remove the copies that it has just materialized on the way."""
+    made: list[str] = []
+    token = _working_copies.set(made)
+    try:
+        rows = build()
+    finally:
+        _working_copies.reset(token)
+    result = materialize(rows)
+    for path in made:
+        system, folder = locate(rows.sparkSession, path)
+        system.delete(folder, True)
+    return result
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def find(spark: SparkSession, pattern: str, ending: str) -> list:
     """What the regular expression ``ending`` captures at the end of each path that a glob ``pattern`` matches."""
-    system, located = _locate(spark, pattern)
+    system, located = locate(spark, pattern)
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(located))
     # As the one text "{a,b}", thousands of paths take a single call to the JVM.
     listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
@@ -16,18 +16,19 @@ def find(spark: SparkSession, pattern: str, ending: str) -> list:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder unless it is there."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     system.mkdirs(located)
 
 
 def rename_to_new(spark: SparkSession, folder: str, target: str) -> None:
     """Give a folder a name that must not be taken."""
-    system, destination = _locate(spark, target)
+    system, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
-    if system.exists(destination) or not system.rename(_locate(spark, folder)[1], destination):
+    if system.exists(destination) or not system.rename(locate(spark, folder)[1], destination):
         raise OSError(f"could not publish {target}; is another job writing there?")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """A path's file system, and the path in the form that it takes."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
