@@ -13,6 +13,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,18 +62,20 @@ def score_texts(docs: DataFrame, tree: SuffixTree, lookup: Lookup = Lookup()) ->
         tree.entries.where(chosen).select("key", log_counts, "lift")
         for chosen in (_grade() >= lowest_grade, _grade() < lowest_grade)
     )
-    shards = shard_count(docs.sparkSession)
-    asker = _Asker(_records(_ENTRY, local.toArrow()), KeyFilter.build(tree.entries), tree.depth, shards)
+    spark, known = docs.sparkSession, KeyFilter.build(tree.entries)
+    shards = shard_count(spark)
+    asker = _Asker(spark.sparkContext.broadcast((_records(_ENTRY, local.toArrow()), known.words)), tree.depth, shards)
     remote = map_batches(
         remote.where("log_counts != 0 OR lift != 0"),
         lambda batch: pack(unsigned(batch["key"]), shards, entries=_records(_ENTRY, batch)),
         "shard BIGINT, entries BINARY",
     )
 
-    requests_per_token = remote_uses / max(tree.tokens, 1) + (tree.depth + 1) * asker.known.leak()
+    requests_per_token = remote_uses / max(tree.tokens, 1) + (tree.depth + 1) * known.leak()
     texts, passes = _named_texts(docs), max(1, math.ceil(requests_per_token / lookup.requests_per_token))
     part = F.pmod(F.xxhash64("doc_id", "variant"), passes)
     totals = [materialize(_totals(texts.where(part == number), asker, remote)) for number in range(passes)]
+    asker.tables.destroy()
 
     means = {name: F.col(name) / F.col("copies") for name in ("n_tokens", "n_known", "log_counts", "lift")}
     base = means["log_counts"] - means["n_tokens"] * math.log10(tree.tokens + tree.vocabulary + 1)
@@ -116,31 +119,36 @@ def _named_texts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Asker:
-    """Turns texts into their ``totals`` over the local entries and ``requests`` for the other sequences in them."""
+    """Turns texts into their ``totals`` over the local entries and ``requests`` for the other sequences in them.
 
-    local: np.ndarray
-    known: KeyFilter
+    ``tables`` holds the local entries and the words of the filter of all entries, once for all passes.
+    """
+
+    tables: Broadcast
     depth: int
     shards: int
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        index = pd.Index(self.local["key"])
+        local, filter_words = self.tables.value
+        index, known = pd.Index(local["key"]), KeyFilter(filter_words)
         for batch in batches:
-            totals, requests = self._read(batch, index)
+            totals, requests = self._read(batch, local, index, known)
             yield pack(requests["key"], self.shards, requests=requests)
             yield pack(_text_hashes(totals), self.shards, totals=totals)
 
-    def _read(self, batch: pa.RecordBatch, index: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    def _read(
+        self, batch: pa.RecordBatch, local: np.ndarray, index: pd.Index, known: KeyFilter
+    ) -> tuple[np.ndarray, np.ndarray]:
         found, starts = Sequences.of_tokens(batch["text"])
         names = batch.drop_columns("text")
         totals, requests = _records(_TOTAL, names), []
         totals["copies"], totals["n_tokens"] = 1, np.diff(starts) - 1
         for _ in range(self.depth + 1):
-            positions, keys = found.passing(self.known)
+            positions, keys = found.passing(known)
             places = index.get_indexer(keys)
             held, lacking = places >= 0, places < 0
             bounds = np.searchsorted(positions[held], starts)
-            for name, values in _contributions(self.local.take(places[held])).items():
+            for name, values in _contributions(local.take(places[held])).items():
                 totals[name] += row_sums(values, bounds)
             asking = names.take(owners(np.searchsorted(positions[lacking], starts)))
             requests.append(_records(_REQUEST, asking.append_column("key", pa.array(keys[lacking]))))

@@ -13,16 +13,16 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattloom.llm.ngrams import KeyFilter, count_sequences
 from wattloom.operators.skew import join_lookup
-from wattloom.session import materialize
+from wattloom.session import materialize, materialize_result
 
 _LEAST_MASS = 1e-12
 # A counting pass sends at most so many sequences for each token of the corpus.
-_SENT_PER_TOKEN = 0.5
+_SENT_PER_TOKEN = 0.4
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,17 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
 
     A null text is an end mark alone, repeated rows count each time, and an empty table gives a bare root.
     """
+    entries = materialize_result(lambda: _entries(docs, growth))
+    return SuffixTree(entries, *_tokens_and_vocabulary(entries.where("length = 1")), growth.depth)
+
+
+def _tokens_and_vocabulary(words: DataFrame) -> Row:
+    return words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+
+
+def _entries(docs: DataFrame, growth: Growth) -> DataFrame:
     words = count_sequences(docs, [], 1)
-    tokens, vocabulary = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    tokens, vocabulary = _tokens_and_vocabulary(words)
     level = words.withColumns({"p": (F.col("count") + 1) / (tokens + vocabulary + 1), "lift": F.lit(0.0)})
 
     filters, levels = [], []
@@ -74,7 +83,7 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
         level.select("key", F.lit(length).alias("length"), "count", "lift")
         for length, level in enumerate([*levels, level], 1)
     )
-    return SuffixTree(materialize(reduce(DataFrame.union, entries)), tokens, vocabulary, growth.depth)
+    return reduce(DataFrame.union, entries)
 
 
 def _grow(sequences: DataFrame, shorter: DataFrame, growth: Growth) -> tuple[DataFrame, DataFrame]:
