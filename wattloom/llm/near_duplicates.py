@@ -5,7 +5,7 @@ are compared by bit counts, and only those with a plausible partner have their t
 
 Pairs are never rows. Candidates are dealt into tiles of bounded size, and a tile returns a spanning forest. A first
 round links crowded buckets block by block, in linear time. A second covers every candidate pair whose documents are
-still in different groups and pass ``may_link_out``. So no link is lost, yet neither a large group nor a crowd that
+still in different groups and not provably apart. So no link is lost, yet neither a large group nor a crowd that
 merely shares a passage is compared with itself.
 """
 
@@ -77,9 +77,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_sh
         return _confirm(suspects.join(texts.hint("merge"), "doc_id"), minhash)
 
     groups = materialize(connected_components(link(_crowd_tiles(members, block_shingles))))
-    pooled = _pools(members, groups)
-    unsettled = join_lookup(texts, materialize(pooled.select("doc_id", "component").distinct()), ["doc_id"])
-    pooled = join_lookup(pooled, materialize(may_link_out(unsettled, minhash)), ["doc_id"])
+    pooled = _thinned(_pools(members, groups), texts, minhash, block_shingles)
     links = groups.toDF("a", "b").union(link(_pool_tiles(pooled, block_shingles)))
     repeated = materialize(sketches.groupBy("doc_id").count().where("count > 1"))
     links = links.union(join_lookup(with_node(), repeated, ["doc_id"]).select("doc_id", "node"))
@@ -168,6 +166,19 @@ def _pools(members: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(join_lookup(labelled, hubs, ["band"]).drop("band").distinct())
 
 
+def _thinned(pooled: DataFrame, texts: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
+    """Pairing a pool is linear while its outsiders fit one block. Larger pools first lose those that cannot link."""
+    loads = pooled.where("component != hub").groupBy("hub").agg(F.sum("weight").alias("load"))
+    large = materialize(loads.where(F.col("load") > block_shingles))
+    if large.isEmpty():
+        return pooled
+    marked = join_lookup(pooled, large, ["hub"], "left")
+    doubted = materialize(marked.where("load IS NOT NULL").select("doc_id", "component").distinct())
+    hopeful = may_link_out(join_lookup(texts, doubted, ["doc_id"]), minhash).withColumn("hopeful", F.lit(True))
+    kept = join_lookup(marked, materialize(hopeful), ["doc_id"], "left").where("load IS NULL OR hopeful")
+    return kept.select(*pooled.columns)
+
+
 def _pool_tiles(pooled: DataFrame, block_shingles: int) -> DataFrame:
     """In each pool, the outsiders' blocks meet every other block, and the hub's blocks only those of the outsiders."""
     outsider = F.col("component") != F.col("hub")
