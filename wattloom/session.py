@@ -14,6 +14,11 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load cycle generates more than the 100 classes that Spark keeps, so each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # With a class loader per session, every name that the code generator tries out costs a remote call.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,12 +55,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def new_workspace(spark: SparkSession) -> str:
     """Name a fresh folder inside the shared folder that ``spark.checkpoint.dir`` points to.
 
-    Where a session has none, the folder in ``WATTLOOM_SCRATCH_DIR`` serves, and failing that the warehouse.
+    Where a session has none, the warehouse serves. A session on one machine may name a folder of that machine in
+    ``WATTLOOM_SCRATCH_DIR`` instead, which a cluster ignores.
     """
+    on_one_machine = spark.sparkContext.master.partition("[")[0] == "local"
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
-        or os.environ.get(SCRATCH_VARIABLE)
+        or (on_one_machine and os.environ.get(SCRATCH_VARIABLE))
         or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     )
     return f"{root.rstrip('/')}/wattloom-{uuid.uuid4().hex}"
