@@ -72,6 +72,13 @@ def test_a_salted_join_spreads_copies_of_a_hot_row_and_equals_a_plain_join(uncoa
     assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
 
 
+def test_a_join_without_hot_keys_does_not_hash_whole_rows(spark, nothing_is_small):
+    rows = spark.range(2_000).selectExpr("string(id) AS key", "id AS n")
+    joined = skew.join_lookup(rows, names(spark), ["key"], "left")
+    assert "xxhash64" not in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
+    assert_rows(joined, rows_of(rows.join(names(spark), "key", "left")))
+
+
 def test_a_table_is_broadcast_by_its_real_size_not_by_its_row_count(spark):
     rows, small = skewed_rows(spark), names(spark)
     wide = small.withColumn("name", F.repeat("name", skew.BROADCAST_BYTES // 2_000))

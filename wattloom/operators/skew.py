@@ -37,8 +37,11 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
         return rows.join(F.broadcast(table), list(key), how)
 
     (hot,) = _sketch(rows, _hot_keys(key, _shares(rows)))
+    if not hot:
+        return rows.join(table.hint("merge"), list(key), how)
+
     held = F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), F.xxhash64(*key))
-    salts = F.when(F.xxhash64(*key).isin(*hot), held * _SALTS_PER_SHARE).otherwise(1) if hot else F.lit(1)
+    salts = F.when(F.xxhash64(*key).isin(*hot), held * _SALTS_PER_SHARE).otherwise(1)
     # The partition number parts identical rows. Unlike a random number, it is the same when a task is retried.
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
     alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
