@@ -53,5 +53,12 @@ def test_distant_blocks_are_never_paired(spark):
     assert_rows(pairs, [(left, right) for left in range(40) for right in (left, left + 1) if right < 40])
 
 
+def test_blocks_grow_with_the_table_until_they_reach_their_memory_bound():
+    rows_per_block = Grid().rows_per_block
+    assert [total / rows_per_block(total, 64, cores=100) for total in (100_000, 1_000_000)] == [20, 20]
+    assert [rows_per_block(10**9, width, cores=100) * width * 8 for width in (64, 1_024)] == [32 * 2**20] * 2
+    assert rows_per_block(0, 10**8, cores=1) == 1
+
+
 def test_the_query_matches_its_sql(spark):
     assert_matches_sql(similar_embeddings(spark, data_dir("sf0.01")), data_dir("sf0.01"), SIMILAR_EMBEDDINGS)

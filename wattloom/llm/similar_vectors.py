@@ -1,12 +1,12 @@
 """Groups of nearly parallel embeddings, by an epsilon grid order join (Böhm et al., SIGMOD 2001).
 
 Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of each other, and so do their projections
-on any orthonormal axes. The vectors are sorted by their epsilon-wide grid cells on the leading principal axes. Pairs
-of intervals of that sequence are split recursively, first by Spark down to blocks and then inside a task, and a pair
-is skipped once its bounding boxes are more than epsilon apart.
+on any orthonormal axes. The vectors are sorted by their grid cells on the leading principal axes. Pairs of intervals
+of that sequence are split recursively, first by Spark down to blocks and then inside a task, and a pair is skipped
+once its bounding boxes are more than epsilon apart.
 
-The join is exact. How much it skips depends on the data: vectors that spread evenly over many dimensions leave no
-axis wider than a few cells, and the work then grows with the square of the number of distinct vectors.
+The join is exact. How much it skips depends on the data: of vectors that spread evenly over many dimensions only a
+minor share of the pairs is provably distant, and the work then grows with the square of the distinct vectors.
 """
 
 import math
@@ -27,21 +27,32 @@ from wattloom.session import materialize
 
 _FAN_OUT = 16
 _ROUNDING = 1e-9
+# Smaller blocks are not worth a task.
+_LEAST_BLOCK_ROWS = 4_096
+# A block takes at most 32 MiB in double precision.
+_MAX_BLOCK_VALUES = 2**22
 
 
 @dataclass(frozen=True)
 class Grid:
     """How the join is laid out; no setting changes its result.
 
-    ``axes`` principal axes are fitted on at most ``sample_rows`` vectors. A task joins two blocks of ``block_rows``
-    vectors at a time, and multiplies out intervals of up to ``leaf_rows``.
+    ``axes`` principal axes are fitted on at most ``sample_rows`` vectors. Unit vectors of many dimensions hardly span
+    two epsilons on any axis, so an epsilon is divided into ``cells_per_epsilon``. A task joins two blocks of up to
+    ``block_rows`` vectors at a time, and multiplies out intervals of up to ``leaf_rows``.
     """
 
     axes: int = 12
     sample_rows: int = 4_096
-    block_rows: int = 4_096
+    cells_per_epsilon: int = 4
+    block_rows: int = 65_536
     leaf_rows: int = 256
 
+    def rows_per_block(self, total: int, dimensions: int, cores: int) -> int:
+        """A vector is shuffled once per block that it meets, so blocks are as large as leaves two pairs per core."""
+        wanted = max(math.ceil(total / (2 * math.sqrt(cores))), _LEAST_BLOCK_ROWS)
+        return max(1, min(wanted, self.block_rows, _MAX_BLOCK_VALUES // dimensions))
+
 
 def find_similar_vectors(vectors: DataFrame, threshold: float = 0.95, grid: Grid = Grid()) -> DataFrame:
     """Link all rows whose ``embedding`` values have a cosine of at least ``threshold``, in double precision.
@@ -107,7 +118,10 @@ def _enclose(boxes: DataFrame, span: int) -> DataFrame:
 
 def _join(points: DataFrame, threshold: float, grid: Grid) -> DataFrame:
     """For each pair of close blocks, the linked points with their number of ``links`` and a connected ``root``."""
-    epsilon, total = math.sqrt(2 - 2 * threshold + _ROUNDING), points.count()
+    epsilon = math.sqrt(2 - 2 * threshold + _ROUNDING)
+    cell_width = epsilon / grid.cells_per_epsilon
+    total, dimensions = points.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    block_rows = grid.rows_per_block(total, dimensions or 1, points.sparkSession.sparkContext.defaultParallelism)
     points = points.withColumn("point", F.xxhash64("embedding"))
     sample = bounded_sample(points.select("embedding", F.col("point").alias("key")), grid.sample_rows, total)
     axes = _principal_axes(_unit_vectors(sample["embedding"].combine_chunks()), grid.axes)
@@ -117,14 +131,14 @@ def _join(points: DataFrame, threshold: float, grid: Grid) -> DataFrame:
         return {"coordinates": list_array(coordinates.ravel(), grid.axes * np.arange(len(embeddings) + 1))}
 
     placed = annotate(points, place, "coordinates ARRAY<DOUBLE>", "embedding")
-    placed = placed.withColumn("cell", F.transform("coordinates", lambda value: F.floor(value / epsilon)))
+    placed = placed.withColumn("cell", F.transform("coordinates", lambda value: F.floor(value / cell_width)))
     ordered = with_position(placed, ["cell", "node", "point"])
-    ordered = ordered.withColumn("block", F.floor((F.col("position") - 1) / grid.block_rows))
+    ordered = ordered.withColumn("block", F.floor((F.col("position") - 1) / block_rows))
     coordinates = [F.col("coordinates")[axis] for axis in range(grid.axes)]
     boxes = ordered.groupBy("block").agg(
         F.array(*map(F.min, coordinates)).alias("low"), F.array(*map(F.max, coordinates)).alias("high")
     )
-    pairs = close_blocks(materialize(boxes), math.ceil(total / grid.block_rows), epsilon)
+    pairs = close_blocks(materialize(boxes), math.ceil(total / block_rows), epsilon)
     tiles = pairs.select(
         F.xxhash64("left", "right").alias("tile"), F.explode(F.array_distinct(F.array("left", "right"))).alias("block")
     )
