@@ -15,7 +15,7 @@ from wattloom.operators.readings import MINUTE_KEY
 from wattloom.operators.skew import join_lookup
 from wattloom.session import cached
 from wattloom.sources.files import find
-from wattloom.sources.tables import KeyedTable, Table
+from wattloom.sources.tables import Table
 
 READINGS = "sensor_id STRING, ts TIMESTAMP, value DOUBLE, file_name STRING"
 FILE_LOG = "file_name STRING, row_count BIGINT, processed_at TIMESTAMP"
@@ -170,16 +170,16 @@ class FrozenGold:
 class CorrectedGold:
     """One-minute means that late readings correct, and the log of the load cycles that went into them.
 
-    A minute holds the totals of each of its ``loads``, so silver is never read again. Load cycles, merges and
-    rebuilds can take turns on one store: the upper half of a batch number counts the batches taken from the
-    store's silver, and the lower half all other writes since.
+    Each load cycle appends its own totals for the minutes it touches, and reads add them up. A load therefore opens
+    neither earlier silver nor earlier gold. Load cycles, merges and rebuilds can take turns on one store: the upper
+    half of a batch number counts the batches taken from the store's silver, and the lower half all other writes since.
     """
 
     _STRIDE = 2**32
 
     def __init__(self, spark: SparkSession, store: str):
-        schema = f"{MINUTES}, loads ARRAY<STRUCT<loaded_at TIMESTAMP, total DOUBLE, readings BIGINT>>"
-        self.rows = KeyedTable(spark, f"{store}/gold_totals", schema, MINUTE_KEY, readings.join_loads, by_event_hour())
+        schema = f"{MINUTES}, loaded_at TIMESTAMP, total DOUBLE, readings BIGINT"
+        self.rows = Table(spark, f"{store}/gold_totals", schema, by_event_hour())
         self.log = Table(spark, f"{store}/gold_cycles", "loaded_at TIMESTAMP")
         self.tables = [self.rows, self.log]
 
@@ -189,36 +189,41 @@ class CorrectedGold:
         taken = self.rows.next_batch() // self._STRIDE
         for batch in (batch for batch in silver.batches() if batch >= taken):
             cycle = silver.read_batch(batch).withColumn("loaded_at", instant(at))
-            self.rows.upsert(readings.minute_loads(cycle), (batch + 1) * self._STRIDE)
+            self.rows.append(readings.minute_totals(cycle, "loaded_at"), (batch + 1) * self._STRIDE)
             self._complete_log()
 
     def load(self, silver: DataFrame) -> None:
         """Merge in the whole load cycles, told apart by ``loaded_at``, that are not logged yet, however old."""
         self._complete_log()
-        self.rows.upsert(readings.minute_loads(silver.join(self.log.read(), "loaded_at", "left_anti")))
+        self.rows.compact_recent()
+        unlogged = silver.join(self.log.read(), "loaded_at", "left_anti")
+        self.rows.append(readings.minute_totals(unlogged, "loaded_at"))
         self._complete_log()
 
     def rebuild(self, silver: DataFrame) -> None:
         """Replace the table by the totals of a whole history. Cycles and merges carry on from there."""
-        self.rows.replace(readings.join_loads(readings.minute_loads(silver)), self.rows.next_batch())
+        self.rows.replace(readings.minute_totals(silver, "loaded_at"), self.rows.next_batch())
         self._complete_log()
 
     def means(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
         """The current means of the minutes that start in ``[start, end)``."""
-        minutes = read_period(self.rows, "minute_window", start, end)
-        return readings.as_means(minutes.withColumns(readings.load_totals(F.col("loads"))))
+        return readings.as_means(readings.summed_loads(read_period(self.rows, "minute_window", start, end)))
 
     def changes_after(self, cycle: Instant) -> DataFrame:
         """The current means, with the ``action`` that later loads took, the mean before and the readings ``added``."""
-        before = readings.load_totals(F.filter("loads", lambda load: load["loaded_at"] <= instant(cycle)))
-        added = F.col("readings") - before["readings"]
-        action = F.when(before["readings"] == 0, "inserted").when(added > 0, "updated").otherwise("kept")
-        previous = F.try_divide(before["total"], before["readings"])
-        minutes = self.rows.read().withColumns(readings.load_totals(F.col("loads")))
-        return readings.as_means(minutes, action.alias("action"), previous.alias("previous_avg"), added.alias("added"))
+        early = F.col("loaded_at") <= instant(cycle)
+        before = F.zeroifnull(F.sum(F.when(early, F.col("readings"))))
+        added = F.sum("readings") - before
+        changes = {
+            "action": F.when(before == 0, "inserted").when(added > 0, "updated").otherwise("kept"),
+            "previous_avg": F.try_divide(F.sum(F.when(early, F.col("total"))), before),
+            "added": added,
+        }
+        minutes = readings.summed_loads(self.rows.read(), *(value.alias(name) for name, value in changes.items()))
+        return readings.as_means(minutes, *changes)
 
     def _complete_log(self) -> None:
         for batch in self.log.behind(self.rows):
-            cycles = self.rows.read_batch(batch).select(F.explode("loads.loaded_at").alias("loaded_at")).distinct()
+            cycles = self.rows.read_batch(batch).select("loaded_at").distinct()
             is_whole_table = self.rows.batches() == [batch]
             (self.log.replace if is_whole_table else self.log.append)(cycles, batch)

@@ -39,21 +39,9 @@ def minute_totals(silver: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def minute_loads(silver: DataFrame) -> DataFrame:
-    """The totals of each sensor, minute and load cycle, as a list ``loads`` of one entry."""
-    load = F.struct("loaded_at", "total", "readings")
-    return minute_totals(silver, "loaded_at").select(*MINUTE_KEY, F.array(load).alias("loads"))
-
-
-def join_loads(minutes: DataFrame) -> DataFrame:
-    """One row per sensor and minute with all its ``loads``: the few cycles that brought readings for it."""
-    return minutes.groupBy(*MINUTE_KEY).agg(F.sort_array(F.flatten(F.collect_list("loads"))).alias("loads"))
-
-
-def load_totals(loads: Column) -> dict[str, Column]:
-    """The ``total`` and ``readings`` of a list of loads."""
-    zeros = {"total": F.lit(0.0), "readings": F.lit(0).cast("long")}
-    return {name: F.aggregate(loads[name], zero, lambda so_far, more: so_far + more) for name, zero in zeros.items()}
+def summed_loads(loads: DataFrame, *extra: Column) -> DataFrame:
+    """Add up the totals that several load cycles brought for each sensor and minute."""
+    return loads.groupBy(*MINUTE_KEY).agg(F.sum("total").alias("total"), F.sum("readings").alias("readings"), *extra)
 
 
 def as_means(totals: DataFrame, *extra: Column | str) -> DataFrame:
