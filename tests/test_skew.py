@@ -72,6 +72,17 @@ def test_a_salted_join_spreads_copies_of_a_hot_row_and_equals_a_plain_join(uncoa
     assert_rows(joined, rows_of(rows.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("extra", ["array(map('a', n)) AS tags", "parse_json(string(n)) AS meta", "n AS `a.b`"])
+def test_hot_rows_are_spread_whatever_other_columns_they_carry(uncoalesced, nothing_is_small, extra):
+    rows, lookup = skewed_rows(uncoalesced).selectExpr("*", extra), names(uncoalesced)
+    expected = rows_of(rows.join(lookup, "key").select("key", "n", "name"))
+    salted = skew.join_lookup(rows, lookup, ["key"])
+    assert largest_partition_share(salted) < 0.25
+    for joined in (salted, skew.join_in_tiles(rows, lookup, ["key"])):
+        assert joined.columns == [*rows.columns, "name"]
+        assert_rows(joined.select("key", "n", "name"), expected)
+
+
 def test_a_join_without_hot_keys_does_not_hash_whole_rows(spark, nothing_is_small):
     rows = spark.range(2_000).selectExpr("string(id) AS key", "id AS n")
     joined = skew.join_lookup(rows, names(spark), ["key"], "left")

@@ -8,6 +8,7 @@ Spark's own splitting of skewed joins is not enough. It does not apply when one
 partitioned by the key, and it goes by compressed size, which hides a crowd of identical rows.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -43,7 +44,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     held = F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), F.xxhash64(*key))
     salts = F.when(F.xxhash64(*key).isin(*hot), held * _SALTS_PER_SHARE).otherwise(1)
     # The partition number parts identical rows. Unlike a random number, it is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), _hashable_row(rows)), salts))
     alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     repeated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
@@ -64,7 +65,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], tile_ro
         return numbered.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
     everywhere = F.explode(F.sequence(F.lit(0), tiles - 1))
-    somewhere = F.pmod(F.xxhash64(*left.columns), tiles)
+    somewhere = F.pmod(F.xxhash64(_hashable_row(left)), tiles)
     return dealt(left, somewhere).join(dealt(right, everywhere).hint("merge"), tile).drop("_tile")
 
 
@@ -91,6 +92,12 @@ def with_hot_key_chunks(rows: DataFrame, key: str, order: Column | str, name: st
     return ranges.transform(ordered).withColumn(name, chunk).drop("_order")
 
 
+def _hashable_row(rows: DataFrame) -> Column:
+    """A whole row, whatever its columns are named. Spark hashes neither maps nor variants, so those go as text."""
+    row, kinds = F.struct("*"), rows.schema.simpleString()
+    return row.cast("string") if re.search(r"map<|variant[,>]", kinds) else row
+
+
 def _shares(rows: DataFrame) -> int:
     return min(MAX_SHARES, _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
 
