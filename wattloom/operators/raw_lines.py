@@ -1,6 +1,7 @@
 """Raw JSON Lines: which files are ready, what each line says and which files must be refused."""
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,6 +126,13 @@ def _reading(sensor_id: Column, ts: Column, value: Column, has_time: Column, has
     )
 
 
+@cache
+def _parsed_line() -> Column:
+    """The reading in the column ``line``. Building this takes many calls to the JVM, so all cycles share it."""
+    line = F.col("line")
+    return F.when(is_plain_reading(line), _cut_plain_line(line)).otherwise(_parse_any_line(line))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``sensor_id``, ``ts``, ``value`` and ``error`` to each ``line``.
 
@@ -132,14 +140,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     either ``blank`` or the first of ``LINE_ERRORS`` that applies.
     """
     line, reading = F.col("line"), F.col("_reading")
-    parsed = F.when(is_plain_reading(line), _cut_plain_line(line)).otherwise(_parse_any_line(line))
     error = (
         F.when(reading.isNull(), F.when(is_blank(line), BLANK).otherwise("not_object"))
         .when(reading["has_time"] & reading["ts"].isNull(), "bad_time")
         .when(reading["has_value"] & reading["value"].isNull(), "bad_value")
     )
     values = [F.when(is_good(), reading[name]).alias(name) for name in ("sensor_id", "ts", "value")]
-    return evaluate_once(lines, "_reading", parsed).withColumn("error", error).select(*lines.columns, *values, "error")
+    parsed = evaluate_once(lines, "_reading", _parsed_line())
+    return parsed.withColumn("error", error).select(*lines.columns, *values, "error")
 
 
 def is_good() -> Column:
