@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is portioned, stopped and replayed."""
 
 import json
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -181,16 +182,22 @@ def test_a_micro_batch_leaves_the_sessions_of_other_days_unopened(spark, store):
     assert rows_of(job.table.read_batch(1), "session_start", "readings") == [(at(days=-9_000), 1), (at(60), 2)]
 
 
-def test_a_micro_batch_leaves_the_state_of_other_ids_unopened(spark, store):
-    def send(batch, method, bucket_id):
-        job.add(table(spark, "storage_requests", [(batch, START, method, "/", bucket_id, b"", 1.0)]), batch)
+def test_a_micro_batch_touches_only_the_state_of_its_own_ids_and_a_delete_frees_it(spark, store, tmp_path):
+    job, seq = RequestMetrics(spark, store), count()
 
-    job = RequestMetrics(spark, store)
-    send(0, "PUT", "other")
-    damage(store, "last_bucket_changes")
-    send(1, "PUT", "mine")
-    send(2, "GET", "mine")
-    assert rows_of(job.result(), "method", "status", "requests") == [("GET", 200, 1), ("PUT", 200, 2)]
+    def send(*requests):
+        """Restart the stream on further requests, and tell how many ids it holds and how many it has written."""
+        rows = [(next(seq), START, method, "/", bucket_id, b"", 1.0) for method, bucket_id in requests]
+        query = job.start(stream_table(spark, write_tables(tmp_path, storage_requests=rows), "storage_requests"))
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        return state.numRowsTotal, state.numRowsUpdated
+
+    assert send(*(("PUT", bucket_id) for bucket_id in ["", "é\0a", *map(str, range(98))])) == (100, 100)
+    assert send(("PUT", "mine"), ("GET", ""), ("GET", "é\0a"), ("GET", "é\0b"), ("DELETE", "1")) == (100, 1)
+    assert send(("GET", "mine"), ("GET", "1"), ("DELETE", "2"), ("DELETE", "2"), ("GET", "")) == (99, 0)
+    answers = [("DELETE", 400, 1), ("DELETE", 500, 2), ("GET", 200, 4), ("GET", 404, 2), ("PUT", 200, 101)]
+    assert rows_of(job.result(), "method", "status", "requests") == answers
 
 
 def test_later_parts_of_a_loaded_minute_are_loaded_or_reported(spark, store, tmp_path):

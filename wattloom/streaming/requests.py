@@ -1,13 +1,17 @@
 """Streams over the request log of the key-value service."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wattloom.functions.time import hour_key
 from wattloom.jobs.bucket_snapshot import BucketSnapshot
 from wattloom.operators import buckets, request_metrics
-from wattloom.operators.keyed import newest, totals_by
+from wattloom.operators.keyed import totals_by
 from wattloom.session import cached
 from wattloom.sources.tables import KeyedTable
 from wattloom.streaming.job import StreamJob
@@ -31,12 +35,10 @@ class BucketState(StreamJob):
 class RequestMetrics(StreamJob):
     """Keeps request counts and durations per step, path, method and status.
 
-    A status depends on the requests before it, so micro-batches must come in ``seq`` order. The last
-    change of each id is kept in one of ``ID_SHARDS`` partitions, and a micro-batch opens those of its ids.
+    A status depends on the requests before it, so micro-batches must come in ``seq`` order. Which ids are
+    stored is kept in Spark's state store, where a micro-batch looks up only those that it names.
     """
 
-    ID_SHARDS = 32
-
     def __init__(self, spark: SparkSession, store: str, step_seconds: int = 10):
         super().__init__(spark, store, "request_metrics")
         schema = (
@@ -45,26 +47,51 @@ class RequestMetrics(StreamJob):
         )
         key = ["window_start", *request_metrics.SERIES]
         self.totals = KeyedTable(spark, self.path, schema, key, totals_by(*key), {"hour": hour_key("window_start")})
-        change = "bucket_id STRING, seq BIGINT, method STRING"
-        by_id = {"shard": F.pmod(F.xxhash64("bucket_id"), self.ID_SHARDS)}
-        self.last_changes = KeyedTable(spark, f"{store}/last_bucket_changes", change, ["bucket_id"], partitions=by_id)
         self.step_seconds = step_seconds
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.drop("payload").writeStream.foreachBatch(self.add)
+        led_in = stream.drop("payload").unionByName(_earlier_writes(stream), allowMissingColumns=True)
+        return led_in.writeStream.outputMode("update").foreachBatch(self._add)
 
-    def add(self, requests: DataFrame, batch: int) -> None:
-        """Replay one micro-batch, led in by the last earlier change of each id that it names.
-
-        The totals are written first, so a repeat after a failure never sees its own changes.
-        """
+    def _add(self, requests: DataFrame, batch: int) -> None:
+        """Replay one micro-batch. The earlier writes that lead it in have no ``ts``, and are not counted again."""
         with cached(requests):
-            lead_in = self.last_changes.lookup(requests.select("bucket_id").distinct())
-            answered = buckets.with_status(requests.unionByName(lead_in, allowMissingColumns=True))
-            own = answered.where(F.isnotnull("ts"))
+            # The state advances only as the rows are computed, which a repeated batch's skipped write would not do.
+            requests.count()
+            own = buckets.with_status(requests).where(F.isnotnull("ts"))
             self.totals.upsert(request_metrics.duration_totals(own, self.step_seconds), batch)
-            changes = requests.where(buckets.is_change()).select("bucket_id", "seq", "method")
-            self.last_changes.upsert(newest(changes, ["bucket_id"], ["seq"]), batch)
 
     def result(self) -> DataFrame:
         return request_metrics.with_mean_duration(self.totals.read())
+
+
+def _earlier_writes(requests: DataFrame) -> DataFrame:
+    """For each id that a micro-batch names and that earlier ones left stored, the PUT that stored it.
+
+    The state of an id is that write's ``seq``, and a delete frees it. Each task first reduces its rows to one per id
+    and method, so a hot id sends only a few to its state.
+    """
+
+    def last_by_method(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.groupby(["hex_id", "method"], as_index=False, sort=False)["seq"].max()
+
+    def recall(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        earlier = state.getOption
+        changes = (change for part in parts for change in zip(part["seq"], part["method"]) if change[1] != "GET")
+        match max(changes, default=None):
+            case (seq, "PUT"):
+                state.update((seq,))
+            case (_, "DELETE"):
+                state.remove()
+        if earlier:
+            yield pd.DataFrame({"hex_id": [key[0]], "method": ["PUT"], "seq": [earlier[0]]})
+
+    # In hexadecimal, ids are grouped exactly by pandas too, whatever bytes they hold.
+    named = requests.where(buckets.is_bucket_request()).selectExpr("hex(bucket_id) AS hex_id", "method", "seq")
+    return (
+        named.mapInPandas(last_by_method, named.schema)
+        .groupBy("hex_id")
+        .applyInPandasWithState(recall, named.schema, "seq BIGINT", "update", GroupStateTimeout.NoTimeout)
+        .selectExpr("string(unhex(hex_id)) AS bucket_id", "method", "seq")
+    )
