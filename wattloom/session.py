@@ -86,15 +86,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``build`` returns, and then remove the copies that it has just materialized on the way."""
+def materialize_result(
+    build: Callable[[], DataFrame], keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Store what ``build`` returns, and then remove the copies that it has just materialized on the way.
+
+    ``keep`` writes the rows and returns them as read back, by default from scratch space.
+    """
     made: list[str] = []
     token = _working_copies.set(made)
     try:
         rows = build()
     finally:
         _working_copies.reset(token)
-    result = materialize(rows)
+    result = keep(rows)
     for path in made:
         system, folder = locate(rows.sparkSession, path)
         system.delete(folder, True)
