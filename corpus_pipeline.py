@@ -3,9 +3,12 @@
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.cli import main
 from wattloom.functions.once import evaluate_once
 from wattloom.llm.language import identify_languages
 from wattloom.llm.mixing import mix_sources
@@ -13,8 +16,8 @@ from wattloom.llm.near_duplicates import drop_near_duplicates
 from wattloom.llm.pieces import PieceModel, encode_pieces
 from wattloom.llm.queries import PIECE_MODEL_FILE, cycling_weights, language_model, read_corpus, tokenizer_path
 from wattloom.llm.repeated_passages import cut_repeated_passages
+from wattloom.llm.stages import resume_stages, run_stages
 from wattloom.llm.words import WORD_PATTERN
-from wattloom.session import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -82,8 +85,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Every stage ignores further columns, and gives no rows for no rows.
     """
-    docs = read_corpus(spark, sf_dir)
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    return last(spark, run_stages(earlier, read_corpus(spark, sf_dir), sf_dir), sf_dir)
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Apply all stages to ``documents`` and keep each output, so that a stopped run resumes where it was.
+
+    Reports the ``documents`` and ``chars`` of each source that every stage passed on, and the ``table`` that
+    ``read_published`` finds them in.
+    """
+    outputs = resume_stages(STAGES, read_corpus(spark, data_dir), data_dir, store)
+    reports = (
+        rows.groupBy("source")
+        .agg(F.count("*").alias("documents"), F.sum("n_chars").alias("chars"))
+        .select(F.lit(name).alias("stage"), "*", F.lit(path).alias("table"))
+        for name, path, rows in outputs
+    )
+    return reduce(DataFrame.union, reports).orderBy("table", "source")
+
+
+if __name__ == "__main__":
+    main(functions={"prepare": prepare_corpus})

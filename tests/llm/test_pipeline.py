@@ -7,6 +7,8 @@ import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import assert_rows, data_dir, rows_of
 from wattloom.llm.queries import PIECE_MODEL_FILE, tokenizer_path
+from wattloom.llm.repeated_passages import cut_repeated_passages
+from wattloom.sources.tables import read_published
 
 STAGES = dict(corpus_pipeline.STAGES)
 ODD = odd_rows()
@@ -52,6 +54,29 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
     assert mixed[0] in [(0, first), (3, second)] and mixed[1:] == [(9, third)] * 2
 
 
+def test_the_pipeline_runs_from_the_command_line_and_reports_what_each_stage_kept(spark, store, tmp_path, monkeypatch):
+    text = " ".join(prose("kept", 100))
+    rows = [(number, text, "en", "a") for number, text in enumerate([text, text, None])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    output = str(tmp_path / "report")
+    arguments = ["prepare", "--data-dir", str(tmp_path), "--store", store, "--output", output]
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", *arguments])
+    runpy.run_path(corpus_pipeline.__file__, run_name="__main__")
+
+    report = rows_of(spark.read.parquet(output), "table", "stage", "documents", "chars")
+    assert [row[1:] for row in report] == [(name, n, n * len(text)) for name, n in zip(STAGES, [2, 1, 1, 1, 1])]
+    assert_rows(read_published(spark, report[-1][0]).select("doc_id", "lossless"), [(0, True)])
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_metadata_maps_pass_through_the_salted_joins(spark):
+    text = " ".join(prose("shared", 60))
+    rows = [(1, text), (2, text), *[(None, "no id")] * 3]
+    docs = documents(spark, rows).selectExpr("*", "map('a', 1) AS `meta.tags`")
+    cut = cut_repeated_passages(docs).selectExpr("doc_id", "cut_words", "`meta.tags`['a']")
+    assert_rows(cut, [(1, 0, 1), (2, 60, 1), *[(None, 0, 1)] * 3])
+
+
 def test_a_query_runs_from_the_command_line(spark, tmp_path, monkeypatch):
     output = str(tmp_path / "fingerprints")
     arguments = ["document-fingerprints", "--data-dir", data_dir("sf0.001"), "--output", output]
