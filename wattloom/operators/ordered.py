@@ -67,7 +67,8 @@ def runs(
 
     Gives ``state``, ``points``, ``first_ts``, ``last_ts``, ``next_ts`` (of the point after the run) and,
     at the cost of a second sort, ``peak_value`` and its earliest time ``peak_ts``. ``keep`` selects
-    runs by ``state`` and ``points``.
+    runs by ``state`` and ``points``. Points that come partitioned by key and chunk stay in their tasks, so
+    a caller bounds the memory of each with ``skew.window_tasks``.
     """
     peak = [F.min("peak").alias("peak")] if with_peak else []
     in_chunk = Window.partitionBy(key, "chunk").orderBy("ts", "value")

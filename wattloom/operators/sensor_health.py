@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.time import DAY, MINUTE, seconds_between, time_slot
 from wattloom.operators.ordered import runs
-from wattloom.operators.skew import join_lookup, with_hot_key_chunks
+from wattloom.operators.skew import join_lookup, window_tasks, with_hot_key_chunks
 from wattloom.session import materialize
 
 SESSION_GAP_SECONDS = 5 * MINUTE
@@ -33,9 +33,13 @@ def outages(silver: DataFrame, min_seconds: int = MINUTE) -> DataFrame:
 
 def stuck_runs(silver: DataFrame, min_readings: int = 20) -> DataFrame:
     """Runs of at least ``min_readings`` distinct readings in a row with one value."""
-    points = with_hot_key_chunks(silver.select("sensor_id", "ts", "value"), "sensor_id", F.unix_micros("ts"), "chunk")
+    readings = silver.select("sensor_id", "ts", "value")
+    tasks = window_tasks(readings)
+    chunked = with_hot_key_chunks(readings, "sensor_id", F.unix_micros("ts"), "chunk", tasks)
+    # Ahead of the shuffle, dropping repeats would keep all the rows of an input split in memory.
+    points = chunked.repartition(tasks, "sensor_id", "chunk").distinct()
     is_long = F.col("points") >= min_readings
-    found = runs(points.distinct(), "sensor_id", F.col("chunk"), F.col("value"), is_long, with_peak=False)
+    found = runs(points, "sensor_id", F.col("chunk"), F.col("value"), is_long, with_peak=False)
     return found.selectExpr(
         "sensor_id", "first_ts AS run_start", "last_ts AS run_end", "state AS value", "points AS readings"
     )

@@ -8,6 +8,7 @@ Spark's own splitting of skewed joins is not enough. It does not apply when one
 partitioned by the key, and it goes by compressed size, which hides a crowd of identical rows.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -20,6 +21,8 @@ from wattloom.functions.numbers import add_up
 from wattloom.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
+# Rows for one task of a window with groupings around it, which together hold them about ten times over.
+WINDOW_BYTES = 16 * 2**20
 MAX_SHARES = 4_096
 _SHARES_PER_PARTITION = 4
 # With this many counters per share, the sketch errs by less than a quarter of a share.
@@ -75,12 +78,19 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.xxhash64(*key).isin(*hot) if hot else F.lit(False)
 
 
-def with_hot_key_chunks(rows: DataFrame, key: str, order: Column | str, name: str) -> DataFrame:
+def window_tasks(rows: DataFrame) -> int:
+    """Measure how many tasks a window over ``rows`` needs, so that more rows make more tasks and not larger ones."""
+    size, cores = _size_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / WINDOW_BYTES), min(size // 2**20 + 1, cores))
+
+
+def with_hot_key_chunks(rows: DataFrame, key: str, order: Column | str, name: str, tasks: int = 1) -> DataFrame:
     """Number evenly filled ranges of a numeric, non-null ``order`` on the rows of hot keys; others get null.
 
-    A window over the key and this number then holds about one share at most.
+    A window over the key and this number then holds about one share at most. Shares get smaller if that
+    window has more ``tasks`` than a shuffle has partitions.
     """
-    shares = _shares(rows)
+    shares = _shares(rows, tasks)
     ordered = rows.withColumn("_order", (F.col(order) if isinstance(order, str) else order).cast("double"))
     quantiles = F.percentile_approx("_order", [cut / shares for cut in range(1, shares)], 4 * shares)
     hot, cuts = _sketch(ordered, _hot_keys([key], shares), quantiles)
@@ -98,8 +108,8 @@ def _hashable_row(rows: DataFrame) -> Column:
     return row.cast("string") if re.search(r"map<|variant[,>]", kinds) else row
 
 
-def _shares(rows: DataFrame) -> int:
-    return min(MAX_SHARES, _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+def _shares(rows: DataFrame, tasks: int = 1) -> int:
+    return min(MAX_SHARES, _SHARES_PER_PARTITION * max(tasks, shuffle_partitions(rows.sparkSession)))
 
 
 def _sketch(rows: DataFrame, *aggregates: Column) -> Row:

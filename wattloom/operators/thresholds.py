@@ -9,7 +9,7 @@ from wattloom.functions.numbers import is_finite
 from wattloom.functions.time import time_slot, utc_date
 from wattloom.operators.ordered import runs
 from wattloom.operators.series import CHUNK_SECONDS
-from wattloom.operators.skew import join_lookup
+from wattloom.operators.skew import join_lookup, window_tasks
 from wattloom.session import materialize
 
 MAX_THRESHOLD = 100
@@ -72,6 +72,7 @@ def episodes(measurements: DataFrame, threshold: float, chunk_seconds: int = CHU
         join_lookup(chunked, eventful, key, "left")
         .groupBy(*key, F.when(F.col("eventful"), F.col("ts")).alias("own_ts"))
         .agg(F.min("ts").alias("ts"), F.max("value").alias("value"))
+        .repartition(window_tasks(measurements.select("signal_id", "ts", "value")), *key)
     )
     found = runs(points, "signal_id", F.col("chunk"), is_outlier, F.col("state"))
     return found.selectExpr(
