@@ -1,11 +1,15 @@
 """More rows make more tasks, not larger ones, whatever the session's number of shuffle partitions."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_rows, at, physical_plan
+from tests.support import START, assert_rows, at, physical_plan, rows_of
 from wattloom.functions.time import add_seconds, instant
+from wattloom.jobs.layers import Silver
 from wattloom.operators import ordered, sensor_health, skew, thresholds
 
 
@@ -53,3 +57,27 @@ def test_episodes_are_found_in_tasks_of_bounded_size(spark, ordered_points):
     found = thresholds.episodes(measurements, 0.5, chunk_seconds=60)
     assert largest_task(*ordered_points) < 1_500
     assert_rows(found, [("s00", at(start), at(start + 25), 25, 1.0, at(start)) for start in range(0, 10_000, 50)])
+
+
+def stored_keys(folder: str) -> list[list[tuple]]:
+    """The sensors and times of each Parquet file, in the order in which they were written."""
+    files = (pq.ParquetFile(path).read(["sensor_id", "ts"]) for path in Path(folder).rglob("*.parquet"))
+    return [list(zip(*file.to_pydict().values())) for file in files]
+
+
+@pytest.mark.parametrize("sensors, clock_stopped", [(2, False), (1, True)])
+def test_a_busy_hour_is_sorted_in_tasks_of_bounded_size(spark, store, monkeypatch, sensors, clock_stopped):
+    monkeypatch.setattr(skew, "SORT_BYTES", 1_000 * 53)
+    rows, silver = series(spark, sensors, 3_000), Silver(spark, store).rows
+    rows = rows.withColumn("ts", instant(START)) if clock_stopped else rows
+    silver.append(rows)
+    files = stored_keys(silver.path)
+    assert len(files) == 3 * sensors
+    assert all(len(keys) < 1_500 and keys == sorted(keys) for keys in files)
+    assert_rows(silver.read(), rows_of(rows))
+
+
+def test_quiet_hours_get_one_file_each(spark, store):
+    silver = Silver(spark, store).rows
+    silver.append(series(spark, 2, 7_200).repartition(4))
+    assert [len(keys) for keys in stored_keys(silver.path)] == [7_200, 7_200]

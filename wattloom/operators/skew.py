@@ -21,8 +21,10 @@ from wattloom.functions.numbers import add_up
 from wattloom.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
-# Rows for one task of a window with groupings around it, which together hold them about ten times over.
+# Rows for one task of a window with groupings around it, which together hold them many times over.
 WINDOW_BYTES = 16 * 2**20
+# Rows for one task that only sorts them.
+SORT_BYTES = 128 * 2**20
 MAX_SHARES = 4_096
 _SHARES_PER_PARTITION = 4
 # With this many counters per share, the sketch errs by less than a quarter of a share.
@@ -84,6 +86,15 @@ def window_tasks(rows: DataFrame) -> int:
     return max(math.ceil(size / WINDOW_BYTES), min(size // 2**20 + 1, cores))
 
 
+def in_sortable_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
+    """Measure ``rows`` and deal them into ranges of ``order``, one for each task. None if a single task will do."""
+    tasks = _sort_tasks(rows)
+    if tasks <= 1:
+        return None
+    tied_apart = rows.withColumn("_tie", F.xxhash64(_hashable_row(rows)))
+    return tied_apart.repartitionByRange(tasks, *order, "_tie").drop("_tie")
+
+
 def with_hot_key_chunks(rows: DataFrame, key: str, order: Column | str, name: str, tasks: int = 1) -> DataFrame:
     """Number evenly filled ranges of a numeric, non-null ``order`` on the rows of hot keys; others get null.
 
@@ -108,6 +119,10 @@ def _hashable_row(rows: DataFrame) -> Column:
     return row.cast("string") if re.search(r"map<|variant[,>]", kinds) else row
 
 
+def _sort_tasks(rows: DataFrame) -> int:
+    return math.ceil(_size_bytes(rows) / SORT_BYTES)
+
+
 def _shares(rows: DataFrame, tasks: int = 1) -> int:
     return min(MAX_SHARES, _SHARES_PER_PARTITION * max(tasks, shuffle_partitions(rows.sparkSession)))
 
@@ -125,7 +140,7 @@ def _hot_keys(key: Sequence[str], shares: int) -> Column:
 
 
 def _size_bytes(table: DataFrame) -> int:
-    row_bytes = add_up(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    row_bytes = add_up(_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 

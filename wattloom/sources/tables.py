@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators.keyed import newest, with_keys_of
+from wattloom.operators.skew import in_sortable_ranges
 from wattloom.session import cached
 from wattloom.sources import files
 
@@ -34,7 +35,8 @@ class Table:
     """An append-only table.
 
     ``partitions`` maps folder names to whole-number expressions. ``sort_by`` orders the rows of each
-    file, so that filters on those columns skip most of it.
+    file, so that filters on those columns skip most of it. Such rows are measured before they are written,
+    and a large batch is cut into ranges of that order, so that no task sorts a whole busy partition.
     """
 
     # This many folders of one edition are merged into one of the next.
@@ -154,8 +156,12 @@ class Table:
     def _write(self, rows: DataFrame, folder: _Folder) -> None:
         fields = _no_rows(self.spark, self.schema).dtypes
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in fields))
-        if self.partitions:
-            rows = rows.withColumns(self.partitions).hint("rebalance", *self.partitions)
+        rows = rows.withColumns(self.partitions) if self.partitions else rows
+        # Rebalancing goes by compressed size, and never splits what one task sends to one partition.
+        if self.sort_by and (ranges := in_sortable_ranges(rows, [*self.partitions, *self.sort_by])) is not None:
+            rows = ranges
+        elif self.partitions:
+            rows = rows.hint("rebalance", *self.partitions)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partitions, *self.sort_by)
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
