@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import START, assert_rows, at, physical_plan, rows_of
 from wattloom.functions.time import add_seconds, instant
+from wattloom.jobs import retention
 from wattloom.jobs.layers import Silver
 from wattloom.operators import ordered, sensor_health, skew, thresholds
 
@@ -81,3 +82,36 @@ def test_quiet_hours_get_one_file_each(spark, store):
     silver = Silver(spark, store).rows
     silver.append(series(spark, 2, 7_200).repartition(4))
     assert [len(keys) for keys in stored_keys(silver.path)] == [7_200, 7_200]
+
+
+@pytest.mark.parametrize("one_file", [False, True])
+def test_a_sized_lookup_too_large_to_broadcast_is_joined_in_tasks_of_bounded_size(spark, monkeypatch, one_file):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "SORT_BYTES", 500 * 45)
+    rows = series(spark, 1, 12_000)
+    rows = rows.withColumn("file_name", F.substring("file_name", 1, 1)) if one_file else rows
+    joined = skew.join_lookup(rows, rows.select("file_name").distinct(), ["file_name"], sized=True)
+    assert largest_task(joined) < 1_000
+    assert_rows(joined.select(*rows.columns), rows_of(rows))
+
+
+def test_upkeep_archives_in_bounded_tasks_and_looks_up_only_files_loaded_since_a_stop(spark, store, monkeypatch):
+    looked_up = []
+
+    def join_lookup(rows, files, *arguments, **options):
+        looked_up.extend(rows_of(files, "file_name"))
+        return skew.join_lookup(rows, files, *arguments, **options)
+
+    monkeypatch.setattr(retention, "join_lookup", join_lookup)
+    monkeypatch.setattr(skew, "SORT_BYTES", 1_000 * 61)
+    rows, job = series(spark, 2, 4_000), retention.Retention(spark, store)
+    late = series(spark, 1, 5).withColumn("file_name", F.lit("late.json"))
+    expired = F.col("ts") < instant(at(3_000))
+    job.silver.load(rows)
+    job.archive.append(rows.where(expired).withColumn("moved_at", instant(at(3_000))))
+    job.silver.load(late)
+    job.upkeep(0, START)
+    assert looked_up == [("late.json",)]
+    assert max(map(len, stored_keys(job.archive.path))) < 1_500
+    assert_rows(job.silver.readings(), rows_of(rows.where(~expired).union(late)))
+    assert_rows(job.archived().drop("moved_at"), rows_of(rows.where(expired)))

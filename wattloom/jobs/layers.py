@@ -121,7 +121,8 @@ class Silver:
             first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
             if first is not None:
                 in_span = bronze.where(F.col("file_name").between(first, last))
-                self._take(join_lookup(in_span, files.select("file_name"), ["file_name"]), files, self.log.next_batch())
+                new = join_lookup(in_span, files.select("file_name"), ["file_name"], sized=True)
+                self._take(new, files, self.log.next_batch())
 
     def readings(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
         """The readings taken in ``[start, end)``."""

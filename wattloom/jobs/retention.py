@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.functions.time import HOUR, Instant, as_datetime, floor_time, instant, now
+from wattloom.functions.time import HOUR, Instant, as_datetime, floor_time, from_micros, hour_key, instant, now
 from wattloom.jobs.layers import READINGS, Silver, by_event_hour, late_policy, read_period
 from wattloom.jobs.sensor_etl import SensorEtl
 from wattloom.operators.skew import join_lookup
@@ -58,10 +58,21 @@ class Retention:
     def _finish_moves(self) -> None:
         for batch in self.log.behind(self.archive):
             moved = self.archive.read_batch(batch)
-            # A file enters silver whole, so its readings up to the last one moved are exactly those moved.
-            marks = materialize(moved.groupBy("file_name").agg(F.max("ts").alias("moved_until")))
-            marked = join_lookup(self.silver.readings(), marks, ["file_name"], "left")
-            self.silver.rows.replace(marked.where("moved_until IS NULL OR ts > moved_until"))
+            self.silver.rows.replace(self._silver_without(moved))
             self.log.append(moved.groupBy("moved_at").agg(F.count("*").alias("readings")), batch)
         for table in (self.log, self.archive):
             table.compact_recent()
+
+    def _silver_without(self, moved: DataFrame) -> DataFrame:
+        """A file enters silver whole, so up to the last time moved only the files loaded since have readings left."""
+        (micros,) = moved.agg(F.max(F.unix_micros("ts"))).first()
+        if micros is None:
+            return self.silver.readings()
+        last = from_micros(micros)
+        newer = self.silver.rows.read(F.col("event_hour") >= hour_key(last)).where(F.col("ts") > last)
+        older = self.silver.rows.read(F.col("event_hour") <= hour_key(last)).where(F.col("ts") <= last)
+        older_files, moved_files = (rows.select("file_name").distinct() for rows in (older, moved))
+        loaded_since = materialize(older_files.join(moved_files, "file_name", "left_anti"))
+        if loaded_since.isEmpty():
+            return newer
+        return newer.unionByName(join_lookup(older, loaded_since, ["file_name"], sized=True))

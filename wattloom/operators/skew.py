@@ -33,18 +33,28 @@ _SALTS_PER_SHARE = 16
 _SLOT_BYTES = 8
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", sized: bool = False
+) -> DataFrame:
     """An inner or left join of ``rows`` with a stored ``table`` that has few rows per key.
 
     The table is measured, and broadcast if it is small. Otherwise a hot key gets salts in proportion
-    to its rows, and its table rows are repeated for every salt.
+    to its rows, and its table rows are repeated for every salt. ``sized`` then also measures the rows,
+    and sorts them in more tasks than a shuffle has partitions if they need it.
     """
     if _size_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(key), how)
 
-    (hot,) = _sketch(rows, _hot_keys(key, _shares(rows)))
+    tasks = _sort_tasks(rows) if sized else 1
+
+    def merge(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks > shuffle_partitions(rows.sparkSession):
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right.hint("merge"), on, how)
+
+    (hot,) = _sketch(rows, _hot_keys(key, _shares(rows, tasks)))
     if not hot:
-        return rows.join(table.hint("merge"), list(key), how)
+        return merge(rows, table, list(key))
 
     held = F.try_element_at(F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values()))), F.xxhash64(*key))
     salts = F.when(F.xxhash64(*key).isin(*hot), held * _SALTS_PER_SHARE).otherwise(1)
@@ -52,7 +62,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), _hashable_row(rows)), salts))
     alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in key})
     repeated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    return merge(salted, repeated, [*key, "_salt"]).drop("_salt")
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = 256) -> DataFrame:
@@ -91,8 +101,8 @@ def in_sortable_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame | Non
     tasks = _sort_tasks(rows)
     if tasks <= 1:
         return None
-    tied_apart = rows.withColumn("_tie", F.xxhash64(_hashable_row(rows)))
-    return tied_apart.repartitionByRange(tasks, *order, "_tie").drop("_tie")
+    tie_break = F.xxhash64(_hashable_row(rows, [f"`{name}`" for name in rows.columns]))
+    return rows.repartitionByRange(tasks, *order, tie_break)
 
 
 def with_hot_key_chunks(rows: DataFrame, key: str, order: Column | str, name: str, tasks: int = 1) -> DataFrame:
@@ -113,9 +123,9 @@ def with_hot_key_chunks(rows: DataFrame, key: str, order: Column | str, name: st
     return ranges.transform(ordered).withColumn(name, chunk).drop("_order")
 
 
-def _hashable_row(rows: DataFrame) -> Column:
+def _hashable_row(rows: DataFrame, columns: Sequence[str] = ("*",)) -> Column:
     """A whole row, whatever its columns are named. Spark hashes neither maps nor variants, so those go as text."""
-    row, kinds = F.struct("*"), rows.schema.simpleString()
+    row, kinds = F.struct(*columns), rows.schema.simpleString()
     return row.cast("string") if re.search(r"map<|variant[,>]", kinds) else row
 
 
