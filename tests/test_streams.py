@@ -200,6 +200,37 @@ def test_a_micro_batch_touches_only_the_state_of_its_own_ids_and_a_delete_frees_
     assert rows_of(job.result(), "method", "status", "requests") == answers
 
 
+def test_request_metrics_hand_ids_to_python_in_groups_and_leave_a_plain_session_as_it_was(spark, store, tmp_path):
+    plain = spark.newSession()
+    rows = [(seq, START, "PUT", "/", str(seq % 50), b"", 1.0) for seq in range(200)]
+    requests = stream_table(plain, write_tables(tmp_path, storage_requests=rows), "storage_requests")
+    query = RequestMetrics(plain, store).start(requests)
+    query.awaitTermination()
+    assert "hashpartitioning(id_group" in query._jsq.explainInternal(False)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 50
+    assert plain.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_request_metrics_in_portions_equal_one_replay_of_null_repeated_and_odd_requests(spark, store, tmp_path):
+    # The ids that are not UTF-8 are made up for the test.
+    ids, seq = [b"", b"a", b"A", b"\xff", b"\xfe", None], count(2**60)
+    portions = [
+        [("DELETE", b"a"), ("PUT", b"a"), ("PUT", b""), ("PUT", b"\xff"), ("PUT", b"A"), ("DELETE", b"A")],
+        [],
+        [(method, bucket_id) for method in ("GET", None, "POST") for bucket_id in ids],
+        [("DELETE", b"\xfe"), ("PUT", b"a"), ("DELETE", b"a"), ("DELETE", b""), ("PUT", b""), ("PUT", None)],
+        [("GET", bucket_id) for bucket_id in ids],
+    ]
+    schema = "seq BIGINT, ts TIMESTAMP, method STRING, path STRING, bucket_id BINARY, duration_s DOUBLE"
+    for portion in portions:
+        rows = [(next(seq), START, method, repr(bucket_id), bucket_id, None) for method, bucket_id in portion]
+        twice = spark.createDataFrame(rows * 2, schema).coalesce(2)
+        twice = twice.withColumn("bucket_id", twice["bucket_id"].cast("string"))
+        twice.write.mode("append").parquet(f"{tmp_path}/storage_requests.parquet")
+        streamed = storage.request_metrics_stream(spark, str(tmp_path), store=store)
+    assert_rows(streamed, rows_of(storage.request_duration(spark, str(tmp_path), step_seconds=10)))
+
+
 def test_later_parts_of_a_loaded_minute_are_loaded_or_reported(spark, store, tmp_path):
     def reading(second):
         return json.dumps({"id": "s", "dt": f"2024-01-01T00:00:0{second}", "value": 1}).encode()

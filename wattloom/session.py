request_metrics_stream: hand ids to their state in groups

Symptom: Keeping the request metrics current took 8,347 CPU seconds a GB, 7,401 of them in Python.
Evidence: The stage that remembers stored ids took 16 of the run's 20 s on 600,000 requests; Spark built several pandas frames for every id.
Fix: Ids reach Python in hash groups, already reduced to their last write and delete, and transformWithState keeps one state entry per stored id. This needs protobuf and RocksDB, and older checkpoints cannot be resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1330 -> 722 s, shuffle 0.34 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.05 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5690 -> 1339 s, shuffle 1.89 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 6.23 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 1357 -> 681 s, shuffle 0.32 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -20,17 +20,20 @@ STARTUP_SETTINGS = {
     # With a class loader per session, every name that the code generator tries out costs a remote call.
     "spark.sql.artifact.isolation.enabled": "false",
 }
+STATE_SETTINGS = {
+    # Keep the state of streams off the heap, and upload only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a cached result have as many partitions as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Keep the state of streams off the heap, and upload only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream over many small files would otherwise start one listing task per file.
@@ -117,6 +120,19 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the ``settings`` that a session leaves unset, for one block. Streams started in it keep them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""

@@ -1,21 +1,28 @@
 """Streams over the request log of the key-value service."""
 
 from collections.abc import Iterator
+from itertools import batched
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from wattloom.functions.time import hour_key
 from wattloom.jobs.bucket_snapshot import BucketSnapshot
 from wattloom.operators import buckets, request_metrics
 from wattloom.operators.keyed import totals_by
-from wattloom.session import cached
+from wattloom.session import STATE_SETTINGS, cached, defaults
 from wattloom.sources.tables import KeyedTable
 from wattloom.streaming.job import StreamJob
 
+# Part of each id's key in the state store, so it must not change under a checkpoint.
+_ID_GROUPS = 4_096
+# A task reduces so many Arrow batches at a time, which hold a few MiB of ids.
+_BATCHES_AT_ONCE = 16
+_CHANGES = ("PUT", "DELETE")
+
 
 class BucketState(StreamJob):
     """Keeps a durable copy of the store. Requests may arrive in any order and more than once."""
@@ -49,6 +56,11 @@ class RequestMetrics(StreamJob):
         self.totals = KeyedTable(spark, self.path, schema, key, totals_by(*key), {"hour": hour_key("window_start")})
         self.step_seconds = step_seconds
 
+    def start(self, stream: DataFrame, every_seconds: int | None = None) -> StreamingQuery:
+        """Start or resume on RocksDB, the only state store that keeps the entries of a map apart."""
+        with defaults(stream.sparkSession, STATE_SETTINGS):
+            return super().start(stream, every_seconds)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         led_in = stream.drop("payload").unionByName(_earlier_writes(stream), allowMissingColumns=True)
         return led_in.writeStream.outputMode("update").foreachBatch(self._add)
@@ -65,33 +77,53 @@ class RequestMetrics(StreamJob):
         return request_metrics.with_mean_duration(self.totals.read())
 
 
+class _StoredIds(StatefulProcessor):
+    """Maps each stored id of a group to the ``seq`` of its write. Entries are read, written and freed one by one."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.stored = handle.getMapState("stored", "id BINARY", "seq BIGINT")
+
+    def handleInputRows(self, key: tuple[int], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        last_changes: dict[bytes, tuple] = {}
+        for row in rows:
+            changes = ((row[method], method) for method in _CHANGES if row[method] is not None)
+            last_changes[row.id] = max([last_changes.get(row.id, ()), *changes])
+
+        any_stored = self.stored.exists()
+        for bucket_id, change in last_changes.items():
+            earlier = self.stored.getValue((bucket_id,)) if any_stored else None
+            match change:
+                case (seq, "PUT"):
+                    self.stored.updateValue((bucket_id,), (seq,))
+                case (_, "DELETE") if earlier:
+                    self.stored.removeKey((bucket_id,))
+            if earlier:
+                yield Row(id=bucket_id, seq=earlier[0])
+
+
 def _earlier_writes(requests: DataFrame) -> DataFrame:
     """For each id that a micro-batch names and that earlier ones left stored, the PUT that stored it.
 
-    The state of an id is that write's ``seq``, and a delete frees it. Each task first reduces its rows to one per id
-    and method, so a hot id sends only a few to its state.
+    The state of an id is that write's ``seq``, and a delete frees it. Each task first reduces its rows to each id's
+    last write and delete, so a hot id sends only a few to its state. A call to Python costs far more than the work
+    on one id, so ids are handed over in groups.
     """
 
-    def last_by_method(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.groupby(["hex_id", "method"], as_index=False, sort=False)["seq"].max()
-
-    def recall(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        earlier = state.getOption
-        changes = (change for part in parts for change in zip(part["seq"], part["method"]) if change[1] != "GET")
-        match max(changes, default=None):
-            case (seq, "PUT"):
-                state.update((seq,))
-            case (_, "DELETE"):
-                state.remove()
-        if earlier:
-            yield pd.DataFrame({"hex_id": [key[0]], "method": ["PUT"], "seq": [earlier[0]]})
-
-    # In hexadecimal, ids are grouped exactly by pandas too, whatever bytes they hold.
-    named = requests.where(buckets.is_bucket_request()).selectExpr("hex(bucket_id) AS hex_id", "method", "seq")
+    def last_by_method(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            by_id = pa.Table.from_batches(some).group_by("id", use_threads=False)
+            last = by_id.aggregate([(method, "max") for method in _CHANGES])
+            yield from pa.table({"id": last["id"]} | {name: last[f"{name}_max"] for name in _CHANGES}).to_batches()
+
+    # As bytes, ids reach Python unchanged even if they are not UTF-8.
+    named = requests.where(buckets.is_bucket_request()).select(
+        F.col("bucket_id").cast("binary").alias("id"),
+        *(F.when(F.col("method") == method, F.col("seq")).alias(method) for method in _CHANGES),
+    )
     return (
-        named.mapInPandas(last_by_method, named.schema)
-        .groupBy("hex_id")
-        .applyInPandasWithState(recall, named.schema, "seq BIGINT", "update", GroupStateTimeout.NoTimeout)
-        .selectExpr("string(unhex(hex_id)) AS bucket_id", "method", "seq")
+        named.mapInArrow(last_by_method, named.schema)
+        .withColumn("id_group", F.pmod(F.xxhash64("id"), _ID_GROUPS))
+        .groupBy("id_group")
+        .transformWithState(_StoredIds(), "id BINARY, seq BIGINT", "update", "none")
+        .selectExpr("string(id) AS bucket_id", "'PUT' AS method", "seq")
     )
