@@ -2,11 +2,14 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support import assert_rows, data_dir, rows_of
+from wattloom.llm import ngrams
 from wattloom.llm.likelihood import Lookup, score_texts
 from wattloom.llm.queries import read_corpus, text_likelihoods
 from wattloom.llm.suffix_tree import Growth, fit_suffix_tree
@@ -80,6 +83,31 @@ def test_scores_equal_a_walk_of_a_plain_tree_whether_entries_are_local_or_joined
         assert_rows(score_texts(documents(spark, scored), tree, lookup), [plain.row(*row) for row in scored])
 
 
+def test_triples_are_counted_in_one_pass_while_few_have_two_frequent_halves(spark):
+    chance, growth, ranks = random.Random(1), Growth(depth=2), range(1, 301)
+    texts = (" ".join(map(str, chance.choices(ranks, [1 / rank for rank in ranks], k=200))) for _ in range(200))
+    training = [*enumerate(texts), *odd_rows()]
+    with patch.object(ngrams, "map_partitions", wraps=ngrams.map_partitions) as reads:
+        tree = fit_suffix_tree(documents(spark, training), growth)
+    in_frequent_pairs = sum(count for (count,) in rows_of(tree.entries.where("length = 2"), "count"))
+    assert 0.45 < in_frequent_pairs / tree.tokens < 0.6
+    assert reads.call_count == 1 + 3 + 1
+    plain = PlainTree([text for _, text in training], growth)
+    assert_rows(score_texts(documents(spark, training), tree), [plain.row(*row) for row in training])
+
+
+def test_the_pairs_of_a_context_share_a_shard_unless_it_is_hot(spark):
+    rows = [(number, f"the w{number % 300} v{number % 299}") for number in range(1_200)]
+    with patch.object(ngrams, "map_groups", wraps=ngrams.map_groups) as shuffles:
+        fit_suffix_tree(documents(spark, rows), Growth(depth=1, min_count=2))
+    shards = defaultdict(set)
+    for shard, contexts in rows_of(shuffles.call_args.args[0], "shard", "context"):
+        for context in np.frombuffer(contexts, np.uint64):
+            shards[context].add(shard)
+    *others, widest = sorted(map(len, shards.values()))
+    assert set(others) == {1} and widest > 0.8 * ngrams.shard_count(spark)
+
+
 def test_an_empty_table_gives_a_bare_root_and_no_scores(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert_rows(score_texts(documents(spark, [(1, "two words")]), tree), [(1, 3, 0, 0.0, 0.0)])

@@ -4,11 +4,13 @@ A sequence's key is the hash of the keys of its ``context`` (all but its last to
 first). It can only be frequent if both of those are, so each length is counted behind a filter of the one before.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ _END = 1
 _MAX_FILTER_WORDS = 2**21
 # A key's low bits choose a word of the filter, and the six bits from each of these on choose a bit in it.
 _PROBE_SHIFTS = (40, 46, 52, 58)
+# A context is hot if its occurrences alone would make up this much of a shard.
+_HOT_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -84,12 +88,23 @@ class Sequences:
         return cls(positions[first + 1], keys[first], keys[first + 1])
 
 
-def count_sequences(texts: DataFrame, shorter: Sequence[KeyFilter], min_count: int, passes: int = 1) -> DataFrame:
+def hot_contexts(contexts: DataFrame, total: int) -> np.ndarray:
+    """Each ``key`` whose ``count`` is too much of the ``total`` for one shard. There are a few per shard at most."""
+    least = _HOT_SHARE * total / shard_count(contexts.sparkSession)
+    return unsigned(contexts.where(F.col("count") >= math.ceil(least)).select("key").toArrow()["key"])
+
+
+def count_sequences(
+    texts: DataFrame, shorter: Sequence[KeyFilter], min_count: int, passes: int = 1, hot: np.ndarray | None = None
+) -> DataFrame:
     """Store ``key``, ``context``, ``suffix`` and ``count`` of the sequences that occur at least ``min_count`` times.
 
     ``shorter`` has the filter of the frequent sequences of each smaller length; single words have no context or suffix.
     Tasks add up their own occurrences first and deal them out by key, so a frequent word or context burdens no single
     task. Each of the ``passes`` reads all texts and counts its share of the keys, which bounds the shuffle on disk.
+
+    Once the ``hot`` contexts are known, the sequences of any other context are sent side by side to one shard, so that
+    a compressed shuffle holds that context only once.
     """
     shards = shard_count(texts.sparkSession)
 
@@ -104,7 +119,12 @@ def count_sequences(texts: DataFrame, shorter: Sequence[KeyFilter], min_count: i
         for contexts, suffixes in buffered(occurrences(batch, part) for batch in batches):
             totals = _add_up(contexts, suffixes, np.ones(len(contexts), np.uint32), 1)
             totals["count"] = totals["count"].astype(np.uint32)
-            yield pack(totals.pop("key"), shards, **totals)
+            routes = totals.pop("key")
+            if hot is not None:
+                routes = np.where(pd.Index(totals["context"]).isin(hot), routes, totals["context"])
+                order = np.argsort(routes)
+                routes, totals = routes[order], {name: values[order] for name, values in totals.items()}
+            yield pack(routes, shards, **totals)
 
     def receive(batch: pa.RecordBatch, _: np.ndarray) -> Columns:
         contexts, suffixes = (unpack(batch[name], np.uint64)[0] for name in ("context", "suffix"))

@@ -16,12 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wattloom.llm.ngrams import KeyFilter, count_sequences
+from wattloom.llm.ngrams import KeyFilter, count_sequences, hot_contexts
 from wattloom.operators.skew import join_lookup
 from wattloom.session import materialize, materialize_result
 
 _LEAST_MASS = 1e-12
-# A counting pass sends at most so many sequences for each token of the corpus.
+# A counting pass is planned to send up to so many sequences for each token of the corpus.
 _SENT_PER_TOKEN = 0.4
 
 
@@ -68,14 +68,14 @@ def _entries(docs: DataFrame, growth: Growth) -> DataFrame:
     tokens, vocabulary = _tokens_and_vocabulary(words)
     level = words.withColumns({"p": (F.col("count") + 1) / (tokens + vocabulary + 1), "lift": F.lit(0.0)})
 
-    filters, levels = [], []
+    filters, levels, shares = [], [], [1.0]
     for _ in range(growth.depth):
         frequent = level.where(F.col("count") >= growth.min_count)
         filters.append(KeyFilter.build(frequent))
         (contexts,) = frequent.agg(F.zeroifnull(F.sum("count"))).first()
-        passing = min(1, contexts / max(tokens, 1) + filters[-1].leak())
-        passes = max(1, math.ceil(passing / _SENT_PER_TOKEN))
-        states, longer = _grow(count_sequences(docs, filters, growth.min_count, passes), frequent, growth)
+        shares.append(min(1, contexts / max(tokens, 1) + filters[-1].leak()))
+        passes, hot = _counting_passes(*shares[-2:]), hot_contexts(frequent, contexts)
+        states, longer = _grow(count_sequences(docs, filters, growth.min_count, passes, hot), frequent, growth)
         charged = join_lookup(level, states.withColumnRenamed("context", "key"), ["key"], "left")
         levels.append(charged.withColumn("lift", F.col("lift") + F.zeroifnull("backoff")))
         level = longer
@@ -86,6 +86,16 @@ def _entries(docs: DataFrame, growth: Growth) -> DataFrame:
     return reduce(DataFrame.union, entries)
 
 
+def _counting_passes(overlaps: float, contexts: float) -> int:
+    """How often to read the corpus for one length, from the shares of its sequences' parts that are frequent.
+
+    A sequence is sent only if its context and its suffix are both frequent. The two overlap in all but one token,
+    and a frequent overlap goes on to a frequent suffix in about ``contexts / overlaps`` of its occurrences.
+    """
+    sent = contexts * min(1, contexts / overlaps) if overlaps else 0
+    return max(1, math.ceil(sent / _SENT_PER_TOKEN))
+
+
 def _grow(sequences: DataFrame, shorter: DataFrame, growth: Growth) -> tuple[DataFrame, DataFrame]:
     """The contexts that become states, with their log ``backoff``, and each sequence's probability ``p`` and lift."""
     totals = shorter.select(F.col("key").alias("context"), F.col("count").alias("total"))
