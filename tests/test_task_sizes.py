@@ -1,13 +1,14 @@
 """More rows make more tasks, not larger ones, whatever the session's number of shuffle partitions."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import START, assert_rows, at, physical_plan, rows_of
+from tests.support import START, assert_rows, at, damage, physical_plan, rows_of, table
 from wattloom.functions.time import add_seconds, instant
 from wattloom.jobs import retention
 from wattloom.jobs.layers import Silver
@@ -115,3 +116,35 @@ def test_upkeep_archives_in_bounded_tasks_and_looks_up_only_files_loaded_since_a
     assert max(map(len, stored_keys(job.archive.path))) < 1_500
     assert_rows(job.silver.readings(), rows_of(rows.where(~expired).union(late)))
     assert_rows(job.archived().drop("moved_at"), rows_of(rows.where(expired)))
+
+
+def test_a_first_load_and_an_upkeep_size_their_tasks_without_reading_each_write_again(spark, store, monkeypatch):
+    monkeypatch.setattr(skew, "SORT_BYTES", 1_000 * 53)
+    job = retention.Retention(spark, store)
+    with patch.object(skew, "_size_bytes", wraps=skew._size_bytes) as measure:
+        job.silver.load(series(spark, 2, 2_000))
+        assert len(job.silver.readings().inputFiles()) == 4
+        job.upkeep(0, at(1_000))
+    assert not [call for call in measure.call_args_list if "sensor_id" in call.args[0].columns]
+    assert len(job.silver.readings().inputFiles()) == 2
+    assert len(job.archived().inputFiles()) == 3
+
+
+def test_an_upkeep_splits_odd_readings_at_the_cutoff_without_reading_the_archive_back(spark, store, monkeypatch):
+    expired = [("s", START, 1.0, "a"), ("s", START, 1.0, "a"), ("", at(60, microseconds=-1), 0.0, "b")]
+    kept = [("s", at(60), 2.0, "a"), ("s", at(60), 2.0, "a"), ("s", at(hours=5), 3.0, "b")]
+    invalid = [(None, START, 1.0, "a"), ("s", None, 1.0, "a"), ("s", START, None, "c"), ("s", START, 1.0, None)]
+    job = retention.Retention(spark, store)
+    append = job.archive.append
+
+    def append_and_damage(*arguments, **options):
+        append(*arguments, **options)
+        assert_rows(job.archived().drop("moved_at"), expired)
+        damage(job.archive.path, "batch=*")
+
+    monkeypatch.setattr(job.archive, "append", append_and_damage)
+    for rows in ([], [*expired, *kept, *invalid], expired):
+        job.silver.load(table(spark, "sensor_readings", [(*row, START) for row in rows]))
+        job.upkeep(1, at(120))
+    assert_rows(job.silver.readings(), kept)
+    assert_rows(job.log.read(), [(at(120), 3)])

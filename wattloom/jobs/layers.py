@@ -110,26 +110,28 @@ class Silver:
         """Take on the unlogged files of a bronze table that is kept elsewhere.
 
         Only the file names are read in full. They sort by arrival, so the span of the new ones lets
-        the scan of the other columns skip the history.
+        the scan of the other columns skip the history. A first load has no history to skip, and
+        measures its readings while it lists their files.
         """
         _require_no_cycles(bronze.sparkSession, self.store)
         at = at or now()
         for batch in self.log.behind(self.rows):
             taken = self.rows.read_batch(batch).select("file_name").distinct()
             self.log.append(readings.file_log(bronze, at).join(taken, "file_name"), batch)
-        with cached(raw_lines.unlogged(readings.file_log(bronze, at), self.log.read())) as files:
-            first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+        sizes = F.lit(None).cast("long") if self.log.batches() else self.rows.size_of(readings.is_valid(self.min_value))
+        with cached(raw_lines.unlogged(readings.file_log(bronze, at, sizes.alias("size")), self.log.read())) as files:
+            first, last, size = files.agg(F.min("file_name"), F.max("file_name"), F.sum("size")).first()
             if first is not None:
                 in_span = bronze.where(F.col("file_name").between(first, last))
                 new = join_lookup(in_span, files.select("file_name"), ["file_name"], sized=True)
-                self._take(new, files, self.log.next_batch())
+                self._take(new, files, self.log.next_batch(), size)
 
     def readings(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
         """The readings taken in ``[start, end)``."""
         return read_period(self.rows, "ts", start, end)
 
-    def _take(self, bronze: DataFrame, files: DataFrame, batch: int) -> None:
-        self.rows.append(readings.valid_readings(bronze, self.min_value), batch)
+    def _take(self, bronze: DataFrame, files: DataFrame, batch: int, size: int | None = None) -> None:
+        self.rows.append(readings.valid_readings(bronze, self.min_value), batch, size)
         self.log.append(files, batch)
 
 

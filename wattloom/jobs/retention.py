@@ -1,8 +1,9 @@
 """Moving old silver readings to long-term storage."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions.time import HOUR, Instant, as_datetime, floor_time, from_micros, hour_key, instant, now
@@ -13,6 +14,14 @@ from wattloom.session import materialize
 from wattloom.sources.tables import Table
 
 
+class _FreshMove(NamedTuple):
+    """What an upkeep knows of the readings that it has just archived. After a stop, the archive has to tell."""
+
+    cutoff: datetime
+    log_entry: DataFrame
+    kept_size: int
+
+
 class Retention:
     """A store's silver layer, the archive of its expired readings and the log of the moves.
 
@@ -35,12 +44,15 @@ class Retention:
         if self.silver.log.behind(self.silver.rows):
             raise ValueError(f"the last load into {self.store} was stopped, and must be run again first")
         self._finish_moves()
-        expired = self.silver.readings(end=at - timedelta(minutes=keep_minutes))
+        cutoff = at - timedelta(minutes=keep_minutes)
+        expired = self.silver.readings(end=cutoff)
         if expired.isEmpty():
             self.silver.rows.compact()
         else:
-            self.archive.append(expired.withColumn("moved_at", instant(at)))
-            self._finish_moves()
+            count, expired_size, kept_size = self._measure(cutoff)
+            self.archive.append(expired.withColumn("moved_at", instant(at)), size=expired_size)
+            entry = self.spark.range(0, 1, 1, 1).select(instant(at).alias("moved_at"), F.lit(count).alias("readings"))
+            self._finish_moves(_FreshMove(cutoff, entry, kept_size))
 
     def archived(self, start: Instant | None = None, end: Instant | None = None) -> DataFrame:
         """The archived readings taken in ``[start, end)``."""
@@ -55,16 +67,28 @@ class Retention:
             .agg(F.count("*").alias("readings"), F.avg("value").alias("mean_value"))
         )
 
-    def _finish_moves(self) -> None:
+    def _measure(self, cutoff: datetime) -> Row:
+        """In one read of silver: the number and size of the readings before ``cutoff``, and the size of the rest."""
+        is_expired = F.col("ts") < instant(cutoff)
+        sizes = self.archive.size_of(is_expired), self.silver.rows.size_of(~is_expired)
+        return self.silver.readings().agg(F.count_if(is_expired), *sizes).first()
+
+    def _finish_moves(self, fresh: _FreshMove | None = None) -> None:
         for batch in self.log.behind(self.archive):
             moved = self.archive.read_batch(batch)
-            self.silver.rows.replace(self._silver_without(moved))
-            self.log.append(moved.groupBy("moved_at").agg(F.count("*").alias("readings")), batch)
+            self.silver.rows.replace(self._silver_without(moved, fresh), size=fresh.kept_size if fresh else None)
+            entry = fresh.log_entry if fresh else moved.groupBy("moved_at").agg(F.count("*").alias("readings"))
+            self.log.append(entry, batch)
         for table in (self.log, self.archive):
             table.compact_recent()
 
-    def _silver_without(self, moved: DataFrame) -> DataFrame:
-        """A file enters silver whole, so up to the last time moved only the files loaded since have readings left."""
+    def _silver_without(self, moved: DataFrame, fresh: _FreshMove | None) -> DataFrame:
+        """A file enters silver whole, so up to the last time moved only the files loaded since have readings left.
+
+        None was loaded since a ``fresh`` move.
+        """
+        if fresh:
+            return self.silver.readings(start=fresh.cutoff)
         (micros,) = moved.agg(F.max(F.unix_micros("ts"))).first()
         if micros is None:
             return self.silver.readings()

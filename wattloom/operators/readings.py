@@ -27,9 +27,10 @@ def minute_window() -> Column:
     return floor_time("ts", MINUTE).alias("minute_window")
 
 
-def file_log(rows: DataFrame, at: Instant) -> DataFrame:
-    """One log entry per file: its number of rows and when they were processed."""
-    return rows.groupBy("file_name").agg(F.count("*").alias("row_count")).withColumn("processed_at", instant(at))
+def file_log(rows: DataFrame, at: Instant, *extra: Column) -> DataFrame:
+    """One log entry per file: its number of rows, any ``extra`` aggregates and when they were processed."""
+    files = rows.groupBy("file_name").agg(F.count("*").alias("row_count"), *extra)
+    return files.withColumn("processed_at", instant(at))
 
 
 def minute_totals(silver: DataFrame, *also_by: str) -> DataFrame:

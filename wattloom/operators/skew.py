@@ -96,9 +96,17 @@ def window_tasks(rows: DataFrame) -> int:
     return max(math.ceil(size / WINDOW_BYTES), min(size // 2**20 + 1, cores))
 
 
-def in_sortable_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
-    """Measure ``rows`` and deal them into ranges of ``order``, one for each task. None if a single task will do."""
-    tasks = _sort_tasks(rows)
+def row_bytes(schema: StructType) -> Column:
+    """The size of a row in a task's memory, in the terms in which rows are measured here."""
+    return add_up(_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in schema)
+
+
+def in_sortable_ranges(rows: DataFrame, order: Sequence[str], size: int | None = None) -> DataFrame | None:
+    """Deal ``rows`` into ranges of ``order``, one for each task. None if a single task will do.
+
+    They are read once more to measure them, unless their ``size``, the sum of ``row_bytes``, is known.
+    """
+    tasks = _sort_tasks(rows, size)
     if tasks <= 1:
         return None
     tie_break = F.xxhash64(_hashable_row(rows, [f"`{name}`" for name in rows.columns]))
@@ -129,8 +137,8 @@ def _hashable_row(rows: DataFrame, columns: Sequence[str] = ("*",)) -> Column:
     return row.cast("string") if re.search(r"map<|variant[,>]", kinds) else row
 
 
-def _sort_tasks(rows: DataFrame) -> int:
-    return math.ceil(_size_bytes(rows) / SORT_BYTES)
+def _sort_tasks(rows: DataFrame, size: int | None = None) -> int:
+    return math.ceil((_size_bytes(rows) if size is None else size) / SORT_BYTES)
 
 
 def _shares(rows: DataFrame, tasks: int = 1) -> int:
@@ -150,8 +158,7 @@ def _hot_keys(key: Sequence[str], shares: int) -> Column:
 
 
 def _size_bytes(table: DataFrame) -> int:
-    row_bytes = add_up(_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in table.schema)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators.keyed import newest, with_keys_of
-from wattloom.operators.skew import in_sortable_ranges
+from wattloom.operators.skew import in_sortable_ranges, row_bytes
 from wattloom.session import cached
 from wattloom.sources import files
 
@@ -37,6 +37,7 @@ class Table:
     ``partitions`` maps folder names to whole-number expressions. ``sort_by`` orders the rows of each
     file, so that filters on those columns skip most of it. Such rows are measured before they are written,
     and a large batch is cut into ranges of that order, so that no task sorts a whole busy partition.
+    A writer that has read them anyway saves that pass by giving their ``size``, as ``size_of`` measures it.
     """
 
     # This many folders of one edition are merged into one of the next.
@@ -88,12 +89,16 @@ class Table:
         """The table's rows in just those partitions into which ``rows`` would fall."""
         return self._resolve(self._scan_near(rows))
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> int:
+    def size_of(self, chosen: Column) -> Column:
+        """Aggregate: the bytes that the ``chosen`` rows take up while they are sorted for this table."""
+        return F.sum(F.when(chosen, row_bytes(self._scan([]).drop("batch").schema)).otherwise(0))
+
+    def append(self, rows: DataFrame, batch: int | None = None, size: int | None = None) -> int:
         """Add ``rows`` as a batch, unless the table has already reached that number."""
         folders = _current_folders(self.spark, self.path)
         batch = _after(folders) if batch is None else batch
         if batch >= _after(folders):
-            self._write(rows, _place(folders, 0, batch))
+            self._write(rows, _place(folders, 0, batch), size)
         return batch
 
     def append_unseen(
@@ -106,13 +111,13 @@ class Table:
         with cached(rows) if log.partitions else nullcontext():
             return self.append(rows.join(log.near(rows), list(key), "left_anti"), batch)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: int | None = None, size: int | None = None) -> None:
         """Make ``rows`` the whole table, as one batch that by default keeps the latest number."""
         folders = _current_folders(self.spark, self.path)
         edition, latest = (folders[0].edition + 1, folders[-1].batch) if folders else (0, 0)
         if batch is not None and batch < latest:
             raise ValueError(f"{self.path} has reached batch {latest} and cannot go back to {batch}")
-        self._write(rows, _place(folders, edition, latest if batch is None else batch))
+        self._write(rows, _place(folders, edition, latest if batch is None else batch), size)
 
     def compact(self) -> None:
         """Rewrite all batches as one. Tables that follow this one must have caught up."""
@@ -153,12 +158,12 @@ class Table:
             stored = stored.where(F.array_contains(rows.agg(F.collect_set(value)).scalar(), F.col(name)))
         return stored
 
-    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+    def _write(self, rows: DataFrame, folder: _Folder, size: int | None = None) -> None:
         fields = _no_rows(self.spark, self.schema).dtypes
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in fields))
         rows = rows.withColumns(self.partitions) if self.partitions else rows
         # Rebalancing goes by compressed size, and never splits what one task sends to one partition.
-        if self.sort_by and (ranges := in_sortable_ranges(rows, [*self.partitions, *self.sort_by])) is not None:
+        if self.sort_by and (ranges := in_sortable_ranges(rows, [*self.partitions, *self.sort_by], size)) is not None:
             rows = ranges
         elif self.partitions:
             rows = rows.hint("rebalance", *self.partitions)
